@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,10 @@ from demandloom.sources.storage import checkpoint_folder
 
 TREE_MODELS = ("boosted", "forest")
 
+# An estimator learns the target itself, or with this ``labelCol`` its distance from the series'
+# mean so far. Shallow trees then need not spend their few splits on the levels of the series.
+DEVIATION = "deviation"
+
 _ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -82,19 +86,14 @@ class TreeForecaster:
         spec, state = self.spec, _latest_state(history, self.spec)
         for step in range(1, horizon + 1):
             inputs = _inputs_from_state(spec, advance(spec.time, step, spec.step))
-            state = self.model.transform(state.withColumn("features", _vector(inputs, spec)))
-            predicted = F.col("prediction")
-            if isinstance(self.model, RandomForestRegressionModel):
-                # A tree whose bootstrap sample is empty votes 0, which matters in tiny tables.
-                predicted = clamp(predicted, self.lowest, self.highest)
-            state = state.drop("features").withColumns(
-                {
-                    "_latest": F.concat(F.array(predicted), "_latest"),
-                    "_sum": F.col("_sum") + predicted,
-                    "_count": F.col("_count") + 1,
-                }
-            )
-            state = state.drop("prediction")
+            scored = self.model.transform(state.withColumn("features", _vector(inputs, spec)))
+            predicted = self._as_target(F.col("prediction"), inputs)
+            extended = {
+                "_latest": F.concat(F.array(predicted), "_latest"),
+                "_sum": F.col("_sum") + predicted,
+                "_count": F.col("_count") + 1,
+            }
+            state = scored.withColumns(extended).drop("features", "prediction")
         steps = F.posexplode(F.reverse(F.slice("_latest", 1, horizon))).alias("_at", "y_pred")
         step = F.col("_at") + 1
         return state.select(spec.key, spec.time, steps).select(
@@ -105,12 +104,18 @@ class TreeForecaster:
             "y_pred",
         )
 
+    def _as_target(self, prediction: Column, inputs: Mapping[str, Column]) -> Column:
+        if self.model.getLabelCol() == DEVIATION:
+            return _mean_so_far(inputs) + prediction
+        # A tree whose bootstrap sample is empty votes 0, which in a tiny table can leave the range.
+        return clamp(prediction, self.lowest, self.highest)
+
 
 def default_estimators(names: Sequence[str] = TREE_MODELS) -> dict[str, Estimator]:
     """Gradient-boosted trees and a random forest, each of 100 trees."""
     estimators = {
         "boosted": GBTRegressor(
-            maxIter=100, maxDepth=3, maxBins=64, stepSize=0.05, minInstancesPerNode=30, seed=42
+            labelCol=DEVIATION, maxIter=100, maxDepth=3, maxBins=64, minInstancesPerNode=30, seed=42
         ),
         "forest": RandomForestRegressor(
             numTrees=100, maxDepth=8, maxBins=64, featureSubsetStrategy="all", seed=42
@@ -147,6 +152,7 @@ def fit_forecasters(
     examples = with_model_inputs(series.repartition(tasks, spec.key), spec).select(
         _vector(inputs, spec).alias("features"),
         F.col(spec.target).alias("label"),
+        (F.col(spec.target) - _mean_so_far(inputs)).alias(DEVIATION),
         # Sums of single-precision weights are exact in any order, which keeps reruns identical.
         (F.col(spec.weight) if spec.weight else F.lit(1.0)).cast("float").alias("weight"),
     )
@@ -208,7 +214,10 @@ def _inputs_from_state(spec: FeatureSpec, date: Column) -> dict[str, Column]:
 
 def _vector(inputs: Mapping[str, Column], spec: FeatureSpec) -> Column:
     """MLlib takes no missing values, so a missing lag is replaced by the series' mean so far."""
-    so_far = F.coalesce(inputs["expanding_mean"], F.lit(0.0))
-    history = [F.coalesce(inputs[name], so_far) for name in spec.history_inputs]
+    history = [F.coalesce(inputs[name], _mean_so_far(inputs)) for name in spec.history_inputs]
     others = [*[inputs[name] for name in spec.calendar], *spec.static]
     return array_to_vector(F.array(*history, *others))
+
+
+def _mean_so_far(inputs: Mapping[str, Column]) -> Column:
+    return F.coalesce(inputs["expanding_mean"], F.lit(0.0))

@@ -1,6 +1,44 @@
 """The analyses and jobs of each business, composed from the operators.
 
-A query is a function of ``(spark, input_dir)`` that returns a DataFrame. A job also takes an
-``output_dir`` for its tables, exports and reports. Where plain SQL can state a query's result, that
-definition lies beside its code, in a file of the same name.
+Every entry point is a function of ``(spark, input_dir)`` that returns a DataFrame. Those that write
+tables, exports or reports also take an ``output_dir``. Where plain SQL can state a result, that
+definition lies beside the code, in a file named like the function.
 """
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+
+class EntryPoint(NamedTuple):
+    """A function that can be run by name."""
+
+    run: Callable[..., DataFrame]
+    stores_result: bool
+
+
+_entry_points: dict[str, EntryPoint] = {}
+
+
+def query(function):
+    """Mark an entry point whose result the caller stores or uses further."""
+    _entry_points[function.__name__] = EntryPoint(function, stores_result=False)
+    return function
+
+
+def job(function):
+    """Mark an entry point that stores its own result in the output folder."""
+    _entry_points[function.__name__] = EntryPoint(function, stores_result=True)
+    return function
+
+
+def entry_points() -> dict[str, EntryPoint]:
+    """All queries and jobs by name."""
+    for module in pkgutil.walk_packages(__path__, f"{__name__}."):
+        importlib.import_module(module.name)
+    return dict(sorted(_entry_points.items()))

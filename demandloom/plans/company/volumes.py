@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.clustering import elbow
 from demandloom.operators.profiles import VOLUME_FEATURES, describe_volume, standardize
+from demandloom.plans import query
 from demandloom.plans.products.sales import PRODUCT, read_product_months
 from demandloom.plans.regional.segments import entity_volumes
 from demandloom.sources.storage import materialize
 from demandloom.sources.tables import read_table
 
 
+@query
 def volume_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean, deviation and count of every product's and branch's quantities, also standardized."""
     scores = dict(zip(("z_mean", "z_std", "z_count"), VOLUME_FEATURES))
     return standardize(_all_volumes(spark, input_dir), ["entity"], scores)
 
 
+@query
 def elbow_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the clustering error of products and of branches falls from one to ten clusters."""
     return elbow(_all_volumes(spark, input_dir), VOLUME_FEATURES, "entity")

@@ -15,6 +15,7 @@ from demandloom.operators.baselines import (
 from demandloom.operators.scoring import forecast_errors, score_models
 from demandloom.operators.series import by_series
 from demandloom.operators.windows import train_and_test
+from demandloom.plans import query
 from demandloom.plans.daily.demand import (
     HORIZON_DAYS,
     SERIES,
@@ -24,11 +25,13 @@ from demandloom.plans.daily.demand import (
 )
 
 
+@query
 def moving_average_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast the next seven days of every series as the mean of its last three values."""
     return moving_average(read_days(spark, input_dir), SERIES, HORIZON_DAYS)
 
 
+@query
 def moving_average_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the moving average from every past day: its error by days ahead and by history."""
     length = F.count("*").over(Window.partitionBy(*SERIES))
@@ -37,6 +40,7 @@ def moving_average_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecast_errors(replayed, ["segment", "step"], SERIES).drop("mape")
 
 
+@query
 def forecast_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the three baseline forecasts on the held-out days, and mark the best."""
     training, held_out = train_and_test(stored_holdout(spark, input_dir))

@@ -11,6 +11,7 @@ from demandloom.operators.profiles import inverse_frequency_weights
 from demandloom.operators.series import by_series
 from demandloom.operators.tree_forecasts import FeatureSpec, with_model_inputs
 from demandloom.operators.windows import mark_holdout, train_and_test, with_history
+from demandloom.plans import job, query
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
@@ -31,11 +32,13 @@ DAILY_FEATURES = FeatureSpec(
 )
 
 
+@query
 def history_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Class every series as short, medium or long, to route it to a suitable forecast method."""
     return segments_of(read_days(spark, input_dir))
 
 
+@job
 def holdout_split(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out every series' last seven days for scoring, and store the training and test sets.
 
@@ -51,12 +54,14 @@ def holdout_split(spark: SparkSession, input_dir: str, output_dir: str | None =
     return marked
 
 
+@query
 def daily_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add lags, rolling means and an inverse-frequency weight to every day of every series."""
     days = materialize(read_days(spark, input_dir))
     return with_history(by_series(days, SERIES), SERIES, "ds", "y").join(series_weights(days), SERIES)
 
 
+@query
 def daily_model_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tree models' inputs for every series and day, none of which leaks the target."""
     return with_model_inputs(by_series(read_days(spark, input_dir), SERIES), DAILY_FEATURES)

@@ -20,6 +20,7 @@ from demandloom.operators.tree_forecasts import (
     forecast_all,
 )
 from demandloom.operators.windows import train_and_test
+from demandloom.plans import job, query
 from demandloom.plans.daily.demand import (
     DAILY_FEATURES,
     HORIZON_DAYS,
@@ -57,16 +58,19 @@ class DailyModels:
         return materialize(self.forecast(training).join(held_out, SERIES_DAY, "left"))
 
 
+@query
 def boosted_tree_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast the held-out week of every series recursively with gradient-boosted trees."""
     return _forecast_holdout(spark, input_dir, "boosted")
 
 
+@query
 def random_forest_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast the held-out week of every series recursively with a random forest."""
     return _forecast_holdout(spark, input_dir, "forest")
 
 
+@job
 def train_and_save_best_model(
     spark: SparkSession,
     input_dir: str,
@@ -91,6 +95,7 @@ def train_and_save_best_model(
     return scores.drop("n_series")
 
 
+@job
 def forecast_from_saved_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from demandloom.operators.joins import literal_table
 from demandloom.operators.scoring import forecast_errors, score_models
 from demandloom.operators.tree_forecasts import default_estimators
 from demandloom.operators.windows import train_and_test
+from demandloom.plans import job, query
 from demandloom.plans.daily.demand import (
     HORIZON_DAYS,
     SERIES,
@@ -40,6 +41,7 @@ class Outcome(NamedTuple):
     weighted_rmse: float | None
 
 
+@job
 def segmented_forecast(
     spark: SparkSession,
     input_dir: str,
@@ -51,6 +53,7 @@ def segmented_forecast(
     return _segmented(marked, Outputs(spark, output_dir), estimators).forecast
 
 
+@job
 def global_forecast(
     spark: SparkSession,
     input_dir: str,
@@ -62,6 +65,7 @@ def global_forecast(
     return _global(marked, Outputs(spark, output_dir), estimators).forecast
 
 
+@query
 def compare_strategies(
     spark: SparkSession,
     input_dir: str,

@@ -12,6 +12,7 @@ from demandloom.operators.autocorrelation import cross_correlation
 from demandloom.operators.granger import best_lags, screened_indicators
 from demandloom.operators.joins import literal_table, small_table
 from demandloom.operators.lag_models import select_lags, var_orders
+from demandloom.plans import query
 from demandloom.plans.economy.aligned import SCREENING_LAGS, TESTED_LAGS, align, read_aligned
 from demandloom.plans.economy.indicators import INDICATORS, known_indicators
 from demandloom.plans.economy.panel import month_totals, total_panel
@@ -24,6 +25,7 @@ _STRONG_LAGS = 6
 _STRONG_SCHEMA = "indicator string, correlation double, best_lag int, p_value double, var_order int"
 
 
+@query
 def driver_discovery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -35,11 +37,13 @@ def driver_discovery(
     return discover(*_read_totals(spark, input_dir), Outputs(spark, output_dir))
 
 
+@query
 def strong_indicator_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Of the indicators that correlate strongly with total sales, those that also lead them."""
     return strong_leaders(*_read_totals(spark, input_dir))
 
 
+@query
 def product_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search every single product for up to six leading indicators and their best lags."""
     return read_aligned(spark, input_dir, read_product_months(spark, input_dir), "codigo").drivers()

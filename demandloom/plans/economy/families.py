@@ -8,6 +8,7 @@ from demandloom.functions.text import significance_stars
 from demandloom.operators.autocorrelation import cross_correlation
 from demandloom.operators.granger import driver_lists
 from demandloom.operators.lag_models import lag_matrix, select_lags, var_orders
+from demandloom.plans import query
 from demandloom.plans.economy.aligned import AlignedSales, read_aligned
 from demandloom.plans.economy.indicators import INDICATORS
 from demandloom.plans.products.sales import read_family_months
@@ -16,27 +17,32 @@ from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
 
 
+@query
 def family_indicator_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each family's monthly sales beside the interpolated indicators, in the complete months."""
     return aligned_families(spark, input_dir).frame()
 
 
+@query
 def indicator_lag_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each family's sales beside earlier values of every predictor, for regressions and plots."""
     return predictor_lags(aligned_families(spark, input_dir))
 
 
+@query
 def family_cross_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The lags at which each indicator moves most with each family's later sales."""
     families = aligned_families(spark, input_dir)
     return cross_correlation(families.frame(), families.keys, INDICATORS)
 
 
+@query
 def family_granger_tests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test whether each indicator's past helps to predict each family, at lags one to eight."""
     return aligned_families(spark, input_dir).tests().withColumn("stars", significance_stars("f_p"))
 
 
+@query
 def family_drivers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Select up to six leading indicators for each family, each with its best lag.
 
@@ -47,24 +53,27 @@ def family_drivers(spark: SparkSession, input_dir: str, output_dir: str | None =
     lists = driver_lists(families.members, drivers, families.keys)
     concurrently(
         spark,
-        lambda: outputs.csv("family_drivers", drivers),
+        lambda: outputs.csv("selected_drivers", drivers),
         lambda: outputs.table("family_driver_lists", lists),
     )
     return drivers
 
 
+@query
 def family_shifted_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each family's forecast regressors: its drivers, shifted and extended by three months."""
     families = aligned_families(spark, input_dir)
     return families.regressors(families.drivers())
 
 
+@query
 def family_var_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many months of joint history explain a family and its screened indicators."""
     families = aligned_families(spark, input_dir)
     return var_orders(families.frame(), families.keys, families.screened())
 
 
+@query
 def family_lag_selection(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ten lagged predictors of each family, by repeatedly dropping the smallest coefficient."""
     families = aligned_families(spark, input_dir)

@@ -12,6 +12,7 @@ from demandloom.operators.granger import driver_lists
 from demandloom.operators.joins import small_table
 from demandloom.operators.sarimax import sarimax_forecast
 from demandloom.operators.series import fill_months, month_span
+from demandloom.plans import job
 from demandloom.plans.economy.aligned import align
 from demandloom.plans.economy.families import aligned_families
 from demandloom.plans.economy.indicators import INDICATORS, known_indicators
@@ -23,6 +24,7 @@ from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 
 
+@job
 def family_sarimax_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def family_sarimax_forecast(
     return forecast.drop("step")
 
 
+@job
 def cluster_forecast(
     spark: SparkSession,
     input_dir: str,

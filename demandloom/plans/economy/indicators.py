@@ -10,6 +10,7 @@ from demandloom.functions.reshape import named_values, pivoted
 from demandloom.operators.joins import small_table
 from demandloom.operators.series import MonthSpan, month_span
 from demandloom.operators.windows import interpolate
+from demandloom.plans import job, query
 from demandloom.plans.products.sales import usable_bookings
 from demandloom.session import concurrently
 from demandloom.sources.indicator_files import indicator_values, rejected_lines
@@ -41,6 +42,7 @@ INDICATORS = (
 )
 
 
+@job
 def indicator_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the indicator files into one typed table with a value per indicator and month.
 
@@ -56,6 +58,7 @@ def indicator_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     return values.drop("n_given")
 
 
+@query
 def indicator_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the indicators' gaps by straight lines, over the months that the sales span."""
     known, span = concurrently(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.correlation import monthly_correlation_matrix, target_correlations
 from demandloom.operators.series import by_series
+from demandloom.plans import job, query
 from demandloom.plans.economy.indicators import INDICATORS, known_indicators
 from demandloom.plans.products.sales import (
     PRODUCT,
@@ -20,6 +21,7 @@ from demandloom.sources.outputs import Outputs
 from demandloom.sources.tables import read_table
 
 
+@job
 def macro_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the product-month panel with all indicators, the monthly forecast's input."""
     outputs, bookings = Outputs(spark, output_dir), read_table(spark, input_dir, "product_sales")
@@ -31,17 +33,20 @@ def macro_panel(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return outputs.table("macro_panel", product_panel(net_by_month(bookings), known))
 
 
+@query
 def macro_month_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The company's monthly sales beside all indicators."""
     totals = month_totals(read_product_months(spark, input_dir))
     return total_panel(totals, known_indicators(spark, input_dir))
 
 
+@query
 def indicator_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The Pearson and Spearman matrices of total monthly sales and the indicators."""
     return monthly_correlation_matrix(macro_month_totals(spark, input_dir), ["venda", *INDICATORS])
 
 
+@query
 def product_indicator_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every product, rank the indicators by correlation with its sales and flag strong ones."""
     # The indicators join after the shuffle by product, which so carries three columns, not 23.

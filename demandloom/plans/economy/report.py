@@ -15,6 +15,7 @@ from demandloom.operators.clustering import cluster, elbow
 from demandloom.operators.correlation import monthly_correlation_matrix
 from demandloom.operators.distributions import density
 from demandloom.operators.profiles import VOLUME_FEATURES, calendar_profile, numeric_columns
+from demandloom.plans import job
 from demandloom.plans.company import seasonality
 from demandloom.plans.economy import discovery, panel
 from demandloom.plans.economy.aligned import align
@@ -26,6 +27,7 @@ from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 
 
+@job
 def product_sales_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

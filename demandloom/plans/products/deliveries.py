@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.plans import job
 from demandloom.plans.products.sales import (
     PRODUCT_MONTH,
     PRODUCT_MONTH_SCHEMA,
@@ -21,6 +22,7 @@ _BOOKINGS = SCHEMAS["product_sales"]
 _DELIVERY = f"file_name string, row_no int, {_BOOKINGS}, problem string"
 
 
+@job
 def sales_workbook_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def sales_workbook_ingest(
     return outputs.table("workbook_bookings", sheet_rows(unpacked))
 
 
+@job
 def panel_merge_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

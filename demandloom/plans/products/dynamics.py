@@ -14,6 +14,7 @@ from demandloom.operators.autocorrelation import (
 from demandloom.operators.joins import small_table
 from demandloom.operators.ordering import top_rows
 from demandloom.operators.seasonality import decompose, describe_pattern
+from demandloom.plans import query
 from demandloom.plans.products.sales import (
     PRODUCT,
     dense_series,
@@ -23,33 +24,39 @@ from demandloom.plans.products.sales import (
 )
 
 
+@query
 def top_product_acf_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ten products that sell most, and whether their demand depends on its own past."""
     months = stored_product_months(spark, input_dir)
     return patterns_of(best_sellers(months), months)
 
 
+@query
 def product_acf(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every product's autocorrelation at up to twenty monthly lags, with confidence bands."""
     return autocorrelation(own_series(read_product_months(spark, input_dir)), PRODUCT)
 
 
+@query
 def product_pacf(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every product's partial autocorrelation: which earlier months matter on their own."""
     return partial_autocorrelation(own_series(read_product_months(spark, input_dir)), PRODUCT)
 
 
+@query
 def product_ljung_box(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test every product for autocorrelation within a year, to tell forecastable ones from noise."""
     tested = ljung_box(own_series(read_product_months(spark, input_dir)), PRODUCT)
     return tested.withColumn("autocorrelated", F.coalesce(F.col("p_value") < 0.05, F.lit(False)))
 
 
+@query
 def product_stl(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split every product's demand into trend, season and remainder, robust to outliers."""
     return decompose(dense_series(stored_product_months(spark, input_dir)), PRODUCT)
 
 
+@query
 def temporal_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every product by level, spread, yearly autocorrelation and seasonal strength."""
     return describe_pattern(dense_series(stored_product_months(spark, input_dir)), PRODUCT)

@@ -9,6 +9,7 @@ from demandloom.operators.allocation import allocate
 from demandloom.operators.baselines import same_month_last_year
 from demandloom.operators.sarimax import sarimax_forecast
 from demandloom.operators.series import month_span
+from demandloom.plans import job
 from demandloom.plans.products.sales import (
     PRODUCT,
     PRODUCT_MONTH,
@@ -22,6 +23,7 @@ from demandloom.sources.storage import materialize
 HORIZON_MONTHS = 3
 
 
+@job
 def product_sarima_forecast(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def product_sarima_forecast(
     return stored
 
 
+@job
 def top_down_allocation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from demandloom.operators.distributions import density, histogram
 from demandloom.operators.ordering import top_rows
 from demandloom.operators.profiles import calendar_profile
 from demandloom.operators.series import fill_months, month_span
+from demandloom.plans import query
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
 from demandloom.sources.tables import read_table
@@ -21,6 +22,7 @@ PRODUCT_MONTH_SCHEMA = "codigo bigint, periodo date, n_rows bigint, net_qty doub
 BIN_WIDTH = 500
 
 
+@query
 def product_month_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,11 +35,13 @@ def product_month_sales(
     return net_by_month(bookings)
 
 
+@query
 def largest_net_returns(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five product-months in which returns outweigh sales most."""
     return lowest_months(read_product_months(spark, input_dir))
 
 
+@query
 def dense_product_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every product in every month that the sales span, with 0 where none was ``observed``."""
     months = stored_product_months(spark, input_dir)
@@ -47,17 +51,20 @@ def dense_product_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@query
 def family_calendar_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each product family's typical monthly sales, by month of the year and by year."""
     return calendar_profile(read_family_months(spark, input_dir), ["familia"], "periodo", "qty")
 
 
+@query
 def quantity_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count product-months in bins 500 wide, over all products and within each family."""
     months = read_family_months(spark, input_dir, how="left")
     return overall_and_group_histogram(months, "familia", "family")
 
 
+@query
 def quantity_density(spark: SparkSession, input_dir: str) -> DataFrame:
     """A smooth density of the monthly product quantities of each family."""
     months = read_family_months(spark, input_dir).select("familia", "qty")

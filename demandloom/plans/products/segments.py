@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.operators.clustering import cluster
 from demandloom.operators.profiles import VOLUME_FEATURES, describe_volume
 from demandloom.operators.seasonality import PATTERN_FEATURES, describe_pattern
+from demandloom.plans import query
 from demandloom.plans.products.sales import (
     PRODUCT,
     dense_series,
@@ -21,11 +22,13 @@ from demandloom.sources.storage import materialize
 CLUSTERS = 3
 
 
+@query
 def product_volume_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Three clusters of products by the level, spread and length of their monthly sales."""
     return cluster(product_volumes(read_product_months(spark, input_dir)), VOLUME_FEATURES, CLUSTERS)
 
 
+@query
 def product_pattern_clusters(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import month_from_parts
 from demandloom.functions.numbers import total
 from demandloom.operators.joins import spread
+from demandloom.plans import query
 from demandloom.plans.regional.towns import resolve_towns, town_codes
 from demandloom.session import concurrently
 from demandloom.sources import paged_feed
@@ -43,6 +44,7 @@ TOWN_MONTH = ["cod_ibge", "periodo"]
 CREDIT_COLUMNS = ("vl_custeio", "area_custeio")
 
 
+@query
 def credit_fetch(
     spark: SparkSession,
     input_dir: str,
@@ -74,6 +76,7 @@ def credit_fetch(
     return outcomes
 
 
+@query
 def credit_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the latest answer for every url into typed records, and report unreadable ones."""
     answers = paged_feed.latest_answers(spread(read_table(spark, input_dir, "credit_pages")))
@@ -82,6 +85,7 @@ def credit_records(spark: SparkSession, input_dir: str, output_dir: str | None =
     return records_of(pages)
 
 
+@query
 def monthly_credit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fetched farm credit and financed area of each town and month."""
     log = read_table(spark, input_dir, "credit_pages")

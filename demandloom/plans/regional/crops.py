@@ -11,6 +11,7 @@ from demandloom.functions.reshape import pivoted
 from demandloom.operators.joins import lookup_join
 from demandloom.operators.ordering import running_totals
 from demandloom.operators.windows import fill_down
+from demandloom.plans import query
 from demandloom.plans.regional.towns import resolve_towns, town_codes
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
@@ -22,6 +23,7 @@ PRICE_COLUMNS = tuple(f"preco_{crop}" for crop in CROPS)
 MAIN_SHARE_PCT = 90
 
 
+@query
 def state_month_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn dated quotes into one row per state and month with the mean price of five crops."""
     quotes = read_table(spark, input_dir, "crop_prices")
@@ -35,12 +37,14 @@ def state_month_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@query
 def crop_sheet_fill_down(spark: SparkSession, input_dir: str) -> DataFrame:
     """Restore the merged town and crop cells of harvest sheets, and mark each crop's first row."""
     sheets = read_table(spark, input_dir, "crop_output")
     return fill_down(sheets, "sheet_file", "row_no", ["municipio", "produto"], runs_of="produto")
 
 
+@query
 def main_crops(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The leading crops that together use over 90 percent of the farmland of each town with sales.
 

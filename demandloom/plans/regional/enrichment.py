@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.dates import format_date
 from demandloom.operators.joins import lookup_join, unique_by
+from demandloom.plans import job, query
 from demandloom.plans.regional import credit
 from demandloom.plans.regional.credit import CREDIT_COLUMNS, FIRST_PAGE, TOWN_MONTH
 from demandloom.plans.regional.crops import CROPS, PRICE_COLUMNS, state_month_prices
@@ -48,6 +49,7 @@ class Lookups:
         )
 
 
+@job
 def regional_enrichment(
     spark: SparkSession,
     input_dir: str,
@@ -71,6 +73,7 @@ def regional_enrichment(
     return enriched
 
 
+@query
 def enrichment_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month by month, how many sales found a town, farm credit and each crop price."""
     return coverage(read_enriched_sales(spark, input_dir))

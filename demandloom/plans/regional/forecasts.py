@@ -21,6 +21,7 @@ from demandloom.operators.tree_forecasts import (
     forecast_all,
 )
 from demandloom.operators.windows import mark_holdout, train_and_test, with_history
+from demandloom.plans import job, query
 from demandloom.plans.regional.sales import with_month
 from demandloom.plans.regional.segments import CLUSTERS, cluster_entities, with_cluster
 from demandloom.session import concurrently
@@ -40,6 +41,7 @@ MONTHLY_FEATURES = FeatureSpec(
 )
 
 
+@job
 def sales_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +74,7 @@ def sales_feature_table(
     return stored.select("periodo", "cod", "codfil", "xfantemit", "qcom", *features)
 
 
+@query
 def branch_cluster_monthly_forecast(
     spark: SparkSession,
     input_dir: str,

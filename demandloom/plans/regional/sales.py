@@ -12,6 +12,7 @@ from demandloom.operators.distributions import approximate_quartiles, box_stats,
 from demandloom.operators.joins import small_table
 from demandloom.operators.ordering import rank_rows, top_rows
 from demandloom.operators.profiles import profile_columns, size_distribution, standardize
+from demandloom.plans import query
 from demandloom.sources.delimited import read_csv
 from demandloom.sources.storage import materialize
 from demandloom.sources.tables import SCHEMAS, read_table
@@ -36,23 +37,27 @@ def read_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     return with_month(sales).withColumn("problem", problem)
 
 
+@query
 def branch_sales_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows, missing and distinct values of every sales column, and the months that they span."""
     sales = read_table(spark, input_dir, "branch_sales")
     return profile_with_span(sales.withColumn("periodo", month_from_parts("ano", "mes")))
 
 
+@query
 def product_describe(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every product's quantities with exact quartiles, marking the most and least often sold."""
     return describe_products(read_table(spark, input_dir, "branch_sales"))
 
 
+@query
 def approx_product_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every product's quartiles from one pass of sketches, for when exact ones cost too much."""
     sales = read_table(spark, input_dir, "branch_sales")
     return approximate_quartiles(with_quantity(sales, "cod"), ["cod"], "qcom")
 
 
+@query
 def approx_monthly_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the active products, branches and town spellings by month, by year and overall.
 
@@ -78,11 +83,13 @@ def approx_monthly_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@query
 def yearly_product_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each product's quantity per year, ranked over all product-years from the smallest."""
     return rank_product_years(read_table(spark, input_dir, "branch_sales"))
 
 
+@query
 def top_branch_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """All sales rows of the five branches that sell the largest quantity."""
     sales = read_table(spark, input_dir, "branch_sales").withColumn("qcom", finite("qcom"))
@@ -92,17 +99,20 @@ def top_branch_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     return chosen.join(F.broadcast(leaders), "codfil").select(*sales.columns, "rank_no", "branch_qty")
 
 
+@query
 def history_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many products, branches and product-months of the year have each number of rows."""
     return history_sizes(read_table(spark, input_dir, "branch_sales"))
 
 
+@query
 def quantity_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The numbers behind box plots of sale quantities, for each type of sale and year."""
     sales = with_quantity(read_table(spark, input_dir, "branch_sales"), "tipo")
     return box_stats(sales.where(is_year("ano")), ["tipo", "ano"], "qcom")
 
 
+@query
 def quantity_zscores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Standardize every quantity within its type of sale, so that types can be compared."""
     sales = with_quantity(read_table(spark, input_dir, "branch_sales"), "tipo")
@@ -110,6 +120,7 @@ def quantity_zscores(spark: SparkSession, input_dir: str) -> DataFrame:
     return standardize(kept, ["tipo"], {"z": "qcom"})
 
 
+@query
 def product_month_anova(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test for every product whether its sale quantities differ between calendar months."""
     sales = with_quantity(read_table(spark, input_dir, "branch_sales"), "cod")
@@ -118,6 +129,7 @@ def product_month_anova(spark: SparkSession, input_dir: str) -> DataFrame:
     return tested.withColumn("significant", F.coalesce(F.col("p_value") < 0.05, F.lit(False)))
 
 
+@query
 def type_tukey(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the pairs of sale types that differ in mean quantity, corrected for testing all."""
     return compare_types(read_table(spark, input_dir, "branch_sales"))

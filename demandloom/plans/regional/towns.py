@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.text import fold_name
 from demandloom.operators.joins import lookup_join
+from demandloom.plans import query
 from demandloom.sources.tables import read_table
 
 OFFICIAL_COLUMNS = ("cod_ibge", "nome_oficial", "uf_oficial")
 
 
+@query
 def resolve_towns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve every typed town name to its official code, name and state, or say why that fails."""
     sales = read_table(spark, input_dir, "branch_sales").where(F.col("xmun").isNotNull())
