@@ -71,7 +71,7 @@ def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     live = FetchSettings(*[getattr(arguments, field.name) for field in fields(FetchSettings)])
-    credit_fetch(spark, arguments.input, arguments.output, arguments.first_page, live)
+    credit_fetch(spark, arguments.input, arguments.output, live)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,7 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     command("list", None, "show all queries and jobs")
 
     run = command("run", _run, "run a query or job", input=tables, output=results)
-    run.add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=entry_points(), metavar="NAME")
+    run.add_argument(
+        "name", nargs="?", default=DEFAULT_QUERY, choices=entry_points(), metavar="NAME"
+    )
     run.add_argument("--option", action="append", default=[], metavar="PARAMETER=TEXT")
 
     arriving = "folder that Parquet files arrive in"
@@ -105,7 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--format", choices=FORMATS, default=FORMATS[0])
 
     fetch = command("fetch", _fetch, "ask the live credit service", input=tables, output=results)
-    fetch.add_argument("--first-page", required=True, help="a town's first url, with {code} in it")
     for field in fields(FetchSettings):
         option = f"--{field.name.replace('_', '-')}"
         fetch.add_argument(option, type=type(field.default), default=field.default)

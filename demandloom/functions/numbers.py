@@ -28,6 +28,12 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(finite(value)), F.lit(0.0))
 
 
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the weighted mean of the non-null values, null if there are none."""
+    value, weight = as_column(value), as_column(weight)
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or 0 where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

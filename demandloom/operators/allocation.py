@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import ratio_or_zero
 from demandloom.operators.joins import lookup_join
-from demandloom.sources.storage import materialize
 
 SHARE_MONTHS = 6
 
@@ -43,7 +42,7 @@ def allocate(
     )
     share = ratio_or_zero("_recent", "_group_recent")
     return (
-        lookup_join(members, materialize(groups.join(packed, group)), [group], "inner")
+        lookup_join(members, groups.join(packed, group), [group], "inner")
         .select(member, group, "_group_recent", share.alias("share"), F.inline("_months"))
         .withColumn("member_qty", F.when(F.col("_group_recent") != 0, F.expr("y_pred * share")))
         .drop("_group_recent")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import comparable, varies
-from demandloom.operators.joins import bounded_rows, literal_table
+from demandloom.operators.frames import bounded_rows, literal_table
 from demandloom.operators.profiles import scale_of, z_score
 from demandloom.operators.series import by_series
 
@@ -188,7 +188,9 @@ def _assign(
     by_group = defaultdict(list)
     for (group, k), found in centres.items():
         by_group[group].append({"_k": k, "_centres": found})
-    fits = _constant(by_group, "map<string, array<struct<_k: int, _centres: array<array<double>>>>>")
+    fits = _constant(
+        by_group, "map<string, array<struct<_k: int, _centres: array<array<double>>>>>"
+    )
     point = [F.col(axis) for axis in axes]
     distances = F.transform("_centres", lambda centre: _distance(point, centre))
     spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)

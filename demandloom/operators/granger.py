@@ -13,7 +13,7 @@ from demandloom.functions.dates import MAX_MONTHS
 from demandloom.functions.reshape import ordered_list
 from demandloom.functions.tails import chi2_tail, f_tail
 from demandloom.functions.text import lag_label
-from demandloom.operators.joins import bounded_rows
+from demandloom.operators.frames import bounded_rows
 from demandloom.operators.ordering import top_per_group
 from demandloom.operators.regression import COLLINEAR, centred, lag_windows, unit_length
 from demandloom.operators.series import map_series

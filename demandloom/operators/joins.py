@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from demandloom.operators.frames import literal_table
 from demandloom.session import shuffle_partitions
+from demandloom.sources.storage import materialize
 
 # With this many key buckets per task, salting copies at most an eighth of an even lookup.
 _BUCKETS_PER_TASK = 16
@@ -23,23 +22,20 @@ def lookup_join(
     """Join facts to a lookup with one row per key, as a left, inner, semi or anti join.
 
     The lookup is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, so the facts
-    are not shuffled. Beyond that both sides are shuffled with hot keys salted. Pass a stored
-    table: its size is known, while that of an aggregate is only bounded by its input.
+    are not shuffled. The planner bounds an aggregate only by its input, so a lookup that seems too
+    large is first stored and measured. If it really is, both sides are shuffled, hot keys salted.
     """
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a DataFrame's size is within the session's broadcast threshold."""
+    """Whether the size that the planner derives from a DataFrame's files allows a broadcast."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(df) <= limit
-
-
-def size_in_bytes(df: DataFrame) -> int:
-    """The size that the planner assumes: that of the files for a stored table."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def salted_join(
@@ -82,29 +78,3 @@ def unique_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     complaint = F.concat(F.lit("Repeated lookup key "), F.to_json(F.struct(*keys)))
     checked = counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull())
     return checked.select(df.columns)
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> pa.Table:
-    """Fetch a table that cannot grow with the data, and fail if it breaks that bound."""
-    rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        raise ValueError(f"Expected at most {max_rows} rows of {', '.join(df.columns)}")
-    return rows
-
-
-def small_table(df: DataFrame, max_rows: int) -> DataFrame:
-    """Compute a bounded table once and keep its rows in the plan, ready to be broadcast."""
-    return df.sparkSession.createDataFrame(bounded_rows(df, max_rows), df.schema)
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows from Python as part of the plan. Unlike a plain list, they need no Python task."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before costly parsing, unless its files already do that."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

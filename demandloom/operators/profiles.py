@@ -10,7 +10,6 @@ from pyspark.sql.types import NumericType
 
 from demandloom.functions.numbers import finite
 from demandloom.operators.joins import lookup_join
-from demandloom.sources.storage import materialize
 
 VOLUME_FEATURES = ("y_mean", "y_std", "y_count")
 
@@ -127,7 +126,7 @@ def standardize(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str])
         z_score(F.col(source), F.col(stats)["mean"], F.col(stats)["scale"]).alias(name)
         for (name, source), stats in zip(outputs.items(), moments)
     ]
-    return lookup_join(df, materialize(statistics), keys).select(*df.columns, *scores)
+    return lookup_join(df, statistics, keys).select(*df.columns, *scores)
 
 
 def calendar_profile(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from demandloom.functions.dates import advance, months_apart
 from demandloom.functions.reshape import ordered_list
 from demandloom.session import shuffle_partitions
 
 # Series per numpy call: enough to hide Python's overhead, few enough to stay in the CPU cache.
-_BLOCK_SIZE = 128
+_BLOCK_SIZE = 64
 
 
 class MonthSpan(NamedTuple):
@@ -88,6 +88,14 @@ def fill_months(
     return gapless if span is None else gapless.where(F.col(time).between(span.start, span.end))
 
 
+def eligible_series(
+    series: DataFrame, keys: Sequence[str], counts: Column, at_least: int
+) -> DataFrame:
+    """Keep the series in which at least so many rows meet the condition ``counts``."""
+    counted = series.withColumn("_counted", F.count_if(counts).over(Window.partitionBy(*keys)))
+    return counted.where(F.col("_counted") >= at_least).drop("_counted")
+
+
 def future_steps(origins: DataFrame, horizon: int, time: str, unit: str) -> DataFrame:
     """Repeat each row for the ``horizon`` days or months after its time, numbered in ``step``."""
     if horizon < 1:
@@ -107,13 +115,17 @@ def map_series(
 ) -> DataFrame:
     """Run a numpy function over gapless monthly series, many of one length at a time.
 
-    Spark packs each series into one row. ``kernel`` gets a matrix with one series per row, and
-    returns an array per column of ``schema``. These broadcast to (series, result rows), and NaN
-    becomes null. The other columns of ``extras``, which has at most one row per key, reach the
-    kernel as keyword lists. The result also has the keys and, in ``time``, the series' first month.
+    Spark packs each series into one row, and lays the months of an array ``value`` end to end.
+    ``kernel`` gets a matrix with one series per row, and returns an array per column of ``schema``.
+    These broadcast to (series, result rows), and NaN becomes null. The other columns of ``extras``,
+    which has at most one row per key, reach the kernel as keyword lists. The result also has the
+    keys and, in ``time``, the series' first month.
     """
     packed = by_series(series.select(*keys, time, value), keys).groupBy(*keys)
-    packed = packed.agg(F.min(time).alias(time), ordered_list(value, time).alias("_values"))
+    values = ordered_list(value, time)
+    if isinstance(series.schema[value].dataType, ArrayType):
+        values = F.flatten(values)
+    packed = packed.agg(F.min(time).alias(time), values.alias("_values"))
     extra_names = []
     if extras is not None:
         packed = packed.join(extras, list(keys), "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import CALENDAR_FEATURES, advance
 from demandloom.functions.numbers import clamp
 from demandloom.functions.reshape import ordered_list
+from demandloom.operators.series import by_series
 from demandloom.operators.windows import (
     expanding_mean,
     lag_columns,
@@ -149,7 +150,9 @@ def fit_forecasters(
     # here. Boosting runs hundreds of short jobs, which is why a task should not be too small.
     busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(busy_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
-    examples = with_model_inputs(series.repartition(tasks, spec.key), spec).select(
+    described = with_model_inputs(by_series(series, [spec.key]), spec)
+    laid_out = described.repartition(tasks, spec.key, spec.time)
+    examples = laid_out.sortWithinPartitions(spec.key, spec.time).select(
         _vector(inputs, spec).alias("features"),
         F.col(spec.target).alias("label"),
         (F.col(spec.target) - _mean_so_far(inputs)).alias(DEVIATION),

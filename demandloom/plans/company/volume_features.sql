@@ -13,6 +13,7 @@ WITH volumes AS (
 SELECT *,
        coalesce((y_mean - avg(y_mean) OVER e) / nullif(stddev_pop(y_mean) OVER e, 0), 0) AS z_mean,
        coalesce((y_std - avg(y_std) OVER e) / nullif(stddev_pop(y_std) OVER e, 0), 0) AS z_std,
-       coalesce((y_count - avg(y_count) OVER e) / nullif(stddev_pop(y_count) OVER e, 0), 0) AS z_count
+       coalesce((y_count - avg(y_count) OVER e) / nullif(stddev_pop(y_count) OVER e, 0), 0)
+           AS z_count
 FROM volumes
 WINDOW e AS (PARTITION BY entity)

@@ -34,8 +34,8 @@ def moving_average_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 @query
 def moving_average_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the moving average from every past day: its error by days ahead and by history."""
-    length = F.count("*").over(Window.partitionBy(*SERIES))
-    days = by_series(read_days(spark, input_dir), SERIES).withColumn("segment", history_class(length))
+    segment = history_class(F.count("*").over(Window.partitionBy(*SERIES)))
+    days = by_series(read_days(spark, input_dir), SERIES).withColumn("segment", segment)
     replayed = replay_moving_average(days, SERIES, HORIZON_DAYS)
     return forecast_errors(replayed, ["segment", "step"], SERIES).drop("mape")
 

@@ -7,7 +7,8 @@ SELECT *, lag(y, 1) OVER days AS lag_1, lag(y, 3) OVER days AS lag_3, lag(y, 7)
        CASE WHEN row_number() OVER days > 13
             THEN avg(y) OVER (days ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) END AS lagged_mean_7,
        CASE WHEN row_number() OVER days > 27
-            THEN avg(y) OVER (days ROWS BETWEEN 27 PRECEDING AND 14 PRECEDING) END AS lagged_mean_14,
+            THEN avg(y) OVER (days ROWS BETWEEN 27 PRECEDING AND 14 PRECEDING) END
+           AS lagged_mean_14,
        (isodow(ds) - 1)::INT AS day_of_week, (isodow(ds) > 5)::INT AS is_weekend,
        dayofyear(ds)::INT AS day_of_year, day(ds)::INT AS day_of_month, month(ds)::INT AS month_no
 FROM daily_sums

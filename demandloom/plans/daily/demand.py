@@ -58,7 +58,8 @@ def holdout_split(spark: SparkSession, input_dir: str, output_dir: str | None =
 def daily_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Add lags, rolling means and an inverse-frequency weight to every day of every series."""
     days = materialize(read_days(spark, input_dir))
-    return with_history(by_series(days, SERIES), SERIES, "ds", "y").join(series_weights(days), SERIES)
+    history = with_history(by_series(days, SERIES), SERIES, "ds", "y")
+    return history.join(series_weights(days), SERIES)
 
 
 @query

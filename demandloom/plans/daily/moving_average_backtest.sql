@@ -10,7 +10,7 @@ WITH origins AS (
     WHERE step BETWEEN 1 AND 7
     GROUP BY ALL
 )
-SELECT segment, step, count(*) AS n_series, sum(n)::BIGINT AS n_scored, sum(n * mae) / sum(n) AS mae,
-       sum(n * rmse) / sum(n) AS weighted_rmse
+SELECT segment, step, count(*) AS n_series, sum(n)::BIGINT AS n_scored,
+       sum(n * mae) / sum(n) AS mae, sum(n * rmse) / sum(n) AS weighted_rmse
 FROM per_series JOIN history_segments USING (unique_id)
 GROUP BY segment, step

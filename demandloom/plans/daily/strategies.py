@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators.baselines import moving_average
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.operators.scoring import forecast_errors, score_models
 from demandloom.operators.tree_forecasts import default_estimators
 from demandloom.operators.windows import train_and_test

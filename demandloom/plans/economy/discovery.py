@@ -9,8 +9,8 @@ from demandloom.functions.dates import MAX_MONTHS
 from demandloom.functions.numbers import pearson
 from demandloom.functions.reshape import named_values
 from demandloom.operators.autocorrelation import cross_correlation
+from demandloom.operators.frames import literal_table, small_table
 from demandloom.operators.granger import best_lags, screened_indicators
-from demandloom.operators.joins import literal_table, small_table
 from demandloom.operators.lag_models import select_lags, var_orders
 from demandloom.plans import query
 from demandloom.plans.economy.aligned import SCREENING_LAGS, TESTED_LAGS, align, read_aligned
@@ -75,7 +75,9 @@ def discover(totals: DataFrame, known: DataFrame, outputs: Outputs) -> DataFrame
         .groupBy(F.col("predictor").alias("indicator"))
         .agg(F.sort_array(F.collect_list("lag_months")).alias("selected_lags"))
     )
-    passed = screen.select(F.explode("predictors").alias("indicator"), F.lit(True).alias("screened"))
+    passed = screen.select(
+        F.explode("predictors").alias("indicator"), F.lit(True).alias("screened")
+    )
     for finding in (by_test, by_correlation, by_elimination):
         passed = passed.join(finding, "indicator", "left")
 

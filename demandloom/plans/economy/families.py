@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandloom.functions.text import significance_stars
 from demandloom.operators.autocorrelation import cross_correlation
-from demandloom.operators.granger import driver_lists
+from demandloom.operators.granger import best_lags, driver_lists, screened_indicators
 from demandloom.operators.lag_models import lag_matrix, select_lags, var_orders
 from demandloom.plans import query
-from demandloom.plans.economy.aligned import AlignedSales, read_aligned
+from demandloom.plans.economy.aligned import SCREENING_LAGS, AlignedSales, read_aligned
 from demandloom.plans.economy.indicators import INDICATORS
 from demandloom.plans.products.sales import read_family_months
 from demandloom.session import concurrently
@@ -42,6 +43,24 @@ def family_granger_tests(spark: SparkSession, input_dir: str) -> DataFrame:
     return aligned_families(spark, input_dir).tests().withColumn("stars", significance_stars("f_p"))
 
 
+@query
+def family_granger_screen(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each family and indicator: does it pass the lenient F-test screen, and at which lag best?
+
+    Lags that cannot be tested are skipped one by one. Without any, ``best_p`` is 1.
+    """
+    families = aligned_families(spark, input_dir)
+    tests = materialize(families.tests())
+    screen = screened_indicators(tests, families.keys, SCREENING_LAGS)
+    return (
+        best_lags(tests, families.keys, "f_p")
+        .join(screen, families.keys)
+        .withColumn("screened", F.array_contains("predictors", F.col("indicator")))
+        .withColumn("best_p", F.coalesce("p_min", F.lit(1.0)))
+        .select("familia", "indicator", "screened", "best_lag", "best_p")
+    )
+
+
 @query
 def family_drivers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Select up to six leading indicators for each family, each with its best lag.

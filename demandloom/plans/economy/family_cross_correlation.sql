@@ -9,7 +9,8 @@ WITH scores AS (
     FROM family_indicator_pairs
     WINDOW pair AS (PARTITION BY familia, indicator)
 ), lags AS (
-    SELECT familia, indicator, date_diff('month', earlier.periodo, later.periodo)::INT AS lag_months,
+    SELECT familia, indicator,
+           date_diff('month', earlier.periodo, later.periodo)::INT AS lag_months,
            avg(later.y * earlier.x) AS ccf
     FROM scores AS later JOIN scores AS earlier USING (familia, indicator)
     WHERE lag_months BETWEEN 0 AND 12

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import MAX_MONTHS
 from demandloom.functions.reshape import pivoted
 from demandloom.operators.allocation import allocate
+from demandloom.operators.frames import small_table
 from demandloom.operators.granger import driver_lists
-from demandloom.operators.joins import small_table
 from demandloom.operators.sarimax import sarimax_forecast
 from demandloom.operators.series import fill_months, month_span
 from demandloom.plans import job
 from demandloom.plans.economy.aligned import align
 from demandloom.plans.economy.families import aligned_families
 from demandloom.plans.economy.indicators import INDICATORS, known_indicators
-from demandloom.plans.economy.panel import macro_panel
+from demandloom.plans.economy.panel import store_panel
 from demandloom.plans.products.forecasts import HORIZON_MONTHS, unfitted
 from demandloom.plans.products.sales import PRODUCT_MONTH
 from demandloom.plans.products.segments import CLUSTERS, cluster_by_pattern, export_clusters
@@ -48,13 +48,10 @@ def cluster_forecast(
     if none is named. Clusters, drivers and both levels of forecast are also exported as CSV.
     """
     outputs = Outputs(spark, output_dir)
-
-    def read_panel() -> DataFrame:
-        if panel_table:
-            return spark.read.parquet(panel_table)
-        return macro_panel(spark, input_dir, outputs.folder)
-
-    panel, known = concurrently(spark, read_panel, lambda: known_indicators(spark, input_dir))
+    if panel_table:
+        panel, known = spark.read.parquet(panel_table), known_indicators(spark, input_dir)
+    else:
+        panel, known = store_panel(spark, input_dir, outputs)
     months = panel.select(*PRODUCT_MONTH, F.col("venda").alias("qty"))
     clusters = cluster_by_pattern(months)
     labelled = months.join(clusters.select("codigo", "cluster_id"), "codigo")

@@ -13,6 +13,7 @@ WITH cells AS (
 )
 SELECT var_a, var_b, count(x) AS n,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
-       CASE WHEN pearson IS NOT NULL THEN corr(rank_x, rank_y) FILTER (x IS NOT NULL) END AS spearman
+       CASE WHEN pearson IS NOT NULL
+            THEN corr(rank_x, rank_y) FILTER (x IS NOT NULL) END AS spearman
 FROM ranked
 GROUP BY var_a, var_b

@@ -1,6 +1,7 @@
 -- uses: monthly_indicators
 WITH grid AS (
-    FROM monthly_indicators UNPIVOT INCLUDE NULLS (x FOR indicator IN (COLUMNS(* EXCLUDE (periodo))))
+    FROM monthly_indicators
+    UNPIVOT INCLUDE NULLS (x FOR indicator IN (COLUMNS(* EXCLUDE (periodo))))
 ), known AS (
     FROM grid WHERE x IS NOT NULL
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.dates import MAX_MONTHS, is_year, months_apart
 from demandloom.functions.reshape import named_values, pivoted
-from demandloom.operators.joins import small_table
+from demandloom.operators.frames import small_table
 from demandloom.operators.series import MonthSpan, month_span
 from demandloom.operators.windows import interpolate
 from demandloom.plans import job, query

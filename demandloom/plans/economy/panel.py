@@ -12,25 +12,18 @@ from demandloom.plans.economy.indicators import INDICATORS, known_indicators
 from demandloom.plans.products.sales import (
     PRODUCT,
     PRODUCT_MONTH,
-    net_by_month,
+    product_month_sales,
     read_product_months,
-    rejected_bookings,
 )
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
-from demandloom.sources.tables import read_table
 
 
 @job
 def macro_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the product-month panel with all indicators, the monthly forecast's input."""
-    outputs, bookings = Outputs(spark, output_dir), read_table(spark, input_dir, "product_sales")
-    known, _ = concurrently(
-        spark,
-        lambda: known_indicators(spark, input_dir),
-        lambda: outputs.report("rejected_bookings", rejected_bookings(bookings)),
-    )
-    return outputs.table("macro_panel", product_panel(net_by_month(bookings), known))
+    panel, _ = store_panel(spark, input_dir, Outputs(spark, output_dir))
+    return panel
 
 
 @query
@@ -55,6 +48,18 @@ def product_indicator_correlations(spark: SparkSession, input_dir: str) -> DataF
     return target_correlations(panel, PRODUCT, "venda", INDICATORS)
 
 
+def store_panel(
+    spark: SparkSession, input_dir: str, outputs: Outputs
+) -> tuple[DataFrame, DataFrame]:
+    """Store the panel, and return it together with the indicators that went into it."""
+    months, known = concurrently(
+        spark,
+        lambda: product_month_sales(spark, input_dir, outputs.folder),
+        lambda: known_indicators(spark, input_dir),
+    )
+    return outputs.table("macro_panel", product_panel(months, known)), known
+
+
 def product_panel(months: DataFrame, known: DataFrame) -> DataFrame:
     """Each product-month's quantity ``venda`` with that month's indicators, null if unknown."""
     joined = months.join(F.broadcast(known), "periodo", "left")

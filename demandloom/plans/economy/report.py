@@ -37,10 +37,9 @@ def product_sales_report(
     indicators all start from that stored table.
     """
     outputs = Outputs(spark, output_dir)
-    netted = sales.product_month_sales(spark, input_dir, outputs.folder)
     months, known = concurrently(
         spark,
-        lambda: outputs.table("product_months", netted),
+        lambda: sales.product_month_sales(spark, input_dir, outputs.folder),
         lambda: known_indicators(spark, input_dir),
     )
     return write_study(

@@ -11,7 +11,7 @@ from demandloom.operators.autocorrelation import (
     ljung_box,
     partial_autocorrelation,
 )
-from demandloom.operators.joins import small_table
+from demandloom.operators.frames import small_table
 from demandloom.operators.ordering import top_rows
 from demandloom.operators.seasonality import decompose, describe_pattern
 from demandloom.plans import query
@@ -45,7 +45,7 @@ def product_pacf(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @query
 def product_ljung_box(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test every product for autocorrelation within a year, to tell forecastable ones from noise."""
+    """Test every product for autocorrelation within a year, to tell signal from noise."""
     tested = ljung_box(own_series(read_product_months(spark, input_dir)), PRODUCT)
     return tested.withColumn("autocorrelated", F.coalesce(F.col("p_value") < 0.05, F.lit(False)))
 

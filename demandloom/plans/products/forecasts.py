@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.allocation import allocate
 from demandloom.operators.baselines import same_month_last_year
+from demandloom.operators.frames import stacked
 from demandloom.operators.sarimax import sarimax_forecast
-from demandloom.operators.series import month_span
-from demandloom.plans import job
+from demandloom.operators.scoring import forecast_errors
+from demandloom.operators.seasonality import MIN_POSITIVE_MONTHS
+from demandloom.operators.series import eligible_series, fill_months, month_span
+from demandloom.plans import job, query
 from demandloom.plans.products.sales import (
     PRODUCT,
     PRODUCT_MONTH,
@@ -39,6 +42,27 @@ def product_sarima_forecast(
     return stored
 
 
+@query
+def product_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Is the seasonal model worth it? Score it and last year's sales on the last three months.
+
+    Both see only the earlier months. Products with fewer than six positive ones are not eligible.
+    """
+    months = stored_product_months(spark, input_dir)
+    span = month_span(months)
+    panel = fill_months(months, PRODUCT, {"qty": 0.0}, span)
+    origin = F.add_months(span.end, -HORIZON_MONTHS)
+    earlier = panel.where(F.col("periodo") <= origin)
+    training = eligible_series(earlier, PRODUCT, F.col("qty") > 0, MIN_POSITIVE_MONTHS)
+    forecasts = {
+        "sarima": sarimax_forecast(training, PRODUCT, HORIZON_MONTHS, floor=0),
+        "last_year": same_month_last_year(training, PRODUCT, origin, HORIZON_MONTHS),
+    }
+    compared = stacked(forecasts, "model").join(panel, PRODUCT_MONTH)
+    errors = forecast_errors(compared, ["model", "periodo"], PRODUCT, actual="qty")
+    return errors.select("model", "periodo", F.col("n_series").alias("n_products"), "mae")
+
+
 @job
 def top_down_allocation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

@@ -5,7 +5,8 @@ WITH lengths AS (
     SELECT lengths.codigo, n_months,
            n_months * (n_months + 2) * sum(acf * acf / (n_months - lag_months)) AS q_stat
     FROM lengths
-    LEFT JOIN product_acf ON product_acf.codigo = lengths.codigo AND lag_months <= 12 AND n_months > 12
+    LEFT JOIN product_acf
+        ON product_acf.codigo = lengths.codigo AND lag_months <= 12 AND n_months > 12
     GROUP BY lengths.codigo, n_months
 ), tails AS (
     SELECT *, q_stat / 2 AS h,

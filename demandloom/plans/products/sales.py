@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import is_month, is_year, month_from_parts
 from demandloom.functions.numbers import total
+from demandloom.functions.reshape import pivoted
 from demandloom.operators.distributions import density, histogram
 from demandloom.operators.ordering import top_rows
 from demandloom.operators.profiles import calendar_profile
@@ -31,8 +32,13 @@ def product_month_sales(
     Bookings without a product or a valid month are left out and reported.
     """
     bookings = read_table(spark, input_dir, "product_sales")
-    Outputs(spark, output_dir).report("rejected_bookings", rejected_bookings(bookings))
-    return net_by_month(bookings)
+    # Bad bookings are netted along with the others, so one scan gives both result and report.
+    netted = materialize(_net(bookings, ["codigo", "ano", "mes"]))
+    undated = month_from_parts("ano", "mes").isNull()
+    problem = F.when(F.col("codigo").isNull(), "no_product").when(undated, "bad_month")
+    rejected = netted.withColumn("problem", problem).dropna(subset="problem").drop("qty")
+    Outputs(spark, output_dir).report("rejected_bookings", rejected)
+    return usable_bookings(netted).select(*PRODUCT_MONTH, "n_rows", "net_qty", "qty")
 
 
 @query
@@ -57,6 +63,15 @@ def family_calendar_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendar_profile(read_family_months(spark, input_dir), ["familia"], "periodo", "qty")
 
 
+@query
+def family_year_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each family's sales with one row per year and one column per month, as planners read them."""
+    months = read_family_months(spark, input_dir).withColumn("mes", F.month("periodo"))
+    columns = pivoted("mes", "qty", {f"month_{n:02}": n for n in range(1, 13)}, total)
+    by_year = months.groupBy("familia", F.year("periodo").alias("ano"))
+    return by_year.agg(*columns, total("qty").alias("total_qty"))
+
+
 @query
 def quantity_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count product-months in bins 500 wide, over all products and within each family."""
@@ -77,19 +92,9 @@ def usable_bookings(bookings: DataFrame) -> DataFrame:
     return usable.withColumn("periodo", month_from_parts("ano", "mes"))
 
 
-def rejected_bookings(bookings: DataFrame) -> DataFrame:
-    """The other bookings, each with its ``problem``."""
-    return bookings.withColumn("problem", _problem()).where(F.col("problem").isNotNull())
-
-
 def net_by_month(bookings: DataFrame) -> DataFrame:
     """One row per product and month. ``qty`` is the magnitude of ``net_qty``, after netting."""
-    return (
-        usable_bookings(bookings)
-        .groupBy(*PRODUCT_MONTH)
-        .agg(F.count("*").alias("n_rows"), total("venda").alias("net_qty"))
-        .withColumn("qty", F.abs("net_qty"))
-    )
+    return _net(usable_bookings(bookings), PRODUCT_MONTH)
 
 
 def read_product_months(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -132,6 +137,6 @@ def overall_and_group_histogram(months: DataFrame, group: str, scope: str) -> Da
     return histogram(scoped, ["scope", group], "qty", BIN_WIDTH)
 
 
-def _problem() -> Column:
-    undated = month_from_parts("ano", "mes").isNull()
-    return F.when(F.col("codigo").isNull(), "no_product").when(undated, "bad_month")
+def _net(bookings: DataFrame, keys: list[str]) -> DataFrame:
+    sums = bookings.groupBy(keys).agg(F.count("*").alias("n_rows"), total("venda").alias("net_qty"))
+    return sums.withColumn("qty", F.abs("net_qty"))

@@ -25,7 +25,8 @@ CLUSTERS = 3
 @query
 def product_volume_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Three clusters of products by the level, spread and length of their monthly sales."""
-    return cluster(product_volumes(read_product_months(spark, input_dir)), VOLUME_FEATURES, CLUSTERS)
+    volumes = product_volumes(read_product_months(spark, input_dir))
+    return cluster(volumes, VOLUME_FEATURES, CLUSTERS)
 
 
 @query

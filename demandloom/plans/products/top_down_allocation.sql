@@ -11,7 +11,8 @@ WITH aged AS (
 ), recent AS (
     SELECT familia, codigo, sum(CASE WHEN age < 6 THEN qty ELSE 0 END) AS qty FROM aged GROUP BY ALL
 ), shares AS (
-    SELECT familia, codigo, qty / nullif(sum(qty) OVER (PARTITION BY familia), 0) AS share FROM recent
+    SELECT familia, codigo, qty / nullif(sum(qty) OVER (PARTITION BY familia), 0) AS share
+    FROM recent
 )
 SELECT codigo, periodo, familia, share, family_qty, family_qty * share AS product_qty, total_qty
 FROM shares

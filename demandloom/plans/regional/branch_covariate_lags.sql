@@ -6,7 +6,8 @@ WITH cells AS (
         LEFT JOIN branch_month_summary AS summary USING (codfil, periodo)
     ) UNPIVOT INCLUDE NULLS (x FOR covariate IN (COLUMNS(* EXCLUDE (codfil, periodo, qty))))
 ), wanted AS (
-    SELECT codfil, covariate, qty, lag_months, (periodo - INTERVAL (lag_months) MONTH)::DATE AS periodo
+    SELECT codfil, covariate, qty, lag_months,
+           (periodo - INTERVAL (lag_months) MONTH)::DATE AS periodo
     FROM (SELECT *, unnest(range(13))::INT AS lag_months FROM cells)
 ), pairs AS (
     SELECT codfil, covariate, lag_months, x, wanted.qty + 0 * x AS y
@@ -18,7 +19,8 @@ WITH cells AS (
     WINDOW by_x AS (PARTITION BY codfil, covariate, lag_months ORDER BY round(x, 6)),
            by_y AS (PARTITION BY codfil, covariate, lag_months ORDER BY round(y, 6))
 ), correlated AS (
-    SELECT codfil, covariate, lag_months, count(x) AS n, corr(x, y) AS r, corr(rank_x, rank_y) AS rho,
+    SELECT codfil, covariate, lag_months, count(x) AS n,
+           corr(x, y) AS r, corr(rank_x, rank_y) AS rho,
            n >= 3 AND min(rank_x) < max(rank_x) AND min(rank_y) < max(rank_y) AS is_defined
     FROM ranked
     GROUP BY codfil, covariate, lag_months

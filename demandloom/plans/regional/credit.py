@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import month_from_parts
 from demandloom.functions.numbers import total
-from demandloom.operators.joins import spread
 from demandloom.plans import query
 from demandloom.plans.regional.towns import resolve_towns, town_codes
 from demandloom.session import concurrently
@@ -19,6 +19,8 @@ from demandloom.sources.paged_feed import FetchSettings, Transport
 from demandloom.sources.storage import materialize
 from demandloom.sources.tables import read_table
 
+# The session setting with the url of a town's first page, and its default.
+FIRST_PAGE_SETTING = "spark.demandloom.credit.firstPage"
 FIRST_PAGE = "https://credit.example/custeio?town={code}"
 
 # The fields of a credit record: our column name, the service's field name, and the type.
@@ -42,6 +44,14 @@ RECORD_FIELDS = {
 }
 TOWN_MONTH = ["cod_ibge", "periodo"]
 CREDIT_COLUMNS = ("vl_custeio", "area_custeio")
+_SUMMED_FIELDS = ("cod_ibge", "ano_emissao", "mes_emissao", *CREDIT_COLUMNS)
+
+
+class Answers(NamedTuple):
+    """All parsed ``pages``, and the ``links`` between those that count."""
+
+    pages: DataFrame
+    links: DataFrame
 
 
 @query
@@ -49,97 +59,97 @@ def credit_fetch(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    first_page: str = FIRST_PAGE,
     live: FetchSettings | None = None,
     transport: Transport = paged_feed.http_transport,
 ) -> DataFrame:
     """Collect all pages of farm credit for each town with sales, skipping towns that fail.
 
     By default the recorded answers in ``credit_pages`` are replayed, without network or pauses.
-    With ``live`` settings the service at ``first_page`` is asked, and its answers are stored in the
-    same layout. The kept pages are stored unparsed, and empty and failed towns are reported.
+    With ``live`` settings the service itself is asked, and its answers are stored in the same
+    layout. The kept pages are stored unparsed, and empty and failed towns are reported.
     """
     outputs = Outputs(spark, output_dir)
     towns = materialize(town_codes(resolve_towns(spark, input_dir)))
     if live:
-        fetched = paged_feed.fetch_pages(_starts(towns, first_page), "cod_ibge", live, transport)
+        fetched = paged_feed.fetch_pages(_starts(towns), "cod_ibge", live, transport)
         log = outputs.table("credit_pages.parquet", fetched)
     else:
         log = read_table(spark, input_dir, "credit_pages")
-    pages = town_pages(towns, stored_links(log), first_page)
-    outcomes = paged_feed.chain_outcomes(pages, "cod_ibge")
+    chains = town_chains(towns, paged_feed.page_links(paged_feed.parse_pages(log)))
     concurrently(
         spark,
-        lambda: outputs.table("kept_pages", paged_feed.kept_answers(log, pages, "cod_ibge")),
-        lambda: outputs.report("towns_without_credit", towns_without_credit(pages)),
+        lambda: outputs.table("kept_pages", paged_feed.kept_answers(log, chains, "cod_ibge")),
+        lambda: outputs.report("towns_without_credit", towns_without_credit(chains)),
     )
-    return outcomes
+    return paged_feed.chain_outcomes(chains, "cod_ibge")
 
 
 @query
 def credit_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the latest answer for every url into typed records, and report unreadable ones."""
-    answers = paged_feed.latest_answers(spread(read_table(spark, input_dir, "credit_pages")))
-    pages = paged_feed.open_pages(answers)
-    Outputs(spark, output_dir).report("unreadable_pages", unreadable(pages))
-    return records_of(pages)
+    pages = stored_pages(read_table(spark, input_dir, "credit_pages"), list(RECORD_FIELDS))
+    latest = paged_feed.latest_answers(pages)
+    Outputs(spark, output_dir).report("unreadable_pages", unreadable(latest))
+    return paged_feed.page_records(latest)
 
 
 @query
 def monthly_credit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The fetched farm credit and financed area of each town and month."""
-    log = read_table(spark, input_dir, "credit_pages")
-    towns, links = concurrently(
+    towns, answers = concurrently(
         spark,
         lambda: materialize(town_codes(resolve_towns(spark, input_dir))),
-        lambda: stored_links(log),
+        lambda: read_answers(spark, input_dir),
     )
-    return fetched_credit(log, town_pages(towns, links))
+    return fetched_credit(answers.pages, town_chains(towns, answers.links))
+
 
+def stored_pages(log: DataFrame, columns: Sequence[str] = _SUMMED_FIELDS) -> DataFrame:
+    """Parse every answer once and store it, with the wanted record fields under our names."""
+    theirs = ", ".join(" ".join(RECORD_FIELDS[name]) for name in columns)
+    ours = ", ".join(f"{name}: {RECORD_FIELDS[name][1]}" for name in columns)
+    pages = paged_feed.parse_pages(log, theirs)
+    return materialize(pages.withColumn("records", F.col("records").cast(f"array<struct<{ours}>>")))
 
-def stored_links(log: DataFrame) -> DataFrame:
-    """The narrow table of links that all towns are followed through."""
-    return materialize(paged_feed.page_links(log))
 
+def read_answers(spark: SparkSession, input_dir: str) -> Answers:
+    """Parse the recorded answers of the input folder."""
+    pages = stored_pages(read_table(spark, input_dir, "credit_pages"))
+    return Answers(pages, paged_feed.page_links(pages))
 
-def town_pages(towns: DataFrame, links: DataFrame, first_page: str = FIRST_PAGE) -> DataFrame:
+
+def town_chains(towns: DataFrame, links: DataFrame) -> DataFrame:
     """The pages that each town's first page leads to."""
-    return paged_feed.follow_links(_starts(towns, first_page), links, "cod_ibge")
+    return paged_feed.follow_links(_starts(towns), links, "cod_ibge")
 
 
-def towns_without_credit(pages: DataFrame) -> DataFrame:
+def towns_without_credit(chains: DataFrame) -> DataFrame:
     """The towns whose pages were 'empty' or 'failed'."""
-    outcomes = paged_feed.chain_outcomes(pages, "cod_ibge")
+    outcomes = paged_feed.chain_outcomes(chains, "cod_ibge")
     return outcomes.where(F.col("status") != "ok").select("cod_ibge", "status")
 
 
 def unreadable(pages: DataFrame) -> DataFrame:
-    """The opened answers that are errors or no complete JSON object."""
+    """The parsed answers that are errors or no complete JSON object."""
     return pages.where(~F.col("readable")).select("response_id", "url", "http_status")
 
 
-def fetched_credit(log: DataFrame, pages: DataFrame) -> DataFrame:
+def fetched_credit(pages: DataFrame, chains: DataFrame) -> DataFrame:
     """The monthly totals of the records on the pages of towns that did not fail."""
-    answers = paged_feed.kept_answers(spread(log), pages, "cod_ibge")
-    return credit_totals(paged_feed.open_pages(answers))
-
-
-def records_of(pages: DataFrame, columns: Sequence[str] = tuple(RECORD_FIELDS)) -> DataFrame:
-    """The typed records of opened pages. Only the wanted fields are parsed."""
-    schema = ", ".join(" ".join(RECORD_FIELDS[name]) for name in columns)
-    return paged_feed.page_records(pages, schema).toDF("response_id", "record_no", *columns)
+    return credit_totals(paged_feed.kept_answers(pages, chains, "cod_ibge"))
 
 
 def credit_totals(pages: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Count and sum the records of opened pages by the town and month that they name."""
-    records = records_of(pages, ["cod_ibge", "ano_emissao", "mes_emissao", *CREDIT_COLUMNS])
+    """Count and sum the records of parsed pages by the town and month that they name."""
     return (
-        records.withColumn("periodo", month_from_parts("ano_emissao", "mes_emissao"))
+        paged_feed.page_records(pages)
+        .withColumn("periodo", month_from_parts("ano_emissao", "mes_emissao"))
         .dropna(subset=TOWN_MONTH)
         .groupBy(*also_by, *TOWN_MONTH)
         .agg(F.count("*").alias("n_records"), *[total(c).alias(c) for c in CREDIT_COLUMNS])
     )
 
 
-def _starts(towns: DataFrame, first_page: str) -> DataFrame:
+def _starts(towns: DataFrame) -> DataFrame:
+    first_page = towns.sparkSession.conf.get(FIRST_PAGE_SETTING, FIRST_PAGE)
     return towns.withColumn("url", F.replace(F.lit(first_page), F.lit("{code}"), "cod_ibge"))

@@ -50,10 +50,7 @@ def main_crops(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     The harvest rows of those towns are also exported as semicolon CSV.
     """
-    towns = materialize(town_codes(resolve_towns(spark, input_dir)).toDF("codigo"))
-    filled = crop_sheet_fill_down(spark, input_dir).drop("starts_run")
-    complete = filled.dropna(subset=["municipio", "produto", "quant_produzida_t"])
-    harvests = materialize(lookup_join(complete, towns, ["codigo"], "semi").select(filled.columns))
+    harvests = materialize(_harvests_with_sales(spark, input_dir))
     leading, _ = concurrently(
         spark,
         lambda: leading_crops(harvests),
@@ -62,6 +59,20 @@ def main_crops(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return leading
 
 
+@query
+def main_crop_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The crops that are a main crop anywhere, and in how many towns: whose prices to follow."""
+    return (
+        leading_crops(_harvests_with_sales(spark, input_dir))
+        .groupBy("produto")
+        .agg(
+            F.count("*").alias("n_towns"),
+            F.count_if(F.col("rank_no") == 1).alias("n_towns_led"),
+            F.avg("share").alias("mean_share"),
+        )
+    )
+
+
 def leading_crops(harvests: DataFrame, threshold: float = MAIN_SHARE_PCT) -> DataFrame:
     """Per town, the shortest run of crops by mean share whose sum exceeds the threshold.
 
@@ -83,3 +94,11 @@ def leading_crops(harvests: DataFrame, threshold: float = MAIN_SHARE_PCT) -> Dat
         "share",
         (F.col("share_before") + F.col("share")).alias("cumulative_share"),
     )
+
+
+def _harvests_with_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The filled harvest rows that name town, crop and tonnes, for the towns that have sales."""
+    towns = town_codes(resolve_towns(spark, input_dir)).toDF("codigo")
+    filled = crop_sheet_fill_down(spark, input_dir).drop("starts_run")
+    complete = filled.dropna(subset=["municipio", "produto", "quant_produzida_t"])
+    return lookup_join(complete, towns, ["codigo"], "semi").select(filled.columns)

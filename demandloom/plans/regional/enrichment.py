@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.functions import ColumnOrName
 from demandloom.functions.dates import format_date
+from demandloom.functions.numbers import total
 from demandloom.operators.joins import lookup_join, unique_by
 from demandloom.plans import job, query
 from demandloom.plans.regional import credit
-from demandloom.plans.regional.credit import CREDIT_COLUMNS, FIRST_PAGE, TOWN_MONTH
+from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH
 from demandloom.plans.regional.crops import CROPS, PRICE_COLUMNS, state_month_prices
-from demandloom.plans.regional.sales import read_dated_sales, with_month
-from demandloom.plans.regional.towns import OFFICIAL_COLUMNS, resolve_towns, town_codes
+from demandloom.plans.regional.sales import with_month
+from demandloom.plans.regional.towns import (
+    OFFICIAL_COLUMNS,
+    resolve_spellings,
+    resolve_towns,
+    town_codes,
+)
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
@@ -29,46 +37,43 @@ _STATE_MONTH = ["uf_oficial", "periodo"]
 class Lookups:
     """The stored lookups of the enrichment, each checked to have one row per key.
 
-    ``pages`` are the credit service's pages that the towns led to.
+    ``chains`` are the credit service's pages that the towns led to.
     """
 
     towns: DataFrame
     prices: DataFrame
     credit: DataFrame
-    pages: DataFrame
+    chains: DataFrame
+
+    def attach(self, dated: DataFrame) -> DataFrame:
+        """Add town, prices and credit to rows that have ``xmun`` and ``periodo``."""
+        placed = _with_town_and_prices(dated, self.towns, self.prices)
+        return lookup_join(placed, self.credit.drop("n_records"), TOWN_MONTH)
 
     def enrich(self, sales: DataFrame) -> DataFrame:
-        """Add town, month, credit and prices to raw sales. No row is lost or multiplied."""
-        placed = with_town_and_prices(with_month(sales), self.towns, self.prices)
-        return lookup_join(placed, self.credit, TOWN_MONTH).select(
-            *[name for name in sales.columns if name != "periodo"],
-            *_TOWN_COLUMNS,
-            "periodo",
-            format_date("periodo").alias("data_texto"),
-            *COVARIATES,
-        )
+        """Raw sales in the layout of the enriched table. No row is lost or multiplied."""
+        month = ["periodo", format_date("periodo").alias("data_texto")]
+        attached = self.attach(with_month(sales))
+        return attached.select(*sales.columns, *_TOWN_COLUMNS, *month, *COVARIATES)
 
 
 @job
 def regional_enrichment(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    first_page: str = FIRST_PAGE,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enrich every sale with town, farm credit and crop prices, and store the table.
 
     Town names that stay unresolved and towns without credit are reported.
     """
     outputs = Outputs(spark, output_dir)
-    lookups = read_lookups(spark, input_dir, resolve_towns(spark, input_dir), first_page)
+    lookups = read_lookups(spark, input_dir, resolve_towns(spark, input_dir))
     unresolved = lookups.towns.where(F.col("status") != "matched").drop(*OFFICIAL_COLUMNS)
     sales = read_table(spark, input_dir, "branch_sales")
     enriched, _, _ = concurrently(
         spark,
         lambda: outputs.table("enriched_sales", lookups.enrich(sales)),
         lambda: outputs.report("unresolved_towns", unresolved),
-        lambda: outputs.report("towns_without_credit", credit.towns_without_credit(lookups.pages)),
+        lambda: outputs.report("towns_without_credit", credit.towns_without_credit(lookups.chains)),
     )
     return enriched
 
@@ -76,55 +81,84 @@ def regional_enrichment(
 @query
 def enrichment_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Month by month, how many sales found a town, farm credit and each crop price."""
-    return coverage(read_enriched_sales(spark, input_dir))
+    return coverage(enriched_cells(spark, input_dir, read_table(spark, input_dir, "branch_sales")))
 
 
-def read_lookups(
-    spark: SparkSession, input_dir: str, resolved: DataFrame, first_page: str = FIRST_PAGE
-) -> Lookups:
-    """Build the lookups for resolved spellings. Credit is collected for their towns only."""
-    log = read_table(spark, input_dir, "credit_pages")
-    (towns, prices), links = concurrently(
-        spark, lambda: _place_lookups(spark, input_dir, resolved), lambda: credit.stored_links(log)
+def enriched_cells(
+    spark: SparkSession,
+    input_dir: str,
+    sales: DataFrame,
+    keys: Sequence[ColumnOrName] = (),
+    with_credit: bool = True,
+) -> DataFrame:
+    """The dated sales, summed by ``keys``, town spelling and month, and only then enriched.
+
+    All sales of such a *cell* get the same town, credit and prices. So summaries scan the sales
+    once and never join them row by row. ``n_sales`` counts the rows behind a cell's ``qcom``.
+    """
+    summed = (
+        with_month(sales)
+        .groupBy(*keys, "xmun", "periodo")
+        .agg(F.count("*").alias("n_sales"), total("qcom").alias("qcom"))
     )
-    pages = credit.town_pages(town_codes(towns), links, first_page)
-    monthly = materialize(unique_by(credit.fetched_credit(log, pages), TOWN_MONTH))
-    return Lookups(towns, prices, monthly, pages)
 
+    def cells_and_towns() -> tuple[DataFrame, DataFrame]:
+        cells = materialize(summed)
+        towns = _town_lookup(resolve_spellings(spark, input_dir, cells.select("xmun").distinct()))
+        return cells.where(F.col("periodo").isNotNull()), towns
 
-def read_enriched_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The enriched sales that have a month, as a plan from which Spark prunes unused columns."""
-    lookups = read_lookups(spark, input_dir, resolve_towns(spark, input_dir))
-    return lookups.enrich(read_dated_sales(spark, input_dir))
+    (cells, towns), prices, answers = concurrently(
+        spark,
+        cells_and_towns,
+        lambda: _price_lookup(spark, input_dir),
+        lambda: credit.read_answers(spark, input_dir) if with_credit else None,
+    )
+    if not with_credit:
+        return _with_town_and_prices(cells, towns, prices)
+    return _with_credit_lookup(towns, prices, answers).attach(cells)
 
 
-def read_priced_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Like ``read_enriched_sales``, for analyses that need no credit."""
-    towns, prices = _place_lookups(spark, input_dir, resolve_towns(spark, input_dir))
-    return with_town_and_prices(read_dated_sales(spark, input_dir), towns, prices)
+def read_lookups(spark: SparkSession, input_dir: str, resolved: DataFrame) -> Lookups:
+    """Build the lookups for resolved spellings. Credit is collected for their towns only."""
+    towns, prices, answers = concurrently(
+        spark,
+        lambda: _town_lookup(resolved),
+        lambda: _price_lookup(spark, input_dir),
+        lambda: credit.read_answers(spark, input_dir),
+    )
+    return _with_credit_lookup(towns, prices, answers)
 
 
-def with_town_and_prices(sales: DataFrame, towns: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the official town and its state's prices to sales that have ``periodo``."""
-    placed = lookup_join(sales, towns.select("xmun", *_TOWN_COLUMNS), ["xmun"])
-    return lookup_join(placed, prices, _STATE_MONTH)
+def coverage(cells: DataFrame) -> DataFrame:
+    """The result of ``enrichment_coverage``."""
 
+    def sales_with(column: str) -> Column:
+        return F.sum(F.when(F.col(column).isNotNull(), F.col("n_sales")).otherwise(0))
 
-def coverage(enriched: DataFrame) -> DataFrame:
-    """The result of ``enrichment_coverage``."""
-    return enriched.groupBy("periodo").agg(
-        F.count("*").alias("n_rows"),
-        F.count("cod_ibge").alias("n_with_town"),
+    return cells.groupBy("periodo").agg(
+        F.sum("n_sales").alias("n_rows"),
+        sales_with("cod_ibge").alias("n_with_town"),
         F.count_distinct("cod_ibge").alias("n_towns"),
-        F.count("vl_custeio").alias("n_with_credit"),
-        *[F.count(price).alias(f"n_with_{crop}") for crop, price in zip(CROPS, PRICE_COLUMNS)],
+        sales_with("vl_custeio").alias("n_with_credit"),
+        *[sales_with(price).alias(f"n_with_{crop}") for crop, price in zip(CROPS, PRICE_COLUMNS)],
     )
 
 
-def _place_lookups(spark: SparkSession, input_dir: str, resolved: DataFrame) -> list[DataFrame]:
+def _town_lookup(resolved: DataFrame) -> DataFrame:
+    return materialize(unique_by(resolved, ["xmun"]))
+
+
+def _price_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     prices = state_month_prices(spark, input_dir).withColumnRenamed("uf", "uf_oficial")
-    return concurrently(
-        spark,
-        lambda: materialize(unique_by(resolved, ["xmun"])),
-        lambda: materialize(unique_by(prices, _STATE_MONTH)),
-    )
+    return materialize(unique_by(prices, _STATE_MONTH))
+
+
+def _with_credit_lookup(towns: DataFrame, prices: DataFrame, answers: credit.Answers) -> Lookups:
+    chains = credit.town_chains(town_codes(towns), answers.links)
+    monthly = materialize(unique_by(credit.fetched_credit(answers.pages, chains), TOWN_MONTH))
+    return Lookups(towns, prices, monthly, chains)
+
+
+def _with_town_and_prices(dated: DataFrame, towns: DataFrame, prices: DataFrame) -> DataFrame:
+    placed = lookup_join(dated, towns.select("xmun", *_TOWN_COLUMNS), ["xmun"])
+    return lookup_join(placed, prices, _STATE_MONTH)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.dates import MAX_MONTHS
 from demandloom.functions.numbers import total
-from demandloom.operators.joins import lookup_join, small_table
+from demandloom.operators.frames import small_table
+from demandloom.operators.joins import lookup_join
 from demandloom.operators.profiles import inverse_frequency_weights
 from demandloom.operators.scoring import score_models
 from demandloom.operators.series import fill_months
@@ -23,7 +24,7 @@ from demandloom.operators.tree_forecasts import (
 from demandloom.operators.windows import mark_holdout, train_and_test, with_history
 from demandloom.plans import job, query
 from demandloom.plans.regional.sales import with_month
-from demandloom.plans.regional.segments import CLUSTERS, cluster_entities, with_cluster
+from demandloom.plans.regional.segments import CLUSTERS, cluster_entities, with_clusters
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
@@ -51,23 +52,18 @@ def sales_feature_table(
     describe the product's monthly sums. The stored table keeps all input columns.
     """
     raw = read_table(spark, input_dir, "branch_sales")
-    sales = with_month(raw)
     counted = (
-        sales.where(F.col("cod").isNotNull())
+        with_month(raw.where(F.col("cod").isNotNull()))
         .groupBy("cod", "periodo")
         .agg(F.count("*").alias("_sales"), total("qcom").alias("month_qty"))
     )
-
-    def product_lookups() -> list[DataFrame]:
-        months = materialize(counted)
-        history = with_history(months.dropna().drop("_sales"), ["cod"], "periodo", "month_qty")
-        weights = inverse_frequency_weights(months, ["cod"], "_sales")
-        return [materialize(weights), materialize(history)]
-
-    clusters, (weights, history) = concurrently(
-        spark, lambda: cluster_entities(raw, ["xfantemit"]), product_lookups
+    clusters, months = concurrently(
+        spark, lambda: cluster_entities(raw, ["xfantemit"]), lambda: materialize(counted)
     )
-    weighted = lookup_join(with_cluster(sales, clusters, "xfantemit"), weights, ["cod"])
+    history = with_history(months.dropna().drop("_sales"), ["cod"], "periodo", "month_qty")
+    sales = with_month(raw)
+    labelled = with_clusters(sales, clusters, {"xfantemit": "cluster_id"})
+    weighted = lookup_join(labelled, inverse_frequency_weights(months, ["cod"], "_sales"), ["cod"])
     features = ["cluster_id", "sample_weight", *history.columns[2:]]
     table = lookup_join(weighted, history, ["cod", "periodo"]).select(*sales.columns, *features)
     stored = Outputs(spark, output_dir).table("sales_features", table)

@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT 'cod' AS entity, count(*) AS group_size FROM branch_sales WHERE cod IS NOT NULL GROUP BY cod
+    SELECT 'cod' AS entity, count(*) AS group_size FROM branch_sales
+    WHERE cod IS NOT NULL GROUP BY cod
     UNION ALL
     SELECT 'codfil', count(*) FROM branch_sales WHERE codfil IS NOT NULL GROUP BY codfil
     UNION ALL

@@ -12,4 +12,5 @@ WITH shares AS (
     WINDOW largest_first AS (PARTITION BY municipio ORDER BY round(share, 6) DESC, produto)
 )
 FROM ranked
-QUALIFY rank_no <= min(rank_no) FILTER (round(cumulative_share, 6) > 90) OVER (PARTITION BY municipio)
+QUALIFY rank_no <= min(rank_no) FILTER (round(cumulative_share, 6) > 90)
+                   OVER (PARTITION BY municipio)

@@ -9,7 +9,7 @@ from demandloom.functions.dates import is_month, is_year, month_from_parts
 from demandloom.functions.numbers import finite, is_finite, total
 from demandloom.operators.anova import level_moments, one_way_anova, tukey_pairs
 from demandloom.operators.distributions import approximate_quartiles, box_stats, describe
-from demandloom.operators.joins import small_table
+from demandloom.operators.frames import small_table
 from demandloom.operators.ordering import rank_rows, top_rows
 from demandloom.operators.profiles import profile_columns, size_distribution, standardize
 from demandloom.plans import query
@@ -96,7 +96,8 @@ def top_branch_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     leaders = top_branches(sales)
     # As a list, the five codes also reach the scan, which can then skip row groups.
     chosen = sales.where(F.col("codfil").isin([row.codfil for row in leaders.collect()]))
-    return chosen.join(F.broadcast(leaders), "codfil").select(*sales.columns, "rank_no", "branch_qty")
+    ranked = chosen.join(F.broadcast(leaders), "codfil")
+    return ranked.select(*sales.columns, "rank_no", "branch_qty")
 
 
 @query

@@ -16,10 +16,15 @@ OFFICIAL_COLUMNS = ("cod_ibge", "nome_oficial", "uf_oficial")
 @query
 def resolve_towns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve every typed town name to its official code, name and state, or say why that fails."""
-    sales = read_table(spark, input_dir, "branch_sales").where(F.col("xmun").isNotNull())
+    sales = read_table(spark, input_dir, "branch_sales")
     spellings = sales.groupBy("xmun").agg(F.count("*").alias("n_rows"))
-    aliases = read_table(spark, input_dir, "town_aliases")
-    return resolve(spellings, aliases, read_table(spark, input_dir, "gazetteer"))
+    return resolve_spellings(spark, input_dir, spellings)
+
+
+def resolve_spellings(spark: SparkSession, input_dir: str, spellings: DataFrame) -> DataFrame:
+    """Resolve distinct spellings with the corrections and the register of the input folder."""
+    lists = [read_table(spark, input_dir, name) for name in ("town_aliases", "gazetteer")]
+    return resolve(spellings.where(F.col("xmun").isNotNull()), *lists)
 
 
 def resolve(spellings: DataFrame, aliases: DataFrame, gazetteer: DataFrame) -> DataFrame:

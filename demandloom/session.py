@@ -32,8 +32,9 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to one shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that the session gives to one shuffle, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

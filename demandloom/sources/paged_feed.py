@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.functions.text import non_empty
-from demandloom.operators.joins import lookup_join, spread
+from demandloom.operators.frames import spread
+from demandloom.operators.joins import lookup_join
 from demandloom.sources.storage import materialize
 
 # The two spellings of the link to the next page, in order of precedence.
 NEXT_LINKS = ("@odata.nextLink", "odata.nextLink")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_CONNECTIONS = 1024
 # Each pass over the links multiplies the length of the chains that it has followed by this.
 _STRIDE_GROWTH = 12
 
@@ -39,6 +41,10 @@ class FetchSettings:
     read_timeout: float = 120.0
     connections: int = 4
 
+    def __post_init__(self):
+        if not 1 <= self.connections <= _MAX_CONNECTIONS:
+            raise ValueError(f"Between 1 and {_MAX_CONNECTIONS} connections are possible")
+
 
 Transport = Callable[[str, FetchSettings], tuple[int, str]]
 
@@ -82,51 +88,59 @@ def fetch_pages(
                     yield pd.DataFrame([(name, *answer)])
 
     schema = f"{key} string, url string, fetched_at timestamp, http_status int, body string"
-    requests = starts.select(key, "url").distinct().repartition(settings.connections, key)
-    answers = requests.mapInPandas(fetch, schema)
-    return answers.select(F.monotonically_increasing_id().alias("response_id"), "*")
-
+    wanted = starts.select(key, "url").distinct().repartition(settings.connections, key)
+    # Ids rise with the time of the answer, so that those of a later run supersede earlier ones.
+    response_id = F.unix_micros("fetched_at") * _MAX_CONNECTIONS + F.spark_partition_id()
+    return wanted.mapInPandas(fetch, schema).select(response_id.alias("response_id"), "*")
 
-def latest_answers(log: DataFrame) -> DataFrame:
-    """The answer that counts for each url. The winners are found without reading any body."""
-    winners = log.groupBy("url").agg(F.max("response_id").alias("response_id")).drop("url")
-    return log.join(winners, "response_id", "semi")
 
+def parse_pages(log: DataFrame, record_schema: str | None = None) -> DataFrame:
+    """Replace each body by ``readable``, ``next_url``, ``n_records`` and the typed ``records``.
 
-def open_pages(answers: DataFrame) -> DataFrame:
-    """Replace each body by ``readable``, ``next_url`` and the JSON text of its ``records``."""
+    Store the result: it is far smaller than the JSON, which is then neither parsed twice nor
+    shuffled. Without a schema the records are only counted. A field of the wrong type is null and
+    spoils no other.
+    """
     links = ", ".join(f"`{name}`: string" for name in NEXT_LINKS)
     # Inside brackets, text after the object is a syntax error. On its own it would be ignored.
     wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit("]")))
     parsed = F.from_json(wrapped, f"array<struct<value: string, {links}>>", _STRICT_JSON)
     page = F.when(F.size("_parsed") == 1, F.get("_parsed", 0))
-    opened = answers.withColumn("_parsed", parsed).withColumns(
-        {
-            "readable": page.isNotNull(),
-            "next_url": F.coalesce(*[non_empty(page[name]) for name in NEXT_LINKS]),
-            "records": page["value"],
-        }
+    columns = {
+        "readable": page.isNotNull(),
+        "next_url": F.coalesce(*[non_empty(page[name]) for name in NEXT_LINKS]),
+        "n_records": F.coalesce(F.array_size("_elements"), F.lit(0)),
+    }
+    if record_schema:
+        columns["records"] = F.transform(
+            "_elements", lambda element: F.from_json(element, record_schema, _STRICT_JSON)
+        )
+    return (
+        spread(log)
+        .withColumn("_parsed", parsed)
+        .withColumn("_elements", F.from_json(page["value"], "array<string>"))
+        .withColumns(columns)
+        .select("response_id", "url", "http_status", *columns)
     )
-    return opened.drop("body", "_parsed")
 
 
-def page_records(pages: DataFrame, schema: str) -> DataFrame:
-    """One row per record of opened pages. A field of the wrong type is null and spoils no other."""
-    elements = F.posexplode_outer(F.from_json("records", "array<string>"))
-    numbered = pages.select("response_id", elements).where(F.col("pos").isNotNull())
-    return numbered.select(
-        "response_id",
-        (F.col("pos") + 1).alias("record_no"),
-        F.inline(F.array(F.from_json("col", schema, _STRICT_JSON))),
-    )
+def latest_answers(pages: DataFrame) -> DataFrame:
+    """The answer that counts for each url. Only ids are aggregated, however often one is asked."""
+    winners = pages.groupBy("url").agg(F.max("response_id").alias("response_id")).drop("url")
+    return pages.join(winners, "response_id", "semi")
 
 
-def page_links(log: DataFrame) -> DataFrame:
-    """One narrow row per url, with the link and ``n_records`` of the answer that counts."""
-    n_records = F.coalesce(F.json_array_length("records"), F.lit(0)).alias("n_records")
-    answer = F.struct("response_id", "readable", "next_url", n_records)
-    latest = open_pages(spread(log)).groupBy("url").agg(F.max(answer).alias("answer"))
-    return latest.select("url", "answer.*")
+def page_records(pages: DataFrame) -> DataFrame:
+    """One row per record of parsed pages, numbered from 1 in ``record_no``."""
+    numbered = pages.select("response_id", F.posexplode("records"))
+    return numbered.select("response_id", (F.col("pos") + 1).alias("record_no"), "col.*")
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """A stored, narrow table with one row per url, from the answer that counts."""
+    answer = F.struct("response_id", "readable", "next_url", "n_records")
+    latest = pages.groupBy("url").agg(F.max(answer).alias("answer"))
+    return materialize(latest.select("url", "answer.*"))
 
 
 def follow_links(starts: DataFrame, links: DataFrame, key: str) -> DataFrame:
@@ -134,7 +148,7 @@ def follow_links(starts: DataFrame, links: DataFrame, key: str) -> DataFrame:
 
     This is pointer jumping. Each pass extends all known pages by jumps of the current stride, then
     composes the jumps into longer ones. A chain of n pages takes log(n) passes, and its pages are
-    spread over all tasks. ``links`` should be a stored result of ``page_links``.
+    spread over all tasks. ``links`` is the result of ``page_links``.
     """
     jumps = links.where(F.col("next_url").isNotNull()).select("url", "next_url")
     reached, stride = starts.select(key, "url", F.lit(0).cast("long").alias("page_no")), 1
@@ -151,29 +165,33 @@ def follow_links(starts: DataFrame, links: DataFrame, key: str) -> DataFrame:
         jumps = materialize(longer.select("_origin", "url").toDF("url", "next_url"))
 
 
-def chain_outcomes(pages: DataFrame, key: str) -> DataFrame:
+def chain_outcomes(chains: DataFrame, key: str) -> DataFrame:
     """Per key: ``status`` 'ok', 'empty' or 'failed', and the pages and records that it keeps.
 
     A chain succeeds only by reaching a readable page without a link. Otherwise it keeps nothing.
     """
-    ends = F.count_if(F.col("readable") & F.col("next_url").isNull()) > 0
+    ends = F.count_if(_is_last_page()) > 0
 
     def if_ended(count: Column) -> Column:
         return F.when(ends, count).otherwise(0)
 
     status = F.when(~ends, "failed").when(F.sum("n_records") > 0, "ok").otherwise("empty")
-    return pages.groupBy(key).agg(
+    return chains.groupBy(key).agg(
         status.alias("status"),
         if_ended(F.count("*")).alias("n_pages"),
         if_ended(F.sum("n_records")).alias("n_records"),
     )
 
 
-def kept_answers(log: DataFrame, pages: DataFrame, key: str) -> DataFrame:
-    """The log rows of the chains that succeeded, each once."""
-    ended = pages.where(F.col("readable") & F.col("next_url").isNull()).select(key)
-    kept = lookup_join(pages, ended, [key], "semi").select("response_id")
-    return log.join(kept, "response_id", "semi")
+def kept_answers(answers: DataFrame, chains: DataFrame, key: str) -> DataFrame:
+    """The raw or parsed answers that lie on a chain that succeeded, each once."""
+    ended = chains.where(_is_last_page()).select(key)
+    kept = lookup_join(chains, ended, [key], "semi").select("response_id")
+    return answers.join(kept, "response_id", "semi")
+
+
+def _is_last_page() -> Column:
+    return F.col("readable") & F.col("next_url").isNull()
 
 
 def _jump(positions: DataFrame, jumps: DataFrame) -> DataFrame:

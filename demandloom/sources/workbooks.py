@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandloom.functions.numbers import parse_decimal_point, parse_whole
-from demandloom.operators.joins import spread
+from demandloom.operators.frames import spread
 
 _UNPACKED = "file_name string, row_no int, cells array<string>, problem string"
 _DAMAGE = (

@@ -7,12 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.operators.joins import spread
-from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH, credit_totals, unreadable
+from demandloom.plans.regional.credit import (
+    CREDIT_COLUMNS,
+    TOWN_MONTH,
+    credit_totals,
+    stored_pages,
+    unreadable,
+)
 from demandloom.session import concurrently
 from demandloom.sources.keyed_table import KeyedTable, version_location
 from demandloom.sources.outputs import Outputs
-from demandloom.sources.paged_feed import open_pages
 from demandloom.sources.storage import materialize
 from demandloom.streaming.arrivals import Arrivals
 
@@ -60,9 +64,13 @@ def _apply_answers(outputs: Outputs, answers: DataFrame, batch: int) -> None:
     offered = answers.groupBy("url").agg(F.max("response_id").alias("response_id"))
     earlier = counting.read(batch, matching=offered.select("url")).toDF("url", "_earlier")
     is_newer = F.col("_earlier").isNull() | (F.col("response_id") > F.col("_earlier"))
-    winners = materialize(offered.join(earlier, "url", "left").where(is_newer))
+    winners, parsed = concurrently(
+        spark,
+        lambda: materialize(offered.join(earlier, "url", "left").where(is_newer)),
+        lambda: stored_pages(answers),
+    )
 
-    pages = open_pages(spread(answers).join(winners.select("response_id"), "response_id", "semi"))
+    pages = parsed.join(winners.select("response_id"), "response_id", "semi")
     withdrawn = parts.read(batch, matching=winners.select("_earlier").toDF("response_id"))
     withdrawn = withdrawn.withColumns({name: F.lit(0) for name in _MEASURES})
     changed = materialize(credit_totals(pages, also_by=["response_id"]).unionByName(withdrawn))

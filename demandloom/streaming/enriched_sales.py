@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.regional.enrichment import read_lookups
-from demandloom.plans.regional.towns import resolve
+from demandloom.plans.regional.towns import resolve_spellings
 from demandloom.sources.keyed_table import stored_versions, version_location
 from demandloom.sources.outputs import Outputs, write_table
 from demandloom.sources.tables import SCHEMAS, read_table
@@ -22,10 +22,9 @@ def stream_regional_enrichment(
     towns will buy, so the lookups are built once for every spelling in the correction list.
     """
     outputs = Outputs(spark, output_dir)
-    aliases = read_table(spark, input_dir, "town_aliases")
-    spellings = aliases.select("xmun").dropna().distinct()
-    resolved = resolve(spellings, aliases, read_table(spark, input_dir, "gazetteer"))
-    lookups, folder = read_lookups(spark, input_dir, resolved), outputs.location("arrived_sales")
+    spellings = read_table(spark, input_dir, "town_aliases").select("xmun").distinct()
+    lookups = read_lookups(spark, input_dir, resolve_spellings(spark, input_dir, spellings))
+    folder = outputs.location("arrived_sales")
 
     def append(sales: DataFrame, batch: int) -> None:
         write_table(lookups.enrich(sales), version_location(folder, batch))

@@ -167,7 +167,7 @@ def _credit_pages(random) -> list[tuple]:
         *[(first, f"{n}", page(first, [2 * n, 2 * n + 1], f"{n + 1}"), 200) for n in range(1, 9)],
         (first, "9", page(first, range(20, 60)), 200),
         (first, "orphan", page(first, [1]), 200),
-        (second, "", {**page(second, range(40), "b", "odata.nextLink"), "@odata.nextLink": ""}, 200),
+        (second, "", page(second, range(40), "b", "odata.nextLink") | {"@odata.nextLink": ""}, 200),
         (second, "b", page(second, [7]), 200),
         (second, "b", {"value": odd_records, "@odata.nextLink": None}, 200),
         ("0000005", "", page("0000005", [4]), 200),

@@ -150,6 +150,15 @@ def lagged_correlations(y: pd.Series, x: pd.Series, max_lag: int) -> list[tuple]
     return found
 
 
+def cluster_months(enriched: pd.DataFrame, labels: pd.Series) -> pd.DataFrame:
+    """Quantity, credit and prices by ``cluster`` and month, counting every town once."""
+    cell, sales = ["cluster", "periodo"], enriched.assign(cluster=labels)
+    how = {name: "sum" for name in sales if name.endswith("_custeio")}
+    how |= {name: "mean" for name in sales if name.startswith("preco_")}
+    months = sales.drop_duplicates([*cell, "cod_ibge"]).groupby(cell).agg(how)
+    return months.assign(qty=sales.groupby(cell).qcom.sum())
+
+
 def stl(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Trend and season by robust STL, with one weighted regression per point."""
     n, trend, weights = len(y), np.zeros(len(y)), np.ones(len(y))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.definitions import sql_definition
 from demandloom.sources.tables import SCHEMAS, table_location
 

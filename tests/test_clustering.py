@@ -7,14 +7,12 @@ import pandas as pd
 import pytest
 
 from demandloom.operators.clustering import cluster, elbow, fit_kmeans
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.operators.profiles import VOLUME_FEATURES
 from demandloom.operators.seasonality import PATTERN_FEATURES
 from demandloom.plans.company.volumes import elbow_curve
 from demandloom.plans.products.segments import product_pattern_clusters, product_volume_clusters
 from demandloom.plans.regional.covariates import VARIABLES, cluster_covariate_correlation
-from demandloom.plans.regional.credit import CREDIT_COLUMNS
-from demandloom.plans.regional.crops import PRICE_COLUMNS
 from demandloom.plans.regional.forecasts import sales_feature_table
 from demandloom.plans.regional.segments import regional_clusters
 from tests import brute_force
@@ -38,7 +36,8 @@ def volumes(input_dir: str, entity: str) -> pd.DataFrame:
 
 
 def labels_of(spark, input_dir: str) -> pd.Series:
-    return frame_of(regional_clusters(spark, input_dir)).set_index(["entity", "entity_key"]).cluster_id
+    clusters = frame_of(regional_clusters(spark, input_dir))
+    return clusters.set_index(["entity", "entity_key"]).cluster_id
 
 
 def test_product_volume_clusters(spark, medium_dir):
@@ -110,12 +109,9 @@ def test_a_small_coreset_keeps_rare_outliers_and_all_points_settle_the_centres(s
 
 def test_cluster_covariate_correlation(spark, awkward_dir):
     sales, labels = defined(awkward_dir, "regional_enrichment"), labels_of(spark, awkward_dir)
-    how = {**dict.fromkeys(CREDIT_COLUMNS, "sum"), **dict.fromkeys(PRICE_COLUMNS, "mean")}
-    cell, rows = ["cluster", "periodo"], []
+    rows = []
     for entity in ("xfantemit", "cod"):
-        labelled = sales.assign(cluster=sales[entity].map(labels[entity]))
-        months = labelled.drop_duplicates([*cell, "cod_ibge"]).groupby(cell).agg(how)
-        months = months.assign(qty=labelled.groupby(cell).qcom.sum()).round(6)
+        months = brute_force.cluster_months(sales, sales[entity].map(labels[entity])).round(6)
         rho, known = months.corr("spearman"), months.notna()
         pairs = [(a, b) for a in VARIABLES for b in VARIABLES]
         rows += [(entity, a, b, (known[a] & known[b]).sum(), rho[a][b]) for a, b in pairs]

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import requests
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.definitions import sql_definition
 from demandloom.plans.regional.credit import credit_fetch
 from demandloom.plans.regional.enrichment import regional_enrichment
@@ -40,7 +40,9 @@ def test_long_shared_and_circular_chains_are_followed_to_their_end(spark):
         *chain("self", 1, "self0"),
         *chain("cut", 20, "nowhere"),
     ]
-    links = literal_table(spark, rows, "url string, readable boolean, next_url string, n_records int")
+    links = literal_table(
+        spark, rows, "url string, readable boolean, next_url string, n_records int"
+    )
     names = ["long", "joins", "circle", "self", "cut", "unasked"]
     starts = literal_table(spark, [(name, f"{name}0") for name in names], "key string, url string")
     pages = paged_feed.follow_links(starts, materialize(links), "key")
@@ -74,7 +76,7 @@ def test_a_live_fetch_agrees_with_the_recorded_answers(spark, awkward_dir, tmp_p
 
     outcomes = credit_fetch(spark, awkward_dir, tmp_path, live=NO_PAUSES, transport=transport)
     assert_same_table(outcomes.toArrow(), run_sql(awkward_dir, sql_definition("credit_fetch")))
-    asked = [url for (url,) in rows_of(spark.read.parquet(f"{tmp_path}/credit_pages.parquet"), "url")]
+    asked = [row.url for row in spark.read.parquet(f"{tmp_path}/credit_pages.parquet").collect()]
     assert len(asked) == len(set(asked))
     assert not any("0000010" in url or "orphan" in url for url in asked)
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from demandloom.functions import dates, numbers, tails, text
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.regional.covariates import COMMODITY_KEYWORDS
 from tests import brute_force
 
@@ -24,8 +24,8 @@ def check(spark, function, cases: dict, kind: str = "string") -> None:
 
 def test_only_real_dates_in_the_known_formats_are_read(spark):
     march = datetime.date(2020, 3, 1)
-    wrong = ["31/02/2020", "1/3/20", "2020-3-1", "2020-03-01x", "0000-01-01", "1/3/2020\n", "", None]
-    right = {"1/3/2020": march, " 01/03/2020 ": march, "2020-03-01": march}
+    wrong = ["31/02/2020", "1/3/20", "2020-3-1", "2020-03-01x", "0000-01-01", "1/3/2020\n", ""]
+    right = {"1/3/2020": march, " 01/03/2020 ": march, "2020-03-01": march, None: None}
     check(spark, dates.parse_date, {**right, **dict.fromkeys(wrong)})
 
 
@@ -92,13 +92,15 @@ def test_tails_at_their_limits():
 
 @pytest.mark.parametrize("degrees", [5, 12])
 def test_chi2_p_value_as_a_column(spark, degrees):
-    cases = {x: pytest.approx(brute_force.chi2_p(x, degrees), 1e-9, 0) for x in (3.0, 900.0, 1500.0)}
+    cases = {
+        x: pytest.approx(brute_force.chi2_p(x, degrees), 1e-9, 0) for x in (3.0, 900.0, 1500.0)
+    }
     check(spark, lambda x: tails.chi2_p_value(x, degrees), {**cases, None: None}, "double")
 
 
 def test_studentized_range_matches_published_tables(spark):
-    published = {(2, 1): 17.969, (12, 1): 51.957, (3, 10): 3.877, (5, 20): 4.232, (12, 10**9): 4.622}
-    table = literal_table(spark, [(*key, q) for key, q in published.items()], "k int, n long, q double")
+    points = [(2, 1, 17.969), (12, 1, 51.957), (3, 10, 3.877), (5, 20, 4.232), (12, 10**9, 4.622)]
+    table = literal_table(spark, points, "k int, n long, q double")
     for row in table.select("q", tails.range_test("q", "k", "n", 0.05).alias("test")).collect():
         assert row.test.critical == pytest.approx(row.q, abs=1e-3)
         assert row.test.tail == pytest.approx(0.05, abs=1e-4)

@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from demandloom.operators.frames import literal_table
 from demandloom.operators.granger import granger_tests, select_drivers
-from demandloom.operators.joins import literal_table
 from demandloom.operators.lag_models import select_lags, var_orders
 from demandloom.plans.economy import discovery, families
 from demandloom.plans.economy.indicators import INDICATORS
@@ -27,7 +27,9 @@ def input_dir(request) -> str:
 def planted(spark):
     """Sales that follow ``leader`` by two months, beside a bystander and a flat indicator."""
     rows = [(month(at), 1e6 * NOISE[0, at], NOISE[1, at], 0.1) for at in range(60)]
-    indicators = literal_table(spark, rows, "periodo date, leader double, other double, flat double")
+    indicators = literal_table(
+        spark, rows, "periodo date, leader double, other double, flat double"
+    )
     led = 50 + 10 * np.roll(NOISE[0], 2)
     return monthly(spark, {"led": led + NOISE[2], "exact": led, "still": [4] * 60}), indicators
 
@@ -66,7 +68,9 @@ def test_a_planted_lag_is_found_and_degenerate_series_are_skipped(planted):
 
 def test_elimination_depends_on_units_unless_standardized(spark, planted):
     frame = planted[0].join(planted[1], "periodo")
-    chosen = literal_table(spark, [("led", ["leader", "other"])], "key string, predictors array<string>")
+    chosen = literal_table(
+        spark, [("led", ["leader", "other"])], "key string, predictors array<string>"
+    )
 
     def survivor(standardize: bool) -> str:
         return select_lags(frame, ["key"], chosen, keep=1, standardize=standardize).first().feature
@@ -94,6 +98,17 @@ def test_family_granger_tests(spark, input_dir):
     assert_rows(families.family_granger_tests(spark, input_dir), rows, rtol=1e-6, atol=0)
 
 
+def test_family_granger_screen(spark, awkward_dir):
+    rows = []
+    for familia, frame in family_frames(awkward_dir):
+        for name in NAMES:
+            y, x = frame.qty.to_numpy(), frame[name].to_numpy()
+            p = pd.Series({lag: brute_force.granger(y, x, lag)[1] for lag in range(1, 9)}).dropna()
+            best = (p.idxmin(), p.min()) if len(p) else (np.nan, 1.0)
+            rows.append((familia, name, (p.loc[:4] < 0.1).any(), *best))
+    assert_rows(families.family_granger_screen(spark, awkward_dir), rows)
+
+
 def test_family_drivers_with_their_exports(spark, input_dir, tmp_path):
     expected = {
         familia: brute_force.drivers(frame.qty.to_numpy(), frame[NAMES])

@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.operators.sarimax import sarimax_forecast
 from demandloom.plans.economy.forecasts import cluster_forecast, family_sarimax_forecast
 from demandloom.plans.economy.panel import macro_panel
-from demandloom.plans.products.forecasts import product_sarima_forecast
+from demandloom.plans.products.forecasts import product_forecast_backtest, product_sarima_forecast
 from demandloom.sources.tables import read_table, table_location
 from tests import brute_force
 from tests.support import (
@@ -46,7 +46,9 @@ def forecasts(spark, series: dict, **options) -> dict[str, pd.DataFrame]:
 
 def regressors(spark, columns: dict):
     rows = [(key, "x", month(at), x) for key, xs in columns.items() for at, x in enumerate(xs)]
-    return literal_table(spark, rows, "key string, feature string, periodo date, feature_value double")
+    return literal_table(
+        spark, rows, "key string, feature string, periodo date, feature_value double"
+    )
 
 
 def test_a_line_plus_a_yearly_pattern_is_continued(spark):
@@ -110,6 +112,16 @@ def test_product_forecasts_beat_last_year_on_held_out_months(spark, medium_dir,
     assert len(found) > 500 and np.isfinite(found.y_pred).all() and set(found.status) == {"fitted"}
     assert (found.y_pred - found.qty).abs().sum() < (found.last_year - found.qty).abs().sum()
 
+    positive = actual[(actual.periodo < found.periodo.min()) & (actual.qty > 0)].codigo
+    eligible = found[found.codigo.map(positive.value_counts()) >= 6]
+    rows = [
+        (model, periodo, len(own), (predicted - own.qty).abs().mean())
+        for periodo, own in eligible.groupby("periodo")
+        for model, predicted in (("sarima", own.y_pred.clip(0)), ("last_year", own.last_year))
+    ]
+    backtest = frame_of(product_forecast_backtest(spark, medium_dir))
+    assert_same_frame(backtest, pd.DataFrame(rows, columns=backtest.columns))
+
 
 def test_family_forecasts_are_close_on_held_out_months(spark, medium_dir, earlier_dir):
     forecast = frame_of(family_sarimax_forecast(spark, earlier_dir))
@@ -132,7 +144,9 @@ def test_the_cluster_forecast_adds_up_and_is_exported(spark, small_dir, tmp_path
         np.testing.assert_allclose(found.groupby(keys).product_qty.transform("sum"), found[whole])
 
     filled = defined(small_dir, "indicator_interpolation")
-    indicators = filled.pivot(index="periodo", columns="indicator", values="indicator_value").dropna()
+    indicators = filled.pivot(
+        index="periodo", columns="indicator", values="indicator_value"
+    ).dropna()
     for cluster_id, own in panel.groupby("cluster_id"):
         y = own.groupby("periodo").qty.sum()[indicators.index].to_numpy()
         expected = [f"{name}_lag{lag}" for name, _, lag, _ in brute_force.drivers(y, indicators)]

@@ -7,11 +7,16 @@ import pandas as pd
 import pytest
 
 from demandloom.operators.seasonality import decompose, seasonal_strengths
-from demandloom.plans.company.seasonality import total_seasonality_report
+from demandloom.plans.company.seasonality import total_correlograms, total_seasonality_report
 from demandloom.plans.products.dynamics import product_stl, temporal_features
-from demandloom.plans.regional.covariates import commodity_price_lags, type_deseasonalized_lags
+from demandloom.plans.regional.covariates import (
+    cluster_deseasonalized_lags,
+    commodity_price_lags,
+    type_deseasonalized_lags,
+)
 from demandloom.plans.regional.dynamics import branch_seasonal_strength
 from demandloom.plans.regional.enrichment import COVARIATES
+from demandloom.plans.regional.segments import regional_clusters
 from tests import brute_force
 from tests.support import assert_same_frame, defined, frame_of, monthly, rows_of
 
@@ -69,7 +74,9 @@ def test_product_stl_and_temporal_features(spark, awkward_dir):
         assert found.tolist()[:4] == pytest.approx([y.mean(), y.std(), acf12, (y > 0).sum()])
         if (y > 0).mean() > 0.5:
             trend, season = brute_force.stl(y)
-            np.testing.assert_allclose([own.trend, own.seasonal], [trend, season], 0, 1e-7 * y.max())
+            np.testing.assert_allclose(
+                [own.trend, own.seasonal], [trend, season], 0, 1e-7 * y.max()
+            )
             noise = (y - trend - season).var()
             assert found.season_strength == pytest.approx(1 - noise / (season.var() + noise))
 
@@ -87,14 +94,25 @@ def test_branch_seasonal_strength(spark, awkward_dir):
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns))
 
 
-def test_total_seasonality_report(spark, awkward_dir):
-    totals = {
-        "product_sales": defined(awkward_dir, "product_month_sales").groupby("periodo").net_qty,
-        "branch_sales": defined(awkward_dir, "dated_sales").groupby("periodo").qcom,
+def business_totals(input_dir: str) -> dict[str, pd.Series]:
+    sums = {
+        "product_sales": defined(input_dir, "product_month_sales").groupby("periodo").net_qty.sum(),
+        "branch_sales": defined(input_dir, "dated_sales").groupby("periodo").qcom.sum(),
     }
+    return {name: qty.rename(pd.Timestamp).asfreq("MS", fill_value=0) for name, qty in sums.items()}
+
+
+def test_total_correlograms(spark, awkward_dir):
+    found = frame_of(total_correlograms(spark, awkward_dir), "lag_months")
+    for source, qty in business_totals(awkward_dir).items():
+        own, d = found[found.source == source], (qty - qty.mean()).to_numpy()
+        np.testing.assert_allclose(own.acf, [d[k:] @ d[:-k] / (d @ d) for k in range(1, 21)])
+        np.testing.assert_allclose(own.pacf, brute_force.regression_pacf(qty.to_numpy()))
+
+
+def test_total_seasonality_report(spark, awkward_dir):
     found = frame_of(total_seasonality_report(spark, awkward_dir))
-    for source, sums in totals.items():
-        qty = sums.sum().rename(pd.Timestamp).asfreq("MS", fill_value=0.0)
+    for source, qty in business_totals(awkward_dir).items():
         y, n = qty.to_numpy(), len(qty)
         (trend, season), d = brute_force.stl(y), y - y.mean()
         q = n * (n + 2) * sum((d[k:] @ d[:-k] / (d @ d)) ** 2 / (n - k) for k in range(1, 13))
@@ -122,15 +140,27 @@ def test_commodity_price_lags(spark, awkward_dir):
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=1e-8)
 
 
-def test_type_deseasonalized_lags(spark, awkward_dir):
+def assert_covariate_lags(result, months: pd.DataFrame, key: str) -> None:
     rows = []
-    for tipo, own in defined(awkward_dir, "type_month_covariates", "periodo").groupby("tipo"):
+    for name, own in months.sort_values("periodo").groupby(key):
         own = own.set_index(pd.DatetimeIndex(own.periodo)).asfreq("MS")
         rows += [
-            (tipo, series, covariate, *found)
+            (name, series, covariate, *found)
             for series, y in variants(own.qty.fillna(0)).items()
             for covariate in COVARIATES
             for found in brute_force.lagged_correlations(y, own[covariate], 12)
         ]
-    found = frame_of(type_deseasonalized_lags(spark, awkward_dir))
-    assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=1e-8)
+    assert_same_frame(frame_of(result), pd.DataFrame(rows, columns=result.columns), atol=1e-8)
+
+
+def test_type_deseasonalized_lags(spark, awkward_dir):
+    months = defined(awkward_dir, "type_month_covariates")
+    assert_covariate_lags(type_deseasonalized_lags(spark, awkward_dir), months, "tipo")
+
+
+def test_cluster_deseasonalized_lags(spark, awkward_dir):
+    clusters = regional_clusters(spark, awkward_dir).where("entity = 'cod'")
+    labels = dict(rows_of(clusters, "entity_key", "cluster_id"))
+    sales = defined(awkward_dir, "regional_enrichment")
+    months = brute_force.cluster_months(sales, sales.cod.map(labels)).reset_index()
+    assert_covariate_lags(cluster_deseasonalized_lags(spark, awkward_dir), months, "cluster")

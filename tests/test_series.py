@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandloom.operators.allocation import allocate
 from demandloom.operators.autocorrelation import autocorrelation, autocorrelation_patterns
 from demandloom.operators.distributions import describe
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.operators.profiles import numeric_columns
 from demandloom.operators.scoring import score_models
 from demandloom.operators.series import MonthSpan, fill_months, future_steps
@@ -99,7 +99,9 @@ def test_a_forecast_is_split_by_recent_shares(spark):
 
 def test_stored_training_and_test_days_are_disjoint_and_complete(spark, awkward_dir, tmp_path):
     days = rows_of(holdout_split(spark, awkward_dir, tmp_path), "unique_id", "ds", "y")
-    training, test = (spark.read.parquet(f"{tmp_path}/{part}_days") for part in ("training", "test"))
+    training, test = (
+        spark.read.parquet(f"{tmp_path}/{part}_days") for part in ("training", "test")
+    )
     assert rows_of(training.union(test)) == days
     assert test.count() == 7 * test.select("unique_id").distinct().count()
 

@@ -7,13 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from demandloom.operators.joins import (
-    literal_table,
-    lookup_join,
-    salted_join,
-    small_table,
-    unique_by,
-)
+from demandloom.operators.frames import literal_table, small_table
+from demandloom.operators.joins import lookup_join, salted_join, unique_by
 from demandloom.operators.ordering import rank_rows, running_totals, top_rows
 from demandloom.sources.storage import materialize
 from tests.support import rows_of
@@ -57,7 +52,9 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(facts, lookup, as_if_larg
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salting_changes_no_result(facts, lookup, as_if_large, how):
-    assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    assert rows_of(salted_join(facts, lookup, ["key"], how)) == rows_of(
+        facts.join(lookup, "key", how)
+    )
 
 
 def test_running_totals_split_a_group_and_equal_a_window(spark, as_if_large):

@@ -59,7 +59,7 @@ def assert_tukey(found: pd.DataFrame, groups: dict, label: str) -> None:
 def test_anova_of_a_textbook_example(spark):
     moments = level_moments(monthly(spark, {"a": [1, 2, 3], "b": [4, 5, 6]}), [], "key", "qty")
     ((n, levels, f_stat, p_value),) = rows_of(one_way_anova(moments, []))
-    assert (n, levels, f_stat, p_value) == (6, 2, pytest.approx(13.5), pytest.approx(0.021312, 1e-4))
+    assert (n, levels, f_stat, p_value) == pytest.approx((6, 2, 13.5, 0.02131164))
 
 
 def test_pairs_without_any_spread_keep_only_their_difference(spark):

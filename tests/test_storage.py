@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.economy.indicators import indicator_load
 from demandloom.plans.economy.panel import macro_panel
 from demandloom.plans.regional.crops import main_crops
@@ -62,7 +62,10 @@ def test_a_rerun_gives_the_same_panel_and_reports_rejected_bookings(spark, awkwa
     macro_panel(spark, awkward_dir, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/macro_panel")) == first
     rejected = spark.read.parquet(f"{tmp_path}/reports/rejected_bookings")
-    assert rows_of(rejected.groupBy("problem").count()) == [("bad_month", 6), ("no_product", 1)]
+    assert rows_of(rejected.groupBy("problem").sum("n_rows")) == [
+        ("bad_month", 6),
+        ("no_product", 1),
+    ]
 
 
 def test_a_keyed_table_upserts_deletes_repeats_and_takes_snapshots(spark, tmp_path):
@@ -79,8 +82,8 @@ def test_a_keyed_table_upserts_deletes_repeats_and_takes_snapshots(spark, tmp_pa
 
 
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
-    texts = ["007", " a ", " ", 'x;"y"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "null"]
-    texts += ["ÇÃO \U0001f33d", "﻿x", "x" * 70_000, "NaN", "\ttab\t", "'", "\n"]
+    texts = ["007", " a ", " ", 'x;"y"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += ["ÇÃO \U0001f33d", "﻿x", "x" * 70_000, "NaN", "\ttab\t", "'", "\n", "#x", "null"]
     rows = [(2020, 2, *[text] * 6, 0.1 * at) for at, text in enumerate(texts)] * 2
     odd = [(None,) * 9, (2020, 13, *["x"] * 6, 1e-300), (2020, 2, *[""] * 6, -1.0)]
     odd += [(2020, 2, *["x"] * 6, quantity) for quantity in (math.nan, -math.inf)]
@@ -98,7 +101,8 @@ def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
 
 def test_csv_files_may_have_a_byte_order_mark_but_no_other_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\r\n2020;1;Itá;01;x;1;L;A;2.5\r\n", "utf-8-sig")
-    assert rows_of(read_sales_export(spark, tmp_path), "ano", "xmun", "qcom") == [(2020, "Itá", 2.5)]
+    sales = read_sales_export(spark, tmp_path)
+    assert rows_of(sales, "ano", "xmun", "qcom") == [(2020, "Itá", 2.5)]
     (tmp_path / "b.csv").write_text(HEADER.replace("ano;mes", "mes;ano") + "\n1;2020;;;;;;;\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header|b.csv"):
         read_sales_export(spark, tmp_path).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -60,7 +61,7 @@ def run_with_a_stop(inbox, tmp_path, monkeypatch):
 
 
 def test_product_months(spark, awkward_dir, run_with_a_stop):
-    table = run_with_a_stop("product_sales", lambda *given: stream_product_month_sales(spark, *given))
+    table = run_with_a_stop("product_sales", partial(stream_product_month_sales, spark))
     assert_same_table(table.toArrow(), run_sql(awkward_dir, sql_definition("product_month_sales")))
 
 
@@ -73,7 +74,7 @@ def test_enriched_sales(spark, awkward_dir, run_with_a_stop):
 
 
 def test_daily_forecasts(spark, awkward_dir, run_with_a_stop):
-    table = run_with_a_stop("daily_demand", lambda *given: stream_moving_average_forecast(spark, *given))
+    table = run_with_a_stop("daily_demand", partial(stream_moving_average_forecast, spark))
     expected = defined(awkward_dir, "moving_average_forecast").merge(
         defined(awkward_dir, "history_segments")
     )
@@ -81,7 +82,7 @@ def test_daily_forecasts(spark, awkward_dir, run_with_a_stop):
 
 
 def test_credit_totals(spark, awkward_dir, run_with_a_stop):
-    table = run_with_a_stop("credit_pages", lambda *given: stream_monthly_credit(spark, *given))
+    table = run_with_a_stop("credit_pages", partial(stream_monthly_credit, spark))
     records = defined(awkward_dir, "credit_records").query("mes_emissao >= 1")
     expected = records.groupby(["cod_ibge", "ano_emissao", "mes_emissao"], as_index=False).agg(
         n_records=("record_no", "size"),

@@ -5,9 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.operators.tree_forecasts import FeatureSpec, default_estimators, fit_forecasters
 from demandloom.operators.windows import train_and_test
 from demandloom.plans.daily import models, strategies
@@ -61,7 +60,9 @@ def test_both_full_models_beat_the_moving_average(spark, medium_dir):
 def test_a_recursive_step_equals_a_first_step_on_the_extended_history(spark, quick):
     spec = FeatureSpec("key", "ds", "y", "day", lags=(1, 7), calendar=["day_of_week"])
     random, lengths = np.random.default_rng(8), {"long": 200, "mid": 26, "new": 1}
-    rows = [(key, day(at), random.gamma(at % 7 + 1)) for key, n in lengths.items() for at in range(n)]
+    rows = [
+        (key, day(at), random.gamma(at % 7 + 1)) for key, n in lengths.items() for at in range(n)
+    ]
     schema = "key string, ds date, y double"
     history = literal_table(spark, rows, schema)
     for forecaster in fit_forecasters(history, spec, quick):
@@ -82,10 +83,14 @@ def test_training_and_forecasting_see_the_same_inputs(spark):
     assert [y_pred for _, y_pred in predicted] == pytest.approx(cycle[:7], abs=0.5)
 
 
-def test_held_out_values_and_row_order_never_change_a_prediction(spark, awkward_dir, tmp_path, quick):
+def test_held_out_values_and_row_order_never_change_a_prediction(
+    spark, awkward_dir, tmp_path, quick
+):
     days = defined(awkward_dir, "holdout_split", "ds")
     days.loc[days.is_test, "y"] += 1000
-    changed_dir = write_inputs(tmp_path, daily_demand=days[["unique_id", "ds", "y"]].values.tolist())
+    changed_dir = write_inputs(
+        tmp_path, daily_demand=days[["unique_id", "ds", "y"]].values.tolist()
+    )
 
     def predictions(input_dir: str) -> list[tuple]:
         training, held_out = train_and_test(stored_holdout(spark, input_dir))
@@ -113,7 +118,9 @@ def test_strategies_are_scored_on_the_same_days(spark, awkward_dir, tmp_path, qu
 
     for row, forecast in zip(comparison.itertuples(), (segmented, pooled)):
         assert (row.n_series, row.n_scored) == (pooled.unique_id.nunique(), len(pooled))
-        np.testing.assert_allclose([row.weighted_rmse, *forecast.weighted_rmse], errors(forecast)[2])
+        np.testing.assert_allclose(
+            [row.weighted_rmse, *forecast.weighted_rmse], errors(forecast)[2]
+        )
         assert_same_frame(pd.read_parquet(tmp_path / f"{row.strategy}_forecast"), forecast)
         scores = pd.read_parquet(tmp_path / "reports" / f"{row.strategy}_scores").set_index("model")
         assert set(forecast.model) - {"moving_average"} == {row.tree_model, scores.mape.idxmin()}

@@ -8,7 +8,7 @@ import zipfile
 import pandas as pd
 import pytest
 
-from demandloom.operators.joins import literal_table
+from demandloom.operators.frames import literal_table
 from demandloom.plans.products.deliveries import (
     merge_workbooks,
     panel_merge_workbooks,
@@ -79,7 +79,8 @@ def test_cells_are_found_by_header_and_typed_strictly(spark, tmp_path):
         "late_header.xlsx": workbook({2: HEADER, 3: [2020, 1, 1, 1]}),
         "no_month.xlsx": workbook({1: ["ano", "codigo", "venda"], 2: [2020, 1, 1]}),
     }
-    found = sales_workbook_ingest(spark, write_inputs(tmp_path, sales_workbooks=files.items()), tmp_path)
+    input_dir = write_inputs(tmp_path, sales_workbooks=files.items())
+    found = sales_workbook_ingest(spark, input_dir, tmp_path)
     assert rows_of(found) == [
         ("good.xlsx", 2, 2021, 7, 2**60 + 1, -2.5),
         ("good.xlsx", 5, None, 13, None, 3.25),
@@ -106,7 +107,8 @@ def test_a_folder_of_workbooks_lands_as_an_input_table(spark, tmp_path):
 
 
 def test_each_file_is_merged_once_whatever_the_deliveries_and_stops(spark, tmp_path, monkeypatch):
-    first, second = bookings([2020, 1, 1, 5], [2020, 2, 1, 4], [2020, 13, 1, 9]), bookings([2020, 2, 1, -6])
+    first = bookings([2020, 1, 1, 5], [2020, 2, 1, 4], [2020, 13, 1, 9])
+    second = bookings([2020, 2, 1, -6])
     stored = [(2020, 1, 1, -3.0), (2020, 1, 2, 8.0)]
     offered = [("a.xlsx", first), ("b.xlsx", second[:99])]
     input_dir = write_inputs(tmp_path, product_sales=stored, sales_workbooks=offered)
