@@ -1,7 +1,7 @@
 """K-means on standardized features, for several groups and cluster counts at once.
 
 MLlib fits one start of one k at a time, so an elbow curve with ten starts would scan the points
-about two thousand times. Here all fits share their passes:
+hundreds of times. Here all fits share their passes:
 
 1. One aggregate gives each group's means and deviations.
 2. Starting centres come from a weighted coreset of bounded size (Bachem, Lucic and Krause, 2018).
@@ -110,6 +110,7 @@ def fit_kmeans(
     for _ in range(_MAX_PASSES):
         for (group, k), clusters in _assign(scaled, axes, moving).items():
             centres = moving.pop((group, k))
+            # If a move has emptied a cluster, the fit stays as it was before.
             if len(clusters) < len(centres) and (group, k) in fitted:
                 continue
             if sum(_squared(row.mean, centres[row.nearest]) for row in clusters) > _AT_REST:

@@ -84,23 +84,27 @@ class TreeForecaster:
         A series shrinks to one row with its latest values, sum and count. The steps are then
         chained projections of that row, with no shuffle or action between them.
         """
-        spec, state = self.spec, _latest_state(history, self.spec)
-        for step in range(1, horizon + 1):
-            inputs = _inputs_from_state(spec, advance(spec.time, step, spec.step))
-            scored = self.model.transform(state.withColumn("features", _vector(inputs, spec)))
-            predicted = self._as_target(F.col("prediction"), inputs)
-            extended = {
-                "_latest": F.concat(F.array(predicted), "_latest"),
-                "_sum": F.col("_sum") + predicted,
-                "_count": F.col("_count") + 1,
-            }
-            state = scored.withColumns(extended).drop("features", "prediction")
-        steps = F.posexplode(F.reverse(F.slice("_latest", 1, horizon))).alias("_at", "y_pred")
-        step = F.col("_at") + 1
+        spec = self.spec
+        next_time = advance(spec.time, 1, spec.step)
+        inputs = _inputs_from_state(spec, next_time)
+        features, predicted = _vector(inputs, spec), self._as_target(F.col("prediction"), inputs)
+        one_step_on = [
+            spec.key,
+            *spec.static,
+            next_time.alias(spec.time),
+            F.concat(F.array(predicted), "_latest").alias("_latest"),
+            (F.col("_sum") + predicted).alias("_sum"),
+            (F.col("_count") + 1).alias("_count"),
+        ]
+        state = _latest_state(history, spec)
+        for _ in range(horizon):
+            state = self.model.transform(state.withColumn("features", features)).select(one_step_on)
+
+        steps = F.posexplode(F.slice("_latest", 1, horizon)).alias("_back", "y_pred")
         return state.select(spec.key, spec.time, steps).select(
             spec.key,
-            advance(spec.time, step, spec.step).alias(spec.time),
-            step.alias("step"),
+            advance(spec.time, -F.col("_back"), spec.step).alias(spec.time),
+            (horizon - F.col("_back")).alias("step"),
             F.lit(self.name).alias("model"),
             "y_pred",
         )
@@ -182,7 +186,7 @@ def forecast_all(
 
 def _latest_state(history: DataFrame, spec: FeatureSpec) -> DataFrame:
     whole = Window.partitionBy(spec.key)
-    summarized = history.withColumns(
+    summarized = by_series(history, [spec.key]).withColumns(
         {
             "_from_end": rows_from_end([spec.key], spec.time),
             "_sum": F.sum(spec.target).over(whole),

@@ -88,10 +88,10 @@ def mark_holdout(series: DataFrame, keys: Sequence[str], time: str, size: int) -
     return counted.withColumns(marks).drop("_length")
 
 
-def train_and_test(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the result of ``mark_holdout`` into two disjoint sets that together are complete."""
+def train_and_test(marked: DataFrame, mark: str = "is_test") -> tuple[DataFrame, DataFrame]:
+    """Split rows by one of ``mark_holdout``'s marks into two disjoint and complete sets."""
     marks = ("from_end", "is_test", "is_tail")
-    return marked.where(~F.col("is_test")).drop(*marks), marked.where("is_test").drop(*marks)
+    return marked.where(~F.col(mark)).drop(*marks), marked.where(mark).drop(*marks)
 
 
 def tail_mean(

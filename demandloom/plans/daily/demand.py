@@ -68,15 +68,15 @@ def daily_model_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_model_inputs(by_series(read_days(spark, input_dir), SERIES), DAILY_FEATURES)
 
 
-def sum_by_day(demand: DataFrame) -> DataFrame:
-    """One ``y`` per series and day. Days without a usable row stay missing."""
-    usable = F.col("unique_id").isNotNull() & F.col("ds").isNotNull() & is_finite("y")
-    return demand.where(usable).groupBy(*SERIES_DAY).agg(F.sum("y").alias("y"))
+def usable_demand(demand: DataFrame) -> DataFrame:
+    """The rows that have a series, a day and a finite quantity."""
+    return demand.where(F.col("unique_id").isNotNull() & F.col("ds").isNotNull() & is_finite("y"))
 
 
 def read_days(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The daily sums of the input folder."""
-    return sum_by_day(read_table(spark, input_dir, "daily_demand"))
+    """One sum ``y`` per series and day. Days without a usable row stay missing."""
+    demand = usable_demand(read_table(spark, input_dir, "daily_demand"))
+    return demand.groupBy(*SERIES_DAY).agg(F.sum("y").alias("y"))
 
 
 def stored_holdout(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators.clustering import Clustering, fit_kmeans
-from demandloom.operators.profiles import VOLUME_FEATURES, describe_volume
+from demandloom.operators.profiles import (
+    VOLUME_FEATURES,
+    describe_volume,
+    inverse_frequency_weights,
+)
 from demandloom.operators.scoring import score_models
 from demandloom.operators.tree_forecasts import (
     FeatureSpec,
@@ -27,7 +31,6 @@ from demandloom.plans.daily.demand import (
     SERIES,
     SERIES_DAY,
     read_days,
-    series_weights,
     stored_holdout,
 )
 from demandloom.sources.model_store import has_forecaster, load_forecaster, save_forecaster
@@ -50,7 +53,7 @@ class DailyModels:
 
     def forecast(self, days: DataFrame) -> DataFrame:
         """Each model's week after every series' last day, from that series' own days alone."""
-        labelled = _with_cluster(days, describe_volume(days, SERIES, "y"), self.clustering)
+        labelled = days.join(_labels(describe_volume(days, SERIES, "y"), self.clustering), SERIES)
         return forecast_all(self.forecasters, labelled, DAILY_FEATURES, HORIZON_DAYS)
 
     def holdout_forecast(self, training: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -118,7 +121,8 @@ def train(
     volumes = materialize(describe_volume(training, SERIES, "y"))
     fitted = fit_kmeans(volumes, VOLUME_FEATURES, [SERIES_CLUSTERS])
     clustering = next(iter(fitted.values()), None)
-    examples = _with_cluster(training, volumes, clustering).join(series_weights(training), SERIES)
+    weights = inverse_frequency_weights(volumes, SERIES, "y_count")
+    examples = training.join(_labels(volumes, clustering).join(weights, SERIES), SERIES)
     return DailyModels(fit_forecasters(examples, spec, estimators), clustering)
 
 
@@ -136,6 +140,6 @@ def _forecast_holdout(spark: SparkSession, input_dir: str, model: str) -> DataFr
     return forecast.select(*SERIES_DAY, "step", "y", "y_pred")
 
 
-def _with_cluster(days: DataFrame, volumes: DataFrame, clustering: Clustering | None) -> DataFrame:
+def _labels(volumes: DataFrame, clustering: Clustering | None) -> DataFrame:
     label = clustering.label() if clustering else F.lit(0)
-    return days.join(volumes.select(*SERIES, label.alias("cluster_id")), SERIES)
+    return volumes.select(*SERIES, label.alias("cluster_id"))

@@ -55,7 +55,7 @@ def total_series(months: DataFrame) -> DataFrame:
 
 
 def discover(totals: DataFrame, known: DataFrame, outputs: Outputs) -> DataFrame:
-    """One row per indicator with the findings of ``driver_discovery``."""
+    """One row per indicator with its correlation and, if it passes the screen, its lags."""
     company = align(totals, "scope", known)
     keys, frame = company.keys, company.frame()
     tests = small_table(company.tests(), len(INDICATORS) * TESTED_LAGS)
@@ -96,7 +96,7 @@ def discover(totals: DataFrame, known: DataFrame, outputs: Outputs) -> DataFrame
 
 
 def strong_leaders(totals: DataFrame, known: DataFrame) -> DataFrame:
-    """The result of ``strong_indicator_drivers``. P-values are compared at four decimals."""
+    """The strongly correlated indicators that pass a Granger test, read at four decimals."""
     strong = _correlations(totals, known).where(F.abs("correlation") > STRONG_CORRELATION)
     strong = small_table(strong, len(INDICATORS))
     names = sorted(row.indicator for row in strong.collect())

@@ -75,7 +75,7 @@ def top_down_allocation(
     months = read_family_months(spark, input_dir, how="left")
     months = materialize(months.select(*PRODUCT_MONTH, "familia", "qty"))
     last_month, labelled = month_span(months).end, months.dropna()
-    forecast = same_month_last_year(labelled, ["familia"], last_month, HORIZON_MONTHS)
+    forecast = materialize(same_month_last_year(labelled, ["familia"], last_month, HORIZON_MONTHS))
     allocated = (
         allocate(forecast, labelled, "familia", "codigo", last_month)
         .withColumnsRenamed({"y_pred": "family_qty", "member_qty": "product_qty"})

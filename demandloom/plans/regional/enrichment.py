@@ -130,7 +130,7 @@ def read_lookups(spark: SparkSession, input_dir: str, resolved: DataFrame) -> Lo
 
 
 def coverage(cells: DataFrame) -> DataFrame:
-    """The result of ``enrichment_coverage``."""
+    """Per month: the sales behind enriched cells, and those that found a town, credit or price."""
 
     def sales_with(column: str) -> Column:
         return F.sum(F.when(F.col(column).isNotNull(), F.col("n_sales")).otherwise(0))

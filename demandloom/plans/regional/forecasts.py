@@ -81,7 +81,8 @@ def branch_cluster_monthly_forecast(
     """Forecast the last seven months of each branch cluster with two tree models, and pick one.
 
     It starts from the table that ``sales_feature_table`` stored in ``feature_table``, and builds
-    that first if none is named. A month weighs as much as its sales together.
+    that first if none is named. A month weighs as much as its sales together. A cluster with no
+    month before its last seven neither trains nor gets a forecast.
     """
     outputs, estimators = Outputs(spark, output_dir), estimators or default_estimators()
     if feature_table:
@@ -97,7 +98,7 @@ def branch_cluster_monthly_forecast(
     )
     series = fill_months(monthly, ["cluster_id"], {"y": 0.0, "sample_weight": 0.0})
     marked = mark_holdout(series, ["cluster_id"], "periodo", HELD_OUT_MONTHS)
-    training, held_out = train_and_test(small_table(marked, CLUSTERS * MAX_MONTHS))
+    training, held_out = train_and_test(small_table(marked, CLUSTERS * MAX_MONTHS), "is_tail")
 
     # A month without weighted sales still teaches its zero, with the least weight a sale can have.
     training = training.withColumn("sample_weight", F.greatest("sample_weight", F.lit(1.0)))

@@ -162,7 +162,7 @@ def profile_with_span(sales: DataFrame) -> DataFrame:
 
 
 def describe_products(sales: DataFrame) -> DataFrame:
-    """The result of ``product_describe``."""
+    """Describe each product's quantities, and mark the five most and five least often sold."""
     described = materialize(describe(sales.where(F.col("cod").isNotNull()), ["cod"], "qcom"))
     ends = {
         "most_sold": [F.desc("n"), F.desc_nulls_last("mean_qty"), F.asc("cod")],
@@ -176,7 +176,7 @@ def describe_products(sales: DataFrame) -> DataFrame:
 
 
 def rank_product_years(sales: DataFrame) -> DataFrame:
-    """The result of ``yearly_product_totals``."""
+    """The signed ``qty`` of every product and year, ranked from the smallest."""
     usable = sales.where(F.col("cod").isNotNull() & is_year("ano"))
     totals = usable.groupBy("ano", "cod").agg(total("qcom").alias("qty"))
     return rank_rows(totals, ["qty", "ano", "cod"])
@@ -190,7 +190,7 @@ def top_branches(sales: DataFrame) -> DataFrame:
 
 
 def history_sizes(sales: DataFrame) -> DataFrame:
-    """The result of ``history_size_distribution``, from one scan of the sales."""
+    """The distribution of group sizes under three groupings, from one scan of the sales."""
     groupings = {
         "cod": (F.col("cod"), F.lit(0)),
         "codfil": (F.col("codfil"), F.lit(0)),
@@ -211,5 +211,5 @@ def history_sizes(sales: DataFrame) -> DataFrame:
 
 
 def compare_types(sales: DataFrame) -> DataFrame:
-    """The result of ``type_tukey``."""
+    """Tukey's comparison of the mean quantities of all types of sale."""
     return tukey_pairs(level_moments(sales, [], "tipo", "qcom"), [], "tipo")

@@ -167,8 +167,8 @@ def _rich_text(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789").upper():
+    for letter in address.rstrip("0123456789").upper():
         number = 26 * number + ord(letter) - ord("A") + 1
     return number

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandloom.operators.baselines import moving_average
-from demandloom.plans.daily.demand import HORIZON_DAYS, SERIES, SERIES_DAY, segments_of, sum_by_day
+from demandloom.operators.baselines import AVERAGED_VALUES, history_class, moving_average
+from demandloom.operators.ordering import top_per_group
+from demandloom.plans.daily.demand import HORIZON_DAYS, SERIES, SERIES_DAY, usable_demand
 from demandloom.sources.keyed_table import KeyedTable
 from demandloom.sources.outputs import Outputs
+from demandloom.sources.storage import materialize
 from demandloom.streaming.arrivals import Arrivals
 
-_DAYS = "unique_id string, ds date, y double"
+_LATEST_DAYS = "unique_id string, rank_no int, ds date, y double, n_days bigint"
 _FORECASTS = "unique_id string, step int, ds date, y_pred double, n_days bigint, segment string"
 
 
@@ -19,24 +24,44 @@ def stream_moving_average_forecast(
 ) -> DataFrame:
     """Keep each series' seven-day forecast and history class current, and return the table.
 
-    A late row counts for its own day. Only the series that a batch touches are forecast again.
+    The daily sums live in Spark's state store, so a late row counts for its own day. Only the
+    series that a batch touches are forecast again, and their history is never read back.
     """
     outputs = Outputs(spark, output_dir)
-    days = KeyedTable(spark, outputs.location("current_days"), _DAYS, SERIES_DAY)
-    forecasts = forecast_table(outputs)
-
-    def store(changed_days: DataFrame, batch: int) -> None:
-        touched = days.upsert(changed_days, batch).select(*SERIES).distinct()
-        history = days.read(before=batch + 1, matching=touched)
-        week = moving_average(history, SERIES, HORIZON_DAYS)
-        forecasts.upsert(week.join(segments_of(history), SERIES), batch)
-
-    daily_sums = sum_by_day(arrivals.read(spark, "daily_demand"))
-    arrivals.run(daily_sums, store, outputs, "current_forecasts")
-    return forecasts.read()
+    # In a stream, the current time is that of the batch, and it stays so if the batch is repeated.
+    # A day is therefore new for as long as all its rows carry the same time.
+    daily_sums = (
+        usable_demand(arrivals.read(spark, "daily_demand"))
+        .withColumn("_arrived", F.current_timestamp())
+        .groupBy(*SERIES_DAY)
+        .agg(F.sum("y").alias("y"), (F.min("_arrived") == F.max("_arrived")).alias("is_new"))
+    )
+    arrivals.run(daily_sums, partial(_apply_days, outputs), outputs, "current_forecasts")
+    return forecast_table(outputs).read()
 
 
 def forecast_table(outputs: Outputs) -> KeyedTable:
     """The forecasts that the stream maintains. A new week replaces the old one step by step."""
     location = outputs.location("current_forecasts")
-    return KeyedTable(outputs.spark, location, _FORECASTS, ["unique_id", "step"])
+    return KeyedTable(outputs.spark, location, _FORECASTS, [*SERIES, "step"])
+
+
+def _apply_days(outputs: Outputs, changed_days: DataFrame, batch: int) -> None:
+    """Merge changed daily sums into each series' latest days and count, and forecast from those."""
+    location = outputs.location("latest_days")
+    table = KeyedTable(outputs.spark, location, _LATEST_DAYS, [*SERIES, "rank_no"])
+    changed = materialize(changed_days)
+    known = table.read(before=batch, matching=changed.select(*SERIES).distinct())
+
+    counted = known.where(F.col("rank_no") == 1).select(*SERIES, "n_days")
+    added = changed.select(*SERIES, F.col("is_new").cast("long"))
+    lengths = counted.union(added).groupBy(*SERIES).agg(F.sum("n_days").alias("n_days"))
+
+    def latest_of(days: DataFrame) -> DataFrame:
+        return top_per_group(days.select(*SERIES_DAY, "y"), SERIES, [F.desc("ds")], AVERAGED_VALUES)
+
+    newest = latest_of(changed)
+    untouched = known.join(newest, SERIES_DAY, "anti").select(newest.columns)
+    latest = table.upsert(latest_of(untouched.union(newest)).join(lengths, SERIES), batch)
+    week = moving_average(latest, [*SERIES, "n_days"], HORIZON_DAYS)
+    forecast_table(outputs).upsert(week.withColumn("segment", history_class("n_days")), batch)

@@ -30,7 +30,7 @@ ALIASES = [
     ("SAO JOAO", " sao joao "),
     ("SAO JOAO", "São João"),
     ("SAO JOAO", "São João"),
-    ("s. joão", "São João"),
+    ("s. joão", "Sa\u0303o Joa\u0303o"),
     ("ITA", "ITÁ"),
     ("ITA", None),
     ("BELA VISTA", "Bela Vista"),
@@ -69,7 +69,7 @@ def indicator_lines(random) -> list[tuple]:
     rows = []
     for number in range(5):
         names = [name.upper() for name in INDICATORS[4 * number : 4 * number + 4]]
-        lines = ["﻿Data; " + " ;".join(names).replace("CREDITO", "CRÉDITO") + ";;outro"]
+        lines = ["\ufeffData; " + " ;".join(names).replace("CREDITO", "CRÉDITO") + ";;outro"]
         for at in range(-3 if number else 2, MONTHS + 2 - number):
             date = month(at)
             written = [f"{date:%d/%m/%Y}", f" 9/{date.month}/{date.year}", f"{date:%Y-%m}-28"]

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from demandloom.plans import entry_points
 from demandloom.session import build_session
 from tests.awkward_inputs import awkward_tables
-from tests.support import write_inputs
+from tests.support import Result, plan_of, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -41,6 +44,31 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def result_of(request, spark):
+    """Look up the result of the entry point ``name`` on the input fixture ``folder``.
+
+    The selected tests of a class have these two parameters. Their runs start together, since small
+    inputs leave most cores idle.
+    """
+
+    def run(name: str, input_dir: str) -> Result:
+        result = entry_points()[name].run(spark, input_dir)
+        return Result(result.toArrow(), plan_of(result))
+
+    wanted = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool, runs = ThreadPoolExecutor(5), {}
+    for name, folder in {(params["name"], params["folder"]): None for params in wanted}:
+        runs[name, folder] = pool.submit(run, name, request.getfixturevalue(folder))
+    yield lambda name, folder: runs[name, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -20,6 +21,18 @@ from demandloom.plans.definitions import sql_definition
 from demandloom.sources.tables import SCHEMAS, table_location
 
 
+class Result(NamedTuple):
+    """The rows of a query and the physical plan that produced them."""
+
+    rows: pa.Table
+    plan: str
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def month(offset: int) -> datetime.date:
     """The month that lies ``offset`` months after January 2020."""
     return datetime.date(2020 + offset // 12, offset % 12 + 1, 1)

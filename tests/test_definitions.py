@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from demandloom.plans import entry_points
@@ -10,6 +12,12 @@ from tests.support import assert_same_table, run_sql
 
 DEFINED = sorted(set(definition_names()) & set(entry_points()))
 
+# A product of two tables, a Python function called row by row, or a window without a partition.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:specified|\S+ (?:ASC|DESC))"
+)
+
 # These choose between a broadcast and a salted join, or cut a group into slices.
 SIZE_DEPENDENT = [
     "indicator_load",
@@ -26,22 +34,20 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name: str, input_dir: str) -> None:
-    result = entry_points()[name].run(spark, input_dir).toArrow()
-    assert result.num_rows > 0
-    assert_same_table(result, run_sql(input_dir, sql_definition(name)))
-
-
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_generated_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+class TestDefinedQueries:
+    def test_rows_match_the_definition(self, request, result_of, name, folder):
+        rows = result_of(name, folder).rows
+        assert rows.num_rows > 0
+        assert_same_table(rows, run_sql(request.getfixturevalue(folder), sql_definition(name)))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    def test_the_plan_has_nothing_that_fails_at_scale(self, result_of, name, folder):
+        assert not UNSCALABLE.findall(result_of(name, folder).plan)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_with_the_plans_of_a_large_input(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    rows = entry_points()[name].run(spark, awkward_dir).toArrow()
+    assert rows.num_rows > 0
+    assert_same_table(rows, run_sql(awkward_dir, sql_definition(name)))

@@ -7,7 +7,7 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.plans import entry_points
-from tests.support import assert_same_frame, defined, write_inputs, write_rows
+from tests.support import assert_same_frame, defined, write_rows
 
 # These list a fixed set of things, and do so even if there is nothing to say about them.
 ROWS_WITHOUT_INPUT = {
@@ -25,15 +25,11 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.mark.parametrize("name", entry_points())
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    result = entry_points()[name].run(spark, empty_dir)
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+class TestWithoutInput:
+    def test_empty_tables_are_no_error(self, result_of, name, folder):
+        assert result_of(name, folder).rows.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_list_describes_every_entry_point(capsys):

@@ -46,7 +46,7 @@ def test_whole_numbers_must_fit_their_type(spark):
 
 
 def test_names_fold_with_composed_and_combining_accents(spark):
-    cases = {" SÃO JOÃO ": "sao joao", "São": "sao", "Açu d'Oeste": "acu d'oeste", None: None}
+    cases = {" SÃO JOÃO ": "sao joao", "Sa\u0303o": "sao", "Açu d'Oeste": "acu d'oeste", None: None}
     check(spark, text.fold_name, cases)
 
 

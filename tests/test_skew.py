@@ -11,7 +11,7 @@ from demandloom.operators.frames import literal_table, small_table
 from demandloom.operators.joins import lookup_join, salted_join, unique_by
 from demandloom.operators.ordering import rank_rows, running_totals, top_rows
 from demandloom.sources.storage import materialize
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 ROWS = 24_000
 
@@ -34,10 +34,6 @@ def largest_task_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_small_lookup_leaves_the_facts_unshuffled(facts, lookup):
     plan = plan_of(lookup_join(facts, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

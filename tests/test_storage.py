@@ -83,7 +83,7 @@ def test_a_keyed_table_upserts_deletes_repeats_and_takes_snapshots(spark, tmp_pa
 
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     texts = ["007", " a ", " ", 'x;"y"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
-    texts += ["ÇÃO \U0001f33d", "﻿x", "x" * 70_000, "NaN", "\ttab\t", "'", "\n", "#x", "null"]
+    texts += ["ÇÃO \U0001f33d", "\ufeffx", "x" * 70_000, "NaN", "\ttab\t", "'", "\n", "#x", "null"]
     rows = [(2020, 2, *[text] * 6, 0.1 * at) for at, text in enumerate(texts)] * 2
     odd = [(None,) * 9, (2020, 13, *["x"] * 6, 1e-300), (2020, 2, *[""] * 6, -1.0)]
     odd += [(2020, 2, *["x"] * 6, quantity) for quantity in (math.nan, -math.inf)]

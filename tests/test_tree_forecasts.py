@@ -14,7 +14,7 @@ from demandloom.plans.daily.demand import stored_holdout
 from demandloom.plans.regional.forecasts import branch_cluster_monthly_forecast
 from demandloom.session import concurrently
 from demandloom.sources.model_store import load_forecaster
-from tests.support import assert_same_frame, day, defined, frame_of, rows_of, write_inputs
+from tests.support import assert_same_frame, day, defined, frame_of, month, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -177,3 +177,16 @@ def test_branch_clusters_are_forecast_over_their_last_months(spark, small_dir, t
         reported = scores.loc[model, ["mae", "mape", "weighted_rmse"]].tolist()
         assert errors(own, "cluster_id") == pytest.approx(reported)
         assert set(own.is_best) == {model == scores.mape.idxmin()}
+
+
+def test_no_cluster_trains_on_its_last_seven_months(spark, tmp_path, quick):
+    def predictions(name: str, boost: float) -> list[tuple]:
+        months = [(0, at) for at in range(40) if at != 5] + [(1, at) for at in range(33, 40)]
+        rows = [("x", k, month(at), at % 5 + boost * (at >= 33), 2.0) for k, at in months]
+        schema = "xfantemit string, cluster_id int, periodo date, qcom double, sample_weight double"
+        literal_table(spark, rows, schema).write.parquet(table := f"{tmp_path}/{name}")
+        found = branch_cluster_monthly_forecast(spark, tmp_path, None, table, quick)
+        return rows_of(found, "cluster_id", "model", "periodo", "y_pred")
+
+    plain = predictions("plain", 0.0)
+    assert [row[0] for row in plain] == [0] * 14 and plain == predictions("boosted", 900.0)
