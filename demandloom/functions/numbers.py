@@ -34,6 +34,11 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array's numbers in their order, null if any is null."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or 0 where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

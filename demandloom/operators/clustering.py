@@ -49,9 +49,9 @@ class Clustering:
 
     def label(self) -> Column:
         """The number of the nearest centre, for any row that has the feature columns."""
-        means, scales = F.lit(self.means), F.lit(self.scales).cast("array<double>")
-        point = _coordinates(self.features, means, scales)
-        return _position_of_least(F.array(*[_distance(point, centre) for centre in self.centres]))
+        means, scales = (_constant(values, "array<double>") for values in (self.means, self.scales))
+        centres = _constant(self.centres, "array<array<double>>")
+        return _nearest(_coordinates(self.features, means, scales), centres)
 
 
 def cluster(
@@ -193,12 +193,10 @@ def _assign(
         by_group, "map<string, array<struct<_k: int, _centres: array<array<double>>>>>"
     )
     point = [F.col(axis) for axis in axes]
-    distances = F.transform("_centres", lambda centre: _distance(point, centre))
     spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)
     summaries = (
         scaled.select("*", F.inline(fits[F.col("_group")]))
-        .withColumn("_distances", distances)
-        .groupBy("_group", "_k", _position_of_least(F.col("_distances")).alias("nearest"))
+        .groupBy("_group", "_k", _nearest(point, F.col("_centres")).alias("nearest"))
         .agg(
             F.count("*").alias("size"),
             F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
@@ -264,8 +262,11 @@ def _distance(point: Sequence[Column], centre: Column | Sequence[float]) -> Colu
     return sum((coordinate - centre[i]) ** 2 for i, coordinate in enumerate(point))
 
 
-def _position_of_least(distances: Column) -> Column:
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(point: Sequence[Column], centres: Column) -> Column:
+    def candidate(centre: Column, number: Column) -> Column:
+        return F.struct(_distance(point, centre), number.alias("number"))
+
+    return F.array_min(F.transform(centres, candidate))["number"]
 
 
 def _squared(a, b) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandloom.functions.numbers import array_sum
 from demandloom.functions.reshape import named_values, ordered_list
 from demandloom.functions.text import lag_label
 from demandloom.operators.regression import centred, lag_windows, unit_length
@@ -69,7 +70,7 @@ def shifted_drivers(
     )
     history, lag, at = F.col("_history"), F.col("best_lag"), F.col("_at")
     recent = F.slice(F.reverse(history), lag + 1, hold_months)
-    held = F.aggregate(recent, F.lit(0.0), lambda so_far, x: so_far + x) / F.size(recent)
+    held = array_sum(recent) / F.size(recent)
     is_future = at >= F.size(history)
     return (
         drivers.withColumn("_warm_up", F.max(lag).over(Window.partitionBy(*keys)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import CALENDAR_FEATURES, advance
-from demandloom.functions.numbers import clamp
+from demandloom.functions.numbers import array_sum, clamp
 from demandloom.functions.reshape import ordered_list
 from demandloom.operators.series import by_series
 from demandloom.operators.windows import (
@@ -207,8 +207,8 @@ def _inputs_from_state(spec: FeatureSpec, date: Column) -> dict[str, Column]:
     """The inputs of ``with_model_inputs`` for the step that follows a series' latest values."""
 
     def mean_of(size: int) -> Column:
-        values = " + ".join(f"get(_latest, {at})" for at in range(2 * size - 2, size - 2, -1))
-        return F.expr(f"({values}) / {size}")
+        values = F.slice("_latest", size, size)
+        return F.when(F.size("_latest") >= 2 * size - 1, array_sum(F.reverse(values)) / size)
 
     history = [
         *[F.get("_latest", lag - 1) for lag in spec.lags],

@@ -12,6 +12,8 @@ import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,9 @@ NEXT_LINKS = ("@odata.nextLink", "odata.nextLink")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_CONNECTIONS = 1024
-# Each pass over the links multiplies the length of the chains that it has followed by this.
-_STRIDE_GROWTH = 12
+# The first pass over the links follows this many pages, which is enough for most chains. Each
+# later one multiplies the length reached.
+_FIRST_REACH, _LATER_GROWTH = 12, 4
 
 
 @dataclass(frozen=True)
@@ -151,18 +154,18 @@ def follow_links(starts: DataFrame, links: DataFrame, key: str) -> DataFrame:
     spread over all tasks. ``links`` is the result of ``page_links``.
     """
     jumps = links.where(F.col("next_url").isNotNull()).select("url", "next_url")
-    reached, stride = starts.select(key, "url", F.lit(0).cast("long").alias("page_no")), 1
+    unfinished = starts.select(key, "url", F.lit(0).cast("long").alias("page_no"))
+    finished, stride, growth = [], 1, _FIRST_REACH
     while True:
-        onward = _jump(reached.select(key, "url", "page_no"), jumps)
-        pages = onward.select(key, "page_no", F.posexplode("_trail").alias("_jumps", "url"))
-        first_visit = F.min(F.col("page_no") + F.col("_jumps").cast("long") * stride)
-        pages = pages.groupBy(key, "url").agg(first_visit.alias("page_no"))
-        reached, stride = materialize(pages.join(links, "url", "left")), stride * _STRIDE_GROWTH
+        extended = _extend(unfinished, jumps, key, stride, growth)
+        chains, stride = materialize(extended.join(links, "url", "left")), stride * growth
         # A chain that ended or circled has no new page at the farthest position.
-        if reached.where(F.col("page_no") == stride - 1).isEmpty():
-            return reached
-        longer = _jump(jumps.toDF("_origin", "url"), jumps)
-        jumps = materialize(longer.select("_origin", "url").toDF("url", "next_url"))
+        going_on = chains.where(F.col("page_no") == stride - 1).select(key)
+        if going_on.isEmpty():
+            return reduce(DataFrame.unionByName, finished, chains)
+        finished.append(lookup_join(chains, going_on, [key], "anti"))
+        unfinished = lookup_join(chains.select(extended.columns), going_on, [key], "semi")
+        jumps, growth = materialize(_compose(jumps, growth)), _LATER_GROWTH
 
 
 def chain_outcomes(chains: DataFrame, key: str) -> DataFrame:
@@ -194,15 +197,25 @@ def _is_last_page() -> Column:
     return F.col("readable") & F.col("next_url").isNull()
 
 
-def _jump(positions: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Move each ``url`` on by one pass's jumps, listed in ``_trail``. At an end it stays put."""
-    moved = positions.withColumn("_url0", F.col("url"))
-    for hop in range(1, _STRIDE_GROWTH):
-        here, there = f"_url{hop - 1}", f"_url{hop}"
-        moved = moved.join(jumps.toDF(here, there), here, "left")
-        moved = moved.withColumn(there, F.coalesce(there, here))
-    trail = [f"_url{hop}" for hop in range(_STRIDE_GROWTH)]
-    return moved.withColumns({"url": F.col(trail[-1]), "_trail": F.array(*trail)}).drop(*trail)
+def _extend(pages: DataFrame, jumps: DataFrame, key: str, stride: int, growth: int) -> DataFrame:
+    """Add the pages up to ``growth - 1`` jumps on from each page, each under its first number."""
+    trail = [f"_url{hop}" for hop in range(growth)]
+    walked = pages.withColumnRenamed("url", trail[0])
+    for here, there in pairwise(trail):
+        walked = walked.join(jumps.toDF(here, there), here, "left")
+        # Staying put at an end keeps finished chains from piling up on a null join key.
+        walked = walked.withColumn(there, F.coalesce(there, here))
+    visits = walked.select(key, "page_no", F.posexplode(F.array(*trail)).alias("_hops", "url"))
+    page_no = F.col("page_no") + F.col("_hops").cast("long") * stride
+    return visits.groupBy(key, "url").agg(F.min(page_no).alias("page_no"))
+
+
+def _compose(jumps: DataFrame, times: int) -> DataFrame:
+    """Jumps that are so many times as long. Pages too near their chain's end drop out."""
+    longer, onward = jumps, jumps.toDF("_via", "next_url")
+    for _ in range(times - 1):
+        longer = longer.toDF("url", "_via").join(onward, "_via").select("url", "next_url")
+    return longer
 
 
 def _next_link(body: str | None) -> str | None:
