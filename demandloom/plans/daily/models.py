@@ -88,10 +88,10 @@ def train_and_save_best_model(
     training, held_out = train_and_test(stored_holdout(spark, input_dir))
     models = train(training, estimators, SAVED_FEATURES)
     compared = models.holdout_forecast(training, held_out)
-    scores = outputs.report("scores", score_models(compared, list(estimators), SERIES))
+    scores = outputs.report("daily_scores", score_models(compared, list(estimators), SERIES))
 
     best = scores.where("is_best").first()
-    for winner in (one for one in models.forecasters if one.name == best.model):
+    if winner := {one.name: one for one in models.forecasters}.get(best.model):
         metrics = {name: best[name] for name in ("mae", "mape", "weighted_rmse")}
         notes = {"metrics": metrics, "clustering": asdict(models.clustering)}
         save_forecaster(spark, outputs.location(MODEL_FOLDER), winner, notes)

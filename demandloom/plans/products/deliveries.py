@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.operators.joins import lookup_join
 from demandloom.plans import job
 from demandloom.plans.products.sales import (
     PRODUCT_MONTH,
@@ -72,7 +73,7 @@ def merge_workbooks(files: DataFrame, outputs: Outputs) -> DataFrame:
 
     recorded = stored_versions(spark, ledger)
     merged = file_outcomes(deliveries(*recorded)).where(F.col("problem").isNull())
-    offered = files.join(merged, "file_name", "anti") if recorded else files
+    offered = lookup_join(files, merged, ["file_name"], "anti") if recorded else files
     next_location = version_location(ledger, max(recorded, default=0) + 1)
     delivery = write_table(unpack_workbooks(offered, _BOOKINGS), next_location)
     outputs.report("rejected_workbooks", file_outcomes(delivery).dropna())

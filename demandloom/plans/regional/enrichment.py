@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.functions import ColumnOrName
 from demandloom.functions.dates import format_date
 from demandloom.functions.numbers import total
 from demandloom.operators.joins import lookup_join, unique_by
@@ -88,7 +87,7 @@ def enriched_cells(
     spark: SparkSession,
     input_dir: str,
     sales: DataFrame,
-    keys: Sequence[ColumnOrName] = (),
+    keys: Sequence[str] = (),
     with_credit: bool = True,
 ) -> DataFrame:
     """The dated sales, summed by ``keys``, town spelling and month, and only then enriched.

@@ -105,7 +105,6 @@ def branch_cluster_monthly_forecast(
     forecasters = fit_forecasters(training, MONTHLY_FEATURES, estimators)
     forecasts = materialize(forecast_all(forecasters, training, MONTHLY_FEATURES, HELD_OUT_MONTHS))
     compared = forecasts.join(F.broadcast(held_out), ["cluster_id", "periodo"])
-    scores = outputs.report("scores", score_models(compared, list(estimators), ["cluster_id"]))
-    return compared.join(F.broadcast(scores), "model").select(
-        "cluster_id", "model", "periodo", "y", "y_pred", "is_best"
-    )
+    scores = score_models(compared, list(estimators), ["cluster_id"])
+    judged = compared.join(F.broadcast(outputs.report("monthly_scores", scores)), "model")
+    return judged.select("cluster_id", "model", "periodo", "y", "y_pred", "is_best")

@@ -178,7 +178,8 @@ def describe_products(sales: DataFrame) -> DataFrame:
 def rank_product_years(sales: DataFrame) -> DataFrame:
     """The signed ``qty`` of every product and year, ranked from the smallest."""
     usable = sales.where(F.col("cod").isNotNull() & is_year("ano"))
-    totals = usable.groupBy("ano", "cod").agg(total("qcom").alias("qty"))
+    # A retried task may add in another order. Stored sums cannot drift into a neighbouring range.
+    totals = materialize(usable.groupBy("ano", "cod").agg(total("qcom").alias("qty")))
     return rank_rows(totals, ["qty", "ano", "cod"])
 
 

@@ -83,5 +83,5 @@ def _apply_answers(outputs: Outputs, answers: DataFrame, batch: int) -> None:
         lambda: counting.upsert(winners, batch),
         lambda: parts.upsert(changed, batch, delete_where=_EMPTY),
         lambda: credit_table(outputs).upsert(totals, batch, delete_where=_EMPTY),
-        lambda: outputs.report(version_location("unreadable_pages", batch), unreadable(pages)),
+        lambda: outputs.report(version_location("unreadable_answers", batch), unreadable(pages)),
     )

@@ -107,5 +107,5 @@ def test_a_newer_answer_withdraws_an_older_one_even_if_it_came_first(spark, inbo
     assert first == [(month(0), 2, 1e17), (month(1), 1, 7)]
     later = deliver("later", answer(6, "a", 2, 2), answer(4, "b", 0, 9), answer(7, "c", 1, 7, 503))
     assert later == [(month(0), 1, 0.1), (month(2), 1, 2)]
-    unreadable = spark.read.parquet(f"{tmp_path}/out/reports/unreadable_pages")
+    unreadable = spark.read.parquet(f"{tmp_path}/out/reports/unreadable_answers")
     assert rows_of(unreadable, "response_id") == [(7,)]

@@ -156,7 +156,7 @@ def test_a_single_day_is_enough_to_train_and_forecast(spark, tmp_path, quick, mo
     input_dir = write_inputs(tmp_path, daily_demand=[("a", day(0), 5.0)])
     week = frame_of(models.forecast_from_saved_model(spark, input_dir, tmp_path))
     assert len(week) == 7 and np.isfinite(week.y_pred).all()
-    scores = spark.read.parquet(f"{tmp_path}/reports/scores")
+    scores = spark.read.parquet(f"{tmp_path}/reports/daily_scores")
     assert rows_of(scores, "model", "n_scored", "mape", "is_best") == [
         ("boosted", 0, None, True),
         ("forest", 0, None, False),
@@ -170,7 +170,7 @@ def test_branch_clusters_are_forecast_over_their_last_months(spark, small_dir, t
     for cluster_id, own in sales.groupby("cluster_id"):
         sums = own.groupby("periodo").qcom.sum().rename(pd.Timestamp).asfreq("MS", fill_value=0.0)
         rows += [(cluster_id, when.date(), y) for when, y in sums.tail(7).items() if len(sums) > 7]
-    scores = pd.read_parquet(tmp_path / "reports" / "scores").set_index("model")
+    scores = pd.read_parquet(tmp_path / "reports" / "monthly_scores").set_index("model")
     assert set(found.model) == {"boosted", "forest"}
     for model, own in found.groupby("model"):
         assert_same_frame(own, pd.DataFrame(rows, columns=["cluster_id", "periodo", "y"]))
