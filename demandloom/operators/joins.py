@@ -17,19 +17,26 @@ _BUCKETS_PER_TASK = 16
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a lookup with one row per key, as a left, inner, semi or anti join.
 
     The lookup is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, so the facts
     are not shuffled. The planner bounds an aggregate only by its input, so a lookup that seems too
     large is first stored and measured. If it really is, both sides are shuffled, hot keys salted.
+
+    In a chain of lookups, pass the plain facts as ``count_on``. Finding the hot keys then does not
+    repeat the earlier joins.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, count_on)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -39,7 +46,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    count_on: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which a hot key, null included, is split over as many tasks as it fills.
 
@@ -52,7 +63,7 @@ def salted_join(
     typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(tasks * _BUCKETS_PER_TASK))
 
-    counts = dict(facts.groupBy(bucket).count().collect())
+    counts = dict((count_on or facts).groupBy(bucket).count().collect())
     fair_share = max(sum(counts.values()) / tasks, 1)
     splits = {key: math.ceil(n / fair_share) for key, n in counts.items() if n > fair_share}
     if not splits:

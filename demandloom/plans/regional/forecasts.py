@@ -61,12 +61,15 @@ def sales_feature_table(
         spark, lambda: cluster_entities(raw, ["xfantemit"]), lambda: materialize(counted)
     )
     history = with_history(months.dropna().drop("_sales"), ["cod"], "periodo", "month_qty")
+    weights = inverse_frequency_weights(months, ["cod"], "_sales")
+
     sales = with_month(raw)
-    labelled = with_clusters(sales, clusters, {"xfantemit": "cluster_id"})
-    weighted = lookup_join(labelled, inverse_frequency_weights(months, ["cod"], "_sales"), ["cod"])
-    features = ["cluster_id", "sample_weight", *history.columns[2:]]
-    table = lookup_join(weighted, history, ["cod", "periodo"]).select(*sales.columns, *features)
-    stored = Outputs(spark, output_dir).table("sales_features", table)
+    table = with_clusters(sales, clusters, {"xfantemit": "cluster_id"})
+    table = lookup_join(table, weights, ["cod"], count_on=sales)
+    table = lookup_join(table, history, ["cod", "periodo"], count_on=sales)
+    features = [name for name in table.columns if name not in sales.columns]
+    outputs = Outputs(spark, output_dir)
+    stored = outputs.table("sales_features", table.select(*sales.columns, *features))
     return stored.select("periodo", "cod", "codfil", "xfantemit", "qcom", *features)
 
 

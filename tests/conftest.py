@@ -49,26 +49,51 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="class")
-def result_of(request, spark):
-    """Look up the result of the entry point ``name`` on the input fixture ``folder``.
+def _run_of(item) -> tuple[str, str] | None:
+    """The entry point and input that a test names with ``runs``."""
+    params = item.callspec.params if hasattr(item, "callspec") else {}
+    return (params["entry_point"], params["folder"]) if "entry_point" in params else None
 
-    The selected tests of a class have these two parameters. Their runs start together, since small
-    inputs leave most cores idle.
-    """
 
-    def run(name: str, input_dir: str) -> Result:
+def pytest_collection_modifyitems(items):
+    """Tests that only look at a result go last, by when it is ready."""
+    items.sort(key=lambda item: _run_of(item) is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_runs(request):
+    """Start the runs of all selected tests beside the others, as small inputs leave cores idle."""
+
+    def run(spark, name: str, input_dir: str) -> Result:
         result = entry_points()[name].run(spark, input_dir)
         return Result(result.toArrow(), plan_of(result))
 
-    wanted = [item.callspec.params for item in request.session.items if item.cls is request.cls]
-    pool, runs = ThreadPoolExecutor(5), {}
-    for name, folder in {(params["name"], params["folder"]): None for params in wanted}:
-        runs[name, folder] = pool.submit(run, name, request.getfixturevalue(folder))
-    yield lambda name, folder: runs[name, folder].result()
+    wanted = dict.fromkeys(filter(None, map(_run_of, request.session.items)))
+    # In a session of their own, they are safe from tests that change settings.
+    own_session = request.getfixturevalue("spark").newSession() if wanted else None
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (name, folder): pool.submit(run, own_session, name, request.getfixturevalue(folder))
+        for name, folder in wanted
+    }
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def input_dir(request, folder) -> str:
+    return request.getfixturevalue(folder)
+
+
+@pytest.fixture
+def result(background_runs, entry_point, folder) -> Result:
+    return background_runs[entry_point, folder].result()
+
+
+@pytest.fixture
+def found(result):
+    return result.rows.to_pandas()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
+from itertools import product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,8 @@ from demandloom.operators.frames import literal_table
 from demandloom.plans.definitions import sql_definition
 from demandloom.sources.tables import SCHEMAS, table_location
 
+BOTH_FOLDERS = ("small_dir", "awkward_dir")
+
 
 class Result(NamedTuple):
     """The rows of a query and the physical plan that produced them."""
@@ -28,6 +32,16 @@ class Result(NamedTuple):
     plan: str
 
 
+def runs(names: str | Sequence[str], *folders: str):
+    """Give a test the ``result`` of each named entry point, also as the frame ``found``.
+
+    ``folders`` name the fixtures of its ``input_dir``, by default the small and the awkward one.
+    """
+    names = [names] if isinstance(names, str) else names
+    cases = product(names, folders or BOTH_FOLDERS)
+    return pytest.mark.parametrize(("entry_point", "folder"), list(cases))
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from demandloom.operators.clustering import cluster, elbow, fit_kmeans
 from demandloom.operators.frames import literal_table
 from demandloom.operators.profiles import VOLUME_FEATURES
 from demandloom.operators.seasonality import PATTERN_FEATURES
-from demandloom.plans.company.volumes import elbow_curve
-from demandloom.plans.products.segments import product_pattern_clusters, product_volume_clusters
-from demandloom.plans.regional.covariates import VARIABLES, cluster_covariate_correlation
+from demandloom.plans.products.segments import product_pattern_clusters
+from demandloom.plans.regional.covariates import VARIABLES
 from demandloom.plans.regional.forecasts import sales_feature_table
 from demandloom.plans.regional.segments import regional_clusters
 from tests import brute_force
-from tests.support import assert_same_frame, defined, frame_of, rows_of, write_inputs
+from tests.support import assert_same_frame, defined, frame_of, rows_of, runs, write_inputs
 
 
 def assert_good_clusters(found: pd.DataFrame, features, k: int = 3) -> None:
@@ -40,19 +38,18 @@ def labels_of(spark, input_dir: str) -> pd.Series:
     return clusters.set_index(["entity", "entity_key"]).cluster_id
 
 
-def test_product_volume_clusters(spark, medium_dir):
-    found = frame_of(product_volume_clusters(spark, medium_dir))
-    expected = volumes(medium_dir, "codigo")[["entity_key", *VOLUME_FEATURES]]
+@runs("product_volume_clusters", "medium_dir")
+def test_product_volume_clusters(found, input_dir):
+    expected = volumes(input_dir, "codigo")[["entity_key", *VOLUME_FEATURES]]
     assert_same_frame(found.assign(entity_key=found.codigo.astype(str)), expected)
     assert_good_clusters(found, VOLUME_FEATURES)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
-def test_regional_clusters(spark, request, folder):
-    input_dir = request.getfixturevalue(folder)
-    for entity, found in frame_of(regional_clusters(spark, input_dir)).groupby("entity"):
-        assert_same_frame(found, volumes(input_dir, entity)[["entity_key", *VOLUME_FEATURES]])
-        assert_good_clusters(found, VOLUME_FEATURES)
+@runs("regional_clusters", "medium_dir", "awkward_dir")
+def test_regional_clusters(found, input_dir):
+    for entity, own in found.groupby("entity"):
+        assert_same_frame(own, volumes(input_dir, entity)[["entity_key", *VOLUME_FEATURES]])
+        assert_good_clusters(own, VOLUME_FEATURES)
 
 
 def test_product_pattern_clusters_with_their_exports(spark, medium_dir, tmp_path):
@@ -71,11 +68,12 @@ def test_few_products_get_two_clusters_numbered_by_their_least_code(spark, tmp_p
     assert rows_of(found, "codigo", "cluster_id") == [(1, 0), (2, 1), (3, 1), (4, 0)]
 
 
-def test_elbow_curve(spark, medium_dir):
-    found = frame_of(elbow_curve(spark, medium_dir), "k")
+@runs("elbow_curve", "medium_dir")
+def test_elbow_curve(found, input_dir):
+    found = found.sort_values("k")
     assert set(found.entity) == {"codigo", "cod", "xfantemit"}
     for entity, curve in found.groupby("entity"):
-        points = volumes(medium_dir, entity)[["z_mean", "z_std", "z_count"]].to_numpy()
+        points = volumes(input_dir, entity)[["z_mean", "z_std", "z_count"]].to_numpy()
         assert curve.k.tolist() == list(range(1, 11)) and set(curve.n_points) == {len(points)}
         assert curve.inertia.iloc[0] == 3 * len(points)
         for k, inertia in zip(curve.k, curve.inertia):
@@ -107,15 +105,15 @@ def test_a_small_coreset_keeps_rare_outliers_and_all_points_settle_the_centres(s
     assert_good_clusters(frame_of(points.withColumn("cluster_id", fit.label())), ["x", "y"])
 
 
-def test_cluster_covariate_correlation(spark, awkward_dir):
-    sales, labels = defined(awkward_dir, "regional_enrichment"), labels_of(spark, awkward_dir)
+@runs("cluster_covariate_correlation", "awkward_dir")
+def test_cluster_covariate_correlation(spark, found, input_dir):
+    sales, labels = defined(input_dir, "regional_enrichment"), labels_of(spark, input_dir)
     rows = []
     for entity in ("xfantemit", "cod"):
         months = brute_force.cluster_months(sales, sales[entity].map(labels[entity])).round(6)
         rho, known = months.corr("spearman"), months.notna()
         pairs = [(a, b) for a in VARIABLES for b in VARIABLES]
         rows += [(entity, a, b, (known[a] & known[b]).sum(), rho[a][b]) for a, b in pairs]
-    found = frame_of(cluster_covariate_correlation(spark, awkward_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns))
 
 

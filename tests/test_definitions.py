@@ -8,7 +8,7 @@ import pytest
 
 from demandloom.plans import entry_points
 from demandloom.plans.definitions import definition_names, sql_definition
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, runs
 
 DEFINED = sorted(set(definition_names()) & set(entry_points()))
 
@@ -34,16 +34,15 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-class TestDefinedQueries:
-    def test_rows_match_the_definition(self, request, result_of, name, folder):
-        rows = result_of(name, folder).rows
-        assert rows.num_rows > 0
-        assert_same_table(rows, run_sql(request.getfixturevalue(folder), sql_definition(name)))
+@runs(DEFINED)
+def test_rows_match_the_definition(result, entry_point, input_dir):
+    assert result.rows.num_rows > 0
+    assert_same_table(result.rows, run_sql(input_dir, sql_definition(entry_point)))
 
-    def test_the_plan_has_nothing_that_fails_at_scale(self, result_of, name, folder):
-        assert not UNSCALABLE.findall(result_of(name, folder).plan)
+
+@runs(DEFINED)
+def test_the_plan_has_nothing_that_fails_at_scale(result):
+    assert not UNSCALABLE.findall(result.plan)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -7,7 +7,7 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.plans import entry_points
-from tests.support import assert_same_frame, defined, write_rows
+from tests.support import assert_same_frame, defined, runs, write_rows
 
 # These list a fixed set of things, and do so even if there is nothing to say about them.
 ROWS_WITHOUT_INPUT = {
@@ -25,11 +25,9 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", entry_points())
-@pytest.mark.parametrize("folder", ["empty_dir"])
-class TestWithoutInput:
-    def test_empty_tables_are_no_error(self, result_of, name, folder):
-        assert result_of(name, folder).rows.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+@runs(list(entry_points()), "empty_dir")
+def test_empty_tables_are_no_error(result, entry_point):
+    assert result.rows.num_rows == ROWS_WITHOUT_INPUT.get(entry_point, 0)
 
 
 def test_list_describes_every_entry_point(capsys):

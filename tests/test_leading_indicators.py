@@ -12,17 +12,21 @@ from demandloom.operators.lag_models import select_lags, var_orders
 from demandloom.plans.economy import discovery, families
 from demandloom.plans.economy.indicators import INDICATORS
 from tests import brute_force
-from tests.support import assert_same_frame, defined, frame_of, month, monthly, rows_of
+from tests.support import (
+    BOTH_FOLDERS,
+    assert_same_frame,
+    defined,
+    frame_of,
+    month,
+    monthly,
+    rows_of,
+    runs,
+)
 
 NAMES = list(INDICATORS)
 NOISE = np.random.default_rng(3).normal(size=(4, 60))
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def input_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def planted(spark):
     """Sales that follow ``leader`` by two months, beside a bystander and a flat indicator."""
@@ -52,8 +56,7 @@ def correlations(input_dir: str) -> pd.Series:
     return defined(input_dir, "macro_month_totals").drop(columns="periodo").corr().venda[NAMES]
 
 
-def assert_rows(result, rows: list[tuple], **tolerances) -> None:
-    found = frame_of(result)
+def assert_rows(found: pd.DataFrame, rows: list[tuple], **tolerances) -> None:
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), **tolerances)
 
 
@@ -87,7 +90,8 @@ def test_dependent_variables_leave_the_var_order_open(spark, planted):
     assert rows_of(orders.where("best_aic"), "key") == [("exact",)]
 
 
-def test_family_granger_tests(spark, input_dir):
+@runs("family_granger_tests")
+def test_family_granger_tests(found, input_dir):
     rows = []
     for familia, frame in family_frames(input_dir):
         for name in NAMES:
@@ -95,27 +99,29 @@ def test_family_granger_tests(spark, input_dir):
                 test = brute_force.granger(frame.qty.to_numpy(), frame[name].to_numpy(), lag)
                 stars = "*" * sum(test[1] < level for level in (0.01, 0.05, 0.1))
                 rows.append((familia, name, lag, *test, stars))
-    assert_rows(families.family_granger_tests(spark, input_dir), rows, rtol=1e-6, atol=0)
+    assert_rows(found, rows, rtol=1e-6, atol=0)
 
 
-def test_family_granger_screen(spark, awkward_dir):
+@runs("family_granger_screen", "awkward_dir")
+def test_family_granger_screen(found, input_dir):
     rows = []
-    for familia, frame in family_frames(awkward_dir):
+    for familia, frame in family_frames(input_dir):
         for name in NAMES:
             y, x = frame.qty.to_numpy(), frame[name].to_numpy()
             p = pd.Series({lag: brute_force.granger(y, x, lag)[1] for lag in range(1, 9)}).dropna()
             best = (p.idxmin(), p.min()) if len(p) else (np.nan, 1.0)
             rows.append((familia, name, (p.loc[:4] < 0.1).any(), *best))
-    assert_rows(families.family_granger_screen(spark, awkward_dir), rows)
+    assert_rows(found, rows)
 
 
+@pytest.mark.parametrize("folder", BOTH_FOLDERS)
 def test_family_drivers_with_their_exports(spark, input_dir, tmp_path):
     expected = {
         familia: brute_force.drivers(frame.qty.to_numpy(), frame[NAMES])
         for familia, frame in family_frames(input_dir)
     }
     rows = [(familia, *driver) for familia, drivers in expected.items() for driver in drivers]
-    assert_rows(families.family_drivers(spark, input_dir, tmp_path), rows, atol=0)
+    assert_rows(frame_of(families.family_drivers(spark, input_dir, tmp_path)), rows, atol=0)
     assert spark.read.csv(f"{tmp_path}/selected_drivers", header=True).count() == len(rows)
     assert dict(spark.read.parquet(f"{tmp_path}/family_driver_lists").collect()) == {
         familia: [f"{name}_lag{lag}" for name, _, lag, _ in drivers]
@@ -123,9 +129,10 @@ def test_family_drivers_with_their_exports(spark, input_dir, tmp_path):
     }
 
 
-def test_family_shifted_drivers(spark, awkward_dir):
+@runs("family_shifted_drivers", "awkward_dir")
+def test_family_shifted_drivers(found, input_dir):
     rows = []
-    for familia, frame in family_frames(awkward_dir):
+    for familia, frame in family_frames(input_dir):
         drivers = brute_force.drivers(frame.qty.to_numpy(), frame[NAMES])
         warm_up = max((lag for _, _, lag, _ in drivers), default=0)
         future = pd.date_range(frame.periodo.max(), periods=4, freq="MS").date[1:]
@@ -133,10 +140,11 @@ def test_family_shifted_drivers(spark, awkward_dir):
             label, shifted = (familia, f"{name}_lag{lag}"), frame[name].shift(lag).to_numpy()
             rows += [(*label, *pair, False) for pair in list(zip(frame.periodo, shifted))[warm_up:]]
             rows += [(*label, periodo, shifted[-3:].mean(), True) for periodo in future]
-    assert_rows(families.family_shifted_drivers(spark, awkward_dir), rows)
+    assert_rows(found, rows)
 
 
-def test_product_drivers(spark, input_dir):
+@runs("product_drivers")
+def test_product_drivers(found, input_dir):
     indicators = filled_indicators(input_dir).dropna()
     panel = defined(input_dir, "dense_product_panel", "periodo")
     rows = [
@@ -144,26 +152,28 @@ def test_product_drivers(spark, input_dir):
         for codigo, own in panel[panel.periodo.isin(indicators.index)].groupby("codigo")
         for driver in brute_force.drivers(own.qty.to_numpy(), indicators)
     ]
-    assert_rows(discovery.product_drivers(spark, input_dir), rows, rtol=1e-7, atol=0)
+    assert_rows(found, rows, rtol=1e-7, atol=0)
 
 
-def test_family_var_order(spark, input_dir):
+@runs("family_var_order")
+def test_family_var_order(found, input_dir):
     rows = []
     for familia, frame in family_frames(input_dir):
         system = frame[["qty", *brute_force.screened(frame.qty.to_numpy(), frame[NAMES])]]
         criteria = brute_force.var_criteria(system.to_numpy(), 3)
         best = np.nanargmin(criteria[:, :3], axis=0)
         rows += [(familia, p, system.shape[1], *criteria[p], *(best == p)) for p in range(4)]
-    assert_rows(families.family_var_order(spark, input_dir), rows, rtol=1e-6, atol=0)
+    assert_rows(found, rows, rtol=1e-6, atol=0)
 
 
-def test_family_lag_selection(spark, input_dir):
+@runs("family_lag_selection")
+def test_family_lag_selection(found, input_dir):
     rows = []
     for familia, frame in family_frames(input_dir):
         system = frame[["qty", *brute_force.screened(frame.qty.to_numpy(), frame[NAMES])]]
         for name, lag, slope in brute_force.eliminate(system):
             rows.append((familia, name, lag, f"{name}_lag{lag}", slope))
-    assert_rows(families.family_lag_selection(spark, input_dir), rows, rtol=1e-6)
+    assert_rows(found, rows, rtol=1e-6)
 
 
 def test_more_candidates_than_months_take_the_smallest_slopes(spark):
@@ -172,10 +182,11 @@ def test_more_candidates_than_months_take_the_smallest_slopes(spark):
     frame = spark.createDataFrame(system.assign(key=1, periodo=[month(at) for at in range(12)]))
     chosen = literal_table(spark, [(1, ["a", "b", "c"])], "key long, predictors array<string>")
     found = select_lags(frame, ["key"], chosen).drop("key", "feature")
-    assert_rows(found, brute_force.eliminate(system), rtol=1e-6)
+    assert_rows(frame_of(found), brute_force.eliminate(system), rtol=1e-6)
     assert select_lags(frame.where(frame.periodo < month(5)), ["key"], chosen).isEmpty()
 
 
+@pytest.mark.parametrize("folder", BOTH_FOLDERS)
 def test_driver_discovery(spark, input_dir, tmp_path):
     frame = total_frame(input_dir, NAMES)
     y = frame.qty.to_numpy()
@@ -193,13 +204,15 @@ def test_driver_discovery(spark, input_dir, tmp_path):
         selected = str([lag for predictor, lag, _ in kept if predictor == name])
         rows.append((name, correlation, name in passed, *lags, order, selected))
     found = discovery.driver_discovery(spark, input_dir, tmp_path)
-    assert_rows(found.withColumn("selected_lags", found.selected_lags.cast("string")), rows)
+    found = found.withColumn("selected_lags", found.selected_lags.cast("string"))
+    assert_rows(frame_of(found), rows)
     assert spark.read.parquet(f"{tmp_path}/reports/untested_lags").isEmpty()
 
 
-def test_strong_indicator_drivers(spark, medium_dir):
-    strong = correlations(medium_dir).loc[lambda found: found.abs() > 0.4]
-    frame = total_frame(medium_dir, list(strong.index))
+@runs("strong_indicator_drivers", "medium_dir")
+def test_strong_indicator_drivers(found, input_dir):
+    strong = correlations(input_dir).loc[lambda found: found.abs() > 0.4]
+    frame = total_frame(input_dir, list(strong.index))
     order = np.nanargmin(brute_force.var_criteria(frame.to_numpy(), 6)[:, 0])
     rows = []
     for name, correlation in strong.items():
@@ -208,4 +221,4 @@ def test_strong_indicator_drivers(spark, medium_dir):
         if p.min() < 0.05:
             rows.append((name, correlation, p.argmin() + 1, p.min(), order))
     assert rows
-    assert_rows(discovery.strong_indicator_drivers(spark, medium_dir), rows)
+    assert_rows(found, rows)

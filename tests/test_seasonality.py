@@ -7,18 +7,11 @@ import pandas as pd
 import pytest
 
 from demandloom.operators.seasonality import decompose, seasonal_strengths
-from demandloom.plans.company.seasonality import total_correlograms, total_seasonality_report
 from demandloom.plans.products.dynamics import product_stl, temporal_features
-from demandloom.plans.regional.covariates import (
-    cluster_deseasonalized_lags,
-    commodity_price_lags,
-    type_deseasonalized_lags,
-)
-from demandloom.plans.regional.dynamics import branch_seasonal_strength
 from demandloom.plans.regional.enrichment import COVARIATES
 from demandloom.plans.regional.segments import regional_clusters
 from tests import brute_force
-from tests.support import assert_same_frame, defined, frame_of, monthly, rows_of
+from tests.support import assert_same_frame, defined, frame_of, monthly, rows_of, runs
 
 SEASON = np.tile([30.0, 20, 5, -5, -15, -25, -30, -10, 0, 5, 10, 15], 8)
 TREND = 200 + 1.5 * np.arange(96)
@@ -81,16 +74,16 @@ def test_product_stl_and_temporal_features(spark, awkward_dir):
             assert found.season_strength == pytest.approx(1 - noise / (season.var() + noise))
 
 
-def test_branch_seasonal_strength(spark, awkward_dir):
+@runs("branch_seasonal_strength", "awkward_dir")
+def test_branch_seasonal_strength(found, input_dir):
     rows = []
-    for codfil, own in defined(awkward_dir, "branch_monthly_series", "periodo").groupby("codfil"):
+    for codfil, own in defined(input_dir, "branch_monthly_series", "periodo").groupby("codfil"):
         y, strengths = own.qty.to_numpy(), (np.nan, 0.0)
         if len(y) >= 24:
             trend, season = brute_force.stl(y)
             noise = (y - trend - season).var()
             strengths = 1 - noise / (y - trend).var(), 1 - noise / (season.var() + noise)
         rows.append((codfil, len(y), (y > 0).sum(), *strengths))
-    found = frame_of(branch_seasonal_strength(spark, awkward_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns))
 
 
@@ -102,17 +95,18 @@ def business_totals(input_dir: str) -> dict[str, pd.Series]:
     return {name: qty.rename(pd.Timestamp).asfreq("MS", fill_value=0) for name, qty in sums.items()}
 
 
-def test_total_correlograms(spark, awkward_dir):
-    found = frame_of(total_correlograms(spark, awkward_dir), "lag_months")
-    for source, qty in business_totals(awkward_dir).items():
+@runs("total_correlograms", "awkward_dir")
+def test_total_correlograms(found, input_dir):
+    found = found.sort_values("lag_months")
+    for source, qty in business_totals(input_dir).items():
         own, d = found[found.source == source], (qty - qty.mean()).to_numpy()
         np.testing.assert_allclose(own.acf, [d[k:] @ d[:-k] / (d @ d) for k in range(1, 21)])
         np.testing.assert_allclose(own.pacf, brute_force.regression_pacf(qty.to_numpy()))
 
 
-def test_total_seasonality_report(spark, awkward_dir):
-    found = frame_of(total_seasonality_report(spark, awkward_dir))
-    for source, qty in business_totals(awkward_dir).items():
+@runs("total_seasonality_report", "awkward_dir")
+def test_total_seasonality_report(found, input_dir):
+    for source, qty in business_totals(input_dir).items():
         y, n = qty.to_numpy(), len(qty)
         (trend, season), d = brute_force.stl(y), y - y.mean()
         q = n * (n + 2) * sum((d[k:] @ d[:-k] / (d @ d)) ** 2 / (n - k) for k in range(1, 13))
@@ -126,8 +120,9 @@ def test_total_seasonality_report(spark, awkward_dir):
         assert_same_frame(found[found.source == source], expected, atol=1e-6)
 
 
-def test_commodity_price_lags(spark, awkward_dir):
-    months = defined(awkward_dir, "commodity_monthly_sales", "periodo")
+@runs("commodity_price_lags", "awkward_dir")
+def test_commodity_price_lags(found, input_dir):
+    months = defined(input_dir, "commodity_monthly_sales", "periodo")
     rows = [
         (commodity, series, *found)
         for commodity, own in months.groupby("commodity")
@@ -135,12 +130,11 @@ def test_commodity_price_lags(spark, awkward_dir):
         for series, y in variants(own.qty).items()
         for found in brute_force.lagged_correlations(y, own.price, 6)
     ]
-    found = frame_of(commodity_price_lags(spark, awkward_dir))
     assert set(months.commodity) - set(found.commodity) == {"laranja", "milho"}
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=1e-8)
 
 
-def assert_covariate_lags(result, months: pd.DataFrame, key: str) -> None:
+def assert_covariate_lags(found: pd.DataFrame, months: pd.DataFrame, key: str) -> None:
     rows = []
     for name, own in months.sort_values("periodo").groupby(key):
         own = own.set_index(pd.DatetimeIndex(own.periodo)).asfreq("MS")
@@ -150,17 +144,19 @@ def assert_covariate_lags(result, months: pd.DataFrame, key: str) -> None:
             for covariate in COVARIATES
             for found in brute_force.lagged_correlations(y, own[covariate], 12)
         ]
-    assert_same_frame(frame_of(result), pd.DataFrame(rows, columns=result.columns), atol=1e-8)
+    assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=1e-8)
 
 
-def test_type_deseasonalized_lags(spark, awkward_dir):
-    months = defined(awkward_dir, "type_month_covariates")
-    assert_covariate_lags(type_deseasonalized_lags(spark, awkward_dir), months, "tipo")
+@runs("type_deseasonalized_lags", "awkward_dir")
+def test_type_deseasonalized_lags(found, input_dir):
+    months = defined(input_dir, "type_month_covariates")
+    assert_covariate_lags(found, months, "tipo")
 
 
-def test_cluster_deseasonalized_lags(spark, awkward_dir):
-    clusters = regional_clusters(spark, awkward_dir).where("entity = 'cod'")
+@runs("cluster_deseasonalized_lags", "awkward_dir")
+def test_cluster_deseasonalized_lags(spark, found, input_dir):
+    clusters = regional_clusters(spark, input_dir).where("entity = 'cod'")
     labels = dict(rows_of(clusters, "entity_key", "cluster_id"))
-    sales = defined(awkward_dir, "regional_enrichment")
+    sales = defined(input_dir, "regional_enrichment")
     months = brute_force.cluster_months(sales, sales.cod.map(labels)).reset_index()
-    assert_covariate_lags(cluster_deseasonalized_lags(spark, awkward_dir), months, "cluster")
+    assert_covariate_lags(found, months, "cluster")

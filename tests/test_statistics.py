@@ -12,18 +12,10 @@ from pyspark.sql import functions as F
 from demandloom.functions.tails import range_tail
 from demandloom.operators.anova import level_moments, one_way_anova, tukey_pairs
 from demandloom.operators.autocorrelation import yule_walker_pacf
-from demandloom.plans.company.seasonality import month_anova, month_tukey
-from demandloom.plans.products.dynamics import product_pacf
 from demandloom.plans.regional import sales
-from demandloom.plans.regional.dynamics import branch_pacf_yule_walker
 from demandloom.sources.tables import table_location
 from tests import brute_force
-from tests.support import assert_same_frame, defined, frame_of, monthly, rows_of
-
-
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def input_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support import assert_same_frame, defined, monthly, rows_of, runs
 
 
 def groups_of(frame: pd.DataFrame, level: str, value: str) -> dict:
@@ -69,53 +61,53 @@ def test_pairs_without_any_spread_keep_only_their_difference(spark):
     ]
 
 
-def test_month_anova(spark, input_dir):
+@runs("month_anova")
+def test_month_anova(found, input_dir):
     rows = [
         (source, sum(map(len, by.values())), len(by), *brute_force.anova(list(by.values())))
         for source, by in calendar_groups(input_dir).items()
     ]
-    found = frame_of(month_anova(spark, input_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=0)
 
 
-def test_product_month_anova(spark, input_dir):
+@runs("product_month_anova")
+def test_product_month_anova(found, input_dir):
     lines = defined(input_dir, "dated_sales").query("1 <= mes <= 12").dropna(subset="qcom")
     rows = []
     for cod, own in lines.groupby("cod"):
         f_stat, p = brute_force.anova(list(groups_of(own, "mes", "qcom").values()))
         rows.append((cod, len(own), own.mes.nunique(), f_stat, p, p < 0.05))
-    found = frame_of(sales.product_month_anova(spark, input_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=0)
 
 
-def test_month_tukey(spark, input_dir):
-    found = frame_of(month_tukey(spark, input_dir))
+@runs("month_tukey")
+def test_month_tukey(found, input_dir):
     for source, groups in calendar_groups(input_dir).items():
         assert_tukey(found[found.source == source], groups, "month")
 
 
-def test_type_tukey(spark, input_dir):
-    groups = groups_of(defined(input_dir, "dated_sales"), "tipo", "qcom")
-    assert_tukey(frame_of(sales.type_tukey(spark, input_dir)), groups, "tipo")
+@runs("type_tukey")
+def test_type_tukey(found, input_dir):
+    assert_tukey(found, groups_of(defined(input_dir, "dated_sales"), "tipo", "qcom"), "tipo")
 
 
-def test_product_pacf(spark, input_dir):
+@runs("product_pacf")
+def test_product_pacf(found, input_dir):
     rows = []
     for codigo, own in defined(input_dir, "product_series", "periodo").groupby("codigo"):
         band = 1.959964 / len(own) ** 0.5
         for lag, pacf in enumerate(brute_force.regression_pacf(own.qty.to_numpy()), 1):
             rows.append((codigo, lag, pacf, band, abs(pacf) > band))
-    found = frame_of(product_pacf(spark, input_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), 1e-6, 1e-8)
 
 
-def test_branch_pacf_yule_walker(spark, input_dir):
+@runs("branch_pacf_yule_walker")
+def test_branch_pacf_yule_walker(found, input_dir):
     rows = [
         (codfil, lag, *pair)
         for codfil, own in defined(input_dir, "branch_monthly_series", "periodo").groupby("codfil")
         for lag, pair in enumerate(brute_force.yule_walker(own.qty.to_numpy()), 1)
     ]
-    found = frame_of(branch_pacf_yule_walker(spark, input_dir))
     assert_same_frame(found, pd.DataFrame(rows, columns=found.columns), atol=1e-9)
 
 
