@@ -46,8 +46,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     entry = entry_points()[arguments.name]
-    options = dict(option.split("=", 1) for option in arguments.option)
-    if "output_dir" in inspect.signature(entry.run).parameters:
+    parameters = inspect.signature(entry.run).parameters
+    options = dict(option.partition("=")[::2] for option in arguments.option)
+    if unknown := sorted(set(options) - set(parameters)):
+        raise SystemExit(f"{arguments.name} has no option {', '.join(unknown)}")
+    if "output_dir" in parameters:
         options["output_dir"] = arguments.output
     result = entry.run(spark, arguments.input, **options)
     if not entry.stores_result:

@@ -7,6 +7,7 @@ import pytest
 
 from demandloom.cli import main
 from demandloom.plans import entry_points
+from demandloom.sources.paged_feed import FetchSettings
 from tests.support import assert_same_frame, defined, runs, write_rows
 
 # These list a fixed set of things, and do so even if there is nothing to say about them.
@@ -51,6 +52,18 @@ def test_landed_files_feed_a_query(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "reports" / "rejected_bookings")) == 1
 
 
+def test_an_unknown_option_is_refused_before_any_work(spark):
+    with pytest.raises(SystemExit, match="no option panel"):
+        main(["run", "cluster_forecast", "--input", "in", "--output", "out", "--option", "panel=x"])
+
+
+def test_fetch_passes_its_pauses_and_timeouts_on(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr("demandloom.cli.credit_fetch", lambda *given: calls.append(given[1:]))
+    main(["fetch", "--input", "in", "--output", "out", "--page-pause", "1.5", "--connections", "2"])
+    assert calls == [("in", "out", FetchSettings(page_pause=1.5, connections=2))]
+
+
 def test_a_stream_runs_from_the_command_line(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_rows(tmp_path / "inbox" / "a.parquet", "product_sales", [(2020, 1, 7, -2.0)])
