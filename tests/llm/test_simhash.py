@@ -19,7 +19,7 @@ from demandloom.llm.simhash import (
 from demandloom.operators.frames import literal_table
 from tests.llm import brute_force
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, given_rows, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, documents, given_rows, numbered, prose
 from tests.support import rows_of
 
 
