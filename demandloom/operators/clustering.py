@@ -1,39 +1,46 @@
-"""K-means on standardized features, for several groups and cluster counts at once.
+"""K-means on standardized features, for several groups, cluster counts and starts at once.
 
 MLlib fits one start of one k at a time, so an elbow curve with ten starts would scan the points
-hundreds of times. Here all fits share their passes:
+thousands of times. Here every step of every fit is one Spark aggregate over all points, and all
+fits share it. Only centres and their counts leave the executors.
 
-1. One aggregate gives each group's means and deviations.
-2. Starting centres come from a weighted coreset of bounded size (Bachem, Lucic and Krause, 2018).
-   One task per group and k runs the k-means++ starts on it and keeps the best.
-3. Lloyd passes over *all* points, one aggregate for all fits, move the centres until they rest.
-
-Nothing depends on row order or partitioning, so reruns agree.
+Random choices are hashes of the points, so nothing depends on row order or partitioning.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from demandloom.functions.numbers import comparable, varies
+from demandloom.functions.numbers import comparable
 from demandloom.operators.frames import bounded_rows, literal_table
 from demandloom.operators.profiles import scale_of, z_score
-from demandloom.operators.series import by_series
+from demandloom.session import shuffle_partitions
+from demandloom.sources.storage import materialize
+
+log = logging.getLogger(__name__)
 
 MAX_GROUPS = 100
-_MAX_PASSES = 300
-# Centres rest once their squared movement, in standard deviations, is below this.
-_AT_REST = 1e-6
 # Coordinates are rounded so that features which differ by summation order are the same point.
 _DECIMALS = 9
+_DRAWS_PER_SEED = 3
+_ASSIGNMENTS_PER_TASK = 1_000_000
+
+Centres = list[list[float]]
+
+
+class _Fit(NamedTuple):
+    group: str
+    k: int
+    start: int
 
 
 @dataclass(frozen=True)
@@ -43,15 +50,22 @@ class Clustering:
     features: list[str]
     means: list[float]
     scales: list[float | None]
-    centres: list[list[float]]
+    centres: Centres
     sizes: list[int]
     inertia: float
+    converged: bool = True
 
     def label(self) -> Column:
         """The number of the nearest centre, for any row that has the feature columns."""
         means, scales = (_constant(values, "array<double>") for values in (self.means, self.scales))
+        point = _coordinates(self.features, means, scales)
+
+        def candidate(centre: Column, number: Column) -> Column:
+            gaps = [coordinate - centre[axis] for axis, coordinate in enumerate(point)]
+            return F.struct(sum(gap * gap for gap in gaps), number.alias("number"))
+
         centres = _constant(self.centres, "array<array<double>>")
-        return _nearest(_coordinates(self.features, means, scales), centres)
+        return F.array_min(F.transform(centres, candidate))["number"]
 
 
 def cluster(
@@ -68,14 +82,18 @@ def cluster(
 
 
 def elbow(points: DataFrame, features: Sequence[str], by: str, max_k: int = 10) -> DataFrame:
-    """The within-cluster sum of squares for 1 to ``max_k`` clusters, for each value of ``by``."""
-    fitted = fit_kmeans(points, features, range(1, max_k + 1), by)
+    """The within-cluster sum of squares for 1 to ``max_k`` clusters, for each value of ``by``.
+
+    The error settles long before the last few points have, so a looser tolerance serves here.
+    """
+    fitted = fit_kmeans(points, features, range(1, max_k + 1), by, tolerance=1e-4)
     rows = []
     for (group, k), fit in sorted(fitted.items()):
         n = sum(fit.sizes)
         # Around a single centre, every feature that varies adds exactly 1 per point.
         inertia = float(n * round(fit.inertia / n)) if k == 1 else fit.inertia
-        if len(fit.centres) == k:
+        has_enough_points = len(fit.centres) == k
+        if has_enough_points:
             rows.append((group, k, n, inertia))
     schema = f"{by} string, k int, n_points bigint, inertia double"
     return literal_table(points.sparkSession, rows, schema)
@@ -89,159 +107,195 @@ def fit_kmeans(
     tie_breaker: str | None = None,
     starts: int = 10,
     seed: int = 42,
-    coreset_size: int = 5000,
+    tolerance: float = 1e-6,
+    max_passes: int = 300,
 ) -> dict[tuple[str, int], Clustering]:
-    """Fit every cluster count for each of the few values of ``by``, keyed by (value, count).
+    """The best start for every cluster count and each of the few values of ``by``.
 
-    ``points`` is read several times and should be a stored table. A group with fewer distinct
-    points than clusters gets one cluster per point. Clusters are numbered by their centre's
-    features in order, or by the first feature and then the least value of ``tie_breaker``.
+    ``points`` is read twice and should be a stored table. No cluster is ever empty: a group with
+    fewer distinct points than clusters gets one cluster per point. Clusters are numbered by their
+    centre's features in order, or by the first feature and then the least value of ``tie_breaker``.
+
+    A start has converged once its centres' squared movement, in standard deviations, is within
+    ``tolerance``. Any that has not after ``max_passes`` is logged, and marked if it is the best.
     """
     tie = F.col(tie_breaker) if tie_breaker else F.lit(0)
     grouped = points.select(_group(by).alias("_group"), tie.alias("_tie"), *features)
     summaries = _summarize(grouped, features)
     if not summaries:
         return {}
-    scaled, axes = _scale(grouped, features, summaries)
-    coreset = _coreset(scaled, axes, coreset_size, seed)
-    moving = _starting_centres(coreset, axes, cluster_counts, starts, seed)
+    n_axes = len(features)
+    distinct = _distinct_points(grouped, features, summaries, starts * len(cluster_counts))
+    seeds = _draw_seeds(distinct, n_axes, list(summaries), starts, max(cluster_counts), seed)
+    first_centres = {
+        _Fit(group, k, start): centres[:k]
+        for (group, start), centres in seeds.items()
+        for k in cluster_counts
+    }
+    outcomes, restless = _move_centres(distinct, n_axes, first_centres, tolerance, max_passes)
+    if restless:
+        log.warning("K-means has not converged after %d passes: %s", max_passes, sorted(restless))
 
     fitted = {}
-    for _ in range(_MAX_PASSES):
-        for (group, k), clusters in _assign(scaled, axes, moving).items():
-            centres = moving.pop((group, k))
-            # If a move has emptied a cluster, the fit stays as it was before.
-            if len(clusters) < len(centres) and (group, k) in fitted:
-                continue
-            if sum(_squared(row.mean, centres[row.nearest]) for row in clusters) > _AT_REST:
-                moving[group, k] = [row.mean for row in clusters]
-            clusters.sort(key=lambda row: _numbering_order(row, tie_breaker))
-            fitted[group, k] = Clustering(
-                features=list(features),
-                means=summaries[group]["means"],
-                scales=summaries[group]["scales"],
-                centres=[centres[row.nearest] for row in clusters],
-                sizes=[row.size for row in clusters],
-                inertia=sum(row.squares for row in clusters),
-            )
-        if not moving:
-            break
+    for fit in sorted(outcomes, key=lambda fit: (float(f"{_inertia(outcomes[fit]):.9e}"), fit)):
+        clusters = sorted(outcomes[fit], key=lambda one: _numbering_order(one, tie_breaker))
+        clustering = Clustering(
+            features=list(features),
+            means=summaries[fit.group]["means"],
+            scales=summaries[fit.group]["scales"],
+            centres=[one.centre for one in clusters],
+            sizes=[one.size for one in clusters],
+            inertia=_inertia(clusters),
+            converged=fit not in restless,
+        )
+        fitted.setdefault((fit.group, fit.k), clustering)
     return fitted
 
 
+class _Cluster(NamedTuple):
+    """The points nearest to ``centre``, and the sum of their ``squares`` from it."""
+
+    centre: list[float]
+    mean: list[float]
+    size: int
+    squares: float
+    tie: object
+
+    @property
+    def movement(self) -> float:
+        return math.dist(self.centre, self.mean) ** 2
+
+
 def _summarize(grouped: DataFrame, features: Sequence[str]) -> dict[str, dict]:
     summary = grouped.groupBy("_group").agg(
         F.array(*[F.avg(name) for name in features]).alias("means"),
         F.array(*[scale_of(name) for name in features]).alias("scales"),
         F.count("*").alias("count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*features))).alias("distinct"),
     )
     return {row["_group"]: row for row in bounded_rows(summary, MAX_GROUPS).to_pylist()}
 
 
-def _scale(
-    grouped: DataFrame, features: Sequence[str], summaries: Mapping[str, dict]
-) -> tuple[DataFrame, list[str]]:
-    """The points in standardized units beside their group's counts, and the names of the axes."""
-    fields = "means: array<double>, scales: array<double>, count: long, distinct: long"
-    own = _constant(summaries, f"map<string, struct<{fields}>>")[F.col("_group")]
-    axes = {f"_z{i}": z for i, z in enumerate(_coordinates(features, own["means"], own["scales"]))}
-    counts = {f"_{name}": own[name] for name in ("count", "distinct")}
-    return grouped.withColumns({**counts, **axes}).drop(*features), list(axes)
-
-
-def _coreset(scaled: DataFrame, axes: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Weighted distinct points, about ``3 * size`` per group at most, that stand in for all.
+def _distinct_points(
+    grouped: DataFrame, features: Sequence[str], summaries: Mapping[str, dict], n_fits: int
+) -> DataFrame:
+    """The stored distinct points, as standardized ``z0``, ``z1``... and their ``copies``."""
+    kind = "map<string, struct<means: array<double>, scales: array<double>>>"
+    own = _constant(summaries, kind)[F.col("_group")]
+    coordinates = _coordinates(features, own["means"], own["scales"])
+    axes = [z.alias(f"z{axis}") for axis, z in enumerate(coordinates)]
+    counts = [F.count("*").alias("copies"), F.min("_tie").alias("tie")]
+    assignments = n_fits * sum(summary["count"] for summary in summaries.values())
+    most_tasks = shuffle_partitions(grouped.sparkSession)
+    tasks = min(math.ceil(assignments / _ASSIGNMENTS_PER_TASK), most_tasks)
+    distinct = grouped.groupBy("_group", *axes).agg(*counts)
+    return materialize(distinct.repartition(tasks)).coalesce(tasks)
+
+
+def _shared_pass(
+    points: DataFrame, n_axes: int, max_k: int, keys: Sequence[str], aggregates: Sequence[str]
+) -> Callable[[Sequence[tuple[str, int, Centres]]], list[Row]]:
+    """A function that aggregates all points for many trials, each a group, a salt and centres.
+
+    The aggregates see each point's ``nearest`` centre and its ``squares`` from it. The centres are
+    data and not code, so Spark compiles the pass once however often it runs.
+    """
 
-    A point's chance to be picked grows with its copies and its distance from the mean, so outliers
-    that deserve a cluster are kept. Up to ``size`` distinct points are all picked.
+    def squares(centre: int) -> str:
+        gaps = [f"(z{axis} - get(centres, {centre * n_axes + axis}))" for axis in range(n_axes)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    names = [f"to{centre}" for centre in range(max_k)]
+    choices = " ".join(f"WHEN {name} THEN {centre}" for centre, name in enumerate(names))
+    steps = [
+        [f"{squares(centre)} AS {name}" for centre, name in enumerate(names)],
+        [f"least({', '.join(names)}, NULL) AS squares"],
+        [f"CASE squares {choices} END AS nearest"],
+    ]
+    kind = "map<string, array<struct<trial: int, salt: int, centres: array<double>>>>"
+    grouping, measures = [F.col(key) for key in ("trial", *keys)], list(map(F.expr, aggregates))
+
+    def run(trials: Sequence[tuple[str, int, Centres]]) -> list[Row]:
+        by_group = defaultdict(list)
+        for number, (group, salt, centres) in enumerate(trials):
+            flat = [coordinate for centre in centres for coordinate in centre]
+            by_group[group].append({"trial": number, "salt": salt, "centres": flat})
+        rows = points.select("*", F.inline(_constant(by_group, kind)[F.col("_group")]))
+        for step in steps:
+            rows = rows.selectExpr("*", *step)
+        return sorted(rows.groupBy(*grouping).agg(*measures).collect())
+
+    return run
+
+
+def _draw_seeds(
+    points: DataFrame, n_axes: int, groups: Sequence[str], starts: int, max_k: int, seed: int
+) -> dict[tuple[str, int], Centres]:
+    """Up to ``max_k`` far-apart points per group and start, of which any first k seed a fit.
+
+    A point is drawn with a chance that follows its squared distance from the seeds so far, as the
+    winner of an exponential race. Of a few such draws, the one that lowers the error most is kept.
     """
-    distinct = scaled.groupBy("_group", "_count", "_distinct", *axes).count()
-    remoteness = _distance([F.col(axis) for axis in axes], [0.0] * len(axes)) / len(axes)
-    share = 1 / F.col("_distinct") + F.col("count") * (1 + remoteness) / F.col("_count")
-    chance = F.least(size * share, F.lit(1.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *axes), F.lit(2**52)) / 2**52
-    picked = distinct.where(draw < chance)
-    return picked.select("_group", *axes, (F.col("count") / chance).alias("_weight"))
-
-
-def _starting_centres(
-    coreset: DataFrame, axes: list[str], cluster_counts: Sequence[int], starts: int, seed: int
-) -> dict[tuple[str, int], list[list[float]]]:
-    def best_start(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(axes)
-        x, weights = rows[axes].to_numpy(), rows["_weight"].to_numpy()
-        k, random = min(rows["_k"].iloc[0], len(x)), np.random.default_rng(seed)
-        runs = [_settle(x, weights, _spread_seeds(x, weights, k, random)) for _ in range(starts)]
-        _, centres = min(runs, key=lambda run: run[0])
-        return rows[["_group", "_k"]].head(1).assign(_centres=[centres.tolist()])
-
-    fits = coreset.withColumn("_k", F.explode(F.lit(list(cluster_counts))))
-    found = by_series(fits, ["_group", "_k"]).groupBy("_group", "_k")
-    found = found.applyInPandas(best_start, "_group string, _k int, _centres array<array<double>>")
-    return {(group, k): centres for group, k, centres in found.collect()}
-
-
-def _assign(
-    scaled: DataFrame, axes: Sequence[str], centres: Mapping[tuple[str, int], list[list[float]]]
-) -> dict[tuple[str, int], list[Row]]:
-    """One pass over all points: the size, mean and squared error of every cluster of every fit."""
-    by_group = defaultdict(list)
-    for (group, k), found in centres.items():
-        by_group[group].append({"_k": k, "_centres": found})
-    fits = _constant(
-        by_group, "map<string, array<struct<_k: int, _centres: array<array<double>>>>>"
-    )
-    point = [F.col(axis) for axis in axes]
-    spread = sum(F.when(varies(axis), F.var_pop(axis)).otherwise(0.0) for axis in axes)
-    summaries = (
-        scaled.select("*", F.inline(fits[F.col("_group")]))
-        .groupBy("_group", "_k", _nearest(point, F.col("_centres")).alias("nearest"))
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
-            (F.count("*") * spread).alias("squares"),
-            F.min("_tie").alias("tie"),
-        )
-    )
-    clusters = defaultdict(list)
-    for row in sorted(summaries.collect()):
-        clusters[row["_group"], row["_k"]].append(row)
-    return clusters
-
-
-def _spread_seeds(x: np.ndarray, weights: np.ndarray, k: int, random) -> np.ndarray:
-    """Greedy k-means++: draw a few far-off points, and keep the one that helps most."""
-    chosen = [random.choice(len(x), p=weights / weights.sum())]
-    nearest = _squared(x, x[chosen[0]])
-    for _ in range(1, k):
-        drawn = random.choice(len(x), size=3, p=weights * nearest / (weights @ nearest))
-        options = np.minimum(nearest, _squared(x, x[drawn, None]))
-        best = np.argmin(options @ weights)
-        chosen.append(drawn[best])
-        nearest = options[best]
-    return x[chosen]
-
-
-def _settle(x: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration on the coreset. Returns the squared error and the centres."""
-    k = len(centres)
-    owner = _squared(x, centres[:, None]).argmin(axis=0)
-    for _ in range(_MAX_PASSES):
-        sums = np.column_stack([np.bincount(owner, weights * axis, k) for axis in x.T])
-        moved = sums / np.bincount(owner, weights, k)[:, None]
-        new_owner = ((moved * moved).sum(axis=1) - 2 * x @ moved.T).argmin(axis=1)
-        if not np.bincount(new_owner, minlength=k).all():
-            break
-        centres, at_rest, owner = moved, np.array_equal(owner, new_owner), new_owner
-        if at_rest:
+    axes = ", ".join(f"z{axis}" for axis in range(n_axes))
+    pace = "nullif(copies * coalesce(squares, 1), 0)"
+
+    def winner(draw: int) -> str:
+        lot = f"xxhash64({seed}, salt, size(centres), {draw}, {axes})"
+        return f"min_by(struct({axes}), -ln((pmod({lot}, {2**52}) + 1) / {2**52}) / {pace})"
+
+    winners = ", ".join(map(winner, range(_DRAWS_PER_SEED)))
+    aggregates = ["float(sum(copies * squares)) AS error", f"array({winners}) AS drawn"]
+    run = _shared_pass(points, n_axes, max_k, [], aggregates)
+
+    seeds, options = {}, [(group, start, []) for group in groups for start in range(starts)]
+    while options:
+        best = {}
+        for row in sorted(run(options), key=lambda row: row.error or 0):
+            group, start, centres = options[row.trial]
+            best.setdefault((group, start), (centres, row.drawn))
+        seeds |= {key: centres for key, (centres, _) in best.items()}
+        options = [
+            (*key, [*centres, list(point)])
+            for key, (centres, drawn) in best.items()
+            for point in drawn
+            if point and len(centres) < max_k
+        ]
+    return seeds
+
+
+def _move_centres(
+    points: DataFrame, n_axes: int, moving: dict[_Fit, Centres], tolerance: float, max_passes: int
+) -> tuple[dict[_Fit, list[_Cluster]], set[_Fit]]:
+    """Move all centres to their points' means until they rest. Also returns the fits that don't."""
+    means = ", ".join(f"sum(copies * z{axis}) / sum(copies)" for axis in range(n_axes))
+    aggregates = [f"array({means})", "sum(copies)", "sum(copies * squares)", "min(tie)"]
+    run = _shared_pass(points, n_axes, max(fit.k for fit in moving), ["nearest"], aggregates)
+    outcomes = {}
+    for _ in range(max_passes):
+        fits, found = list(moving), defaultdict(list)
+        for trial, nearest, mean, *rest in run([(fit.group, 0, moving[fit]) for fit in fits]):
+            mean = [round(coordinate, _DECIMALS) for coordinate in mean]
+            found[fits[trial]].append(_Cluster(moving[fits[trial]][nearest], mean, *rest))
+        # If a move has emptied a cluster, the fit stays as it was before.
+        whole = {fit: found[fit] for fit in fits if len(found[fit]) == len(moving[fit])}
+        outcomes |= whole
+        moving = {
+            fit: [one.mean for one in clusters]
+            for fit, clusters in whole.items()
+            if sum(one.movement for one in clusters) > tolerance
+        }
+        if not moving:
             break
-    return weights @ _squared(x, centres[owner]), centres
+    return outcomes, set(moving)
+
 
+def _inertia(clusters: Sequence[_Cluster]) -> float:
+    """The sum of squares around the clusters' means."""
+    return sum(max(one.squares - one.size * one.movement, 0.0) for one in clusters)
 
-def _numbering_order(row: Row, tie_breaker: str | None) -> tuple:
-    centre = [round(coordinate, _DECIMALS - 1) for coordinate in row.mean]
-    return (centre[0], row.tie) if tie_breaker else tuple(centre)
+
+def _numbering_order(one: _Cluster, tie_breaker: str | None) -> tuple:
+    centre = [round(coordinate, _DECIMALS - 1) for coordinate in one.mean]
+    return (centre[0], one.tie) if tie_breaker else tuple(centre)
 
 
 def _constant(value, kind: str) -> Column:
@@ -256,18 +310,3 @@ def _group(by: str | None) -> Column:
 def _coordinates(features: Sequence[str], means: Column, scales: Column) -> list[Column]:
     scores = [z_score(F.col(name), means[i], scales[i]) for i, name in enumerate(features)]
     return [comparable(score, _DECIMALS) for score in scores]
-
-
-def _distance(point: Sequence[Column], centre: Column | Sequence[float]) -> Column:
-    return sum((coordinate - centre[i]) ** 2 for i, coordinate in enumerate(point))
-
-
-def _nearest(point: Sequence[Column], centres: Column) -> Column:
-    def candidate(centre: Column, number: Column) -> Column:
-        return F.struct(_distance(point, centre), number.alias("number"))
-
-    return F.array_min(F.transform(centres, candidate))["number"]
-
-
-def _squared(a, b) -> np.ndarray:
-    return np.square(np.subtract(a, b)).sum(axis=-1)

@@ -9,10 +9,13 @@ from demandloom.operators.clustering import cluster, elbow, fit_kmeans
 from demandloom.operators.frames import literal_table
 from demandloom.operators.profiles import VOLUME_FEATURES
 from demandloom.operators.seasonality import PATTERN_FEATURES
-from demandloom.plans.products.segments import product_pattern_clusters
+from demandloom.plans.company.volumes import elbow_curve
+from demandloom.plans.products.segments import product_pattern_clusters, product_volume_clusters
 from demandloom.plans.regional.covariates import VARIABLES
 from demandloom.plans.regional.forecasts import sales_feature_table
 from demandloom.plans.regional.segments import regional_clusters
+from demandloom.session import concurrently
+from demandloom.sources.tables import read_table, table_location
 from tests import brute_force
 from tests.support import assert_same_frame, defined, frame_of, rows_of, runs, write_inputs
 
@@ -92,17 +95,38 @@ def test_there_are_never_more_clusters_than_distinct_points(spark):
     assert [row[-1] for row in rows_of(labelled)] == [0, 0, 0, 0, 1]
 
 
-def test_a_small_coreset_keeps_rare_outliers_and_all_points_settle_the_centres(spark):
+def test_the_laws_hold_for_many_distinct_points_under_any_partitioning(spark, tmp_path):
     random = np.random.default_rng(4)
-    table = pd.DataFrame(random.lognormal(0, 0.7, (20_000, 2)), columns=["x", "y"])
-    table.iloc[:4] += [300, 0]
-    fits = []
-    for partitions in (2, 7):
-        points = spark.createDataFrame(table).repartition(partitions)
-        (fit,) = fit_kmeans(points, ["x", "y"], [3], coreset_size=150).values()
-        fits.append(fit)
-    assert fits[0].sizes == fits[1].sizes and fit.sizes[-1] == 4 and sum(fit.sizes) == len(table)
-    assert_good_clusters(frame_of(points.withColumn("cluster_id", fit.label())), ["x", "y"])
+    levels = random.lognormal(3, 0.7, 21_000)
+    levels[:4] += 30_000
+    rows = [
+        (2020, month, code, level * random.gamma(8))
+        for code, level in enumerate(levels)
+        for month in range(1, 3 + code % 4)
+    ]
+    whole = write_inputs(tmp_path / "whole", product_sales=rows)
+    dealt = tmp_path / "dealt"
+    read_table(spark, whole, "product_sales").repartition(7).write.parquet(
+        table_location(dealt, "product_sales")
+    )
+    found, again, curve = concurrently(
+        spark,
+        lambda: frame_of(product_volume_clusters(spark, whole), "codigo"),
+        lambda: frame_of(product_volume_clusters(spark, dealt), "codigo"),
+        lambda: dict(rows_of(elbow_curve(spark, whole), "k", "inertia")),
+    )
+    assert found.cluster_id.equals(again.cluster_id) and found.y_mean.nunique() > 20_000
+    assert_good_clusters(found, VOLUME_FEATURES)
+    raw = found[list(VOLUME_FEATURES)]
+    points = ((raw - raw.mean()) / raw.std(ddof=0)).to_numpy()
+    assert all(curve[k] <= 1.25 * brute_force.kmeans_error(points, k) for k in (2, 5, 10))
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, caplog):
+    table = pd.DataFrame(np.random.default_rng(4).normal(size=(500, 2)), columns=["x", "y"])
+    (fit,) = fit_kmeans(spark.createDataFrame(table), ["x", "y"], [4], max_passes=1).values()
+    assert not fit.converged and sum(fit.sizes) == len(table)
+    assert "has not converged" in caplog.text
 
 
 @runs("cluster_covariate_correlation", "awkward_dir")
