@@ -33,7 +33,9 @@ TREE_MODELS = ("boosted", "forest")
 # mean so far. Shallow trees then need not spend their few splits on the levels of the series.
 DEVIATION = "deviation"
 
-_ROWS_PER_TASK = 25_000
+# Training rows fill up to so many small tasks, and only then larger ones. Boosting runs hundreds of
+# short jobs, which is why tasks should be neither tiny nor countless.
+_ROWS_PER_TASK, _SMALL_TASKS = 25_000, 256
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -78,11 +80,13 @@ class TreeForecaster:
     lowest: float
     highest: float
 
-    def forecast(self, history: DataFrame, horizon: int) -> DataFrame:
+    def forecast(
+        self, history: DataFrame, horizon: int, statics: DataFrame | None = None
+    ) -> DataFrame:
         """Predict the steps after each series' last row. Each prediction is history for the next.
 
-        A series shrinks to one row with its latest values, sum and count. The steps are then
-        chained projections of that row, with no shuffle or action between them.
+        A series shrinks to one row with its latest values, sum and count, which its row of
+        ``statics`` joins. The steps are then chained projections, with no shuffle between them.
         """
         spec = self.spec
         next_time = advance(spec.time, 1, spec.step)
@@ -97,6 +101,8 @@ class TreeForecaster:
             (F.col("_count") + 1).alias("_count"),
         ]
         state = _latest_state(history, spec)
+        if spec.static:
+            state = state.join(statics.select(spec.key, *spec.static), spec.key)
         for _ in range(horizon):
             state = self.model.transform(state.withColumn("features", features)).select(one_step_on)
 
@@ -150,9 +156,9 @@ def fit_forecasters(
     if not rows:
         return []
     inputs = {name: F.col(name) for name in (*spec.history_inputs, *spec.calendar)}
-    # Bagging and split candidates follow the partitioning and the row order, so both are fixed
-    # here. Boosting runs hundreds of short jobs, which is why a task should not be too small.
-    busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    # Bagging and split candidates follow the partitioning and the row order, so both are derived
+    # from the rows alone, and never from the size of the cluster.
+    busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), _SMALL_TASKS)
     tasks = max(busy_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
     described = with_model_inputs(by_series(series, [spec.key]), spec)
     laid_out = described.repartition(tasks, spec.key, spec.time)
@@ -171,7 +177,11 @@ def fit_forecasters(
 
 
 def forecast_all(
-    forecasters: Sequence[TreeForecaster], history: DataFrame, spec: FeatureSpec, horizon: int
+    forecasters: Sequence[TreeForecaster],
+    history: DataFrame,
+    spec: FeatureSpec,
+    horizon: int,
+    statics: DataFrame | None = None,
 ) -> DataFrame:
     """The forecasts of all models in one table, which is empty if none was fitted."""
     nothing = history.limit(0).select(
@@ -181,7 +191,8 @@ def forecast_all(
         F.lit("").alias("model"),
         F.lit(0.0).alias("y_pred"),
     )
-    return reduce(DataFrame.union, [one.forecast(history, horizon) for one in forecasters], nothing)
+    forecasts = [one.forecast(history, horizon, statics) for one in forecasters]
+    return reduce(DataFrame.union, forecasts, nothing)
 
 
 def _latest_state(history: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -198,7 +209,7 @@ def _latest_state(history: DataFrame, spec: FeatureSpec) -> DataFrame:
         .groupBy(spec.key)
         .agg(
             ordered_list(spec.target, "_from_end").alias("_latest"),
-            *[F.max(name).alias(name) for name in (spec.time, "_sum", "_count", *spec.static)],
+            *[F.max(name).alias(name) for name in (spec.time, "_sum", "_count")],
         )
     )
 

@@ -46,19 +46,24 @@ MODEL_FOLDER = "best_model"
 
 @dataclass(frozen=True)
 class DailyModels:
-    """Fitted forecasters, and the clustering that gives any series its static input."""
+    """Fitted forecasters, and the clustering that gives any series its static input.
+
+    Models that were just trained still have the stored ``volumes`` of their training days.
+    """
 
     forecasters: list[TreeForecaster]
     clustering: Clustering | None
+    volumes: DataFrame | None = None
 
-    def forecast(self, days: DataFrame) -> DataFrame:
+    def forecast(self, days: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
         """Each model's week after every series' last day, from that series' own days alone."""
-        labelled = days.join(_labels(describe_volume(days, SERIES, "y"), self.clustering), SERIES)
-        return forecast_all(self.forecasters, labelled, DAILY_FEATURES, HORIZON_DAYS)
+        labels = _labels(volumes or describe_volume(days, SERIES, "y"), self.clustering)
+        return forecast_all(self.forecasters, days, DAILY_FEATURES, HORIZON_DAYS, labels)
 
     def holdout_forecast(self, training: DataFrame, held_out: DataFrame) -> DataFrame:
         """The stored forecast from the training days, with the held-out ``y`` where one exists."""
-        return materialize(self.forecast(training).join(held_out, SERIES_DAY, "left"))
+        forecast = self.forecast(training, self.volumes)
+        return materialize(forecast.join(held_out, SERIES_DAY, "left"))
 
 
 @query
@@ -123,7 +128,7 @@ def train(
     clustering = next(iter(fitted.values()), None)
     weights = inverse_frequency_weights(volumes, SERIES, "y_count")
     examples = training.join(_labels(volumes, clustering).join(weights, SERIES), SERIES)
-    return DailyModels(fit_forecasters(examples, spec, estimators), clustering)
+    return DailyModels(fit_forecasters(examples, spec, estimators), clustering, volumes)
 
 
 def load_models(spark: SparkSession, folder: str) -> DailyModels:

@@ -83,6 +83,22 @@ def test_training_and_forecasting_see_the_same_inputs(spark):
     assert [y_pred for _, y_pred in predicted] == pytest.approx(cycle[:7], abs=0.5)
 
 
+def test_predictions_do_not_depend_on_the_size_of_the_cluster(spark, quick, configure, monkeypatch):
+    spec = FeatureSpec("key", "ds", "y", "day", lags=(1, 7), calendar=["day_of_week"])
+    history = spark.range(60_000).selectExpr(
+        "id % 300 as key", "date_from_unix_date(int(id div 300)) as ds", "hash(id) % 50 / 4 as y"
+    )
+
+    def predictions(cores: int) -> list[list[tuple]]:
+        configure("spark.sql.shuffle.partitions", str(cores))
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forecasters = fit_forecasters(history.repartition(cores), spec, quick)
+        return [rows_of(forecaster.forecast(history, 1)) for forecaster in forecasters]
+
+    for few, many in zip(predictions(1), predictions(6), strict=True):
+        assert few == [(*row[:-1], pytest.approx(row[-1], rel=1e-9)) for row in many]
+
+
 def test_held_out_values_and_row_order_never_change_a_prediction(
     spark, awkward_dir, tmp_path, quick
 ):
