@@ -78,7 +78,8 @@ def merge_workbooks(files: DataFrame, outputs: Outputs) -> DataFrame:
     delivery = write_table(unpack_workbooks(offered, _BOOKINGS), next_location)
     outputs.report("rejected_workbooks", file_outcomes(delivery).dropna())
 
-    for version in sorted(set(stored_versions(spark, ledger)) - set(table.versions())):
+    applied = max(table.versions(), default=0)
+    for version in [number for number in stored_versions(spark, ledger) if number > applied]:
         delivered = net_by_month(sheet_rows(deliveries(version)))
         stored = table.read(before=version, matching=delivered.select(*PRODUCT_MONTH))
         table.upsert(_added_to(stored, delivered), version)

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system: scratch tables and all-or-nothing writes.
 
-Nothing here deletes a path that a caller named. The one thing ever removed is the scratch
-folder that this run created, when the application ends.
+Nothing here deletes a path that a caller named. Only folders that this run has itself named and
+written are ever removed.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_NAME = f"demandloom-{uuid.uuid4().hex}"
 _setup_lock = threading.Lock()
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def child(folder: str, *names: str) -> str:
@@ -38,6 +40,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all files below a folder, except hidden ones such as ``_SUCCESS``."""
+    file_system, path = _resolve(spark, folder)
+    found = []
+    for status in file_system.listStatus(path):
+        if (name := status.getPath().getName()).startswith(("_", ".")):
+            continue
+        below = list_files(spark, child(folder, name)) if status.isDirectory() else [None]
+        found += [child(name, inner) if inner else name for inner in below]
+    return sorted(found)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also set on the context for MLlib.
 
@@ -61,7 +75,25 @@ def scratch_location(spark: SparkSession, label: str) -> str:
         if not file_system.exists(path):
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
-    return child(folder, f"{label}-{uuid.uuid4().hex}")
+    return child(_scratch_scope.get() or folder, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block when it ends, as after a batch."""
+    folder = scratch_location(spark, "scope")
+    outer = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the library has named and written in this run. Never pass another."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -96,9 +128,22 @@ def set_aside(spark: SparkSession, location: str) -> None:
         _move(spark, location, kept)
 
 
+def restore(spark: SparkSession, location: str) -> None:
+    """Bring back a result whose replacement was interrupted after it had been set aside."""
+    _, path = _resolve(spark, location)
+    kept = child(path.getParent().toString(), "_replaced")
+    copies = [name for name in list_names(spark, kept) if name.startswith(_stem(path.getName()))]
+    if copies and not exists(spark, location):
+        _move(spark, child(kept, copies[-1]), location)
+
+
+def _stem(name: str) -> str:
+    return f"{name.replace('=', '-')}-"
+
+
 def _stamped(name: str) -> str:
     moment = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{name.replace('=', '-')}-{moment}-{uuid.uuid4().hex[:8]}"
+    return f"{_stem(name)}{moment}-{uuid.uuid4().hex[:8]}"
 
 
 def _move(spark: SparkSession, source: str, destination: str) -> None:
