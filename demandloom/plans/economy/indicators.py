@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,13 @@ from demandloom.operators.windows import interpolate
 from demandloom.plans import job, query
 from demandloom.plans.products.sales import usable_bookings
 from demandloom.session import concurrently
-from demandloom.sources.indicator_files import indicator_values, rejected_lines
+from demandloom.sources.indicator_files import (
+    indicator_observations,
+    indicator_values,
+    rejected_lines,
+    unusable_values,
+)
+from demandloom.sources.landing import land
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.tables import read_table
 
@@ -46,16 +54,10 @@ INDICATORS = (
 def indicator_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the indicator files into one typed table with a value per indicator and month.
 
-    Lines without a real date and months that are given more than once are reported.
+    Lines without a real date, cells without a number and months given twice are reported.
     """
-    outputs, lines = Outputs(spark, output_dir), read_table(spark, input_dir, "indicator_lines")
-    values, _ = concurrently(
-        spark,
-        lambda: outputs.table("indicators", indicator_values(lines)),
-        lambda: outputs.report("rejected_lines", rejected_lines(lines)),
-    )
-    outputs.report("repeated_months", values.where(F.col("n_given") > 1))
-    return values.drop("n_given")
+    lines = read_table(spark, input_dir, "indicator_lines")
+    return store_indicators(lines, Outputs(spark, output_dir))
 
 
 @query
@@ -69,13 +71,48 @@ def indicator_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
     return interpolated(known, span)
 
 
-def known_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per month with a column per indicator. The calendar bounds it for broadcasting."""
-    values = indicator_values(read_table(spark, input_dir, "indicator_lines"))
-    return small_table(_by_month(values.where(is_year(F.year("periodo")))), MAX_MONTHS)
+def known_indicators(
+    spark: SparkSession, input_dir: str, indicator_table: str | None = None
+) -> DataFrame:
+    """One row per month with a column per indicator. The calendar bounds it for broadcasting.
+
+    The values come from the input's lines, unless ``indicator_table`` names stored monthly ones.
+    """
+    if indicator_table:
+        values = spark.read.parquet(indicator_table)
+    else:
+        values = indicator_values(read_table(spark, input_dir, "indicator_lines"))
+    return small_table(_by_month(values.where(is_year(F.year("periodo"))), INDICATORS), MAX_MONTHS)
+
+
+def store_indicators(lines: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the monthly ``indicators``, and report bad lines, bad cells and repeated months."""
+    values, _, _ = concurrently(
+        outputs.spark,
+        lambda: outputs.table("indicators", indicator_values(lines)),
+        lambda: outputs.report("rejected_lines", rejected_lines(lines)),
+        lambda: outputs.report("unusable_indicator_cells", unusable_values(lines)),
+    )
+    outputs.report("repeated_months", values.where(F.col("n_given") > 1))
+    return values.drop("n_given")
+
+
+def ingest_indicator_files(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read a delivery of indicator workbooks and semicolon files, and list every number in it.
+
+    ``is_current`` marks the one that counts for its indicator and month. The output folder gets the
+    table ``indicator_lines``, and the monthly ``indicators`` that ``macro_panel`` can be given.
+    Unreadable workbooks and unusable cells are reported.
+    """
+    outputs = Outputs(spark, output_dir)
+    lines = land(spark, "indicator_lines", folder, outputs.folder)
+    store_indicators(lines, outputs)
+    return indicator_observations(lines)
 
 
-def interpolated(known: DataFrame, span: MonthSpan) -> DataFrame:
+def interpolated(known: DataFrame, span: MonthSpan, names: Sequence[str] = INDICATORS) -> DataFrame:
     """One row per indicator and month of ``span``, using only the values known within it.
 
     A filled value depends on the next known one. In a backtest, pass the training months as span.
@@ -84,7 +121,7 @@ def interpolated(known: DataFrame, span: MonthSpan) -> DataFrame:
     months = known.sparkSession.tvf.explode(offsets)
     months = months.select(F.add_months(span.start, "col").alias("periodo"))
     long = months.join(F.broadcast(known), "periodo", "left").select(
-        named_values(INDICATORS).alias("indicator", "indicator_value"), "periodo"
+        named_values(names).alias("indicator", "indicator_value"), "periodo"
     )
     filled = interpolate(long, ["indicator"], "periodo", "indicator_value")
     return filled.select("indicator", "periodo", "indicator_value", "was_filled")
@@ -92,10 +129,9 @@ def interpolated(known: DataFrame, span: MonthSpan) -> DataFrame:
 
 def complete_indicators(known: DataFrame, span: MonthSpan, names=INDICATORS) -> DataFrame:
     """The consecutive months of ``span`` in which all named indicators have a filled value."""
-    wide = _by_month(interpolated(known, span)).select("periodo", *names)
-    return small_table(wide.dropna(), MAX_MONTHS)
+    return small_table(_by_month(interpolated(known, span, names), names).dropna(), MAX_MONTHS)
 
 
-def _by_month(values: DataFrame) -> DataFrame:
-    columns = pivoted("indicator", "indicator_value", {name: name for name in INDICATORS}, F.max)
+def _by_month(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    columns = pivoted("indicator", "indicator_value", {name: name for name in names}, F.max)
     return values.groupBy("periodo").agg(*columns)

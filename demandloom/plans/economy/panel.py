@@ -20,9 +20,17 @@ from demandloom.sources.outputs import Outputs
 
 
 @job
-def macro_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the product-month panel with all indicators, the monthly forecast's input."""
-    panel, _ = store_panel(spark, input_dir, Outputs(spark, output_dir))
+def macro_panel(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    indicator_table: str | None = None,
+) -> DataFrame:
+    """Build and store the product-month panel with all indicators, the monthly forecast's input.
+
+    ``indicator_table`` may name stored monthly indicators, to take instead of the input's lines.
+    """
+    panel, _ = store_panel(spark, input_dir, Outputs(spark, output_dir), indicator_table)
     return panel
 
 
@@ -49,13 +57,13 @@ def product_indicator_correlations(spark: SparkSession, input_dir: str) -> DataF
 
 
 def store_panel(
-    spark: SparkSession, input_dir: str, outputs: Outputs
+    spark: SparkSession, input_dir: str, outputs: Outputs, indicator_table: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Store the panel, and return it together with the indicators that went into it."""
     months, known = concurrently(
         spark,
         lambda: product_month_sales(spark, input_dir, outputs.folder),
-        lambda: known_indicators(spark, input_dir),
+        lambda: known_indicators(spark, input_dir, indicator_table),
     )
     return outputs.table("macro_panel", product_panel(months, known)), known
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
         df.write.options(sep=separator, **_DIALECT).csv(staging)
 
 
+def read_by_header(spark: SparkSession, paths: Sequence[str], separator: str = ",") -> DataFrame:
+    """Read CSV files as text columns. Files whose headers differ fail the read."""
+    reader = spark.read.options(sep=separator, enforceSchema=False, **_DIALECT)
+    return reader.csv(list(paths), reader.csv(list(paths)).schema, multiLine=True)
+
+
 def read_csv(
     spark: SparkSession, folder: str, schema: str, separator: str = ",", multi_line: bool = True
 ) -> DataFrame:

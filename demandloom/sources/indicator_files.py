@@ -14,10 +14,13 @@ from demandloom.functions.numbers import parse_decimal_comma
 from demandloom.functions.text import fold_name
 from demandloom.operators.joins import lookup_join
 
+_PLACE = ("source_file", "row_no", "column_no")
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of every file in a folder, in the layout of ``indicator_lines``."""
+    """Number the lines of every text file in a folder, in the layout of ``indicator_lines``."""
     files = spark.read.text(str(folder), wholetext=True)
+    files = files.where(~F.col("_metadata.file_name").endswith(".xlsx"))
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return files.select(F.col("_metadata.file_name"), F.posexplode(lines)).select(
         F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
@@ -31,32 +34,57 @@ def indicator_values(lines: DataFrame) -> DataFrame:
 
     Revisions stand further down, so the last by file, line and column wins.
     """
+    latest = F.max_by("indicator_value", F.struct(*_PLACE)).alias("indicator_value")
+    numbers = _measure_cells(lines).where(F.col("indicator_value").isNotNull())
+    return numbers.groupBy("indicator", "periodo").agg(latest, F.count("*").alias("n_given"))
+
+
+def indicator_observations(lines: DataFrame) -> DataFrame:
+    """Every number with its place and day. ``is_current`` marks those of ``indicator_values``."""
+    numbers = _measure_cells(lines).where(F.col("indicator_value").isNotNull()).drop("cell_text")
+    latest = numbers.groupBy("indicator", "periodo").agg(F.max(F.struct(*_PLACE)).alias("_latest"))
+    is_current = (F.struct(*_PLACE) == F.col("_latest")).alias("is_current")
+    marked = lookup_join(numbers, latest, ["indicator", "periodo"])
+    return marked.select(*numbers.columns, is_current)
+
+
+def unusable_values(lines: DataFrame) -> DataFrame:
+    """The cells of dated lines that stand under an indicator's name, but hold no number."""
+    unusable = F.col("indicator_value").isNull() & (F.trim("cell_text") != "")
+    return _measure_cells(lines).where(unusable).select(*_PLACE, "indicator", "cell_text")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines below a header that do not start with a real date."""
+    return lines.where((F.col("line_no") > 1) & _date_of_line().isNull())
+
+
+def _measure_cells(lines: DataFrame) -> DataFrame:
+    """The cells that have a date at the start of their line and a name in their file's header."""
     headers = lines.where(F.col("line_no") == 1).select("source_file", _cells().alias("_names"))
     cells = (
         lookup_join(lines.where(F.col("line_no") > 1), headers, ["source_file"], "inner")
-        .withColumn("periodo", _month_of_line())
-        .select("*", F.posexplode(_cells()).alias("_column", "_cell"))
+        .withColumn("observed_on", _date_of_line())
+        .select("*", F.posexplode(_cells()).alias("_column", "cell_text"))
         .withColumn("indicator", fold_name(F.get("_names", "_column")))
-        .withColumn("_value", parse_decimal_comma("_cell"))
     )
     is_named = (F.col("_column") > 0) & (F.col("indicator") != "")
-    place = F.struct("source_file", "line_no", "_column")
-    return (
-        cells.where(is_named & F.col("periodo").isNotNull() & F.col("_value").isNotNull())
-        .groupBy("indicator", "periodo")
-        .agg(F.max_by("_value", place).alias("indicator_value"), F.count("*").alias("n_given"))
+    return cells.where(is_named & F.col("observed_on").isNotNull()).select(
+        "source_file",
+        F.col("line_no").alias("row_no"),
+        (F.col("_column") + 1).alias("column_no"),
+        "indicator",
+        "observed_on",
+        month_floor("observed_on").alias("periodo"),
+        parse_decimal_comma("cell_text").alias("indicator_value"),
+        "cell_text",
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines below a header that do not start with a real date."""
-    return lines.where((F.col("line_no") > 1) & _month_of_line().isNull())
-
-
 def _cells() -> Column:
     # A byte order mark can only sit in the header's first cell, whose name is not used.
     return F.split("line_text", ";")
 
 
-def _month_of_line() -> Column:
-    return month_floor(parse_date(F.substring_index("line_text", ";", 1)))
+def _date_of_line() -> Column:
+    return parse_date(F.substring_index("line_text", ";", 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandloom.sources.delimited import read_csv
@@ -14,37 +15,59 @@ from demandloom.sources.workbooks import (
     file_outcomes,
     read_workbook_files,
     sheet_rows,
+    unpack_as_lines,
     unpack_workbooks,
+    unusable_cells,
 )
 
 FORMATS = ("csv", "xlsx")
 
 # Columns that a table takes from where a row stands, not from the sheet's cells.
 _ORIGIN = ("sheet_file", "row_no")
+_DATES_AS_TEXT = ("data_cotacao",)
 
 
 def land(
-    spark: SparkSession, table: str, folder: str, input_dir: str, file_format: str = "csv"
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    input_dir: str,
+    file_format: str = "csv",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Store a folder of semicolon CSV files or of workbooks as the named input table.
 
+    Unreadable workbooks and unusable cells are reported. If no text holds a line break,
+    ``multi_line=False`` lets several tasks share one large CSV file.
+
     ``indicator_lines`` and ``sales_workbooks`` keep their files unparsed, because their jobs report
-    on every line and file.
+    on every line and file. Indicators may come in both formats at once.
     """
+    outputs = Outputs(spark, input_dir)
     if table == "indicator_lines":
-        rows = read_lines(spark, folder)
+        rows = read_lines(spark, folder).union(_workbook_lines(folder, outputs))
     elif table == "sales_workbooks":
         rows = read_workbook_files(spark, folder)
     elif file_format == "xlsx":
-        rows = _from_workbooks(spark, table, folder, Outputs(spark, input_dir))
+        rows = _from_workbooks(table, folder, outputs)
     else:
-        rows = read_csv(spark, folder, SCHEMAS[table], separator=";")
+        rows = read_csv(spark, folder, SCHEMAS[table], separator=";", multi_line=multi_line)
     return write_table(rows, table_location(input_dir, table))
 
 
-def _from_workbooks(spark: SparkSession, table: str, folder: str, outputs: Outputs) -> DataFrame:
+def _from_workbooks(table: str, folder: str, outputs: Outputs) -> DataFrame:
     fields = StructType.fromDDL(SCHEMAS[table])
     in_cells = StructType([field for field in fields if field.name not in _ORIGIN]).toDDL()
-    unpacked = materialize(unpack_workbooks(read_workbook_files(spark, folder), in_cells))
+    files = read_workbook_files(outputs.spark, folder)
+    unpacked = materialize(unpack_workbooks(files, in_cells, _DATES_AS_TEXT))
     outputs.report(f"rejected_{table}", file_outcomes(unpacked).dropna())
+    outputs.report(f"unusable_{table}_cells", unusable_cells(unpacked))
     return sheet_rows(unpacked).withColumnRenamed("file_name", "sheet_file").select(fields.names)
+
+
+def _workbook_lines(folder: str, outputs: Outputs) -> DataFrame:
+    """A workbook's source is its name without the ending."""
+    unpacked = materialize(unpack_as_lines(read_workbook_files(outputs.spark, folder)))
+    outputs.report("rejected_indicator_workbooks", file_outcomes(unpacked).dropna())
+    source = F.regexp_replace("file_name", r"\.xlsx\z", "")
+    return sheet_rows(unpacked).select(source, "row_no", "line_text")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import io
 import math
 import posixpath
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -17,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from demandloom.functions.dates import parse_date
 from demandloom.functions.numbers import parse_decimal_point, parse_whole
+from demandloom.functions.text import non_blank
 from demandloom.operators.frames import spread
 
 _UNPACKED = "file_name string, row_no int, cells array<string>, problem string"
@@ -31,45 +36,106 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+# The ids of the built-in number formats that show a date, and the parts of a custom format that are
+# no placeholders: quoted text, escaped signs and bracketed colours or locales.
+_DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 
 
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The xlsx files of a folder as ``file_name`` and ``file_bytes``."""
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter="*.xlsx")
+class _Cell(NamedTuple):
+    """A cell's text. A number also has the ``epoch`` from which its workbook counts days."""
+
+    text: str
+    epoch: int | None = None
+    shows_date: bool = False
+
+
+_Sheet = Iterator[tuple[int, dict[int, _Cell]]]
+
+
+def read_workbook_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The xlsx files at or in the given paths, as ``file_name`` and ``file_bytes``."""
+    files = spark.read.format("binaryFile").load([*map(str, paths)], pathGlobFilter="*.xlsx")
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
     )
 
 
-def unpack_workbooks(files: DataFrame, schema: str) -> DataFrame:
+def unpack_workbooks(
+    files: DataFrame, schema: str, dates: Collection[str] = (), keep_spaces: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` from the first sheet of each workbook, by header name.
 
     Every file also gives one row without ``row_no``, whose ``problem`` says why it was set aside
-    and is null if it was read. Store the result, then split it with ``sheet_rows`` and
-    ``file_outcomes``. Cells that do not fit their type are null.
+    and is null if it was read. Store the result, then split it with ``sheet_rows``,
+    ``file_outcomes`` and ``unusable_cells``. Cells that do not fit their type are null, and so are
+    those of nothing but spaces unless ``keep_spaces``.
+
+    A number is a count of days, in the workbook's own date system, if its column is a date or a
+    timestamp, if it is one of the text columns ``dates``, or if a text column's cell is formatted
+    as a date. As text it reads ``yyyy-MM-dd``.
     """
-    fields = StructType.fromDDL(schema)
-    names, layout = fields.names, to_arrow_schema(StructType.fromDDL(_UNPACKED))
+    kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+    def written(cell: _Cell | None, name: str) -> str | None:
+        if cell is None or not (keep_spaces or cell.text.strip()):
+            return None
+        kind = "date" if name in dates else kinds[name]
+        is_date = kind in ("date", "timestamp") or kind == "string" and cell.shows_date
+        return _moment(cell, kind == "timestamp") if is_date and cell.epoch else cell.text
+
+    def wanted_cells(sheet: _Sheet) -> tuple[dict[int, list], str | None]:
+        row_no, header = next(sheet, (1, {}))
+        positions = {}
+        for position, title in sorted(header.items() if row_no == 1 else []):
+            positions.setdefault(title.text.strip().lower(), position)
+        if missing := [name for name in kinds if name not in positions]:
+            return {}, f"missing columns: {', '.join(missing)}"
+        rows = ((no, [written(row.get(positions[n]), n) for n in kinds]) for no, row in sheet)
+        return {no: cells for no, cells in rows if any(cells) and no > 1}, None
+
+    typed = {name: _typed(F.get("cells", at), kinds[name]) for at, name in enumerate(kinds)}
+    unfit = [F.when(value.isNull(), F.get("cells", at)) for at, value in enumerate(typed.values())]
+    unusable = F.map_from_arrays(F.lit(list(kinds)), F.array(*unfit))
+    return _unpacked(files, wanted_cells).select(
+        "file_name",
+        "row_no",
+        *[value.alias(name) for name, value in typed.items()],
+        "problem",
+        F.map_filter(unusable, lambda _, cell: non_blank(cell).isNotNull()).alias("unusable"),
+    )
 
-    def unpack(batches):
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-                rows, problem = _read_workbook(content.as_py(), names)
-                owners, problems = [name] * (len(rows) + 1), [problem] + [None] * len(rows)
-                columns = [owners, [None, *rows], [None, *rows.values()], problems]
-                yield pa.record_batch(columns, schema=layout)
 
-    unpacked = spread(files.select("file_name", "file_bytes")).mapInArrow(unpack, _UNPACKED)
-    typed = [
-        _typed(F.get("cells", i), field.dataType.simpleString()).alias(field.name)
-        for i, field in enumerate(fields)
-    ]
-    return unpacked.select("file_name", "row_no", *typed, "problem")
+def unpack_as_lines(files: DataFrame) -> DataFrame:
+    """Like ``unpack_workbooks``, with each row as the ``line_text`` of a semicolon file.
+
+    The first column holds dates. Numbers elsewhere get a decimal comma, while text and dates below
+    the header are put in quotes, so that they cannot pass for numbers.
+    """
+
+    def written(cell: _Cell | None, row_no: int, column: int) -> str:
+        if cell is None or not cell.text.strip():
+            return ""
+        is_date = cell.epoch and (cell.shows_date or column == 1)
+        text = _moment(cell) if is_date else cell.text.replace(";", ",")
+        if row_no == 1 or column == 1:
+            return text
+        return text.replace(".", ",") if cell.epoch and not is_date else f'"{text}"'
+
+    def all_cells(sheet: _Sheet) -> tuple[dict[int, list], None]:
+        return {
+            no: [written(row.get(column), no, column) for column in range(1, max(row) + 1)]
+            for no, row in sheet
+            if row
+        }, None
+
+    line = F.array_join("cells", ";").alias("line_text")
+    return _unpacked(files, all_cells).select("file_name", "row_no", line, "problem")
 
 
 def sheet_rows(unpacked: DataFrame) -> DataFrame:
     """The typed rows of all readable workbooks."""
-    return unpacked.where(F.col("row_no").isNotNull()).drop("problem")
+    return unpacked.where(F.col("row_no").isNotNull()).drop("problem", "unusable")
 
 
 def file_outcomes(unpacked: DataFrame) -> DataFrame:
@@ -77,34 +143,67 @@ def file_outcomes(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("row_no").isNull()).select("file_name", "problem")
 
 
+def unusable_cells(unpacked: DataFrame) -> DataFrame:
+    """The cells that hold something, but nothing of their column's type."""
+    cells = F.explode("unusable").alias("column_name", "cell_text")
+    return unpacked.select("file_name", "row_no", cells)
+
+
 def _typed(cell: Column, kind: str) -> Column:
     if kind in ("int", "bigint"):
         return parse_whole(cell, kind)
-    return parse_decimal_point(cell) if kind == "double" else cell.try_cast(kind)
+    if kind == "timestamp":
+        return F.when(cell.rlike(r"\A\s*\d{4}-\d\d-\d\d"), cell).try_cast(kind)
+    parsers = {"double": parse_decimal_point, "date": parse_date}
+    return parsers[kind](cell) if kind in parsers else cell.try_cast(kind)
 
 
-def _read_workbook(content: bytes, names: Sequence[str]) -> tuple[dict[int, list], str | None]:
-    """The wanted cells by row number, or no rows and the reason. A sheet has a bounded size."""
+def _unpacked(
+    files: DataFrame, rows_of: Callable[[_Sheet], tuple[dict[int, list], str | None]]
+) -> DataFrame:
+    """Apply ``rows_of`` to each file's first sheet, whose size the format bounds."""
+    layout = to_arrow_schema(StructType.fromDDL(_UNPACKED))
+
+    def unpack(batches):
+        for batch in batches:
+            for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                        rows, problem = rows_of(_first_sheet(archive))
+                except _DAMAGE as error:
+                    rows, problem = {}, f"unreadable: {type(error).__name__}: {error}"
+                owners, problems = [name] * (len(rows) + 1), [problem] + [None] * len(rows)
+                columns = [owners, [None, *rows], [None, *rows.values()], problems]
+                yield pa.record_batch(columns, schema=layout)
+
+    return spread(files.select("file_name", "file_bytes")).mapInArrow(unpack, _UNPACKED)
+
+
+def _moment(cell: _Cell, with_time: bool = False) -> str:
+    """The date that a count of days stands for, or the number itself if there is no such day.
+
+    The 1900 system starts at 1, and its day 60 is a 29 February that never was.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = _first_sheet(archive)
-            row_no, header = next(rows, (1, {}))
-            positions = {}
-            for position, title in sorted(header.items() if row_no == 1 else []):
-                positions.setdefault(title.strip().lower(), position)
-            if missing := [name for name in names if name not in positions]:
-                return {}, f"missing columns: {', '.join(missing)}"
-            wanted = ((no, [cells.get(positions[name]) for name in names]) for no, cells in rows)
-            return {no: cells for no, cells in wanted if any(cells) and 1 < no < 2**31}, None
-    except _DAMAGE as error:
-        return {}, f"unreadable: {type(error).__name__}: {error}"
-
-
-def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
-    """Stream the sheet of the first tab as (row number, non-blank text by column number)."""
+        days = float(cell.text)
+        if days < 0 or cell.epoch == 1900 and int(days) in (0, 60):
+            return cell.text
+        days -= 0 if cell.epoch == 1904 else 1 + (days > 60)
+        moment = datetime.datetime(cell.epoch, 1, 1) + datetime.timedelta(0, round(days * 86400))
+    except (ValueError, OverflowError):
+        return cell.text
+    return moment.isoformat(" ") if with_time else moment.date().isoformat()
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> _Sheet:
+    """Stream the sheet of the first tab as (row number, non-empty cells by column number)."""
     book = _part_of_type(_related_parts(archive, ""), "officeDocument", "xl/workbook.xml")
     parts = _related_parts(archive, book)
-    tab = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
+    contents = ElementTree.fromstring(archive.read(book))
+    systems = [settings.get("date1904") for settings in contents.findall("{*}workbookPr")]
+    epoch = 1904 if {"1", "true"} & set(systems) else 1900
+    date_styles = _date_styles(archive, _part_of_type(parts, "styles", "xl/styles.xml"))
+    tab = contents.findall("{*}sheets/{*}sheet")[0]
     sheet = parts[[value for key, value in tab.items() if key.endswith("}id")][0]][1]
     strings = _part_of_type(parts, "sharedStrings", "xl/sharedStrings.xml")
     shared = []
@@ -118,12 +217,26 @@ def _first_sheet(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
-            if (text := _cell_text(cell, shared)).strip():
-                cells[column] = text
+            if text := _cell_text(cell, shared):
+                own_epoch = epoch if cell.get("t", "n") == "n" else None
+                cells[column] = _Cell(text, own_epoch, cell.get("s", "0") in date_styles)
         row.clear()
         yield row_no, cells
 
 
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles that show a date."""
+    if part not in archive.namelist():
+        return set()
+    styles = ElementTree.fromstring(archive.read(part))
+    shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
+    for custom in styles.findall("{*}numFmts/{*}numFmt"):
+        placeholders = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
+        shows_date[custom.get("numFmtId")] = "d" in placeholders or "y" in placeholders
+    formats = [style.get("numFmtId") for style in styles.findall("{*}cellXfs/{*}xf")]
+    return {str(number) for number, used in enumerate(formats) if shows_date.get(used)}
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The parts that a part refers to, as (type, name in the archive) by relationship id."""
     folder, name = posixpath.split(part)
@@ -152,6 +265,8 @@ def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str:
         return shared[int(stored)]
     if kind == "b":
         return "TRUE" if stored == "1" else "FALSE"
+    if kind == "d":
+        return re.sub(r"T00:00:00(\.0+)?Z?\Z", "", stored)
     return _without_exponent(stored) if kind == "n" else stored
 
 

@@ -81,6 +81,38 @@ def test_a_keyed_table_upserts_deletes_repeats_and_takes_snapshots(spark, tmp_pa
     assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"version=2", "version=3"}
 
 
+def test_a_keyed_table_retires_only_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, tmp_path, "id long", ["id"], snapshot_every=2)
+
+    opened().upsert(spark.range(1), 0)
+    table = opened()
+    for version in range(1, 8):
+        table.upsert(spark.range(version, version + 1), version)
+    assert table.versions() == [0, 4, 5, 6, 7]
+    assert len(list((tmp_path / "snapshots").glob("version=*"))) == 2
+    assert rows_of(table.read()) == [(n,) for n in range(8)]
+    assert table.read(before=6).count() == 6
+
+
+def test_a_keyed_table_reads_only_the_buckets_of_the_wanted_keys(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(spark, tmp_path, "id long", ["id"])
+    table.upsert(spark.range(500_000, numPartitions=1), 0)
+    wanted = table.read(matching=literal_table(spark, [(7,)], "id int"))
+    assert wanted.collect() == [(7,)]
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_a_single_line_export_is_shared_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text(f"{HEADER}\n" + "2020;1;a;01;x;1;L;A;2.5\n" * 2000)
+    landed = land(spark, "branch_sales", tmp_path / "files", tmp_path, multi_line=False)
+    assert landed.count() == 2000 and len(landed.inputFiles()) > 3
+
+
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     texts = ["007", " a ", " ", 'x;"y"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
     texts += ["ÇÃO \U0001f33d", "\ufeffx", "x" * 70_000, "NaN", "\ttab\t", "'", "\n", "#x", "null"]

@@ -1,19 +1,25 @@
-"""Spreadsheet deliveries: reading them, and merging each exactly once."""
+"""Delivered spreadsheets and price files: reading them, and merging each exactly once."""
 
 from __future__ import annotations
 
 import io
 import zipfile
+from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from demandloom.operators.frames import literal_table
+from demandloom.plans.economy.indicators import indicator_load, ingest_indicator_files
+from demandloom.plans.economy.panel import macro_panel
 from demandloom.plans.products.deliveries import (
     merge_workbooks,
     panel_merge_workbooks,
     sales_workbook_ingest,
 )
+from demandloom.plans.regional.crops import state_month_prices
+from demandloom.plans.regional.price_files import ingest_price_files
 from demandloom.sources.keyed_table import KeyedTable
 from demandloom.sources.landing import land
 from demandloom.sources.outputs import Outputs
@@ -23,9 +29,17 @@ from tests.support import assert_same_frame, frame_of, month, rows_of, write_inp
 HEADER = ["ano", "mes", "codigo", "venda"]
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+# Style 1 is a built-in date format, 2 a custom one, and 3 a number followed by the word "days".
+STYLES = (
+    '<numFmts><numFmt numFmtId="164" formatCode="[$-416]mmm/yy"/>'
+    '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>'
+    '<xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+)
 
 
-def workbook(rows: dict[int, list], ending: str = "</sheetData></worksheet>") -> bytes:
+def workbook(
+    rows: dict[int, list], ending: str = "</sheetData></worksheet>", from_1904: bool = False
+) -> bytes:
     """An xlsx file whose first tab is stored second. A cell in bytes is raw XML after ``<c``."""
     shared, sheet = [], f"<worksheet {MAIN}><sheetData>"
     for row_no, values in rows.items():
@@ -40,7 +54,11 @@ def workbook(rows: dict[int, list], ending: str = "</sheetData></worksheet>") ->
         sheet += "</row>"
     tabs = '<sheet name="Vendas" sheetId="2" r:id="b"/><sheet name="Notas" sheetId="1" r:id="a"/>'
     parts = {
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
+            f"<sheets>{tabs}</sheets></workbook>"
+        ),
+        "xl/styles.xml": f"<styleSheet {MAIN}>{STYLES}</styleSheet>",
         "xl/_rels/workbook.xml.rels": (
             '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
             '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>'
@@ -56,8 +74,23 @@ def workbook(rows: dict[int, list], ending: str = "</sheetData></worksheet>") ->
     return content.getvalue()
 
 
+def sheet_of(*rows: list, **options) -> bytes:
+    return workbook(dict(enumerate(rows, 1)), **options)
+
+
 def bookings(*rows: list) -> bytes:
-    return workbook(dict(enumerate([HEADER, *rows], 1)))
+    return sheet_of(HEADER, *rows)
+
+
+def styled(number: float, style: int = 1) -> bytes:
+    return f's="{style}"><v>{number}</v>'.encode()
+
+
+def delivered(folder: Path, files: dict[str, bytes]) -> Path:
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return folder
 
 
 def test_cells_are_found_by_header_and_typed_strictly(spark, tmp_path):
@@ -106,6 +139,92 @@ def test_a_folder_of_workbooks_lands_as_an_input_table(spark, tmp_path):
     assert rows_of(unparsed) == [("safra 1.xlsx", content)]
 
 
+def test_date_cells_land_as_dates_in_both_systems_and_misfits_are_reported(spark, tmp_path):
+    header = ["unique_id", "ds", "y"]
+    cells = [styled(44927), 44927.75, "01/01/2023", b't="d"><v>2023-01-01T00:00:00Z</v>']
+    misfits = [["leap", styled(60), 1], ["text", "44927", "n/d"], ["far", 1e9, 1]]
+    files = {
+        "a.xlsx": sheet_of(header, *[["good", cell, 1] for cell in cells], *misfits),
+        "b.xlsx": sheet_of(header, ["good", styled(43465), 1], from_1904=True),
+    }
+    landed = land(spark, "daily_demand", delivered(tmp_path / "files", files), tmp_path, "xlsx")
+    expected = [("far", None), *[("good", date(2023, 1, 1))] * 5, ("leap", None), ("text", None)]
+    assert rows_of(landed, "unique_id", "ds") == expected
+    reported = spark.read.parquet(f"{tmp_path}/reports/unusable_daily_demand_cells")
+    assert rows_of(reported, "row_no", "column_name") == [(6, "ds"), (7, "ds"), (7, "y"), (8, "ds")]
+
+
+def test_dated_price_cells_reach_the_monthly_prices(spark, tmp_path):
+    quotes = [["trigo", styled(44927, 2), "XA", styled(10, 3)], ["trigo", 44957, "XA", 20]]
+    files = {"a.xlsx": sheet_of(["cultura", "data_cotacao", "uf", "preco"], *quotes)}
+    land(spark, "crop_prices", delivered(tmp_path / "files", files), tmp_path, "xlsx")
+    prices = state_month_prices(spark, tmp_path)
+    assert rows_of(prices, "periodo", "preco_trigo") == [(date(2023, 1, 1), 15)]
+
+
+def test_indicator_workbooks_and_semicolon_files_feed_the_panel_together(spark, tmp_path):
+    january = date(2023, 1, 1)
+    sheet = [["Data", "Inadimplência", None, "geral_ipca"], [styled(43465), 2.45, 9, "1.5"]]
+    sheet += [["31/01/2023", "n/d; x", None, styled(-3, 3)], ["Fonte", 1]]
+    # The last file is deliberately cut short.
+    files = {"b.xlsx": sheet_of(*sheet, from_1904=True), "c.xlsx": sheet_of(*sheet)[:99]}
+    files["a.csv"] = b"data;inadimplencia\n2023-01-15;7,5\n"
+    found = ingest_indicator_files(spark, delivered(tmp_path / "files", files), tmp_path / "out")
+    assert rows_of(found.drop("periodo")) == [
+        ("a.csv", 2, 2, "inadimplencia", date(2023, 1, 15), 7.5, False),
+        ("b", 2, 2, "inadimplencia", january, 2.45, True),
+        ("b", 3, 4, "geral_ipca", date(2023, 1, 31), -3, True),
+    ]
+    expected = [("geral_ipca", january, -3), ("inadimplencia", january, 2.45)]
+    assert rows_of(indicator_load(spark, tmp_path / "out")) == expected
+
+    def report(name: str):
+        return spark.read.parquet(f"{tmp_path}/out/reports/{name}")
+
+    assert rows_of(report("rejected_indicator_workbooks"), "file_name") == [("c.xlsx",)]
+    assert rows_of(report("unusable_indicator_cells"), "row_no", "column_no") == [(2, 4), (3, 2)]
+    input_dir = write_inputs(tmp_path, product_sales=[(2023, 1, 7, 1.0)])
+    panel = macro_panel(spark, input_dir, indicator_table=f"{tmp_path}/out/indicators")
+    assert rows_of(panel, "inadimplencia", "geral_ipca") == [(2.45, -3)]
+
+
+def test_each_crops_price_files_are_read_in_their_own_shape(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "America/Sao_Paulo")
+    day, out = date(2023, 1, 1), tmp_path / "out"
+
+    def parquet(zone: str | None) -> bytes:
+        midnight = pd.Series([pd.Timestamp(day, tz=zone)]).dt.as_unit("us")
+        return pd.DataFrame({"data": midnight, "uf": "XA", "preco_medio": 4.0}).to_parquet()
+
+    files = {
+        "feijao.csv": b"\xef\xbb\xbfdata;uf;preco_feijao\n01/01/2023;XA;1.234,5\n;;\n",
+        "feijao [2].csv": b"uf;preco_feijao;data\nXA;n/d;2023-01-01\n;2.5;31/02/2023\n",
+        "trigo.xlsx": sheet_of(["data", "uf", "preco_trigo"], [styled(44927), " ", 3], [44927]),
+        "soja.parquet": parquet(None),
+        "milho.parquet": parquet("UTC"),
+    }
+    # These are deliberately damaged or out of place.
+    bad = {"soja2.parquet": b"cut", "trigo2.xlsx": b"cut", "laranja.csv": b"a;b\n", "cafe.csv": b""}
+    quotes = ingest_price_files(spark, delivered(tmp_path / "first", files | bad), out)
+    assert rows_of(quotes) == [
+        ("feijao", None, None, 2.5, "bad_date"),
+        ("feijao", day, "XA", None, "no_price"),
+        ("feijao", day, "XA", 1234.5, None),
+        ("milho", day, "XA", 4, None),
+        ("soja", day, "XA", 4, None),
+        ("trigo", day, None, None, "no_state"),
+        ("trigo", day, " ", 3, None),
+    ]
+    assert set(pd.read_parquet(out / "reports" / "rejected_price_files").file_name) == set(bad)
+    unusable = pd.read_parquet(out / "reports" / "unusable_price_cells")
+    assert sorted(unusable.cell_text) == ["31/02/2023", "n/d"]
+
+    again = {"feijao.csv": b"data;uf;preco_feijao\n2/1/2023;XA;7\n", "soja.parquet": b"cut"}
+    ingest_price_files(spark, delivered(tmp_path / "second", again), out)
+    prices = state_month_prices(spark, out).where("uf = 'XA'")
+    assert rows_of(prices, "preco_feijao", "preco_soja", "preco_milho") == [(7, 4, 4)]
+
+
 def test_each_file_is_merged_once_whatever_the_deliveries_and_stops(spark, tmp_path, monkeypatch):
     first = bookings([2020, 1, 1, 5], [2020, 2, 1, 4], [2020, 13, 1, 9])
     second = bookings([2020, 2, 1, -6])
