@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.numbers import ratio_or_zero
 from demandloom.operators.joins import lookup_join
+from demandloom.sources.storage import materialize
 
 SHARE_MONTHS = 6
 
@@ -30,8 +31,8 @@ def allocate(
     """
     is_recent = F.col(time) > F.add_months(last_month, -share_months)
     recent = F.sum(F.when(is_recent, F.col(value)).otherwise(0.0))
-    members = monthly.groupBy(group, member).agg(recent.alias("_recent"))
-    groups = monthly.groupBy(group).agg(recent.alias("_group_recent"))
+    members = materialize(monthly.groupBy(group, member).agg(recent.alias("_recent")))
+    groups = members.groupBy(group).agg(F.sum("_recent").alias("_group_recent"))
 
     totals = forecasts.groupBy(time).agg(F.sum("y_pred").alias("total_qty"))
     details = [name for name in forecasts.columns if name != group]

@@ -27,7 +27,6 @@ MIN_MONTHS_FOR_DRIVERS = 18
 _TERM_LAGS = (1, PERIOD, 1, PERIOD)
 _FIRST_GUESS = (0.0, 0.0, 0.4, 0.6)
 _TERM_LIMIT = 0.98
-_MAX_ITERATIONS = 50
 
 
 def sarimax_forecast(
@@ -38,12 +37,14 @@ def sarimax_forecast(
     floor: float | None = None,
     value: str = "qty",
     time: str = "periodo",
+    max_iterations: int = 50,
 ) -> DataFrame:
     """Forecast every gapless series ``horizon`` months ahead, optionally no lower than ``floor``.
 
     ``regressors`` is the result of ``shifted_drivers``. ``status`` tells which model was used:
     'with_drivers', 'no_drivers', or 'fallback', which repeats the month one year earlier. A series
-    that cannot be fitted moves on to the next of these and never stops the job.
+    that cannot be fitted moves on to the next of these and never stops the job. ``converged`` is
+    false if the fit was still improving after ``max_iterations``, and null for a fallback.
     """
     extras = None
     if regressors is not None:
@@ -51,28 +52,32 @@ def sarimax_forecast(
             ordered_list("feature_value", time).alias("_column")
         )
         extras = columns.groupBy(*keys).agg(ordered_list("_column", "feature").alias("regressors"))
-    kernel = partial(_forecast_block, horizon=horizon)
-    schema = "_at int, step int, n_drivers int, y_pred double, status string"
+    kernel = partial(_forecast_block, horizon=horizon, max_iterations=max_iterations)
+    schema = "_at int, step int, n_drivers int, y_pred double, status string, converged boolean"
     forecasts = map_series(series, keys, kernel, schema, value, time, extras)
     if floor is not None:
         forecasts = forecasts.withColumn("y_pred", F.greatest("y_pred", F.lit(float(floor))))
-    return forecasts.withColumn(time, F.add_months(time, "_at")).drop("_at")
+    converged = F.when(F.col("status") != "fallback", F.col("converged"))
+    dated = forecasts.withColumns({time: F.add_months(time, "_at"), "converged": converged})
+    return dated.drop("_at")
 
 
 def _forecast_block(
-    values: np.ndarray, horizon: int, regressors: Sequence[list | None] = ()
+    values: np.ndarray, horizon: int, max_iterations: int, regressors: Sequence[list | None] = ()
 ) -> dict[str, np.ndarray]:
     count, n = values.shape
     steps = np.arange(horizon)
     year_ago = n - PERIOD + steps % PERIOD
     forecast = values[:, np.where(year_ago >= 0, year_ago, n - 1)]
     status, offered = np.full((count, 1), "fallback", dtype=object), np.zeros((count, 1), int)
+    converged = np.zeros((count, 1), bool)
 
     def attempt(rows: np.ndarray, x: np.ndarray, label: str) -> None:
         months, terms = x.shape[2] - horizon, len(_TERM_LAGS) + x.shape[1]
         if len(rows) and months - PERIOD - 1 > terms:
             with np.errstate(all="ignore"):
-                predicted = _fit_and_extend(values[rows, -months:], x)
+                predicted, settled = _fit_and_extend(values[rows, -months:], x, max_iterations)
+            converged[rows, 0] = settled
             usable = np.isfinite(predicted).all(axis=1)
             forecast[rows[usable]], status[rows[usable]] = predicted[usable], label
 
@@ -86,11 +91,12 @@ def _forecast_block(
     remaining = np.flatnonzero(status == "fallback")
     attempt(remaining, np.empty((len(remaining), 0, n + horizon)), "no_drivers")
     timing = {"_at": n + steps, "step": steps + 1}
-    return {**timing, "n_drivers": offered, "y_pred": forecast, "status": status}
+    outcome = {"status": status, "converged": converged}
+    return {**timing, "n_drivers": offered, "y_pred": forecast, **outcome}
 
 
-def _fit_and_extend(y: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Forecast series ``y`` as far as their regressors ``x`` reach beyond them."""
+def _fit_and_extend(y: np.ndarray, x: np.ndarray, max_iterations: int) -> tuple[np.ndarray, ...]:
+    """Forecast series ``y`` as far as their regressors ``x`` reach, and tell which converged."""
     changes, scale = unit_length(_differenced(y))
     n, horizon = changes.shape[1], x.shape[2] - y.shape[1]
     drivers = _differenced(x)
@@ -99,7 +105,7 @@ def _fit_and_extend(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     informative = size > 1e-9 * np.abs(x).max(axis=2, keepdims=True)
     drivers = np.where(informative, drivers / size, 0.0)
 
-    parameters = _minimize_squares(changes, drivers[..., :n])
+    parameters, converged = _minimize_squares(changes, drivers[..., :n], max_iterations)
     terms, slopes = parameters[:, :4], parameters[:, 4:]
     explained = (slopes[..., None] * drivers).sum(axis=1)
     shocks = np.pad(_whiten(changes - explained[:, :n], terms), ((0, 0), (0, horizon)))
@@ -107,10 +113,12 @@ def _fit_and_extend(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     expected = (explained + _whiten(shocks, terms[:, [2, 3, 0, 1]])) * scale[:, None]
     for change in expected[:, n:].T:
         y = np.column_stack([y, change + y[:, -1] + y[:, -PERIOD] - y[:, -PERIOD - 1]])
-    return y[:, -horizon:]
+    return y[:, -horizon:], converged
 
 
-def _minimize_squares(changes: np.ndarray, drivers: np.ndarray) -> np.ndarray:
+def _minimize_squares(
+    changes: np.ndarray, drivers: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Levenberg-Marquardt for all series at once. Each has its own damping and its own stop."""
     count, width = len(changes), len(_TERM_LAGS) + drivers.shape[1]
     parameters = np.zeros((count, width))
@@ -122,7 +130,7 @@ def _minimize_squares(changes: np.ndarray, drivers: np.ndarray) -> np.ndarray:
 
     rows, damping = np.arange(count), np.full(count, 1e-2)
     shocks = shocks_at(parameters, rows)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         guess, current = parameters[rows], shocks[rows]
         gradients = _shock_gradients(current, drivers[rows], guess[:, :4])
         downhill = -(gradients @ current[..., None])
@@ -141,7 +149,7 @@ def _minimize_squares(changes: np.ndarray, drivers: np.ndarray) -> np.ndarray:
         rows = rows[np.abs(before - after) > 1e-7 * before]
         if not len(rows):
             break
-    return parameters
+    return parameters, ~np.isin(np.arange(count), rows)
 
 
 def _shock_gradients(shocks: np.ndarray, drivers: np.ndarray, terms: np.ndarray) -> np.ndarray:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandloom.functions.dates import MAX_MONTHS
+from demandloom.functions.dates import MAX_MONTHS, is_year, month_floor, months_apart
+from demandloom.functions.numbers import finite, total, varies
 from demandloom.functions.reshape import pivoted
-from demandloom.operators.allocation import allocate
-from demandloom.operators.frames import small_table
+from demandloom.operators.allocation import SHARE_MONTHS, allocate
+from demandloom.operators.frames import literal_table, small_table
 from demandloom.operators.granger import driver_lists
+from demandloom.operators.profiles import numeric_columns
 from demandloom.operators.sarimax import sarimax_forecast
-from demandloom.operators.series import fill_months, month_span
+from demandloom.operators.series import MonthSpan, fill_months, month_span
 from demandloom.plans import job
 from demandloom.plans.economy.aligned import align
 from demandloom.plans.economy.families import aligned_families
-from demandloom.plans.economy.indicators import INDICATORS, known_indicators
+from demandloom.plans.economy.indicators import INDICATORS
 from demandloom.plans.economy.panel import store_panel
-from demandloom.plans.products.forecasts import HORIZON_MONTHS, unfitted
+from demandloom.plans.products.forecasts import HORIZON_MONTHS, report_fits
 from demandloom.plans.products.sales import PRODUCT_MONTH
 from demandloom.plans.products.segments import CLUSTERS, cluster_by_pattern, export_clusters
 from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
+from demandloom.sources.storage import materialize
+
+_CLUSTER = ["cluster_id"]
+_DRIVERS = "cluster_id int, indicator string, rank_no int, best_lag int, p_min double"
 
 
 @job
@@ -31,8 +39,8 @@ def family_sarimax_forecast(
     """Forecast each family three months ahead with a seasonal model and its lagged drivers."""
     outputs, families = Outputs(spark, output_dir), aligned_families(spark, input_dir)
     forecast = outputs.table("family_forecasts", families.forecast(families.drivers()))
-    outputs.report("unfitted_families", unfitted(forecast, "familia"))
-    return forecast.drop("step")
+    report_fits(forecast, "familia", "families", outputs)
+    return forecast.drop("step", "converged")
 
 
 @job
@@ -44,26 +52,73 @@ def cluster_forecast(
 ) -> DataFrame:
     """The whole monthly forecast: cluster products, pick drivers, forecast, allocate to products.
 
-    It starts from the table that ``macro_panel`` stored in ``panel_table``, and builds that first
-    if none is named. Clusters, drivers and both levels of forecast are also exported as CSV.
+    Clusters, drivers and both levels of forecast are also exported as CSV. With a stored
+    ``panel_table`` nothing else is read, as in ``forecast_panel``. Without one, ``macro_panel`` is
+    built first.
     """
-    outputs = Outputs(spark, output_dir)
     if panel_table:
-        panel, known = spark.read.parquet(panel_table), known_indicators(spark, input_dir)
-    else:
-        panel, known = store_panel(spark, input_dir, outputs)
+        return forecast_panel(spark, panel_table, output_dir).drop("candidates", "n_months")
+    outputs = Outputs(spark, output_dir)
+    panel, known = store_panel(spark, input_dir, outputs)
     months = panel.select(*PRODUCT_MONTH, F.col("venda").alias("qty"))
+    result = _forecast_products(months, known, dict(zip(INDICATORS, INDICATORS)), outputs)
+    return result.drop("candidates", "n_months")
+
+
+def forecast_panel(
+    spark: SparkSession, panel_table: str, output_dir: str | None = None
+) -> DataFrame:
+    """The monthly forecast from your own Parquet table of ``codigo``, ``periodo`` and ``venda``.
+
+    Every further numeric column is a candidate driver, whose value in a month is the mean of its
+    finite values. The result lists the ``candidates``, and ``n_months`` in which all have a value
+    once gaps are filled. Rows without a product or a plausible month are left out.
+    """
+    panel = spark.read.parquet(str(panel_table))
+    candidates = sorted(numeric_columns(panel, without=("codigo", "venda")))
+    # Working names keep the candidates' order, whatever signs or clashes their own names hold.
+    names = {f"x{number:06}": name for number, name in enumerate(candidates)}
+    values = [_exact_column(name).cast("double").alias(ours) for ours, name in names.items()]
+    rows = panel.select("codigo", month_floor("periodo").alias("periodo"), "venda", *values)
+    rows = rows.where(F.col("codigo").isNotNull() & is_year(F.year("periodo")))
+    means = rows.groupBy("periodo").agg(F.count("*"), *map(_monthly_mean, names))
+    months, known = concurrently(
+        spark,
+        lambda: materialize(rows.groupBy(*PRODUCT_MONTH).agg(total("venda").alias("qty"))),
+        lambda: small_table(means, MAX_MONTHS),
+    )
+    return _forecast_products(months, known, names, Outputs(spark, output_dir))
+
+
+def _exact_column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _monthly_mean(name: str) -> Column:
+    """A value that all of a month's rows repeat stays exact."""
+    values = finite(name)
+    return F.when(varies(values), F.avg(values)).otherwise(F.min(values)).alias(name)
+
+
+def _forecast_products(
+    months: DataFrame, known: DataFrame, names: Mapping[str, str], outputs: Outputs
+) -> DataFrame:
+    """``names`` maps the candidate columns of ``known`` to what the results call them."""
     clusters = cluster_by_pattern(months)
-    labelled = months.join(clusters.select("codigo", "cluster_id"), "codigo")
-    monthly = labelled.groupBy("cluster_id", "periodo").agg(F.sum("qty").alias("qty"))
-    monthly = small_table(monthly, CLUSTERS * MAX_MONTHS)
+    labels = clusters.select("codigo", "cluster_id")
+    monthly = months.join(labels, "codigo").groupBy("cluster_id", "periodo")
+    monthly = small_table(monthly.agg(F.sum("qty").alias("qty")), CLUSTERS * MAX_MONTHS)
+    span = month_span(monthly)
+    drivers, forecast = _forecast_clusters(monthly, span, known, names)
 
-    drivers, forecast = _forecast_clusters(monthly, known)
-    allocated = allocate(forecast, labelled, "cluster_id", "codigo", month_span(monthly).end)
+    recent = months.where(F.col("periodo") > F.add_months(span.end, -SHARE_MONTHS))
+    members = labels.join(recent, "codigo", "left")
     result = outputs.table(
         "cluster_forecast",
-        allocated.select(
+        allocate(forecast, members, "cluster_id", "codigo", span.end).select(
             *PRODUCT_MONTH,
+            F.lit(sorted(names.values())).cast("array<string>").alias("candidates"),
+            "n_months",
             "cluster_id",
             "drivers",
             "share",
@@ -74,8 +129,9 @@ def cluster_forecast(
     )
     products = result.select(*PRODUCT_MONTH, "product_qty").dropna()
     concurrently(
-        spark,
+        outputs.spark,
         lambda: export_clusters(clusters, outputs),
+        lambda: report_fits(forecast, "cluster_id", "clusters", outputs),
         lambda: outputs.csv("cluster_drivers", drivers.coalesce(1)),
         lambda: outputs.csv("forecast_by_cluster", _by_month(forecast), skip_empty=True),
         lambda: outputs.csv("forecast_by_product", products, skip_empty=True),
@@ -83,16 +139,25 @@ def cluster_forecast(
     return result
 
 
-def _forecast_clusters(monthly: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clusters' drivers, and their forecasts with the list of those drivers."""
-    aligned = align(monthly, "cluster_id", known)
-    drivers = small_table(aligned.drivers(), CLUSTERS * len(INDICATORS))
-    if aligned.indicators.isEmpty():
-        series = fill_months(monthly, aligned.keys, {"qty": 0.0}, month_span(monthly))
-        forecast = sarimax_forecast(series, aligned.keys, HORIZON_MONTHS)
-    else:
+def _forecast_clusters(
+    monthly: DataFrame, span: MonthSpan, known: DataFrame, names: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The clusters' drivers, and their forecasts with the list of those drivers.
+
+    If no month has all candidates, there are no drivers, and all months of sales are used.
+    """
+    aligned = align(monthly, "cluster_id", known, list(names)) if names else None
+    n_months = aligned.indicators.count() if aligned else months_apart(span.start, span.end) + 1
+    if aligned and n_months:
+        drivers = small_table(aligned.drivers(), CLUSTERS * len(names))
         forecast = aligned.forecast(drivers)
-    forecast = forecast.join(driver_lists(aligned.members, drivers, aligned.keys), "cluster_id")
+        drivers = drivers.replace(dict(names), subset="indicator")
+    else:
+        drivers = literal_table(monthly.sparkSession, [], _DRIVERS)
+        series = fill_months(monthly, _CLUSTER, {"qty": 0.0}, span)
+        forecast = sarimax_forecast(series, _CLUSTER, HORIZON_MONTHS)
+    listed = driver_lists(monthly.select(*_CLUSTER).distinct(), drivers, _CLUSTER)
+    forecast = forecast.join(listed, _CLUSTER).withColumn("n_months", F.lit(n_months))
     return drivers, small_table(forecast, CLUSTERS * HORIZON_MONTHS)
 
 

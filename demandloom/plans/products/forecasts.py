@@ -20,6 +20,7 @@ from demandloom.plans.products.sales import (
     read_family_months,
     stored_product_months,
 )
+from demandloom.session import concurrently
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import materialize
 
@@ -33,13 +34,14 @@ def product_sarima_forecast(
     """Fit a seasonal model to every product and forecast its next three months.
 
     A product that cannot be fitted repeats last year, has the status 'fallback' and is reported.
+    Fits that have not converged are reported as well.
     """
     outputs = Outputs(spark, output_dir)
     series = dense_series(stored_product_months(spark, input_dir))
     forecast = sarimax_forecast(series, PRODUCT, HORIZON_MONTHS).drop("n_drivers")
     stored = outputs.table("product_forecasts", forecast.replace("no_drivers", "fitted", "status"))
-    outputs.report("unfitted_products", unfitted(stored, "codigo"))
-    return stored
+    report_fits(stored, "codigo", "products", outputs)
+    return stored.drop("converged")
 
 
 @query
@@ -55,7 +57,7 @@ def product_forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     earlier = panel.where(F.col("periodo") <= origin)
     training = eligible_series(earlier, PRODUCT, F.col("qty") > 0, MIN_POSITIVE_MONTHS)
     forecasts = {
-        "sarima": sarimax_forecast(training, PRODUCT, HORIZON_MONTHS, floor=0),
+        "sarima": sarimax_forecast(training, PRODUCT, HORIZON_MONTHS),
         "last_year": same_month_last_year(training, PRODUCT, origin, HORIZON_MONTHS),
     }
     compared = stacked(forecasts, "model").join(panel, PRODUCT_MONTH)
@@ -88,6 +90,13 @@ def top_down_allocation(
     return stored
 
 
-def unfitted(forecast: DataFrame, key: str) -> DataFrame:
-    """The series whose forecast is only a repetition of last year."""
-    return forecast.where((F.col("status") == "fallback") & (F.col("step") == 1)).select(key)
+def report_fits(forecast: DataFrame, key: str, subject: str, outputs: Outputs) -> None:
+    """Report the series that only repeat last year, and those whose fit has not converged."""
+    series = forecast.where(F.col("step") == 1)
+    unfitted = series.where(F.col("status") == "fallback").select(key)
+    unconverged = series.where(~F.col("converged")).select(key)
+    concurrently(
+        outputs.spark,
+        lambda: outputs.report(f"unfitted_{subject}", unfitted),
+        lambda: outputs.report(f"unconverged_{subject}", unconverged),
+    )

@@ -8,9 +8,14 @@ import pytest
 
 from demandloom.operators.frames import literal_table
 from demandloom.operators.sarimax import sarimax_forecast
-from demandloom.plans.economy.forecasts import cluster_forecast, family_sarimax_forecast
+from demandloom.plans.economy.forecasts import (
+    cluster_forecast,
+    family_sarimax_forecast,
+    forecast_panel,
+)
 from demandloom.plans.economy.panel import macro_panel
 from demandloom.plans.products.forecasts import product_forecast_backtest, product_sarima_forecast
+from demandloom.session import concurrently
 from demandloom.sources.tables import read_table, table_location
 from tests import brute_force
 from tests.support import (
@@ -94,6 +99,13 @@ def test_a_floor_stops_a_falling_series_at_zero(spark):
     assert forecasts(spark, {"a": range(40, 1, -1)}, floor=0)["a"].y_pred.tolist() == [1, 0, 0]
 
 
+def test_a_fit_that_runs_out_of_steps_is_marked(spark):
+    series = {"noisy": np.random.default_rng(1).normal(size=60).cumsum(), "short": [1.0] * 5}
+    for steps, expected in ((1, False), (50, True)):
+        found = sarimax_forecast(monthly(spark, series), ["key"], 1, max_iterations=steps)
+        assert rows_of(found, "key", "converged") == [("noisy", expected), ("short", None)]
+
+
 def test_short_series_repeat_last_year_and_are_reported(spark, tmp_path):
     rows = [(month(at).year, month(at).month, 1, 10.0 + at) for at in range(11)]
     found = product_sarima_forecast(spark, write_inputs(tmp_path, product_sales=rows), tmp_path)
@@ -103,6 +115,7 @@ def test_short_series_repeat_last_year_and_are_reported(spark, tmp_path):
         (3, 11, "fallback"),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/reports/unfitted_products")) == [(1,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/unconverged_products")) == []
 
 
 def test_product_forecasts_beat_last_year_on_held_out_months(spark, medium_dir, earlier_dir):
@@ -117,7 +130,7 @@ def test_product_forecasts_beat_last_year_on_held_out_months(spark, medium_dir,
     rows = [
         (model, periodo, len(own), (predicted - own.qty).abs().mean())
         for periodo, own in eligible.groupby("periodo")
-        for model, predicted in (("sarima", own.y_pred.clip(0)), ("last_year", own.last_year))
+        for model, predicted in (("sarima", own.y_pred), ("last_year", own.last_year))
     ]
     backtest = frame_of(product_forecast_backtest(spark, medium_dir))
     assert_same_frame(backtest, pd.DataFrame(rows, columns=backtest.columns))
@@ -172,3 +185,26 @@ def test_a_stored_panel_without_indicators_or_recent_sales_is_still_forecast(spa
         (1, 1, [], 1, 50, 50, pytest.approx(50, abs=0.1)),
         (2, 0, [], 0, pytest.approx(0, abs=0.1), None, pytest.approx(50, abs=0.1)),
     ]
+
+
+def test_a_stored_panel_is_forecast_from_its_own_columns(spark, tmp_path):
+    random = np.random.default_rng(3)
+    orders = random.normal(100, 20, 62)
+    rows = [(n, month(at), n * orders[at] + random.normal()) for n in (1, 2) for at in range(60)]
+    panel = pd.DataFrame(rows, columns=["codigo", "periodo", "venda"])
+    panel.to_parquet(tmp_path / "bare")
+    late = np.append([np.nan, np.inf, np.nan], random.normal(size=57))
+    own = {"qty": np.tile(late, 2), "note": "text", "Pedidos (u.)": np.tile(orders[2:], 2)}
+    panel.assign(**own).to_parquet(tmp_path / "own")
+
+    found, bare = concurrently(
+        spark,
+        lambda: forecast_panel(spark, tmp_path / "own", tmp_path / "out").collect(),
+        lambda: cluster_forecast(spark, "nowhere", panel_table=tmp_path / "bare").collect(),
+    )
+    assert len(found) == len(bare) == 6 and all(row.drivers == [] for row in bare)
+    for row in found:
+        assert (row.candidates, row.n_months) == (["Pedidos (u.)", "qty"], 57)
+        assert row.drivers[0].startswith("Pedidos (u.)_lag")
+    drivers = spark.read.csv(f"{tmp_path}/out/cluster_drivers", header=True)
+    assert set(rows_of(drivers.where("rank_no = 1"), "indicator")) == {("Pedidos (u.)",)}
