@@ -52,7 +52,7 @@ def range_test(
         result = pd.DataFrame({"tail": np.nan, "critical": np.nan}, index=q.index)
         for shape, rows in q.dropna().groupby([k, df]):
             tail = range_tail(*shape)
-            result.loc[rows.index, "tail"] = rows.map(tail)
+            result.loc[rows.index, "tail"] = tail(rows.to_numpy())
             result.loc[rows.index, "critical"] = _point_with_tail(tail, alpha)
         return result
 
@@ -99,7 +99,13 @@ def range_tail(groups: int, degrees: float):
     log_scale = np.linspace(-spread - 15 / degrees, min(spread, 2.5), 4001)
     weight = np.exp(degrees * (log_scale - np.expm1(2 * log_scale) / 2))
     scale, weight = np.exp(log_scale), weight / weight.sum()
-    return lambda q: min(float(np.interp(q * scale, width * step, exceeds) @ weight), 1.0)
+
+    def tail(q: np.ndarray | float) -> np.ndarray:
+        blocks = np.array_split(np.ravel(q), np.size(q) // 256 + 1)
+        sums = [np.interp(np.outer(b, scale), width * step, exceeds) @ weight for b in blocks]
+        return np.minimum(np.concatenate(sums), 1.0).reshape(np.shape(q))
+
+    return tail
 
 
 def _point_with_tail(tail, alpha: float) -> float:

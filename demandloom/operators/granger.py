@@ -14,7 +14,6 @@ from demandloom.functions.reshape import ordered_list
 from demandloom.functions.tails import chi2_tail, f_tail
 from demandloom.functions.text import lag_label
 from demandloom.operators.frames import bounded_rows
-from demandloom.operators.ordering import top_per_group
 from demandloom.operators.regression import COLLINEAR, centred, lag_windows, unit_length
 from demandloom.operators.series import map_series
 
@@ -40,10 +39,7 @@ def granger_tests(
     The indicators are bounded by the calendar and travel with the tasks. So the shuffle carries
     each series once, not once per indicator and lag.
     """
-    months = bounded_rows(indicators, MAX_MONTHS).sort_by(time).drop_columns(time)
-    names = np.array(months.column_names, dtype=object)
-    matrix = np.array([column.to_numpy() for column in months.columns], dtype=float)
-    kernel = partial(_test_block, names=names, indicators=matrix, max_lag=max_lag, tests=tests)
+    kernel = partial(_test_block, **_as_arrays(indicators, time), max_lag=max_lag, tests=tests)
     measures = ", ".join(f"{test}_stat double, {test}_p double" for test in tests)
     schema = f"indicator string, lag_months int, {measures}"
     return map_series(series, keys, kernel, schema, value, time).drop(time)
@@ -83,12 +79,13 @@ def select_drivers(
     """Each series' most significant leading indicators by the chi-squared test, with their lags.
 
     ``p_min`` is the smallest of several p-values and is not corrected for that. It ranks
-    candidates for a forecast and is no proof of causation.
+    candidates for a forecast and is no proof of causation. The choice is made in the task that
+    tests the series, so only its few drivers leave it.
     """
-    tests = granger_tests(series, keys, indicators, max_lag, tests=["chi2"])
-    best = best_lags(tests, keys, "chi2_p").where(F.col("all_feasible") & (F.col("p_min") < alpha))
-    ranked = top_per_group(best, keys, ["p_min", "indicator"], max_drivers)
-    return ranked.select(*keys, "indicator", "rank_no", "best_lag", "p_min")
+    arrays = _as_arrays(indicators, "periodo")
+    kernel = partial(_strongest_block, **arrays, max_lag=max_lag, max_drivers=max_drivers)
+    schema = "indicator string, rank_no int, best_lag int, p_min double"
+    return map_series(series, keys, kernel, schema).where(F.col("p_min") < alpha).drop("periodo")
 
 
 def driver_lists(members: DataFrame, drivers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,6 +96,30 @@ def driver_lists(members: DataFrame, drivers: DataFrame, keys: Sequence[str]) ->
     return everyone.withColumn("drivers", F.coalesce("drivers", F.array().cast("array<string>")))
 
 
+def _as_arrays(indicators: DataFrame, time: str) -> dict[str, np.ndarray]:
+    """The indicators' names in order, and a row of monthly values for each."""
+    months = bounded_rows(indicators, MAX_MONTHS).sort_by(time).drop_columns(time)
+    names = sorted(months.column_names)
+    matrix = np.array([months[name].to_numpy() for name in names], dtype=float)
+    return {"names": np.array(names, dtype=object), "indicators": matrix}
+
+
+def _strongest_block(
+    values: np.ndarray, names: np.ndarray, indicators: np.ndarray, max_lag: int, max_drivers: int
+) -> dict[str, np.ndarray]:
+    """The indicators with the smallest p-values. One with a lag that cannot be tested goes last."""
+    tested = _test_block(values, names, indicators, max_lag, ["chi2"])
+    p_values = tested["chi2_p"].reshape(len(values), len(names), max_lag)
+    p_min = p_values.min(axis=2)
+    strongest = np.argsort(p_min, axis=1, kind="stable")[:, :max_drivers]
+    return {
+        "indicator": names[strongest],
+        "rank_no": np.arange(1, strongest.shape[1] + 1),
+        "best_lag": np.take_along_axis(p_values.argmin(axis=2) + 1, strongest, axis=1),
+        "p_min": np.take_along_axis(p_min, strongest, axis=1),
+    }
+
+
 def _test_block(
     values: np.ndarray,
     names: np.ndarray,

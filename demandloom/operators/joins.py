@@ -15,6 +15,8 @@ from demandloom.sources.storage import materialize
 # With this many key buckets per task, salting copies at most an eighth of an even lookup.
 _BUCKETS_PER_TASK = 16
 
+N_FACTS = "_n_facts"
+
 
 def lookup_join(
     facts: DataFrame,
@@ -30,7 +32,7 @@ def lookup_join(
     large is first stored and measured. If it really is, both sides are shuffled, hot keys salted.
 
     In a chain of lookups, pass the plain facts as ``count_on``. Finding the hot keys then does not
-    repeat the earlier joins.
+    repeat the earlier joins. If they are already counted by key, pass those counts in ``N_FACTS``.
     """
     if not fits_broadcast(lookup):
         lookup = materialize(lookup)
@@ -39,6 +41,18 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, count_on)
 
 
+def join_cells(facts: DataFrame, cells: DataFrame, key: str, time: str = "periodo") -> DataFrame:
+    """Add the columns of ``cells``: one row per key and month, with the count ``N_FACTS``.
+
+    A null month is a month like any other. So all that is known of a key, dated or not, reaches the
+    facts in a single join, and they need not be counted again.
+    """
+    month = F.coalesce(F.unix_date(time), F.lit(-(2**31)))
+    cells = materialize(cells.withColumn("_month", month).drop(time))
+    keyed = facts.withColumn("_month", month)
+    return lookup_join(keyed, cells.drop(N_FACTS), [key, "_month"], count_on=cells).drop("_month")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size that the planner derives from a DataFrame's files allows a broadcast."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -63,7 +77,8 @@ def salted_join(
     typed_keys = [F.col(key).cast(facts.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(tasks * _BUCKETS_PER_TASK))
 
-    counts = dict((count_on or facts).groupBy(bucket).count().collect())
+    weight = F.col(N_FACTS) if count_on and N_FACTS in count_on.columns else F.lit(1)
+    counts = dict((count_on or facts).groupBy(bucket).agg(F.sum(weight)).collect())
     fair_share = max(sum(counts.values()) / tasks, 1)
     splits = {key: math.ceil(n / fair_share) for key, n in counts.items() if n > fair_share}
     if not splits:

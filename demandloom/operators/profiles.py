@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 
 from demandloom.functions.numbers import finite
 from demandloom.operators.joins import lookup_join
+from demandloom.sources.storage import materialize
 
 VOLUME_FEATURES = ("y_mean", "y_std", "y_count")
 
@@ -129,15 +130,38 @@ def standardize(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, str])
     return lookup_join(df, statistics, keys).select(*df.columns, *scores)
 
 
-def calendar_profile(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Count, total and mean per month of the year (``grain`` 'month') and per year ('year')."""
-    parts = df.select(*keys, value, F.month(time).alias("month"), F.year(time).alias("year"))
+def calendar_profile(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, count: str | None = None
+) -> DataFrame:
+    """Count, total and mean per month of the year (``grain`` 'month') and per year ('year').
+
+    If ``value`` is already a sum, ``count`` names the number of values behind it.
+    """
+    n = F.col(count) if count else F.col(value).isNotNull().cast("long")
+    periods = [F.month(time).alias("month"), F.year(time).alias("year")]
+    parts = df.select(*keys, F.when(n > 0, F.col(value)).alias("_sum"), n.alias("_n"), *periods)
     return (
-        parts.unpivot([*keys, value], ["month", "year"], "grain", "period_no")
+        parts.unpivot([*keys, "_sum", "_n"], ["month", "year"], "grain", "period_no")
         .groupBy(*keys, "grain", "period_no")
         .agg(
-            F.count(value).alias("n"),
-            F.sum(value).alias("total_qty"),
-            F.avg(value).alias("mean_qty"),
+            F.sum("_n").alias("n"),
+            F.sum("_sum").alias("total_qty"),
+            F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_qty"),
         )
     )
+
+
+def stored_summaries(
+    df: DataFrame, groupings: Mapping[str, Sequence[str]], *aggregates: Column
+) -> dict[str, DataFrame]:
+    """The same aggregates under several named groupings, from one scan."""
+    keys = list(dict.fromkeys(key for grouping in groupings.values() for key in grouping))
+    grouped = df.groupingSets([list(grouping) for grouping in groupings.values()], *keys)
+    stored = materialize(grouped.agg(F.grouping_id().alias("_grouping"), *aggregates))
+
+    def summary(grouping: Sequence[str]) -> DataFrame:
+        absent = [key for key in keys if key not in grouping]
+        grouping_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key in absent)
+        return stored.where(F.col("_grouping") == grouping_id).drop("_grouping", *absent)
+
+    return {name: summary(grouping) for name, grouping in groupings.items()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import MAX_MONTHS
 from demandloom.functions.numbers import total
 from demandloom.operators.frames import small_table
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import N_FACTS, join_cells
 from demandloom.operators.profiles import inverse_frequency_weights
 from demandloom.operators.scoring import score_models
 from demandloom.operators.series import fill_months
@@ -52,21 +52,19 @@ def sales_feature_table(
     describe the product's monthly sums. The stored table keeps all input columns.
     """
     raw = read_table(spark, input_dir, "branch_sales")
-    counted = (
-        with_month(raw.where(F.col("cod").isNotNull()))
-        .groupBy("cod", "periodo")
-        .agg(F.count("*").alias("_sales"), total("qcom").alias("month_qty"))
+    sales = with_month(raw)
+    counted = sales.groupBy("cod", "periodo").agg(
+        F.count("*").alias(N_FACTS), total("qcom").alias("month_qty")
     )
     clusters, months = concurrently(
         spark, lambda: cluster_entities(raw, ["xfantemit"]), lambda: materialize(counted)
     )
-    history = with_history(months.dropna().drop("_sales"), ["cod"], "periodo", "month_qty")
-    weights = inverse_frequency_weights(months, ["cod"], "_sales")
+    history = with_history(months.dropna().drop(N_FACTS), ["cod"], "periodo", "month_qty")
+    weights = inverse_frequency_weights(months.dropna(subset="cod"), ["cod"], N_FACTS)
+    cells = months.drop("month_qty").join(weights, "cod", "left")
+    cells = cells.join(history, ["cod", "periodo"], "left")
 
-    sales = with_month(raw)
-    table = with_clusters(sales, clusters, {"xfantemit": "cluster_id"})
-    table = lookup_join(table, weights, ["cod"], count_on=sales)
-    table = lookup_join(table, history, ["cod", "periodo"], count_on=sales)
+    table = join_cells(with_clusters(sales, clusters, {"xfantemit": "cluster_id"}), cells, "cod")
     features = [name for name in table.columns if name not in sales.columns]
     outputs = Outputs(spark, output_dir)
     stored = outputs.table("sales_features", table.select(*sales.columns, *features))

@@ -23,17 +23,18 @@ TOP = 5
 _SKETCH_BITS = 14
 
 
-def read_sales_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_sales_export(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
     """Read the semicolon CSV export of branch sales, and flag rows that later jobs can't use fully.
 
-    ``problem`` is 'bad_month', 'no_product', 'no_quantity' or null. No row is dropped.
+    ``problem`` is 'bad_month', 'no_product', 'no_quantity' or null. No row is dropped. If no text
+    holds a line break, ``multi_line=False`` lets several tasks share a file.
     """
     problem = (
         F.when(F.col("periodo").isNull(), "bad_month")
         .when(F.col("cod").isNull(), "no_product")
         .when(F.col("qcom").isNull(), "no_quantity")
     )
-    sales = read_csv(spark, folder, SCHEMAS["branch_sales"], separator=";")
+    sales = read_csv(spark, folder, SCHEMAS["branch_sales"], separator=";", multi_line=multi_line)
     return with_month(sales).withColumn("problem", problem)
 
 
@@ -103,7 +104,8 @@ def top_branch_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 @query
 def history_size_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many products, branches and product-months of the year have each number of rows."""
-    return history_sizes(read_table(spark, input_dir, "branch_sales"))
+    sales = read_table(spark, input_dir, "branch_sales")
+    return history_sizes(sales.withColumn("n_sales", F.lit(1)))
 
 
 @query
@@ -191,15 +193,16 @@ def top_branches(sales: DataFrame) -> DataFrame:
 
 
 def history_sizes(sales: DataFrame) -> DataFrame:
-    """The distribution of group sizes under three groupings, from one scan of the sales."""
+    """The distribution of group sizes under three groupings. A row stands for ``n_sales``."""
     groupings = {
         "cod": (F.col("cod"), F.lit(0)),
         "codfil": (F.col("codfil"), F.lit(0)),
         "cod_mes": (F.col("cod"), F.when(is_month("mes"), F.col("mes"))),
     }
     parts = [part for entity, key in groupings.items() for part in (F.lit(entity), *key)]
-    members = sales.select(F.stack(F.lit(len(groupings)), *parts).alias("entity", "_key", "_month"))
-    sizes = members.dropna().groupBy(members.columns).agg(F.count("*").alias("group_size"))
+    groups = ["entity", "_key", "_month"]
+    members = sales.select("n_sales", F.stack(F.lit(len(groupings)), *parts).alias(*groups))
+    sizes = members.dropna().groupBy(groups).agg(F.sum("n_sales").alias("group_size"))
     return size_distribution(sizes, ["entity"], "group_size").select(
         "entity",
         "group_size",
@@ -213,4 +216,4 @@ def history_sizes(sales: DataFrame) -> DataFrame:
 
 def compare_types(sales: DataFrame) -> DataFrame:
     """Tukey's comparison of the mean quantities of all types of sale."""
-    return tukey_pairs(level_moments(sales, [], "tipo", "qcom"), [], "tipo")
+    return tukey_pairs(materialize(level_moments(sales, [], "tipo", "qcom")), [], "tipo")

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from demandloom.operators.anova import tukey_pairs
 from demandloom.operators.frames import literal_table, small_table
 from demandloom.operators.joins import lookup_join, salted_join, unique_by
 from demandloom.operators.ordering import rank_rows, running_totals, top_rows
@@ -65,6 +66,13 @@ def test_running_totals_split_a_group_and_equal_a_window(spark, as_if_large):
     assert largest_task_share(found.where(F.col("n_before") >= 0)) < 0.5
 
 
+def test_the_pairs_of_many_levels_are_spread_over_tasks(spark):
+    moments = spark.range(300).selectExpr("id as level", "5 as n", "id as mean", "4d as squares")
+    pairs = tukey_pairs(moments, [], "kind").select("kind_a", "kind_b")
+    assert rows_of(pairs) == [(a, b) for a in range(300) for b in range(a + 1, 300)]
+    assert largest_task_share(pairs) < 0.35
+
+
 def test_ranks_run_through_all_slices(spark, as_if_large):
     ranked = rank_rows(spark.range(1000), [F.desc("id")])
     assert rows_of(ranked) == [(number, 1000 - number) for number in range(1000)]
