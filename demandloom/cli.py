@@ -11,7 +11,10 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from demandloom.plans import entry_points
-from demandloom.plans.regional.credit import credit_fetch
+from demandloom.plans.economy.forecasts import forecast_panel
+from demandloom.plans.economy.indicators import ingest_indicator_files
+from demandloom.plans.regional.credit_store import fetch_credit, live_service
+from demandloom.plans.regional.price_files import ingest_price_files
 from demandloom.session import build_session
 from demandloom.sources.landing import FORMATS, land
 from demandloom.sources.outputs import Outputs
@@ -69,12 +72,25 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    land(spark, arguments.table, arguments.files, arguments.input, arguments.format)
+    folders = arguments.files, arguments.input
+    land(spark, arguments.table, *folders, arguments.format, not arguments.single_line)
+
+
+def _prices(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    ingest_price_files(spark, arguments.files, arguments.output)
+
+
+def _indicators(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    ingest_indicator_files(spark, arguments.files, arguments.output)
+
+
+def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    forecast_panel(spark, arguments.panel, arguments.output)
 
 
 def _fetch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     live = FetchSettings(*[getattr(arguments, field.name) for field in fields(FetchSettings)])
-    credit_fetch(spark, arguments.input, arguments.output, live)
+    fetch_credit(spark, arguments.input, arguments.output, live_service(live))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,8 +124,16 @@ def _parser() -> argparse.ArgumentParser:
     landing = command("land", _land, "store files as an input table", files=delivered, input=tables)
     landing.add_argument("table", choices=SCHEMAS)
     landing.add_argument("--format", choices=FORMATS, default=FORMATS[0])
+    splittable = "no CSV text holds a line break, so tasks may share a file"
+    landing.add_argument("--single-line", action="store_true", help=splittable)
+
+    command("prices", _prices, "combine the crops' price files", files=delivered, output=tables)
+    command("indicators", _indicators, "read indicator files", files=delivered, output=tables)
+    own_panel = "Parquet table of codigo, periodo, venda and your own indicators"
+    command("forecast", _forecast, "forecast from a stored panel", panel=own_panel, output=results)
 
-    fetch = command("fetch", _fetch, "ask the live credit service", input=tables, output=results)
+    store = "folder that keeps the fetched pages from run to run"
+    fetch = command("fetch", _fetch, "ask the live credit service", input=tables, output=store)
     for field in fields(FetchSettings):
         option = f"--{field.name.replace('_', '-')}"
         fetch.add_argument(option, type=type(field.default), default=field.default)

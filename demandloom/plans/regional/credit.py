@@ -23,24 +23,24 @@ from demandloom.sources.tables import read_table
 FIRST_PAGE_SETTING = "spark.demandloom.credit.firstPage"
 FIRST_PAGE = "https://credit.example/custeio?town={code}"
 
-# The fields of a credit record: our column name, the service's field name, and the type.
+# The fields of a credit record and their types. The service writes the names without underscores.
 RECORD_FIELDS = {
-    "municipio": ("Municipio", "string"),
-    "nome_produto": ("nomeProduto", "string"),
-    "mes_emissao": ("MesEmissao", "int"),
-    "ano_emissao": ("AnoEmissao", "int"),
-    "cd_programa": ("cdPrograma", "string"),
-    "cd_sub_programa": ("cdSubPrograma", "string"),
-    "cd_fonte_recurso": ("cdFonteRecurso", "string"),
-    "cd_tipo_seguro": ("cdTipoSeguro", "string"),
-    "cd_estado": ("cdEstado", "string"),
-    "vl_custeio": ("VlCusteio", "double"),
-    "cd_produto": ("cdProduto", "string"),
-    "cod_cad_mu": ("codCadMu", "string"),
-    "atividade": ("Atividade", "string"),
-    "cd_modalidade": ("cdModalidade", "string"),
-    "cod_ibge": ("codIbge", "string"),
-    "area_custeio": ("AreaCusteio", "double"),
+    "municipio": "string",
+    "nome_produto": "string",
+    "mes_emissao": "int",
+    "ano_emissao": "int",
+    "cd_programa": "string",
+    "cd_sub_programa": "string",
+    "cd_fonte_recurso": "string",
+    "cd_tipo_seguro": "string",
+    "cd_estado": "string",
+    "vl_custeio": "double",
+    "cd_produto": "string",
+    "cod_cad_mu": "string",
+    "atividade": "string",
+    "cd_modalidade": "string",
+    "cod_ibge": "string",
+    "area_custeio": "double",
 }
 TOWN_MONTH = ["cod_ibge", "periodo"]
 CREDIT_COLUMNS = ("vl_custeio", "area_custeio")
@@ -71,7 +71,7 @@ def credit_fetch(
     outputs = Outputs(spark, output_dir)
     towns = materialize(town_codes(resolve_towns(spark, input_dir)))
     if live:
-        fetched = paged_feed.fetch_pages(_starts(towns), "cod_ibge", live, transport)
+        fetched = paged_feed.fetch_pages(first_pages(towns), "cod_ibge", live, transport)
         log = outputs.table("credit_pages.parquet", fetched)
     else:
         log = read_table(spark, input_dir, "credit_pages")
@@ -79,9 +79,9 @@ def credit_fetch(
     concurrently(
         spark,
         lambda: outputs.table("kept_pages", paged_feed.kept_answers(log, chains, "cod_ibge")),
-        lambda: outputs.report("towns_without_credit", towns_without_credit(chains)),
+        lambda: outputs.report("towns_without_credit", towns_without_credit(outcomes(chains))),
     )
-    return paged_feed.chain_outcomes(chains, "cod_ibge")
+    return outcomes(chains)
 
 
 @query
@@ -105,11 +105,9 @@ def monthly_credit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stored_pages(log: DataFrame, columns: Sequence[str] = _SUMMED_FIELDS) -> DataFrame:
-    """Parse every answer once and store it, with the wanted record fields under our names."""
-    theirs = ", ".join(" ".join(RECORD_FIELDS[name]) for name in columns)
-    ours = ", ".join(f"{name}: {RECORD_FIELDS[name][1]}" for name in columns)
-    pages = paged_feed.parse_pages(log, theirs)
-    return materialize(pages.withColumn("records", F.col("records").cast(f"array<struct<{ours}>>")))
+    """Parse every answer once and store it, with the wanted record fields."""
+    fields = {name: RECORD_FIELDS[name] for name in columns}
+    return materialize(paged_feed.parse_pages(log, fields))
 
 
 def read_answers(spark: SparkSession, input_dir: str) -> Answers:
@@ -120,13 +118,17 @@ def read_answers(spark: SparkSession, input_dir: str) -> Answers:
 
 def town_chains(towns: DataFrame, links: DataFrame) -> DataFrame:
     """The pages that each town's first page leads to."""
-    return paged_feed.follow_links(_starts(towns), links, "cod_ibge")
+    return paged_feed.follow_links(first_pages(towns), links, "cod_ibge")
+
+
+def outcomes(chains: DataFrame) -> DataFrame:
+    """Each town's ``status``, and the pages and records that it keeps."""
+    return paged_feed.chain_outcomes(chains, "cod_ibge")
 
 
-def towns_without_credit(chains: DataFrame) -> DataFrame:
+def towns_without_credit(town_outcomes: DataFrame) -> DataFrame:
     """The towns whose pages were 'empty' or 'failed'."""
-    outcomes = paged_feed.chain_outcomes(chains, "cod_ibge")
-    return outcomes.where(F.col("status") != "ok").select("cod_ibge", "status")
+    return town_outcomes.where(F.col("status") != "ok").select("cod_ibge", "status")
 
 
 def unreadable(pages: DataFrame) -> DataFrame:
@@ -150,6 +152,7 @@ def credit_totals(pages: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _starts(towns: DataFrame) -> DataFrame:
+def first_pages(towns: DataFrame) -> DataFrame:
+    """Add the ``url`` at which each town's pages begin."""
     first_page = towns.sparkSession.conf.get(FIRST_PAGE_SETTING, FIRST_PAGE)
     return towns.withColumn("url", F.replace(F.lit(first_page), F.lit("{code}"), "cod_ibge"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from demandloom.functions.dates import format_date
 from demandloom.functions.numbers import total
-from demandloom.operators.joins import lookup_join, unique_by
+from demandloom.operators.joins import N_FACTS, fits_broadcast, join_cells, lookup_join, unique_by
 from demandloom.plans import job, query
 from demandloom.plans.regional import credit
 from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH
+from demandloom.plans.regional.credit_store import CreditStore
 from demandloom.plans.regional.crops import CROPS, PRICE_COLUMNS, state_month_prices
 from demandloom.plans.regional.sales import with_month
 from demandloom.plans.regional.towns import (
@@ -34,15 +35,11 @@ _STATE_MONTH = ["uf_oficial", "periodo"]
 
 @dataclass(frozen=True)
 class Lookups:
-    """The stored lookups of the enrichment, each checked to have one row per key.
-
-    ``chains`` are the credit service's pages that the towns led to.
-    """
+    """The stored lookups of the enrichment, each checked to have one row per key."""
 
     towns: DataFrame
     prices: DataFrame
     credit: DataFrame
-    chains: DataFrame
 
     def attach(self, dated: DataFrame) -> DataFrame:
         """Add town, prices and credit to rows that have ``xmun`` and ``periodo``."""
@@ -50,29 +47,54 @@ class Lookups:
         return lookup_join(placed, self.credit.drop("n_records"), TOWN_MONTH)
 
     def enrich(self, sales: DataFrame) -> DataFrame:
-        """Raw sales in the layout of the enriched table. No row is lost or multiplied."""
+        """Raw sales in the layout of the enriched table. No row is lost or multiplied.
+
+        Small lookups are broadcast. Large ones are first combined for the spellings and months that
+        occur, so that the sales are shuffled only once.
+        """
+        dated = with_month(sales)
+        if all(map(fits_broadcast, (self.towns, self.prices, self.credit))):
+            attached = self.attach(dated)
+        else:
+            cells = materialize(dated.groupBy("xmun", "periodo").agg(F.count("*").alias(N_FACTS)))
+            attached = join_cells(dated, self.attach(cells), "xmun")
         month = ["periodo", format_date("periodo").alias("data_texto")]
-        attached = self.attach(with_month(sales))
         return attached.select(*sales.columns, *_TOWN_COLUMNS, *month, *COVARIATES)
 
 
 @job
 def regional_enrichment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    credit_store: str | None = None,
 ) -> DataFrame:
     """Enrich every sale with town, farm credit and crop prices, and store the table.
 
-    Town names that stay unresolved and towns without credit are reported.
+    The credit comes from the input's recorded answers, or from the folder ``credit_store`` that
+    ``fetch_credit`` has filled. Unresolved town names and towns without credit are reported.
     """
     outputs = Outputs(spark, output_dir)
-    lookups = read_lookups(spark, input_dir, resolve_towns(spark, input_dir))
-    unresolved = lookups.towns.where(F.col("status") != "matched").drop(*OFFICIAL_COLUMNS)
+    store = CreditStore(spark, credit_store) if credit_store else None
+    towns, prices, answers = concurrently(
+        spark,
+        lambda: town_lookup(resolve_towns(spark, input_dir)),
+        lambda: price_lookup(spark, input_dir),
+        lambda: None if store else credit.read_answers(spark, input_dir),
+    )
+    if store:
+        monthly, outcomes = store.credit(town_codes(towns)), store.outcomes(town_codes(towns))
+    else:
+        chains = credit.town_chains(town_codes(towns), answers.links)
+        monthly, outcomes = credit.fetched_credit(answers.pages, chains), credit.outcomes(chains)
+    lookups = Lookups(towns, prices, credit_lookup(monthly))
+    unresolved = towns.where(F.col("status") != "matched").drop(*OFFICIAL_COLUMNS)
     sales = read_table(spark, input_dir, "branch_sales")
     enriched, _, _ = concurrently(
         spark,
         lambda: outputs.table("enriched_sales", lookups.enrich(sales)),
         lambda: outputs.report("unresolved_towns", unresolved),
-        lambda: outputs.report("towns_without_credit", credit.towns_without_credit(lookups.chains)),
+        lambda: outputs.report("towns_without_credit", credit.towns_without_credit(outcomes)),
     )
     return enriched
 
@@ -103,29 +125,20 @@ def enriched_cells(
 
     def cells_and_towns() -> tuple[DataFrame, DataFrame]:
         cells = materialize(summed)
-        towns = _town_lookup(resolve_spellings(spark, input_dir, cells.select("xmun").distinct()))
+        towns = town_lookup(resolve_spellings(spark, input_dir, cells.select("xmun").distinct()))
         return cells.where(F.col("periodo").isNotNull()), towns
 
     (cells, towns), prices, answers = concurrently(
         spark,
         cells_and_towns,
-        lambda: _price_lookup(spark, input_dir),
+        lambda: price_lookup(spark, input_dir),
         lambda: credit.read_answers(spark, input_dir) if with_credit else None,
     )
     if not with_credit:
         return _with_town_and_prices(cells, towns, prices)
-    return _with_credit_lookup(towns, prices, answers).attach(cells)
-
-
-def read_lookups(spark: SparkSession, input_dir: str, resolved: DataFrame) -> Lookups:
-    """Build the lookups for resolved spellings. Credit is collected for their towns only."""
-    towns, prices, answers = concurrently(
-        spark,
-        lambda: _town_lookup(resolved),
-        lambda: _price_lookup(spark, input_dir),
-        lambda: credit.read_answers(spark, input_dir),
-    )
-    return _with_credit_lookup(towns, prices, answers)
+    chains = credit.town_chains(town_codes(towns), answers.links)
+    monthly = credit_lookup(credit.fetched_credit(answers.pages, chains))
+    return Lookups(towns, prices, monthly).attach(cells)
 
 
 def coverage(cells: DataFrame) -> DataFrame:
@@ -143,19 +156,20 @@ def coverage(cells: DataFrame) -> DataFrame:
     )
 
 
-def _town_lookup(resolved: DataFrame) -> DataFrame:
+def town_lookup(resolved: DataFrame) -> DataFrame:
+    """Resolved spellings, stored and checked."""
     return materialize(unique_by(resolved, ["xmun"]))
 
 
-def _price_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The prices of each state and month, stored and checked."""
     prices = state_month_prices(spark, input_dir).withColumnRenamed("uf", "uf_oficial")
     return materialize(unique_by(prices, _STATE_MONTH))
 
 
-def _with_credit_lookup(towns: DataFrame, prices: DataFrame, answers: credit.Answers) -> Lookups:
-    chains = credit.town_chains(town_codes(towns), answers.links)
-    monthly = materialize(unique_by(credit.fetched_credit(answers.pages, chains), TOWN_MONTH))
-    return Lookups(towns, prices, monthly, chains)
+def credit_lookup(monthly: DataFrame) -> DataFrame:
+    """The credit of each town and month, stored and checked."""
+    return materialize(unique_by(monthly, TOWN_MONTH))
 
 
 def _with_town_and_prices(dated: DataFrame, towns: DataFrame, prices: DataFrame) -> DataFrame:

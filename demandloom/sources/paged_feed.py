@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -97,31 +97,41 @@ def fetch_pages(
     return wanted.mapInPandas(fetch, schema).select(response_id.alias("response_id"), "*")
 
 
-def parse_pages(log: DataFrame, record_schema: str | None = None) -> DataFrame:
+def parse_pages(log: DataFrame, record_fields: Mapping[str, str] | None = None) -> DataFrame:
     """Replace each body by ``readable``, ``next_url``, ``n_records`` and the typed ``records``.
 
     Store the result: it is far smaller than the JSON, which is then neither parsed twice nor
-    shuffled. Without a schema the records are only counted. A field of the wrong type is null and
-    spoils no other.
+    shuffled. ``record_fields`` maps names to the types string, int and double; without it the
+    records are only counted. Names match regardless of case and underscores. A field of the wrong
+    type is null and spoils no other, and an element that is no object has only nulls.
     """
     links = ", ".join(f"`{name}`: string" for name in NEXT_LINKS)
-    # Inside brackets, text after the object is a syntax error. On its own it would be ignored.
-    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit("]")))
-    parsed = F.from_json(wrapped, f"array<struct<value: string, {links}>>", _STRICT_JSON)
-    page = F.when(F.size("_parsed") == 1, F.get("_parsed", 0))
+    # The parser ignores what follows a complete value. So the body goes into an array that must be
+    # closed by a mark which the body cannot know.
+    mark = F.xxhash64("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end":'), mark, F.lit("}]"))
+    layout = f"array<struct<value: array<variant>, end: long, {links}>>"
+    parsed = F.from_json(F.when(F.col("http_status") == 200, wrapped), layout, _STRICT_JSON)
+    is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["end"] == mark)
+    page, objects = F.col("_page"), "map<string, variant>"
+    together = page["value"].try_cast(f"array<{objects}>")
+    # A variant refuses a repeated key. The elements of such a page are parsed one by one.
+    one_by_one = F.transform(
+        F.from_json(F.when(page.isNotNull(), F.col("body")), "value array<string>")["value"],
+        lambda element: F.from_json(element, objects, _STRICT_JSON),
+    )
     columns = {
         "readable": page.isNotNull(),
         "next_url": F.coalesce(*[non_empty(page[name]) for name in NEXT_LINKS]),
         "n_records": F.coalesce(F.array_size("_elements"), F.lit(0)),
     }
-    if record_schema:
-        columns["records"] = F.transform(
-            "_elements", lambda element: F.from_json(element, record_schema, _STRICT_JSON)
-        )
+    if record_fields:
+        columns["records"] = _typed_records(F.col("_elements"), record_fields)
     return (
         spread(log)
         .withColumn("_parsed", parsed)
-        .withColumn("_elements", F.from_json(page["value"], "array<string>"))
+        .withColumn("_page", F.when(is_whole, F.get("_parsed", 0)))
+        .withColumn("_elements", F.coalesce(together, one_by_one))
         .withColumns(columns)
         .select("response_id", "url", "http_status", *columns)
     )
@@ -188,9 +198,28 @@ def chain_outcomes(chains: DataFrame, key: str) -> DataFrame:
 
 def kept_answers(answers: DataFrame, chains: DataFrame, key: str) -> DataFrame:
     """The raw or parsed answers that lie on a chain that succeeded, each once."""
+    return answers.join(kept_pages(chains, key).select("response_id"), "response_id", "semi")
+
+
+def kept_pages(chains: DataFrame, key: str) -> DataFrame:
+    """Each key whose chain succeeded, with the ``response_id`` of every page on it."""
     ended = chains.where(_is_last_page()).select(key)
-    kept = lookup_join(chains, ended, [key], "semi").select("response_id")
-    return answers.join(kept, "response_id", "semi")
+    return lookup_join(chains, ended, [key], "semi").select(key, "response_id")
+
+
+def _typed_records(elements: Column, fields: Mapping[str, str]) -> Column:
+    def with_folded_names(members: Column) -> Column:
+        names = F.transform(F.map_keys(members), lambda name: F.replace(F.lower(name), F.lit("_")))
+        return F.struct(names.alias("names"), F.map_values(members).alias("values"))
+
+    def field(record: Column, name: str, kind: str) -> Column:
+        place = F.array_position(record["names"], name.lower().replace("_", "")).cast("int")
+        value = F.get(record["values"], place - 1)
+        # As JSON text, a quoted number keeps its quotes and so fails the cast.
+        return (value if kind == "string" else F.to_json(value)).try_cast(kind).alias(name)
+
+    objects = F.transform(elements, with_folded_names)
+    return F.transform(objects, lambda one: F.struct(*[field(one, *f) for f in fields.items()]))
 
 
 def _is_last_page() -> Column:

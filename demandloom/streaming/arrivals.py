@@ -8,8 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from demandloom.sources.outputs import Outputs
+from demandloom.sources.storage import short_lived_scratch
 from demandloom.sources.tables import SCHEMAS
 
+# No key is ever dropped, so state belongs on disk. The session's own settings take precedence.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -39,14 +49,29 @@ class Arrivals:
     ) -> None:
         """Hand each batch's new or changed rows to ``store``, resuming where the last run ended.
 
-        The progress is kept beside the tables, because both count the same batch numbers.
+        The progress is kept beside the tables, because both count the same batch numbers. A batch's
+        scratch tables are removed when it ends.
         """
+        spark = stream.sparkSession
+
+        def store_batch(rows: DataFrame, batch: int) -> None:
+            with short_lived_scratch(spark):
+                store(rows, batch)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", outputs.location("_progress", name))
             .trigger(**trigger)
-            .foreachBatch(store)
-            .start()
+            .foreachBatch(store_batch)
         )
+        # A query copies the settings when it starts, so they need not stay in the session.
+        unset = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        try:
+            for setting in unset:
+                spark.conf.set(setting, _STATE_SETTINGS[setting])
+            query = writer.start()
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
         query.awaitTermination()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def stream_monthly_credit(
     """
     outputs = Outputs(spark, output_dir)
     answers = arrivals.read(spark, "credit_pages")
-    arrivals.run(answers, partial(_apply_answers, outputs), outputs, "current_credit")
+    arrivals.run(answers, _CreditLedger(outputs).apply, outputs, "current_credit")
     return credit_table(outputs).read()
 
 
@@ -44,44 +42,50 @@ def credit_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.spark, outputs.location("current_credit"), _TOTALS, TOWN_MONTH)
 
 
-def _apply_answers(outputs: Outputs, answers: DataFrame, batch: int) -> None:
-    """Update which answer counts for a url, what each one adds, and the totals that this touches.
+class _CreditLedger:
+    """Which answer counts for a url, what each answer adds, and the totals.
 
-    Totals are summed again from their parts and not corrected by subtraction, so they never drift.
-    Everything is derived from the versions before this batch, which makes it safe to repeat.
+    The parts are stored twice, so that a batch can look them up by answer and by town-month.
     """
-    spark = outputs.spark
-    counting = KeyedTable(
-        spark, outputs.location("current_answers"), "url string, response_id bigint", ["url"]
-    )
-    parts = KeyedTable(
-        spark,
-        outputs.location("credit_by_answer"),
-        f"response_id bigint, {_TOTALS}",
-        ["response_id", *TOWN_MONTH],
-    )
-
-    offered = answers.groupBy("url").agg(F.max("response_id").alias("response_id"))
-    earlier = counting.read(batch, matching=offered.select("url")).toDF("url", "_earlier")
-    is_newer = F.col("_earlier").isNull() | (F.col("response_id") > F.col("_earlier"))
-    winners, parsed = concurrently(
-        spark,
-        lambda: materialize(offered.join(earlier, "url", "left").where(is_newer)),
-        lambda: stored_pages(answers),
-    )
-
-    pages = parsed.join(winners.select("response_id"), "response_id", "semi")
-    withdrawn = parts.read(batch, matching=winners.select("_earlier").toDF("response_id"))
-    withdrawn = withdrawn.withColumns({name: F.lit(0) for name in _MEASURES})
-    changed = materialize(credit_totals(pages, also_by=["response_id"]).unionByName(withdrawn))
-
-    beside = parts.read(batch, matching=changed.select(*TOWN_MONTH).distinct())
-    current = beside.join(changed, parts.keys, "anti").unionByName(changed)
-    totals = current.groupBy(*TOWN_MONTH).agg(*[F.sum(name).alias(name) for name in _MEASURES])
-    concurrently(
-        spark,
-        lambda: counting.upsert(winners, batch),
-        lambda: parts.upsert(changed, batch, delete_where=_EMPTY),
-        lambda: credit_table(outputs).upsert(totals, batch, delete_where=_EMPTY),
-        lambda: outputs.report(version_location("unreadable_answers", batch), unreadable(pages)),
-    )
+
+    def __init__(self, outputs: Outputs):
+        def parts(name: str, bucket_by: list[str]) -> KeyedTable:
+            layout = f"response_id bigint, {_TOTALS}", ["response_id", *TOWN_MONTH]
+            return KeyedTable(outputs.spark, outputs.location(name), *layout, bucket_by=bucket_by)
+
+        answers = outputs.location("current_answers")
+        self.outputs, self.totals = outputs, credit_table(outputs)
+        self.counting = KeyedTable(outputs.spark, answers, "url string, response_id long", ["url"])
+        self.by_answer = parts("credit_by_answer", ["response_id"])
+        self.by_month = parts("credit_by_town_month", TOWN_MONTH)
+
+    def apply(self, answers: DataFrame, batch: int) -> None:
+        """Take in a batch of answers, reading only the stored rows that it touches.
+
+        Totals are summed again from their parts and not corrected by subtraction, so they never
+        drift. All derives from the versions before this batch, which makes it safe to repeat.
+        """
+        spark = self.outputs.spark
+        parsed = stored_pages(answers)
+        offered = parsed.groupBy("url").agg(F.max("response_id").alias("response_id"))
+        earlier = self.counting.read(batch, matching=parsed).toDF("url", "_earlier")
+        is_newer = F.col("_earlier").isNull() | (F.col("response_id") > F.col("_earlier"))
+        winners = materialize(offered.join(earlier, "url", "left").where(is_newer))
+
+        pages = parsed.join(winners.select("response_id"), "response_id", "semi")
+        withdrawn = self.by_answer.read(batch, winners.select("_earlier").toDF("response_id"))
+        withdrawn = withdrawn.withColumns({name: F.lit(0) for name in _MEASURES})
+        changed = materialize(credit_totals(pages, also_by=["response_id"]).unionByName(withdrawn))
+
+        beside = self.by_month.read(batch, matching=changed)
+        current = beside.join(changed, self.by_month.keys, "anti").unionByName(changed)
+        totals = current.groupBy(*TOWN_MONTH).agg(*[F.sum(name).alias(name) for name in _MEASURES])
+        report = version_location("unreadable_answers", batch)
+        concurrently(
+            spark,
+            lambda: self.counting.upsert(winners, batch),
+            lambda: self.by_answer.upsert(changed, batch, delete_where=_EMPTY),
+            lambda: self.by_month.upsert(changed, batch, delete_where=_EMPTY),
+            lambda: self.totals.upsert(totals, batch, delete_where=_EMPTY),
+            lambda: self.outputs.report(report, unreadable(pages)),
+        )

@@ -36,8 +36,10 @@ def stream_moving_average_forecast(
         .groupBy(*SERIES_DAY)
         .agg(F.sum("y").alias("y"), (F.min("_arrived") == F.max("_arrived")).alias("is_new"))
     )
-    arrivals.run(daily_sums, partial(_apply_days, outputs), outputs, "current_forecasts")
-    return forecast_table(outputs).read()
+    location, forecasts = outputs.location("latest_days"), forecast_table(outputs)
+    days = KeyedTable(spark, location, _LATEST_DAYS, [*SERIES, "rank_no"], bucket_by=SERIES)
+    arrivals.run(daily_sums, partial(_apply_days, days, forecasts), outputs, "current_forecasts")
+    return forecasts.read()
 
 
 def forecast_table(outputs: Outputs) -> KeyedTable:
@@ -46,10 +48,10 @@ def forecast_table(outputs: Outputs) -> KeyedTable:
     return KeyedTable(outputs.spark, location, _FORECASTS, [*SERIES, "step"])
 
 
-def _apply_days(outputs: Outputs, changed_days: DataFrame, batch: int) -> None:
+def _apply_days(
+    table: KeyedTable, forecasts: KeyedTable, changed_days: DataFrame, batch: int
+) -> None:
     """Merge changed daily sums into each series' latest days and count, and forecast from those."""
-    location = outputs.location("latest_days")
-    table = KeyedTable(outputs.spark, location, _LATEST_DAYS, [*SERIES, "rank_no"])
     changed = materialize(changed_days)
     known = table.read(before=batch, matching=changed.select(*SERIES).distinct())
 
@@ -64,4 +66,4 @@ def _apply_days(outputs: Outputs, changed_days: DataFrame, batch: int) -> None:
     untouched = known.join(newest, SERIES_DAY, "anti").select(newest.columns)
     latest = table.upsert(latest_of(untouched.union(newest)).join(lengths, SERIES), batch)
     week = moving_average(latest, [*SERIES, "n_days"], HORIZON_DAYS)
-    forecast_table(outputs).upsert(week.withColumn("segment", history_class("n_days")), batch)
+    forecasts.upsert(week.withColumn("segment", history_class("n_days")), batch)

@@ -3,34 +3,101 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandloom.operators.frames import literal_table
-from demandloom.plans.regional.enrichment import read_lookups
-from demandloom.plans.regional.towns import resolve_spellings
-from demandloom.sources.keyed_table import stored_versions, version_location
+from demandloom.operators.joins import lookup_join
+from demandloom.plans.regional import credit
+from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH
+from demandloom.plans.regional.enrichment import Lookups, credit_lookup, price_lookup, town_lookup
+from demandloom.plans.regional.towns import resolve_spellings, town_codes
+from demandloom.session import concurrently
+from demandloom.sources import paged_feed
+from demandloom.sources.keyed_table import KeyedTable, stored_versions, version_location
 from demandloom.sources.outputs import Outputs, write_table
+from demandloom.sources.storage import materialize, restore
 from demandloom.sources.tables import SCHEMAS, read_table
 from demandloom.streaming.arrivals import Arrivals
 
+_TOWN = ["cod_ibge"]
+
 
 def stream_regional_enrichment(
     spark: SparkSession, arrivals: Arrivals, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append arriving sales with town, credit and prices to a Parquet table, and return it.
 
-    ``input_dir`` holds the corrections, register, credit answers and prices. Nobody knows which
-    towns will buy, so the lookups are built once for every spelling in the correction list.
+    ``input_dir`` holds the corrections, register, credit answers and prices. As in the batch job, a
+    town's pages count only once it has a sale. They may hold records of other towns, whose stored
+    sales are then corrected.
     """
     outputs = Outputs(spark, output_dir)
-    spellings = read_table(spark, input_dir, "town_aliases").select("xmun").distinct()
-    lookups = read_lookups(spark, input_dir, resolve_spellings(spark, input_dir, spellings))
-    folder = outputs.location("arrived_sales")
-
-    def append(sales: DataFrame, batch: int) -> None:
-        write_table(lookups.enrich(sales), version_location(folder, batch))
-
-    arrivals.run(arrivals.read(spark, "branch_sales"), append, outputs, "arrived_sales")
-    nothing = lookups.enrich(literal_table(spark, [], SCHEMAS["branch_sales"]))
-    if not stored_versions(spark, folder):
-        return nothing
-    return spark.read.schema(nothing.schema).parquet(folder).select(nothing.columns)
+    table = _EnrichedSales(input_dir, outputs)
+    arrivals.run(arrivals.read(spark, "branch_sales"), table.append, outputs, "arrived_sales")
+    return table.read().drop("version")
+
+
+class _EnrichedSales:
+    """Nobody knows which towns will buy, so the lookups are built for every listed spelling."""
+
+    def __init__(self, input_dir: str, outputs: Outputs):
+        spark = self.spark = outputs.spark
+        self.folder, selling = outputs.location("arrived_sales"), outputs.location("selling_towns")
+        self.selling = KeyedTable(spark, selling, "cod_ibge string", _TOWN)
+        spellings = read_table(spark, input_dir, "town_aliases").select("xmun").distinct()
+        self.towns, self.prices, answers = concurrently(
+            spark,
+            lambda: town_lookup(resolve_spellings(spark, input_dir, spellings)),
+            lambda: price_lookup(spark, input_dir),
+            lambda: credit.read_answers(spark, input_dir),
+        )
+        chains = credit.town_chains(town_codes(self.towns), answers.links)
+        self.pages, self.page_credit = concurrently(
+            spark,
+            lambda: materialize(paged_feed.kept_pages(chains, "cod_ibge")),
+            lambda: materialize(credit.credit_totals(answers.pages, also_by=["response_id"])),
+        )
+        blank = Lookups(*[df.limit(0) for df in (self.towns, self.prices, self.page_credit)])
+        self.nothing = blank.enrich(literal_table(spark, [], SCHEMAS["branch_sales"]))
+
+    def read(self) -> DataFrame:
+        """The stored sales, with the batch that brought them in ``version``."""
+        empty = self.nothing.withColumn("version", F.lit(0).cast("long"))
+        if not stored_versions(self.spark, self.folder):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(self.folder)
+
+    def append(self, sales: DataFrame, batch: int) -> None:
+        """Store a batch. All derives from the batches before it, which makes it safe to repeat."""
+        for missing in set(range(batch)) - set(stored_versions(self.spark, self.folder)):
+            restore(self.spark, version_location(self.folder, missing))
+        spelled = self.towns.join(sales.select("xmun").distinct(), "xmun")
+        buying, earlier = materialize(town_codes(spelled)), self.selling.read(before=batch)
+        newcomers = self.selling.upsert(buying.join(earlier, _TOWN, "anti"), batch)
+        touched = self._credit_on_pages_of(newcomers).join(earlier, _TOWN, "semi")
+        touched = materialize(touched.select(TOWN_MONTH).distinct())
+
+        counted = self._credit_on_pages_of(earlier.union(newcomers))
+        needed = counted.join(buying.union(touched.select(_TOWN)), _TOWN, "semi")
+        sums = [F.sum(name).alias(name) for name in CREDIT_COLUMNS]
+        monthly = credit_lookup(needed.groupBy(TOWN_MONTH).agg(*sums))
+        if not touched.isEmpty():
+            self._correct(materialize(monthly.join(touched, TOWN_MONTH)), batch)
+        enriched = Lookups(self.towns, self.prices, monthly).enrich(sales)
+        write_table(enriched, version_location(self.folder, batch))
+
+    def _credit_on_pages_of(self, towns: DataFrame) -> DataFrame:
+        return self.page_credit.join(self.pages.join(towns, _TOWN, "semi"), "response_id", "semi")
+
+    def _correct(self, changed: DataFrame, batch: int) -> None:
+        """Write those earlier batches again that hold a town-month whose credit has changed."""
+        earlier = self.read().where(F.col("version") < batch)
+        affected = lookup_join(earlier, changed, TOWN_MONTH, "semi")
+        changed = changed.withColumnsRenamed({name: f"_{name}" for name in CREDIT_COLUMNS})
+        for (version,) in affected.select("version").distinct().collect():
+            location = version_location(self.folder, version)
+            stored = self.spark.read.schema(self.nothing.schema).parquet(location)
+            corrected = lookup_join(stored, changed, TOWN_MONTH).withColumns(
+                {name: F.coalesce(f"_{name}", name) for name in CREDIT_COLUMNS}
+            )
+            write_table(corrected.select(stored.columns), location)

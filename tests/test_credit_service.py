@@ -6,17 +6,25 @@ import json
 import time
 from types import SimpleNamespace
 
+import pytest
 import requests
 
 from demandloom.operators.frames import literal_table
 from demandloom.plans.definitions import sql_definition
-from demandloom.plans.regional.credit import credit_fetch
+from demandloom.plans.regional.credit import credit_fetch, credit_records
+from demandloom.plans.regional.credit_store import (
+    credit_carried,
+    fetch_credit,
+    live_service,
+    recorded_service,
+)
 from demandloom.plans.regional.enrichment import regional_enrichment
 from demandloom.sources import paged_feed
 from demandloom.sources.paged_feed import FetchSettings
 from demandloom.sources.storage import materialize
-from tests.awkward_inputs import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql
+from demandloom.sources.tables import SCHEMAS
+from tests.awkward_inputs import awkward_tables, credit_answer, credit_record
+from tests.support import assert_same_table, rows_of, run_sql, write_inputs
 
 NO_PAUSES = FetchSettings(page_pause=0, key_pause=0)
 WITHOUT_CREDIT = [
@@ -112,3 +120,78 @@ def test_the_enrichment_reports_what_it_could_not_match(spark, awkward_dir, tmp_
         "NULA": "unlisted",
         "sao joao ": "unlisted",
     }
+
+
+def test_records_are_read_by_folded_names_and_json_types(spark, tmp_path):
+    # Made-up bodies, most of them deliberately malformed.
+    record = '{"codIbge":"1","VlCusteio":5}'
+    bodies = [
+        '{"value":[{"CodIbge":"1","vlCusteio":5,"ano_emissao":2020}]}',
+        '{"value":[{"COD_IBGE":"01","VlCusteio":"5","AnoEmissao":2020.5},{"VlCusteio":1e-3}]}',
+        json.dumps({"value": f"[{record}]"}),
+        f'{{"value":[{json.dumps(record)},7,[{record}],{record}]}}',
+        '{"value":[{"VlCusteio":true,"x":1,"x":2,"codIbge":"\\u00e3","AnoEmissao":1e10}]}',
+        f'{{"value":[{record}]}}] junk',
+        f'{{"value":[{record}]}},{{"end":0}}] junk',
+    ]
+    log = [credit_answer(n, "1", str(n), body) for n, body in enumerate(bodies)]
+    found = credit_records(spark, write_inputs(tmp_path, credit_pages=log), tmp_path)
+    assert rows_of(found, "response_id", "record_no", "cod_ibge", "vl_custeio", "ano_emissao") == [
+        (0, 1, "1", 5, 2020),
+        (1, 1, "01", None, None),
+        (1, 2, None, 0.001, None),
+        *[(3, n, None, None, None) for n in (1, 2, 3)],
+        (3, 4, "1", 5, None),
+        (4, 1, "ã", None, None),
+    ]
+    unreadable = spark.read.parquet(f"{tmp_path}/reports/unreadable_pages")
+    assert rows_of(unreadable, "response_id") == [(5,), (6,)]
+
+
+def test_a_fetch_resumes_and_asks_only_for_unfinished_towns(spark, tmp_path):
+    towns, store, asked = ["1", "2", "3", "4"], tmp_path / "store", []
+    input_dir = write_inputs(
+        tmp_path,
+        branch_sales=[(2020, 1, town, *"xxxxx", 1.0) for town in ["1", *towns]],
+        town_aliases=zip(towns, towns),
+        gazetteer=[(town, town, "XA") for town in towns],
+    )
+
+    def service(amounts: dict, stop_at_wave: int | None = None):
+        pages = {town: [credit_record(town, 0, x) for x in own] for town, own in amounts.items()}
+        log = [credit_answer(int(town), town, "", {"value": own}) for town, own in pages.items()]
+        recorded = recorded_service(literal_table(spark, log, SCHEMAS["credit_pages"]))
+
+        def ask(starts):
+            if len(asked) == stop_at_wave:
+                raise InterruptedError
+            asked.append([row.cod_ibge for row in starts.collect()])
+            return recorded(starts)
+
+        return ask
+
+    at_first, later = {"1": [10], "2": []}, {"1": [99], "2": [99], "3": [30]}
+    with pytest.raises(InterruptedError):
+        fetch_credit(spark, input_dir, store, service(at_first, stop_at_wave=3), towns_per_wave=1)
+    fetch_credit(spark, input_dir, store, service(at_first))
+    outcomes = fetch_credit(spark, input_dir, store, service(later))
+    assert [sum(town in wave for wave in asked) for town in "12"] == [1, 1]
+    assert {"1", "2"} & {*sum(asked[:3], [])} and sorted(asked[-1]) == ["3", "4"]
+
+    enriched = regional_enrichment(spark, input_dir, credit_store=store)
+    assert rows_of(credit_carried(enriched, outcomes).drop("periodo", "area_custeio")) == [
+        ("1", 2, "ok", 1, 10),
+        ("2", 1, "empty", 1, None),
+        ("3", 1, "ok", 2, 30),
+        ("4", 1, "failed", None, None),
+    ]
+    reported = spark.read.parquet(f"{store}/reports/towns_without_credit")
+    assert rows_of(reported) == [("2", "empty"), ("4", "failed")]
+
+
+def test_a_live_fetch_feeds_the_enrichment(spark, awkward_dir, tmp_path):
+    answers = {row[2]: row[4:] for row in sorted(awkward_tables()["credit_pages"])}
+    service = live_service(NO_PAUSES, lambda url, _: answers.get(url, (404, "")))
+    fetch_credit(spark, awkward_dir, tmp_path, service)
+    enriched = regional_enrichment(spark, awkward_dir, credit_store=tmp_path).toArrow()
+    assert_same_table(enriched, run_sql(awkward_dir, sql_definition("regional_enrichment")))

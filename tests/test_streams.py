@@ -9,6 +9,11 @@ from pathlib import Path
 import pytest
 
 from demandloom.plans.definitions import sql_definition
+from demandloom.plans.regional.enrichment import regional_enrichment
+from demandloom.session import concurrently
+from demandloom.sources.keyed_table import version_location
+from demandloom.sources.outputs import Outputs
+from demandloom.sources.storage import exists, materialize, set_aside
 from demandloom.streaming.arrivals import Arrivals
 from demandloom.streaming.credit_totals import stream_monthly_credit
 from demandloom.streaming.daily_forecasts import stream_moving_average_forecast
@@ -23,6 +28,7 @@ from tests.support import (
     month,
     rows_of,
     run_sql,
+    write_inputs,
     write_rows,
 )
 
@@ -73,6 +79,47 @@ def test_enriched_sales(spark, awkward_dir, run_with_a_stop):
     assert_same_table(table.toArrow(), run_sql(awkward_dir, sql_definition("regional_enrichment")))
 
 
+def test_a_towns_pages_count_for_other_towns_only_once_it_sells(spark, inbox, tmp_path):
+    pages = {"1": [credit_record("1", 0, 100)], "2": [credit_record("1", 0, 900)]}
+    lists = {
+        "town_aliases": [("um", "Um"), ("dois", "Dois")],
+        "gazetteer": [("1", "Um", "XA"), ("2", "Dois", "XA")],
+        "credit_pages": [credit_answer(int(n), n, "", {"value": own}) for n, own in pages.items()],
+    }
+    sales = [(2020, 1, town, *"xxxxx", 1.0) for town in ("um", "dois")]
+
+    def credit_after(n_sales: int) -> list[tuple]:
+        input_dir = write_inputs(tmp_path / f"in{n_sales}", branch_sales=sales[:n_sales], **lists)
+        write_rows(inbox / f"{n_sales}.parquet", "branch_sales", sales[n_sales - 1 : n_sales])
+        streamed = stream_regional_enrichment(spark, Arrivals(inbox), input_dir, tmp_path / "out")
+        assert_same_table(streamed.toArrow(), regional_enrichment(spark, input_dir).toArrow())
+        return rows_of(streamed, "cod_ibge", "vl_custeio")
+
+    assert credit_after(1) == [("1", 100)]
+    # This is how a stop in the middle of a correction leaves the first batch.
+    set_aside(spark, version_location(tmp_path / "out" / "arrived_sales", 0))
+    assert credit_after(2) == [("1", 1000), ("2", None)]
+
+
+def test_state_lies_on_disk_and_the_sessions_settings_stay(spark, inbox, tmp_path):
+    write_rows(inbox / "a.parquet", "product_sales", [(2020, 1, 7, 2.0)])
+    before = spark.conf.getAll
+    stream_product_month_sales(spark, Arrivals(inbox), tmp_path)
+    offsets = tmp_path / "_progress" / "current_months" / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text() and spark.conf.getAll == before
+
+
+def test_a_batch_leaves_no_scratch_tables(spark, inbox, tmp_path):
+    write_rows(inbox / "a.parquet", "product_sales", [(2020, 1, 7, 2.0)])
+    lasting, files, arrivals = materialize(spark.range(1)), [], Arrivals(inbox)
+
+    def store(rows, _):
+        files.extend(*concurrently(spark, lambda: materialize(rows).inputFiles()))
+
+    arrivals.run(arrivals.read(spark, "product_sales"), store, Outputs(spark, tmp_path), "trial")
+    assert files and not any(exists(spark, name) for name in files) and lasting.count() == 1
+
+
 def test_daily_forecasts(spark, awkward_dir, run_with_a_stop):
     table = run_with_a_stop("daily_demand", partial(stream_moving_average_forecast, spark))
     expected = defined(awkward_dir, "moving_average_forecast").merge(
