@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping, Sequence
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 from pathlib import Path
 from typing import NamedTuple
@@ -24,6 +26,12 @@ from demandloom.sources.tables import SCHEMAS, table_location
 
 BOTH_FOLDERS = ("small_dir", "awkward_dir")
 
+# A product of two tables, a Python function called row by row, or a window without a partition.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:specified|\S+ (?:ASC|DESC))"
+)
+
 
 class Result(NamedTuple):
     """The rows of a query and the physical plan that produced them."""
@@ -47,6 +55,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The plans, with all details, of every action that a job runs."""
+    spark.sparkContext.setJobDescription(label := uuid.uuid4().hex)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().iterator()
+    plans = []
+    while executions.hasNext():
+        if (execution := executions.next()).description() == label:
+            plans.append(execution.physicalPlanDescription())
+    return plans
+
+
 def month(offset: int) -> datetime.date:
     """The month that lies ``offset`` months after January 2020."""
     return datetime.date(2020 + offset // 12, offset % 12 + 1, 1)

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 
 from demandloom.plans import entry_points
 from demandloom.plans.definitions import definition_names, sql_definition
-from tests.support import assert_same_table, run_sql, runs
+from tests.support import UNSCALABLE, assert_same_table, run_sql, runs
 
 DEFINED = sorted(set(definition_names()) & set(entry_points()))
 
-# A product of two tables, a Python function called row by row, or a window without a partition.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
-    r"|windowspecdefinition\((?:specified|\S+ (?:ASC|DESC))"
-)
-
 # These choose between a broadcast and a salted join, or cut a group into slices.
 SIZE_DEPENDENT = [
     "indicator_load",

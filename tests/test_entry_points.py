@@ -8,7 +8,7 @@ import pytest
 from demandloom.cli import main
 from demandloom.plans import entry_points
 from demandloom.sources.paged_feed import FetchSettings
-from tests.support import assert_same_frame, defined, runs, write_rows
+from tests.support import UNSCALABLE, assert_same_frame, defined, runs, write_rows
 
 # These list a fixed set of things, and do so even if there is nothing to say about them.
 ROWS_WITHOUT_INPUT = {
@@ -29,6 +29,7 @@ ROWS_WITHOUT_INPUT = {
 @runs(list(entry_points()), "empty_dir")
 def test_empty_tables_are_no_error(result, entry_point):
     assert result.rows.num_rows == ROWS_WITHOUT_INPUT.get(entry_point, 0)
+    assert not UNSCALABLE.findall(result.plan)
 
 
 def test_list_describes_every_entry_point(capsys):
@@ -59,7 +60,8 @@ def test_an_unknown_option_is_refused_before_any_work(spark):
 
 def test_fetch_passes_its_pauses_and_timeouts_on(spark, monkeypatch):
     calls = []
-    monkeypatch.setattr("demandloom.cli.credit_fetch", lambda *given: calls.append(given[1:]))
+    monkeypatch.setattr("demandloom.cli.live_service", lambda settings: settings)
+    monkeypatch.setattr("demandloom.cli.fetch_credit", lambda *given: calls.append(given[1:]))
     main(["fetch", "--input", "in", "--output", "out", "--page-pause", "1.5", "--connections", "2"])
     assert calls == [("in", "out", FetchSettings(page_pause=1.5, connections=2))]
 
@@ -89,6 +91,9 @@ def test_a_stream_runs_from_the_command_line(spark, tmp_path):
             "regional_sales_report",
             {
                 "profile/products": "product_describe",
+                "profile/product_years": "yearly_product_totals",
+                "profile/history_sizes": "history_size_distribution",
+                "covariates/branch_months": "branch_month_summary",
                 "profile/coverage": "enrichment_coverage",
                 "covariates/town_branch_spearman": "town_branch_spearman",
                 "covariates/commodity_months": "commodity_monthly_sales",
