@@ -160,28 +160,25 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattice:
 
 def _forward(lattice: Lattice, offsets: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     """For each edge, the draws below which it or an earlier edge into its node is chosen."""
-    sizes = np.diff(offsets)
-    # The start of a part is also the end of the one before, so paths from it are weighed apart.
-    log_sums = np.zeros(offsets[-1] + 1)
-    thresholds = np.zeros(len(lattice.piece), np.int64)
-    starts = offsets[:-1]
-    for shortest, longest in pairwise([0, *np.unique(sizes)]):
-        starts, sizes = starts[sizes >= longest], sizes[sizes >= longest]
-        for depth in range(shortest + 1, longest + 1):
-            nodes = starts + depth
-            first = lattice.first_edge[nodes]
-            fan_in = lattice.first_edge[nodes + 1] - first
-            nodes, first, fan_in = nodes[fan_in > 0], first[fan_in > 0], fan_in[fan_in > 0]
-            edges, bounds = batches.ranges(first, fan_in), batches.offsets_of(fan_in)
-            length = lattice.length[edges].astype(np.int64)
-            before = np.where(length == depth, 0.0, log_sums[np.repeat(nodes, fan_in) - length])
-            paths = before + log_weights[lattice.piece[edges]]
-            peak = np.maximum.reduceat(paths, bounds[:-1])
-            shares = np.exp(paths - np.repeat(peak, fan_in))
-            total = np.add.reduceat(shares, bounds[:-1])
-            log_sums[nodes] = peak + np.log(total)
-            lots = (shares * np.repeat(2.0**_DRAW_BITS / total, fan_in)).astype(np.int64)
-            running = batches.offsets_of(lots)
-            thresholds[edges] = running[1:] - np.repeat(running[bounds[:-1]], fan_in)
-            thresholds[first + fan_in - 1] = 1 << _DRAW_BITS
+    fan_in, target = np.diff(lattice.first_edge), batches.owners(lattice.first_edge)
+    depth = np.append(0, batches.ranges(1, np.diff(offsets)))
+    # A part starts where the one before it ends, so its first edges leave from node 0 instead.
+    source = np.where(lattice.length == depth[target], 0, target - lattice.length)
+    weight = log_weights[lattice.piece]
+
+    # All nodes that lie equally deep in their parts are summed in one step.
+    nodes = np.flatnonzero(fan_in)
+    by_depth = nodes[np.argsort(depth[nodes], kind="stable")]
+    edges = batches.ranges(lattice.first_edge[by_depth], fan_in[by_depth])
+    sources, weights, bounds = source[edges], weight[edges], batches.offsets_of(fan_in[by_depth])
+    log_sums = np.zeros(len(depth))
+    for first, stop in pairwise(np.flatnonzero(np.diff(depth[by_depth], prepend=0, append=0))):
+        level = slice(bounds[first], bounds[stop])
+        paths, starts = log_sums[sources[level]] + weights[level], bounds[first:stop] - level.start
+        log_sums[by_depth[first:stop]] = np.logaddexp.reduceat(paths, starts)
+
+    shares = np.exp(log_sums[source] + weight - log_sums[target])
+    running = batches.offsets_of((shares * 2.0**_DRAW_BITS).astype(np.int64))
+    thresholds = running[1:] - running[lattice.first_edge[target]]
+    thresholds[lattice.first_edge[nodes + 1] - 1] = 1 << _DRAW_BITS
     return thresholds
