@@ -21,7 +21,8 @@ FORMATS = {
         "<word>@<word>.<tld>|<word>.<word>@<word>.<tld>|<word>.#{1-3}@<word>#.<word>.<tld>|"
         "<word>#{1-4}@<word>-<word>.<tld>|<word>_<word>+<word>@<word>.<word>.<tld>|"
         "<word> at <word> dot <tld>|<word>.<word> at <word> dot <tld>|<word> @ <word>.<tld>|"
-        "<word> [at] <word> [dot] <tld>|<word>(at)<word>(dot)<tld>|<word>[at]<word>[dot]<tld>"
+        "<word> [at] <word> [dot] <tld>|<word>(at)<word>(dot)<tld>|<word>[at]<word>[dot]<tld>|"
+        "<word> AT <word> DOT <tld>|<word>.<word> AT <word> DOT <tld>"
     ),
     "ip": (
         "<octet>.<octet>.<octet>.<octet>|<octet>[.]<octet>[.]<octet>[.]<octet>|"
@@ -32,14 +33,14 @@ FORMATS = {
     "phone": (
         "+# (###) ###-####|+#{1-2} ### ### ####|+## #{2-4} #{6-8}|+#{10-13}|+#-###-###-####|"
         "+## # ## ## ## ##|(###) ###-####|###-###-####|###.###.####|1-###-###-####|"
-        "0# ## ## ## ##|0#{2-4} #{6-8}|0## #### ####|(0#{2-3}) #{6-8}"
+        "0# ## ## ## ##|0#{2-4} #{6-8}|0## #### ####|(0#{2-3}) #{6-8}|0#{2-4}/#{6-8}"
     ),
     "ssn": "###-##-####",
     "iban": "^^## #### #### #### #### #{2-4}|^^## ^^^^ #### #### #### ##|^^#{18-22}",
     "secret": "AKIA?{16-16}|ghp_*{36-36}|sk-*{24-48}|xoxb-#{11-12}-*{24-24}",
     "address": "#{1-4} <Word> <street>|#{1-4} <Word> <Word> <street>",
 }
-# Values that are personal only after a cue; the cue's text stands before the bar.
+# Kinds that are personal only after a cue: the cues, and the formats of what follows them.
 CUED = {
     "secret": (
         ("password=", "password: ", "Password: ", "passwd = ", 'token = "', "token=", "secret: '"),
@@ -59,7 +60,8 @@ HARMLESS = (
     "### ### ###|#{3-4}x#{3-4}|commit ~{40-40}|sha256 ~{64-64}|0x~{4-8}|@<word>|the dot <word>|"
     "the name of <Word>|name <word>|a token of|the secret <word>|password <word>|token <word>|"
     "<not_card>|<not_card>|#{3-3}9.<octet>.<octet>.<octet>|<octet>.3##.<octet>.9##|+#{1-3}|"
-    "<word>=#{1-3}|#{2-3} ms|<word> @ #{1-2}"
+    "<word>=#{1-3}|#{2-3} ms|<word> @ #{1-2}|#{1-3} + #{1-3} - #{1-3}|#{1-3} / #{1-2} = #.#|"
+    "x = #{1-4} + #{1-4}|#{2-4} - #{2-4}|<common> <word> dot <common>|at the dot"
 )
 KINDS = (*FORMATS, "name")
 

@@ -84,10 +84,10 @@ class Candidates:
 
     def __init__(self, texts: Sequence[str]):
         tokens = self.tokens = Tokens(texts)
-        *cues, dot = Tokens([" ".join([*CUES, "dot"])]).word[1:-1]
+        *cues, spelled_at, dot = Tokens([" ".join([*CUES, "at", "dot"])]).word[1:-1]
         at = np.arange(len(tokens.start))
-        anchors = (tokens.flags & _DIGIT > 0) | (tokens.coarse == ord("@") << 8)
-        anchors |= tokens.word == dot
+        is_at_sign = tokens.coarse == ord("@") << 8
+        anchors = (tokens.flags & _DIGIT > 0) | is_at_sign | (tokens.word == dot)
         is_cue = np.isin(tokens.word, cues)
         for distance in range(1, _CUE_REACH + 1):
             anchors[distance:] |= is_cue[:-distance]
@@ -109,8 +109,12 @@ class Candidates:
         self._powers = np.cumprod(np.full(len(at) + 1, _BASE))
         inverse = np.uint64(pow(int(_BASE), -1, 2**64))
         self._inverse_powers = np.cumprod(np.full(len(at) + 1, inverse))
-        self._coarse_before = self._running_hash(tokens.coarse)
-        self._fine_before = self._running_hash(tokens.fine)
+        # Within a span's shape, the words that stand for an address's signs are no ordinary words.
+        is_sign = (tokens.word == spelled_at) | (tokens.word == dot)
+        spelled = tokens.word.view(np.int64)
+        self._coarse_before = self._running_hash(np.where(is_sign, spelled, tokens.coarse))
+        self._fine_before = self._running_hash(np.where(is_sign, spelled, tokens.fine))
+        self._ats_before = offsets_of((tokens.word == spelled_at) | is_at_sign)
         self._glue_before = self._running_hash(tokens.glued)
         self._words_before, self._gaps_before = words_before, offsets_of(~tokens.glued)
         self._no_octets_before = offsets_of(tokens.no_octet)
@@ -153,6 +157,7 @@ class Candidates:
             (coarse, total(self._no_octets_before) > 0),
             (n_digits, luhn, n_words),
             (n_words, n_gaps),
+            (total(self._ats_before),),
             (tokens.fine[first], length == 1),
             (tokens.fine[last], tokens.glued[last] | (length == 1)),
             (head, tokens.glued[first + 1] | (length == 1)),
