@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 MAX_GROUPS = 100
 # Coordinates are rounded so that features which differ by summation order are the same point.
 _DECIMALS = 9
+# Centres rest once their squared movement, in standard deviations, is below this.
+_AT_REST = 1e-6
 _DRAWS_PER_SEED = 3
 _ASSIGNMENTS_PER_TASK = 1_000_000
 
@@ -84,9 +86,9 @@ def cluster(
 def elbow(points: DataFrame, features: Sequence[str], by: str, max_k: int = 10) -> DataFrame:
     """The within-cluster sum of squares for 1 to ``max_k`` clusters, for each value of ``by``.
 
-    The error settles long before the last few points have, so a looser tolerance serves here.
+    Only the error is wanted, which settles long before the last few points have.
     """
-    fitted = fit_kmeans(points, features, range(1, max_k + 1), by, tolerance=1e-4)
+    fitted = fit_kmeans(points, features, range(1, max_k + 1), by, min_gain=0.005)
     rows = []
     for (group, k), fit in sorted(fitted.items()):
         n = sum(fit.sizes)
@@ -107,7 +109,7 @@ def fit_kmeans(
     tie_breaker: str | None = None,
     starts: int = 10,
     seed: int = 42,
-    tolerance: float = 1e-6,
+    min_gain: float = 0.0,
     max_passes: int = 300,
 ) -> dict[tuple[str, int], Clustering]:
     """The best start for every cluster count and each of the few values of ``by``.
@@ -116,8 +118,8 @@ def fit_kmeans(
     fewer distinct points than clusters gets one cluster per point. Clusters are numbered by their
     centre's features in order, or by the first feature and then the least value of ``tie_breaker``.
 
-    A start has converged once its centres' squared movement, in standard deviations, is within
-    ``tolerance``. Any that has not after ``max_passes`` is logged, and marked if it is the best.
+    A start has converged once its centres rest, or once moving them lowers its error by less than
+    the share ``min_gain``. Any that has not after ``max_passes`` is logged, and marked if it wins.
     """
     tie = F.col(tie_breaker) if tie_breaker else F.lit(0)
     grouped = points.select(_group(by).alias("_group"), tie.alias("_tie"), *features)
@@ -132,7 +134,7 @@ def fit_kmeans(
         for (group, start), centres in seeds.items()
         for k in cluster_counts
     }
-    outcomes, restless = _move_centres(distinct, n_axes, first_centres, tolerance, max_passes)
+    outcomes, restless = _move_centres(distinct, n_axes, first_centres, min_gain, max_passes)
     if restless:
         log.warning("K-means has not converged after %d passes: %s", max_passes, sorted(restless))
 
@@ -235,12 +237,13 @@ def _draw_seeds(
     A point is drawn with a chance that follows its squared distance from the seeds so far, as the
     winner of an exponential race. Of a few such draws, the one that lowers the error most is kept.
     """
-    axes = ", ".join(f"z{axis}" for axis in range(n_axes))
-    pace = "nullif(copies * coalesce(squares, 1), 0)"
+    axes = [f"z{axis}" for axis in range(n_axes)]
 
     def winner(draw: int) -> str:
-        lot = f"xxhash64({seed}, salt, size(centres), {draw}, {axes})"
-        return f"min_by(struct({axes}), -ln((pmod({lot}, {2**52}) + 1) / {2**52}) / {pace})"
+        lot = f"xxhash64({seed}, salt, size(centres), {draw}, {', '.join(axes)})"
+        wait = f"-ln((pmod({lot}, {2**52}) + 1) / {2**52})"
+        time = f"try_divide({wait}, copies * coalesce(squares, 1))"
+        return f"array({', '.join(f'min_by({axis}, {time})' for axis in axes)})"
 
     winners = ", ".join(map(winner, range(_DRAWS_PER_SEED)))
     aggregates = ["float(sum(copies * squares)) AS error", f"array({winners}) AS drawn"]
@@ -254,16 +257,16 @@ def _draw_seeds(
             best.setdefault((group, start), (centres, row.drawn))
         seeds |= {key: centres for key, (centres, _) in best.items()}
         options = [
-            (*key, [*centres, list(point)])
+            (*key, [*centres, point])
             for key, (centres, drawn) in best.items()
             for point in drawn
-            if point and len(centres) < max_k
+            if None not in point and len(centres) < max_k
         ]
     return seeds
 
 
 def _move_centres(
-    points: DataFrame, n_axes: int, moving: dict[_Fit, Centres], tolerance: float, max_passes: int
+    points: DataFrame, n_axes: int, moving: dict[_Fit, Centres], min_gain: float, max_passes: int
 ) -> tuple[dict[_Fit, list[_Cluster]], set[_Fit]]:
     """Move all centres to their points' means until they rest. Also returns the fits that don't."""
     means = ", ".join(f"sum(copies * z{axis}) / sum(copies)" for axis in range(n_axes))
@@ -281,7 +284,8 @@ def _move_centres(
         moving = {
             fit: [one.mean for one in clusters]
             for fit, clusters in whole.items()
-            if sum(one.movement for one in clusters) > tolerance
+            if sum(one.movement for one in clusters) > _AT_REST
+            and sum(one.size * one.movement for one in clusters) > min_gain * _inertia(clusters)
         }
         if not moving:
             break
