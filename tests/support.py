@@ -145,6 +145,8 @@ def assert_same_frame(
 
     def in_order(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.astype(dict.fromkeys(doubles, float)).reset_index(drop=True)
+        for name in frame.select_dtypes(object):
+            frame[name] = [tuple(x) if isinstance(x, np.ndarray) else x for x in frame[name]]
         return frame.loc[frame.round(4).sort_values(exact + doubles).index].reset_index(drop=True)
 
     actual, expected = in_order(actual), in_order(expected)

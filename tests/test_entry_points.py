@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pandas as pd
 import pytest
 
 from demandloom.cli import main
 from demandloom.plans import entry_points
+from demandloom.plans.definitions import definition_names
+from demandloom.session import concurrently
 from demandloom.sources.paged_feed import FetchSettings
-from tests.support import UNSCALABLE, assert_same_frame, defined, runs, write_rows
+from tests.support import UNSCALABLE, assert_same_frame, defined, frame_of, runs, write_rows
 
 # These list a fixed set of things, and do so even if there is nothing to say about them.
 ROWS_WITHOUT_INPUT = {
@@ -66,6 +70,21 @@ def test_fetch_passes_its_pauses_and_timeouts_on(spark, monkeypatch):
     assert calls == [("in", "out", FetchSettings(page_pause=1.5, connections=2))]
 
 
+@pytest.mark.parametrize(
+    ("command", "option", "job"),
+    [
+        ("prices", "--files", "ingest_price_files"),
+        ("indicators", "--files", "ingest_indicator_files"),
+        ("forecast", "--panel", "forecast_panel"),
+    ],
+)
+def test_a_command_passes_its_locations_on(spark, monkeypatch, command, option, job):
+    calls = []
+    monkeypatch.setattr(f"demandloom.cli.{job}", lambda *given: calls.append(given[1:]))
+    main([command, option, "in", "--output", "out"])
+    assert calls == [("in", "out")]
+
+
 def test_a_stream_runs_from_the_command_line(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_rows(tmp_path / "inbox" / "a.parquet", "product_sales", [(2020, 1, 7, -2.0)])
@@ -76,36 +95,53 @@ def test_a_stream_runs_from_the_command_line(spark, tmp_path):
         main(["stream", "regional_enrichment", *folders])
 
 
-@pytest.mark.parametrize(
-    ("study", "definitions"),
-    [
-        (
-            "product_sales_report",
-            {
-                "products/best_seller_patterns": "top_product_acf_patterns",
-                "economy/correlations": "indicator_correlation_matrix",
-                "economy/product_panel": "macro_panel",
-            },
-        ),
-        (
-            "regional_sales_report",
-            {
-                "profile/products": "product_describe",
-                "profile/product_years": "yearly_product_totals",
-                "profile/history_sizes": "history_size_distribution",
-                "covariates/branch_months": "branch_month_summary",
-                "profile/coverage": "enrichment_coverage",
-                "covariates/town_branch_spearman": "town_branch_spearman",
-                "covariates/commodity_months": "commodity_monthly_sales",
-            },
-        ),
-    ],
-)
-def test_a_study_writes_every_table_that_it_lists(spark, small_dir, tmp_path, study, definitions):
+# Each study's tables, with the stand-alone query that they must equal and the rows that they share.
+PRODUCT_ROWS, BRANCH_ROWS = "source == 'product_sales'", "source == 'branch_sales'"
+SAME_AS_QUERY = {
+    "product_sales_report": {
+        "products/best_seller_patterns": ("top_product_acf_patterns", None),
+        "products/largest_net_returns": ("largest_net_returns", None),
+        "clusters/members": ("product_volume_clusters", None),
+        "seasonality/decomposition": ("total_seasonality_report", PRODUCT_ROWS),
+        "seasonality/month_tukey": ("month_tukey", PRODUCT_ROWS),
+        "economy/correlations": ("indicator_correlation_matrix", None),
+        "economy/product_panel": ("macro_panel", None),
+        "economy/month_totals": ("macro_month_totals", None),
+        "economy/driver_discovery": ("driver_discovery", None),
+        "economy/strong_leaders": ("strong_indicator_drivers", None),
+    },
+    "regional_sales_report": {
+        "profile/products": ("product_describe", None),
+        "profile/product_years": ("yearly_product_totals", None),
+        "profile/history_sizes": ("history_size_distribution", None),
+        "profile/coverage": ("enrichment_coverage", None),
+        "clusters/members": ("regional_clusters", None),
+        "clusters/rank_correlations": ("cluster_covariate_correlation", None),
+        "seasonality/decomposition": ("total_seasonality_report", BRANCH_ROWS),
+        "seasonality/branch_pacf": ("branch_pacf_yule_walker", None),
+        "covariates/branch_months": ("branch_month_summary", None),
+        "covariates/town_branch_spearman": ("town_branch_spearman", None),
+        "covariates/commodity_months": ("commodity_monthly_sales", None),
+        "covariates/commodity_price_lags": ("commodity_price_lags", None),
+    },
+}
+
+
+@pytest.mark.parametrize("study", SAME_AS_QUERY)
+def test_a_study_writes_every_table_that_it_lists(spark, small_dir, tmp_path, study):
     main(["run", study, "--input", small_dir, "--output", str(tmp_path)])
     for row in pd.read_parquet(tmp_path / "contents").itertuples():
         table = pd.read_parquet(tmp_path / row.section / row.table_name)
         assert (len(table), ", ".join(table)) == (row.n_rows, row.column_names)
         assert len(table) > 0 or row.table_name == "strong_leaders"
-    for table, name in definitions.items():
-        assert_same_frame(pd.read_parquet(tmp_path / table), defined(small_dir, name))
+
+    def compare(table: str, name: str, rows: str | None) -> None:
+        if name in definition_names():
+            expected = defined(small_dir, name)
+        else:
+            expected = frame_of(entry_points()[name].run(spark, small_dir))
+        expected = expected.query(rows) if rows else expected
+        assert_same_frame(pd.read_parquet(tmp_path / table), expected)
+
+    cases = SAME_AS_QUERY[study].items()
+    concurrently(spark, *[partial(compare, table, *query) for table, query in cases])
