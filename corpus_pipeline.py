@@ -23,7 +23,7 @@ from demandloom.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_documents
 from demandloom.llm.simhash import drop_near_duplicates
 from demandloom.session import build_session
 from demandloom.sources.outputs import Outputs
-from demandloom.sources.storage import materialize
+from demandloom.sources.storage import short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of an input folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, outputs = read_documents(spark, sf_dir), Outputs(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            docs = outputs.table(name, stage(spark, docs, sf_dir))
     return docs
 
 

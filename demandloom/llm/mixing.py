@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.llm.rows import Keep, column, pack_numbered, unpack
+from demandloom.llm.rows import Keep, column, identity, pack, repeat_rows, unpack
 from demandloom.operators.joins import lookup_join, unique_by
 from demandloom.operators.ordering import rank_rows, running_totals
 from demandloom.sources.storage import materialize
@@ -64,11 +64,12 @@ def mix_sources(
     text: str = "text",
     source: str = "source",
 ) -> DataFrame:
-    """Every row as many times as ``plan_mix`` takes it, with its columns unchanged."""
-    rows = _sized(docs, mix, key, text, source, None)
-    taken = _drawn(rows, weights, mix).where(F.col("copies") > 0).select("row_no", "copies")
-    chosen = lookup_join(rows, taken, ["row_no"], "inner")
-    return unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    """Every row as many times as ``plan_mix`` takes it, with its columns unchanged.
+
+    ``docs`` is read twice and should be a stored table.
+    """
+    drawn = _drawn(_sized(docs, mix, key, text, source, [key]), weights, mix)
+    return repeat_rows(docs, drawn.groupBy("identity").agg(F.sum("copies").alias("copies")))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
@@ -80,13 +81,16 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "sourc
 
 
 def _sized(docs: DataFrame, mix: Mix, key: str, text: str, source: str, keep: Keep) -> DataFrame:
-    return pack_numbered(
+    """The rows are stored, so ``row_no`` cannot change when a later task is retried."""
+    sized = pack(
         docs,
         keep,
         pool=_pool(column(source)),
         size=F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long"),
         lot=F.xxhash64(F.lit(mix.seed), column(key), column(text)),
+        identity=identity(docs),
     )
+    return materialize(sized.withColumn("row_no", F.monotonically_increasing_id()))
 
 
 def _pool(source: Column) -> Column:
@@ -99,7 +103,7 @@ def _drawn(rows: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     aimed = lookup_join(rows.drop("row"), _targets(rows, weights, mix), ["pool"])
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = aimed.withColumn("expected", F.round(epochs * _ONE_COPY).cast("long"))
-    line = running_totals(expected, ["pool"], ["size", "lot", "row_no"], ["expected"])
+    line = running_totals(expected, ["pool"], ["size", "lot", "identity", "row_no"], ["expected"])
     offset = F.pmod(F.xxhash64(F.lit(mix.seed), "pool"), F.lit(_ONE_COPY))
     past_boundary = (F.col("expected_before") + offset) % _ONE_COPY
     return line.withColumn("copies", F.floor((past_boundary + F.col("expected")) / _ONE_COPY))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandloom.sources.storage import materialize
-
 Keep = Sequence[str] | None
 
 
@@ -28,13 +26,21 @@ def pack(df: DataFrame, keep: Keep, **derived: Column) -> DataFrame:
     return df.select(carried.alias("row"), *[value.alias(name) for name, value in derived.items()])
 
 
-def pack_numbered(df: DataFrame, keep: Keep, **derived: Column) -> DataFrame:
-    """Like ``pack``, with a ``row_no`` that tells even identical rows apart.
+def identity(df: DataFrame) -> Column:
+    """A 128-bit hash of a whole row, which only rows that are equal in every column share."""
+    parts = [part for c in map(column, df.columns) for part in (c.cast("string"), c.isNull())]
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+
+
+def repeat_rows(df: DataFrame, times: DataFrame) -> DataFrame:
+    """The rows of a stored table as often as ``times`` gives ``copies`` for their ``identity``.
 
-    The rows are stored, so their numbers cannot change when a later task is retried.
+    This applies decisions that were made on narrow tables, with one shuffle of the wide rows. Equal
+    rows are collapsed before it, so no key is hot.
     """
-    numbered = pack(df, keep, **derived).withColumn("row_no", F.monotonically_increasing_id())
-    return materialize(numbered)
+    distinct = pack(df, None, identity=identity(df)).dropDuplicates(["identity"])
+    taken = distinct.join(times.where(F.col("copies") > 0), "identity")
+    return unpack(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def unpack(packed: DataFrame, *names: str, **derived: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from demandloom.llm import batches
 from demandloom.llm.bit_planes import linked_leaders
 from demandloom.llm.components import connected_components, with_roots
-from demandloom.llm.rows import Keep, column, pack_numbered, text_of, unpack
+from demandloom.llm.rows import Keep, column, identity, pack, repeat_rows, text_of, unpack
 from demandloom.operators.joins import lookup_join
 from demandloom.sources.storage import materialize
 
@@ -54,9 +54,10 @@ def near_duplicate_groups(
     Rows link by their texts alone, whether or not keys repeat. Null and wordless texts have the
     fingerprint zero, which links like any other.
     """
-    rows = _fingerprinted(docs, settings, key, text, keep)
+    fingerprint = simhash(text_of(text), settings.shingle_words)
+    rows = materialize(pack(docs, keep, rank=column(key), fingerprint=fingerprint))
     members = _members(rows, settings)
-    smallest = members.groupBy("root").agg(F.min("first.key").alias("component_id"))
+    smallest = members.groupBy("root").agg(F.min("rank").alias("component_id"))
     labels = lookup_join(members, smallest, ["root"]).select("fingerprint", "component_id")
     return unpack(
         lookup_join(rows, labels, ["fingerprint"]),
@@ -70,12 +71,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with its columns unchanged.
 
-    The smallest key stays, a null key last. Among equal keys the text's hash decides, and among
-    equal texts the order of the input.
+    The smallest key stays, a null key last, and among equal keys a hash of the row decides.
+    ``docs`` is read twice and should be a stored table.
     """
-    rows = _fingerprinted(docs, settings, key, text, None)
-    firsts = _members(rows, settings).groupBy("root").agg(F.min("first").alias("first"))
-    return unpack(lookup_join(rows, firsts.select("first.row_no"), ["row_no"], "left_semi"))
+    keyless = column(key).isNull().alias("keyless")
+    rank = F.struct(keyless, column(key).alias("key"), identity(docs).alias("identity"))
+    fingerprint = simhash(text_of(text), settings.shingle_words)
+    rows = docs.select(rank.alias("rank"), fingerprint.alias("fingerprint"))
+    firsts = _members(rows, settings).groupBy("root").agg(F.min("rank").alias("first"))
+    return repeat_rows(docs, firsts.select("first.identity", F.lit(1).alias("copies")))
 
 
 def simhash(text: Column, shingle_words: int) -> Column:
@@ -97,16 +101,9 @@ def hamming_links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     return ordered.mapInArrow(partial(_link_buckets, radius=settings.radius), "a long, b long")
 
 
-def _fingerprinted(docs: DataFrame, settings: SimHash, key: str, text: str, keep: Keep):
-    fingerprint = simhash(text_of(text), settings.shingle_words)
-    content = F.xxhash64(column(text))
-    return pack_numbered(docs, keep, key=column(key), content=content, fingerprint=fingerprint)
-
-
 def _members(rows: DataFrame, settings: SimHash) -> DataFrame:
-    """Each distinct fingerprint with its ``first`` row and the ``root`` of its group."""
-    precedence = F.struct(F.isnull("key").alias("keyless"), "key", "content", "row_no")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    """Each distinct fingerprint with its rows' least ``rank`` and the ``root`` of its group."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("rank").alias("rank")))
     components = connected_components(hamming_links(distinct, settings))
     return materialize(with_roots(distinct, "fingerprint", components))
 
