@@ -20,7 +20,8 @@ from demandloom.llm import batches
 
 # The pieces' own sign for a space. Here it is a real space, so the sign itself can be encoded too.
 _SPACE_SIGN = "\u2581"
-_DRAW_BITS = 32
+_DRAW_BITS = 30
+_NODES_AT_ONCE = 1 << 13
 _NONE = -1
 
 
@@ -160,25 +161,31 @@ def _lattice(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattice:
 
 def _forward(lattice: Lattice, offsets: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     """For each edge, the draws below which it or an earlier edge into its node is chosen."""
-    fan_in, target = np.diff(lattice.first_edge), batches.owners(lattice.first_edge)
-    depth = np.append(0, batches.ranges(1, np.diff(offsets)))
-    # A part starts where the one before it ends, so its first edges leave from node 0 instead.
-    source = np.where(lattice.length == depth[target], 0, target - lattice.length)
-    weight = log_weights[lattice.piece]
-
-    # All nodes that lie equally deep in their parts are summed in one step.
+    fan_in, depth = np.diff(lattice.first_edge), batches.ranges(1, np.diff(offsets))
+    depth = depth.astype(np.min_scalar_type(depth.max(initial=0)))
     nodes = np.flatnonzero(fan_in)
-    by_depth = nodes[np.argsort(depth[nodes], kind="stable")]
-    edges = batches.ranges(lattice.first_edge[by_depth], fan_in[by_depth])
-    sources, weights, bounds = source[edges], weight[edges], batches.offsets_of(fan_in[by_depth])
-    log_sums = np.zeros(len(depth))
-    for first, stop in pairwise(np.flatnonzero(np.diff(depth[by_depth], prepend=0, append=0))):
-        level = slice(bounds[first], bounds[stop])
-        paths, starts = log_sums[sources[level]] + weights[level], bounds[first:stop] - level.start
-        log_sums[by_depth[first:stop]] = np.logaddexp.reduceat(paths, starts)
-
-    shares = np.exp(log_sums[source] + weight - log_sums[target])
-    running = batches.offsets_of((shares * 2.0**_DRAW_BITS).astype(np.int64))
-    thresholds = running[1:] - running[lattice.first_edge[target]]
-    thresholds[lattice.first_edge[nodes + 1] - 1] = 1 << _DRAW_BITS
+    nodes = nodes[np.argsort(depth[nodes - 1], kind="stable")]
+    log_sums, thresholds = np.zeros(len(fan_in)), np.zeros(len(lattice.piece), np.int32)
+    for start in range(0, len(nodes), _NODES_AT_ONCE):
+        own = nodes[start : start + _NODES_AT_ONCE]
+        counts, depths = fan_in[own], depth[own - 1]
+        edges, bounds = batches.ranges(lattice.first_edge[own], counts), batches.offsets_of(counts)
+        length, paths = lattice.length[edges], log_weights[lattice.piece[edges]]
+        owner = batches.owners(bounds)
+        # A part starts where the one before it ends, so its first edges leave from node 0 instead.
+        sources = (own[owner] - length) * (length != depths[owner])
+        # All nodes that lie equally deep in their parts are summed in one step.
+        peaks, shares = np.full(len(own), -np.inf), np.empty(len(edges))
+        for first, stop in pairwise(np.flatnonzero(np.diff(depths, prepend=0, append=0)).tolist()):
+            level = slice(bounds[first], bounds[stop])
+            into, sums = owner[level], paths[level] + log_sums[sources[level]]
+            np.maximum.at(peaks, into, sums)
+            scaled = np.exp(sums - peaks[into])
+            totals = np.bincount(into - first, scaled)
+            log_sums[own[first:stop]] = peaks[first:stop] + np.log(totals)
+            shares[level] = scaled / totals[into - first]
+        running = batches.offsets_of((shares * 2.0**_DRAW_BITS).astype(np.int64))
+        reached = running[1:] - np.repeat(running[bounds[:-1]], counts)
+        reached[bounds[1:] - 1] = 1 << _DRAW_BITS
+        thresholds[edges] = reached
     return thresholds
