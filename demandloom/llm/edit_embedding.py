@@ -5,8 +5,9 @@ random bit, which depends only on the tick and that character, says whether it m
 share the bits, so walks that an insertion has put out of step drift back together and then stay
 together (Chakraborty, Goldenberg and Koucký, 2016).
 
-A fingerprint is what ``WALKS`` independent walks show at fixed ticks, six bits each. The ticks thin
-out geometrically, so they span a text of any length with a few hundred characters.
+A fingerprint is what ``WALKS`` independent walks show at fixed ticks. The ticks thin out
+geometrically, so they span a text of any length with a few hundred samples. A sample is six bits of
+a hash of the character and the two before it, since single letters would often agree by chance.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ import pyarrow.compute as pc
 from demandloom.llm import batches
 from demandloom.llm.batches import offsets_of, ranges, row_sums, scramble
 
-WALKS = 4
-BANDS_PER_WALK = 6
-SAMPLES_PER_BAND = 12
+WALKS = 8
+BANDS_PER_WALK = 8
+SAMPLES_PER_BAND = 6
 
 # Sample k belongs to walk k % WALKS. It stands for the ticks up to the next sample.
 _SPACING = 12
-_EXACT_TICKS = _SPACING * np.expm1(np.arange(1024) / (_SPACING * WALKS))
+_EXACT_TICKS = _SPACING * np.expm1(np.arange(2048) / (_SPACING * WALKS))
 _TICKS = _EXACT_TICKS.astype(np.int64)
 _WEIGHTS = np.diff(_EXACT_TICKS)
 
@@ -127,9 +128,12 @@ def _walk(symbols: np.ndarray, offsets: np.ndarray, seed: int) -> np.ndarray:
             due = np.searchsorted(ticks, clock + elapsed[-1, walk]) - first
             lane, nth = np.repeat(np.arange(len(active)), due), ranges(first, due)
             step = (elapsed[1:, walk, lane] <= ticks[nth] - clock[lane]).sum(axis=0)
-            sample = nth * WALKS + walk
-            digit = scramble(sample << 16 | block[step, lane]) % 64 + 1
-            shown[active[lane], sample] = digit * (done + step < lengths[active[lane]])
+            running = done + step < lengths[active[lane]]
+            text, at = active[lane[running]], done + step[running]
+            seen = sample = nth[running] * WALKS + walk
+            for back in range(3):
+                seen = seen << 16 | symbols[offsets[text] + np.maximum(at - back, 0)]
+            shown[text, sample] = scramble(seen) % 64 + 1
         clocks[:, active] += elapsed[-1]
         done += steps
     return shown

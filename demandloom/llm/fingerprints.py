@@ -30,9 +30,12 @@ _MEMBERS_PER_TILE = 256
 
 @dataclass(frozen=True)
 class EditSearch:
-    """Texts link within ``max_edits`` edits, if that is at most ``max_share`` of the shorter."""
+    """Texts link within ``max_edits`` edits, if that is at most ``max_share`` of the shorter.
 
-    max_edits: int = 64
+    Banding finds about nine in ten pairs up to the default, and only half of those up to twice it.
+    """
+
+    max_edits: int = 32
     max_share: float = 0.1
     seed: int = 42
 
@@ -107,19 +110,22 @@ def edit_distance_groups(
         return pa.ListArray.from_arrays(offsets * keys.shape[1], keys.ravel())
 
     digest = F.unhex(F.sha2(text_of(text), 256)).substr(1, 16)
-    distinct = docs.select(digest.alias("digest"), text_of(text).alias("text")).distinct()
-    banded = sliced_udf(bands, "array<long>", _SLICE_BYTES)("text")
-    texts = materialize(distinct.withColumn("bands", banded))
-
-    entries = texts.select("digest", F.explode("bands").alias("band"))
+    banded = sliced_udf(bands, "array<long>", _SLICE_BYTES)(text_of(text))
+    rows = materialize(pack(docs, keep, key=column(key), digest=digest, bands=banded))
+    distinct = rows.select("digest", "bands").distinct()
+    entries = distinct.select("digest", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("n"), F.min("digest").alias("first"))
     members = materialize(lookup_join(entries, buckets.where("n > 1"), ["band"], "inner"))
+
+    # Only texts that share a bucket are fetched for verification, each once.
+    texts = docs.select(digest.alias("digest"), text_of(text).alias("text"))
+    wanted = members.select("digest").distinct()
+    texts = materialize(lookup_join(texts, wanted, ["digest"], "semi", count_on=rows).distinct())
     groups = connected_components(_links(members.select("digest", "first"), texts, search))
     remaining = _links(_across_groups(with_roots(members, "digest", groups)), texts, search)
     groups = connected_components(groups.union(remaining))
 
-    rows = pack(docs, keep, key=column(key), digest=digest)
-    rows = materialize(with_roots(rows, "digest", groups))
+    rows = materialize(with_roots(rows.drop("bands"), "digest", groups))
     smallest = rows.groupBy("root").agg(F.min("key").alias("class_id"))
     return unpack(lookup_join(rows, smallest, ["root"]), "class_id")
 
@@ -131,7 +137,8 @@ def bounded_edit_distance(one: str, other: str, limit: int) -> int | None:
     texts with few edits cost little more than reading them.
     """
     goal = len(other) - len(one)
-    if abs(goal) > limit:
+    # An edit takes away at most three trigrams and brings in at most three.
+    if abs(goal) > limit or np.abs(_trigram_counts(one) - _trigram_counts(other)).sum() > 6 * limit:
         return None
     reach = {0: -1}
     for edits in range(limit + 1):
@@ -154,6 +161,11 @@ def bounded_edit_distance(one: str, other: str, limit: int) -> int | None:
     return None
 
 
+def _trigram_counts(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.bincount((points[2:] + 37 * points[1:-1] + 1369 * points[:-2]) % 4096, minlength=4096)
+
+
 def _verify(ones: pa.Array, others: pa.Array, search: EditSearch) -> pa.Array:
     """The edit distance of each pair that links. Where ``ones`` is null there is no candidate."""
     distances = [None] * len(ones)

@@ -40,11 +40,11 @@ def walked_tick_by_tick(text: str, seed: int) -> str:
         shown, at = [], 0
         while at < len(symbols):
             moves_on = stays[(len(shown) + symbols[at] * factor) % len(stays)] == 1
-            shown.append(symbols[at])
+            shown.append(sum(symbols[max(at - back, 0)] << 32 - 16 * back for back in range(3)))
             at += int(moves_on)
         outputs.append(shown)
     digits = [
-        int(scramble(np.array([k << 16 | outputs[k % WALKS][tick]]))[0] % 64 + 1)
+        int(scramble(np.array([k << 48 | outputs[k % WALKS][tick]]))[0] % 64 + 1)
         if tick < len(outputs[k % WALKS])
         else 0
         for k, tick in enumerate(edit_embedding._TICKS)
