@@ -126,10 +126,10 @@ def default_estimators(names: Sequence[str] = TREE_MODELS) -> dict[str, Estimato
     """Gradient-boosted trees and a random forest, each of 100 trees."""
     estimators = {
         "boosted": GBTRegressor(
-            labelCol=DEVIATION, maxIter=100, maxDepth=3, maxBins=64, minInstancesPerNode=30, seed=42
+            labelCol=DEVIATION, maxIter=100, maxDepth=3, maxBins=32, minInstancesPerNode=30, seed=42
         ),
         "forest": RandomForestRegressor(
-            numTrees=100, maxDepth=8, maxBins=64, featureSubsetStrategy="all", seed=42
+            numTrees=100, maxDepth=8, maxBins=32, featureSubsetStrategy="all", seed=42
         ),
     }
     return {name: estimators[name] for name in names}
