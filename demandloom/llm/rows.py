@@ -29,7 +29,8 @@ def pack(df: DataFrame, keep: Keep, **derived: Column) -> DataFrame:
 def identity(df: DataFrame) -> Column:
     """A 128-bit hash of a whole row, which only rows that are equal in every column share."""
     parts = [part for c in map(column, df.columns) for part in (c.cast("string"), c.isNull())]
-    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in range(2)]
+    return F.unhex(F.concat(*halves))
 
 
 def repeat_rows(df: DataFrame, times: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from demandloom.llm.pieces import decode_pieces
 from demandloom.llm.queries import PIECE_MODEL
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, numbered, prose
+from tests.support import executed_plans
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -26,3 +30,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.lossless and row.n_chars == len(row.decoded) for row in rows)
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
     assert abs(len(rows) - 1.5 * len(expected)) < 1
+
+
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_the_texts_only_once(spark, configure, tmp_path, stage):
+    configure("spark.sql.adaptive.enabled", "false")
+    numbered(spark, [prose(n % 5) for n in range(9)]).write.parquet(f"{tmp_path}/docs")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (plan,) = executed_plans(spark, result.collect)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*(?:row|first)#", plan)) == 1
