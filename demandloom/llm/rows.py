@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandloom.session import shuffle_partitions
+from demandloom.sources.storage import materialize
+
 Keep = Sequence[str] | None
 
 
@@ -33,14 +36,21 @@ def identity(df: DataFrame) -> Column:
     return F.unhex(F.concat(*halves))
 
 
-def repeat_rows(df: DataFrame, times: DataFrame) -> DataFrame:
+def repeat_rows(df: DataFrame, times: DataFrame, max_run: int = 10_000) -> DataFrame:
     """The rows of a stored table as often as ``times`` gives ``copies`` for their ``identity``.
 
     This applies decisions that were made on narrow tables, with one shuffle of the wide rows. Equal
-    rows are collapsed before it, so no key is hot.
+    rows are collapsed before it, so no key is hot. If a row is wanted over ``max_run`` times, a
+    second shuffle deals its copies out in runs.
     """
+    times = materialize(times.where(F.col("copies") > 0))
     distinct = pack(df, None, identity=identity(df)).dropDuplicates(["identity"])
-    taken = distinct.join(times.where(F.col("copies") > 0), "identity")
+    taken = distinct.join(times, "identity")
+    if times.where(F.col("copies") > max_run).count():
+        run_starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(max_run)))
+        runs = taken.withColumn("done", run_starts)
+        runs = runs.repartition(shuffle_partitions(df.sparkSession), "identity", "done")
+        taken = runs.withColumn("copies", F.least(F.col("copies") - F.col("done"), F.lit(max_run)))
     return unpack(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

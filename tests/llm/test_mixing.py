@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandloom.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
 from demandloom.llm.queries import source_mix
@@ -74,3 +75,10 @@ def test_a_volume_beyond_the_supply_takes_every_document_the_most_times(spark):
     docs = hot_corpus(spark)
     plan = plan_mix(docs, cyclic_weights(docs, (1, 9)), Mix(volume=10, max_epochs=3))
     assert set(rows_of(plan, "copies")) == {(3,)}
+
+
+def test_very_many_copies_of_one_row_are_made_by_several_tasks(spark):
+    same = spark.range(60_001).selectExpr("1 as doc_id", "'a b' as text", "'web' as source")
+    mixed = mix_sources(same, cyclic_weights(same, [1]), Mix(volume=2))
+    per_task = [n for _, n in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 120_002 and max(per_task) < 60_000
