@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # What a line lies in. ``PROSE`` is a paragraph, heading or list of a declared article.
 FURNITURE, MAIN, ARTICLE, PROSE, _LINK, _HIDDEN = (1 << bit for bit in range(6))
@@ -47,7 +50,8 @@ def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block's text and flags, in page order. Unclosed and stray tags are tolerated.
 
     Character references are decoded, and white space within a block, line breaks included, becomes
-    one space. A block that is almost all links is a menu, unless it is an article's prose.
+    one space. A block that is almost all links is a menu, unless it is an article's prose. An
+    element that holds a headline and most of the text is no furniture, whatever it is called.
     """
     page, position = _Page(), 0
     while match := _MARKUP.search(html, position):
@@ -65,75 +69,106 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         else:
             page.open(tag, attributes)
     page.add(html[position:])
-    page.end_line()
-    return page.lines
+    return page.finish()
+
+
+@dataclass
+class _Furniture:
+    """An element that looks like no part of the article, and the characters that it spans."""
+
+    start: int
+    end: float = math.inf
+    has_headline: bool = False
+
+
+class _Open(NamedTuple):
+    """An open element, with the innermost block and furniture that it is or lies in."""
+
+    tag: str = ""
+    flags: int = 0
+    block: str = ""
+    furniture: _Furniture | None = None
 
 
 class _Page:
-    """The lines so far, and a stack of open elements as tag, flags and innermost block."""
+    """The lines so far, and the stack of open elements."""
 
     def __init__(self):
-        self.lines: list[tuple[str, int]] = []
-        self._stack = [("", 0, "")]
-        self._n_open = Counter()
-        self._pieces, self._flags, self._linked = [], 0, 0
+        self._lines, self._size = [], 0
+        self._stack, self._n_open = [_Open()], Counter()
+        self._pieces, self._holder, self._linked = [], _Open(), 0
 
     def add(self, text: str) -> None:
-        flags = self._stack[-1][1]
-        if not flags & _HIDDEN:
+        if not (holder := self._stack[-1]).flags & _HIDDEN:
             self._pieces.append(text := unescape(text))
-            self._flags = flags & ~_LINK
-            if flags & _LINK:
+            self._holder = holder
+            if holder.flags & _LINK:
                 self._linked += len("".join(text.split()))
 
-    def end_line(self) -> None:
-        if self._pieces:
-            if words := "".join(self._pieces).split():
-                line, flags = " ".join(words), self._flags
-                letters = len(line) - len(words) + 1
-                if not flags & PROSE and self._linked >= _MENU_LINK_SHARE * letters:
-                    flags |= FURNITURE
-                self.lines.append((line, flags))
-            self._pieces, self._linked = [], 0
-
     def open(self, tag: str, attributes: str) -> None:
         if is_block := tag in _BLOCK_TAGS:
-            self.end_line()
-            while tag in _SIBLINGS.get(self._stack[-1][2], ()):
-                self.close(self._stack[-1][2])
+            self._end_line()
+            while tag in _SIBLINGS.get(self._stack[-1].block, ()):
+                self.close(self._stack[-1].block)
         if tag in _VOID_TAGS or tag in _HIDDEN_TAGS and attributes.endswith("/"):
             if tag == "br":
                 self.add(" ")
             return
-        _, flags, block = self._stack[-1]
+        _, flags, block, furniture = self._stack[-1]
+        named = attributes and tag not in ("html", "body") and _names_furniture(attributes)
+        is_page_header = tag == "header" and not flags & ARTICLE
         if tag == "main":
-            flags = flags & ~FURNITURE | MAIN
-        elif tag == "article":
+            flags, furniture = flags | MAIN, None
+        elif tag in _FURNITURE_TAGS or is_page_header or named and is_block:
+            furniture = _Furniture(self._size)
+        elif tag in _HIDDEN_TAGS or named and block != "pre":
+            flags |= _HIDDEN
+        if tag == "article":
             flags |= ARTICLE
-        elif tag in _FURNITURE_TAGS or tag == "header" and not flags & ARTICLE:
-            flags |= FURNITURE
         elif tag in _PROSE_TAGS and flags & ARTICLE:
             flags |= PROSE
-        elif tag in _HIDDEN_TAGS:
-            flags |= _HIDDEN
         elif tag == "a" and "href" in attributes.lower():
             flags |= _LINK
-        if attributes and tag not in ("html", "body", "main") and _names_furniture(attributes):
-            flags |= FURNITURE if is_block else 0 if block == "pre" else _HIDDEN
-        self._stack.append((tag, flags, tag if is_block else block))
+        if tag == "h1":
+            for outer in filter(None, [element.furniture for element in self._stack]):
+                outer.has_headline = True
+        self._stack.append(_Open(tag, flags, tag if is_block else block, furniture))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_line()
+            self._end_line()
         while self._n_open[tag]:
-            if self._stack[-1][0] in _BLOCK_TAGS:
-                self.end_line()
-            closed = self._stack.pop()[0]
-            self._n_open[closed] -= 1
-            if closed == tag:
+            if self._stack[-1].tag in _BLOCK_TAGS:
+                self._end_line()
+            closed = self._stack.pop()
+            self._n_open[closed.tag] -= 1
+            if closed.furniture and closed.furniture is not self._stack[-1].furniture:
+                closed.furniture.end = self._size
+            if closed.tag == tag:
                 break
 
+    def finish(self) -> list[tuple[str, int]]:
+        def wraps_page(element: _Furniture) -> bool:
+            spanned = min(element.end, self._size) - element.start
+            return element.has_headline and 2 * spanned > self._size
+
+        self._end_line()
+        return [
+            (line, flags | FURNITURE if inside and not wraps_page(inside) else flags)
+            for line, flags, inside in self._lines
+        ]
+
+    def _end_line(self) -> None:
+        if words := "".join(self._pieces).split():
+            line, flags = " ".join(words), self._holder.flags & ~_LINK
+            letters = len(line) - len(words) + 1
+            if not flags & PROSE and self._linked >= _MENU_LINK_SHARE * letters:
+                flags |= FURNITURE
+            self._lines.append((line, flags, self._holder.furniture))
+            self._size += letters
+        self._pieces, self._linked = [], 0
+
 
 def _names_furniture(attributes: str) -> bool:
     if not (names := _NAMING.findall(attributes)):

@@ -92,9 +92,11 @@ def test_an_articles_prose_stays_even_if_shared_but_its_widgets_go(spark):
         ("<p class=ad>buy<p>read<ul><li class=share>post<li>item</ul>", ["read", "item"]),
         ("<div><a href=/>Home</a> <a href=/b>Blog</a></div><p>see <a href=x>it</a>", ["see it"]),
         ("<pre>x <span class=comment># why</span></pre>text<script>cut off", ["x # why", "text"]),
+        ("<form><div class=sidebar-left><h1>Hi</h1>the text<aside>more", ["Hi", "the text"]),
+        ("<header><h1>Site</h1></header>short<div id=comments>a far longer comment", ["short"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_lines_of_careless_markup(html, lines):
     assert [line for line, flags in text_lines(html) if not flags & FURNITURE] == lines
