@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from demandloom.llm.mixing import Mix, cyclic_weights, mix_sources, plan_mix
 from demandloom.llm.queries import source_mix
 from demandloom.operators.frames import literal_table
+from demandloom.sources.storage import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, by_id, documents, given_rows
 from tests.support import rows_of
@@ -79,6 +80,6 @@ def test_a_volume_beyond_the_supply_takes_every_document_the_most_times(spark):
 
 def test_very_many_copies_of_one_row_are_made_by_several_tasks(spark):
     same = spark.range(60_001).selectExpr("1 as doc_id", "'a b' as text", "'web' as source")
-    mixed = mix_sources(same, cyclic_weights(same, [1]), Mix(volume=2))
+    mixed = mix_sources(materialize(same), cyclic_weights(same, [1]), Mix(volume=2))
     per_task = [n for _, n in mixed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 120_002 and max(per_task) < 60_000
