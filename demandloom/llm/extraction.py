@@ -52,7 +52,7 @@ def extract_main_text(
     hosted = pages.where(url_host(link) != "")
     outlines = hosted.select(address.alias("address"), parse(text_of(html)).alias("page"))
     outlines = outlines.groupBy("address").agg(F.max("page.outline").alias("outline"))
-    sent = _pairings(hosted.select(*parts).distinct()).join(outlines, "address")
+    sent = _pairings(hosted.select(*parts).distinct()).join(outlines.hint("merge"), "address")
     received = sent.select(F.inline("askers"), "outline").groupBy("address")
     in_order = F.sort_array(F.collect_list(F.struct("distance", "side", "outline"))).outline
     partners = received.agg(in_order.alias("partners"))
