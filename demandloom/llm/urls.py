@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandloom.llm.rows import Keep, pack, text_of, unpack
 from demandloom.operators.frames import literal_table
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import lookup_join, salted_join
 from demandloom.sources.storage import materialize
 
 MAX_RULE_LENGTH = 2048
@@ -73,7 +73,7 @@ def judge_urls(
     winners = candidates.groupBy("host", "path").agg(F.max(confirmed).alias("winner"))
     decided = winners.select("host", "path", "winner.expression", "winner.verdict")
     return unpack(
-        lookup_join(located, decided, ["host", "path"]),
+        salted_join(located, decided.hint("merge"), ["host", "path"]),
         "host",
         "path",
         rule=F.col("expression"),
