@@ -10,6 +10,7 @@ it, even if the next article quotes it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,7 +29,7 @@ from demandloom.sources.storage import materialize
 
 # A partner that would leave less than this share of a page is a copy of it, not a sibling.
 MIN_OWN_SHARE = 0.1
-_PARSED = "outline array<int>, places array<int>, deletable array<boolean>, lines array<string>"
+_PARSED = "outline array<int>, places array<int>, deletable array<boolean>, lines binary"
 
 
 def extract_main_text(
@@ -44,14 +45,16 @@ def extract_main_text(
 
     Only the lines' hashes travel to a partner. Pages are parsed a second time rather than stored.
     """
+    outline = batches.sliced_udf(_outlines, "array<int>")
     parse = batches.sliced_udf(_parse, _PARSED)
+    difference = batches.sliced_udf(_difference, "text string, n_template_lines long")
     link = text_of(url)
     parts = [url_host(link).alias("host"), url_path(link).alias("path"), url_query(link).alias("q")]
     address = F.xxhash64(*parts)
 
     hosted = pages.where(url_host(link) != "")
-    outlines = hosted.select(address.alias("address"), parse(text_of(html)).alias("page"))
-    outlines = outlines.groupBy("address").agg(F.max("page.outline").alias("outline"))
+    outlines = hosted.select(address.alias("address"), outline(text_of(html)).alias("outline"))
+    outlines = outlines.groupBy("address").agg(F.max("outline").alias("outline"))
     sent = _pairings(hosted.select(*parts).distinct()).join(outlines.hint("merge"), "address")
     received = sent.select(F.inline("askers"), "outline").groupBy("address")
     in_order = F.sort_array(F.collect_list(F.struct("distance", "side", "outline"))).outline
@@ -60,18 +63,9 @@ def extract_main_text(
     parsed = pack(pages, keep, address=address, page=parse(text_of(html)))
     addresses = pages.select(address.alias("address"))
     paired = lookup_join(parsed, partners, ["address"], count_on=addresses)
-    page = F.col("page")
-    difference = batches.sliced_udf(_difference, "kept array<boolean>, n_shared long")(
-        page.outline, page.places, page.deletable, F.transform(page.lines, F.length), "partners"
-    )
-    own_lines = F.filter(page.lines, lambda _, nth: F.col("verdict.kept")[nth])
-    cleaned = paired.withColumn("verdict", difference)
-    return unpack(
-        cleaned.withColumn("text", F.array_join(own_lines, "\n\n")),
-        "text",
-        n_chars=F.length("text").cast("long"),
-        n_template_lines=F.col("verdict.n_shared"),
-    )
+    cleaned = paired.select("row", difference("page", "partners").alias("it")).select("row", "it.*")
+    counted = cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return unpack(counted, "text", "n_chars", "n_template_lines")
 
 
 def common_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -131,21 +125,29 @@ def _common_segments(one: Column, other: Column) -> Column:
     return F.array_position(F.array_append(same, False), False) - 1
 
 
+def _hashes(lines: list[tuple[str, int]]) -> list[int]:
+    return [xxhash.xxh32_intdigest(line.encode()) - 2**31 for line, _ in lines]
+
+
+def _outlines(pages: pa.Array) -> pa.Array:
+    return pa.array([_hashes(text_lines(html)) for html in pages.to_pylist()], pa.list_(pa.int32()))
+
+
 def _parse(pages: pa.Array) -> pa.Array:
-    """Per page, the hashes of all lines, and the lines that the markup does not rule out."""
+    """Per page, the hashes of all lines, and those that the markup allows, deflated for travel."""
     outlines, places, deletable, texts = [], [], [], []
     for html in pages.to_pylist():
         lines = text_lines(html)
         candidates = _candidates(lines)
-        outlines.append([xxhash.xxh32_intdigest(line.encode()) - 2**31 for line, _ in lines])
+        outlines.append(_hashes(lines))
         places.append(candidates)
         deletable.append([not lines[at][1] & PROSE for at in candidates])
-        texts.append([lines[at][0] for at in candidates])
+        texts.append(zlib.compress("\n".join(lines[at][0] for at in candidates).encode(), 1))
     return batches.struct_of(
         outline=pa.array(outlines, pa.list_(pa.int32())),
         places=pa.array(places, pa.list_(pa.int32())),
         deletable=pa.array(deletable, pa.list_(pa.bool_())),
-        lines=pa.array(texts, pa.list_(pa.string())),
+        lines=pa.array(texts, pa.binary()),
     )
 
 
@@ -160,18 +162,19 @@ def _candidates(lines: list[tuple[str, int]]) -> list[int]:
     return open_lines
 
 
-def _difference(*columns: pa.Array) -> pa.Array:
-    kept, n_shared = [], []
-    for outline, places, deletable, sizes, partners in zip(*(c.to_pylist() for c in columns)):
-        shared = set()
+def _difference(pages: pa.Array, partner_lists: pa.Array) -> pa.Array:
+    texts, n_shared = [], []
+    for page, partners in zip(pages.to_pylist(), partner_lists.to_pylist()):
+        lines = dict(zip(page["places"], zlib.decompress(page["lines"]).decode().split("\n")))
+        enough, shared = MIN_OWN_SHARE * sum(map(len, lines.values())), set()
         for partner in partners or []:
-            common = set(common_lines(outline, partner))
-            own_size = sum(size for at, size in zip(places, sizes) if at not in common)
-            if own_size >= MIN_OWN_SHARE * sum(sizes):
+            common = set(common_lines(page["outline"], partner))
+            if sum(len(line) for at, line in lines.items() if at not in common) >= enough:
                 shared = common
                 break
-        kept.append([not (loose and at in shared) for at, loose in zip(places, deletable)])
+        deleted = {at for at, loose in zip(lines, page["deletable"]) if loose} & shared
+        texts.append("\n\n".join(line for at, line in lines.items() if at not in deleted))
         n_shared.append(len(shared))
     return batches.struct_of(
-        kept=pa.array(kept, pa.list_(pa.bool_())), n_shared=pa.array(n_shared, pa.int64())
+        text=pa.array(texts, pa.string()), n_template_lines=pa.array(n_shared, pa.int64())
     )
