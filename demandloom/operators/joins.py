@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from demandloom.operators.frames import literal_table
 from demandloom.session import shuffle_partitions
@@ -27,14 +29,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a lookup with one row per key, as a left, inner, semi or anti join.
 
-    The lookup is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, so the facts
-    are not shuffled. The planner bounds an aggregate only by its input, so a lookup that seems too
-    large is first stored and measured. If it really is, both sides are shuffled, hot keys salted.
+    The lookup is stored and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
+    broadcast, so the facts are not shuffled. Beyond it both sides are shuffled, hot keys salted.
 
     In a chain of lookups, pass the plain facts as ``count_on``. Finding the hot keys then does not
     repeat the earlier joins. If they are already counted by key, pass those counts in ``N_FACTS``.
     """
-    if not fits_broadcast(lookup):
+    if not lookup.isLocal():
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
@@ -53,10 +54,14 @@ def join_cells(facts: DataFrame, cells: DataFrame, key: str, time: str = "period
     return lookup_join(keyed, cells.drop(N_FACTS), [key, "_month"], count_on=cells).drop("_month")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size that the planner derives from a DataFrame's files allows a broadcast."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's rows are within the broadcast limit once they are decoded.
+
+    The size of its files proves nothing, as they hold a repeated value only once.
+    """
+    limit = _broadcast_limit(stored.sparkSession)
+    size = F.sum(_decoded_bytes(F.struct("*"), stored.schema))
+    return limit >= 0 and (stored.agg(size).collect()[0][0] or 0) <= limit
 
 
 def salted_join(
@@ -70,7 +75,7 @@ def salted_join(
 
     One narrow pass counts the facts per hash bucket of the key. Only lookup rows in overfull
     buckets are copied. The salt comes from the input partition, so it also splits identical rows
-    and is the same when a task is retried.
+    and is the same when a task is retried. The lookup is not broadcast, however small its files.
     """
     spark = facts.sparkSession
     tasks = shuffle_partitions(spark)
@@ -82,7 +87,7 @@ def salted_join(
     fair_share = max(sum(counts.values()) / tasks, 1)
     splits = {key: math.ceil(n / fair_share) for key, n in counts.items() if n > fair_share}
     if not splits:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(lookup.hint("merge"), list(keys), how)
     hot = literal_table(spark, list(splits.items()), "_bucket long, _splits int")
 
     def with_splits(df: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def salted_join(
     salted = with_splits(facts).withColumn("_salt", F.pmod(F.spark_partition_id(), "_splits"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
     copies = with_splits(lookup).withColumn("_salt", every_salt).drop("_splits")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt", "_splits")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_splits")
 
 
 def unique_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,3 +109,26 @@ def unique_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     complaint = F.concat(F.lit("Repeated lookup key "), F.to_json(F.struct(*keys)))
     checked = counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull())
     return checked.select(df.columns)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """Eight bytes for each value, as in Spark's rows, plus the content of strings and nestings."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _decoded_bytes(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, MapType):
+        content = _decoded_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content += _decoded_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content.cast("long"), F.lit(0))

@@ -13,12 +13,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SCRATCH_NAME = f"demandloom-{uuid.uuid4().hex}"
 _setup_lock = threading.Lock()
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def child(folder: str, *names: str) -> str:
@@ -99,11 +101,16 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a scratch table and continue from there.
 
-    This cuts the lineage, survives lost executors and tells the planner the table's true size.
+    This cuts the lineage, survives lost executors and tells the planner the table's true size. A
+    table that came from here is not written again.
     """
+    if df in _materialized:
+        return df
     location = scratch_location(df.sparkSession, "table")
     df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    stored = df.sparkSession.read.schema(df.schema).parquet(location)
+    _materialized.add(stored)
+    return stored
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandloom.operators.anova import tukey_pairs
 from demandloom.operators.frames import literal_table, small_table
-from demandloom.operators.joins import lookup_join, salted_join, unique_by
+from demandloom.operators.joins import fits_broadcast, lookup_join, salted_join, unique_by
 from demandloom.operators.ordering import rank_rows, running_totals, top_rows
 from demandloom.sources.storage import materialize
 from tests.support import plan_of, rows_of
@@ -40,6 +40,23 @@ def test_a_small_lookup_leaves_the_facts_unshuffled(facts, lookup):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("nesting", ["{}", "array(struct({}), null)", "map(1, binary({}))"])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, facts, nesting):
+    wide = nesting.format("repeat('x', 20000)")
+    lookup = materialize(spark.range(1000).selectExpr("id as key", f"{wide} as wide"))
+    assert "BroadcastHashJoin" in plan_of(facts.join(lookup, "key", "left"))
+    assert "SortMergeJoin" in plan_of(lookup_join(facts, lookup, ["key"]))
+
+
+@pytest.mark.parametrize(
+    ("limit", "fits"),
+    [("1MB", True), ("300k", True), ("200kb", False), ("9", False), ("-1", False)],
+)
+def test_the_broadcast_limit_is_read_in_any_unit(lookup, configure, limit, fits):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert fits_broadcast(lookup) == fits
+
+
 def test_a_large_lookup_is_salted_instead_of_broadcast(facts, lookup, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", "32")
     joined = lookup_join(facts, lookup, ["key"])
