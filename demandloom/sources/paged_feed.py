@@ -117,7 +117,7 @@ def parse_pages(log: DataFrame, record_fields: Mapping[str, str] | None = None)
     together = page["value"].try_cast(f"array<{objects}>")
     # A variant refuses a repeated key. The elements of such a page are parsed one by one.
     one_by_one = F.transform(
-        F.from_json(F.when(page.isNotNull(), F.col("body")), "value array<string>")["value"],
+        _object_texts(F.when(page.isNotNull(), F.col("body"))),
         lambda element: F.from_json(element, objects, _STRICT_JSON),
     )
     columns = {
@@ -207,6 +207,17 @@ def kept_pages(chains: DataFrame, key: str) -> DataFrame:
     return lookup_join(chains, ended, [key], "semi").select(key, "response_id")
 
 
+def _object_texts(body: Column) -> Column:
+    """The JSON text of each element of ``value`` that is an object, and null for the others.
+
+    Read as text, a string loses its quotes and may pass for an object. With a space after every
+    quote the body is still JSON, but no string starts with a brace any more.
+    """
+    texts = F.from_json(body, "value array<string>")["value"]
+    spaced = F.from_json(F.replace(body, F.lit('"'), F.lit('" ')), "` value` array<string>")
+    return F.zip_with(texts, spaced[" value"], lambda text, it: F.when(it.startswith("{"), text))
+
+
 def _typed_records(elements: Column, fields: Mapping[str, str]) -> Column:
     def with_folded_names(members: Column) -> Column:
         names = F.transform(F.map_keys(members), lambda name: F.replace(F.lower(name), F.lit("_")))

@@ -133,6 +133,7 @@ def test_records_are_read_by_folded_names_and_json_types(spark, tmp_path):
         '{"value":[{"VlCusteio":true,"x":1,"x":2,"codIbge":"\\u00e3","AnoEmissao":1e10}]}',
         f'{{"value":[{record}]}}] junk',
         f'{{"value":[{record}]}},{{"end":0}}] junk',
+        f'{{"value":[{json.dumps(record)},{{"x":1,"x":2,"codIbge":"a\\"b"}},null,{record}]}}',
     ]
     log = [credit_answer(n, "1", str(n), body) for n, body in enumerate(bodies)]
     found = credit_records(spark, write_inputs(tmp_path, credit_pages=log), tmp_path)
@@ -143,6 +144,10 @@ def test_records_are_read_by_folded_names_and_json_types(spark, tmp_path):
         *[(3, n, None, None, None) for n in (1, 2, 3)],
         (3, 4, "1", 5, None),
         (4, 1, "ã", None, None),
+        (7, 1, None, None, None),
+        (7, 2, 'a"b', None, None),
+        (7, 3, None, None, None),
+        (7, 4, "1", 5, None),
     ]
     unreadable = spark.read.parquet(f"{tmp_path}/reports/unreadable_pages")
     assert rows_of(unreadable, "response_id") == [(5,), (6,)]
