@@ -106,6 +106,15 @@ def row_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.ndar
     return sums
 
 
+def merge_leaders(leaders: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Join the groups of linked positions. ``leaders`` names the first position of each group."""
+    while (apart := leaders[first] != leaders[second]).any():
+        first, second = leaders[first[apart]], leaders[second[apart]]
+        np.minimum.at(leaders, np.maximum(first, second), np.minimum(first, second))
+        while (leaders[leaders] != leaders).any():
+            leaders[:] = leaders[leaders]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of integers, by the SplitMix64 generator's output function."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from demandloom.llm.batches import ranges
+from demandloom.llm.batches import merge_leaders, ranges
 
 LANES = 64
 _ALL = np.uint64(2**64 - 1)
@@ -25,11 +25,7 @@ def linked_leaders(fingerprints: np.ndarray, bucket_ends: np.ndarray, radius: in
     """
     leaders = np.arange(len(fingerprints))
     for first, second in close_pairs(fingerprints, bucket_ends, radius):
-        while (apart := leaders[first] != leaders[second]).any():
-            first, second = leaders[first[apart]], leaders[second[apart]]
-            np.minimum.at(leaders, np.maximum(first, second), np.minimum(first, second))
-            while (leaders[leaders] != leaders).any():
-                leaders = leaders[leaders]
+        merge_leaders(leaders, first, second)
     return leaders
 
 

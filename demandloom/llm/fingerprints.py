@@ -11,12 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm import batches
 from demandloom.llm.batches import sliced_udf
 from demandloom.llm.components import connected_components, with_roots
+from demandloom.llm.edit_distance import PAIRS_AT_ONCE, EditDistances
 from demandloom.llm.edit_embedding import band_keys, fingerprints, length_class, likeness
 from demandloom.llm.rows import Keep, column, pack, text_of, unpack
 from demandloom.operators.joins import lookup_join
@@ -25,7 +26,8 @@ from demandloom.sources.storage import materialize
 
 # A walk is sequential, so it pays to take many texts side by side.
 _SLICE_BYTES = 20 * batches.MEGABYTE
-_MEMBERS_PER_TILE = 256
+# A longer text takes several places in a tile, which bounds the tile's memory.
+_CHARS_PER_PLACE = 8192
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,13 @@ class EditSearch:
     """Texts link within ``max_edits`` edits, if that is at most ``max_share`` of the shorter.
 
     Banding finds about nine in ten pairs up to the default, and only half of those up to twice it.
+    ``tile_size`` is about how many texts are verified against as many at once; it changes no link.
     """
 
     max_edits: int = 32
     max_share: float = 0.1
     seed: int = 42
+    tile_size: int = 512
 
     def allowance(self, lengths):
         """The edits allowed between a text of this length and a longer one."""
@@ -69,7 +73,7 @@ def fingerprint_documents(
         for label, other in zip(against, theirs):
             classes = length_class(np.maximum(lengths[own], lengths[other]))
             shared = band_keys(prints.take(own), classes) == band_keys(prints.take(other), classes)
-            candidates = pa.array(own, mask=~shared.any(axis=1)), other
+            candidates = [pa.array(side, mask=~shared.any(axis=1)) for side in (own, other)]
             fields[f"{label}_fingerprint"] = prints.take(other)
             fields[f"near_{label}"] = likeness(prints.take(own), prints.take(other))
             fields[f"{label}_edits"] = _verify(*map(distinct.take, candidates), search)
@@ -97,7 +101,8 @@ def edit_distance_groups(
     Every link is true. Banding finds nearly all pairs with a few edits and fewer as edits scatter,
     and whatever it finds is followed up: no bucket is capped. Exact copies are collapsed first. In
     a bucket, all are then held against its first member, which settles any number of near copies
-    in linear time. Only members that are still in different groups remain to be compared.
+    in linear time. Members that are still in different groups meet in tiles. That work is
+    quadratic only in texts that share bands and yet lie too far apart to link.
     """
 
     def bands(texts: pa.Array) -> pa.Array:
@@ -122,58 +127,27 @@ def edit_distance_groups(
     wanted = members.select("digest").distinct()
     texts = materialize(lookup_join(texts, wanted, ["digest"], "semi", count_on=rows).distinct())
     groups = connected_components(_links(members.select("digest", "first"), texts, search))
-    remaining = _links(_across_groups(with_roots(members, "digest", groups)), texts, search)
-    groups = connected_components(groups.union(remaining))
+    crowds = _crowds(with_roots(members.where("n > 2"), "digest", groups), texts)
+    groups = connected_components(groups.union(_links_in_tiles(crowds, texts, search)))
 
     rows = materialize(with_roots(rows.drop("bands"), "digest", groups))
     smallest = rows.groupBy("root").agg(F.min("key").alias("class_id"))
     return unpack(lookup_join(rows, smallest, ["root"]), "class_id")
 
 
-def bounded_edit_distance(one: str, other: str, limit: int) -> int | None:
-    """The Levenshtein distance, or None beyond ``limit``.
-
-    Each further edit extends every diagonal as far as the texts agree (Ukkonen, 1985), so long
-    texts with few edits cost little more than reading them.
-    """
-    goal = len(other) - len(one)
-    # An edit takes away at most three trigrams and brings in at most three.
-    if abs(goal) > limit or np.abs(_trigram_counts(one) - _trigram_counts(other)).sum() > 6 * limit:
-        return None
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        before, reach = reach.get, {}
-        left = limit - edits
-        for shift in range(max(-edits, goal - left, -len(one)), min(edits, goal + left) + 1):
-            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -2))
-            at, stride = min(at, len(one), len(other) - shift), 1
-            if at < 0 or at + shift < 0:
-                continue
-            while stride:
-                piece = one[at : at + stride]
-                if len(piece) == stride and other.startswith(piece, at + shift):
-                    at, stride = at + stride, 2 * stride
-                else:
-                    stride //= 2
-            reach[shift] = at
-        if reach.get(goal) == len(one):
-            return edits
-    return None
-
-
-def _trigram_counts(text: str) -> np.ndarray:
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.bincount((points[2:] + 37 * points[1:-1] + 1369 * points[:-2]) % 4096, minlength=4096)
+def _verify(ones: pa.Array, others: pa.Array, search: EditSearch) -> pa.Array:
+    """The edit distance of each pair that links. Where both are null there is no candidate."""
+    texts = EditDistances(pa.concat_arrays([ones, others]).fill_null(""))
+    rows = np.arange(len(ones))
+    distances = _linking_distances(texts, rows, rows + len(ones), search)
+    return pa.array(distances, mask=(distances < 0) | np.asarray(ones.is_null()))
 
 
-def _verify(ones: pa.Array, others: pa.Array, search: EditSearch) -> pa.Array:
-    """The edit distance of each pair that links. Where ``ones`` is null there is no candidate."""
-    distances = [None] * len(ones)
-    for row in np.flatnonzero(ones.is_valid()):
-        one, other = ones[row].as_py(), others[row].as_py()
-        limit = int(search.allowance(min(len(one), len(other))))
-        distances[row] = bounded_edit_distance(one, other, limit)
-    return pa.array(distances, pa.int32())
+def _linking_distances(
+    texts: EditDistances, ones: np.ndarray, others: np.ndarray, search: EditSearch
+) -> np.ndarray:
+    shorter = np.minimum(texts.lengths[ones], texts.lengths[others])
+    return texts.within(ones, others, search.allowance(shorter))
 
 
 def _links(candidates: DataFrame, texts: DataFrame, search: EditSearch) -> DataFrame:
@@ -193,22 +167,87 @@ def _links(candidates: DataFrame, texts: DataFrame, search: EditSearch) -> DataF
     return dealt.select("a", "b", distance.alias("edits")).dropna().select("a", "b")
 
 
-def _across_groups(members: DataFrame) -> DataFrame:
-    """Candidates that share a bucket but no group: those outside its largest group with the rest.
+def _crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts in buckets that still hold several groups: ``crowd``, ``bands`` and ``places``.
 
-    A bucket's members are dealt into tiles, so that a large one is shared by many tasks.
+    Near copies share dozens of buckets. Overlapping buckets are therefore taken as one crowd, in
+    which two texts meet once, unless that would make more meetings than the buckets do singly.
     """
     members = materialize(members)
-    sizes = members.groupBy("band", "root").count()
-    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = lookup_join(members, largest, ["band"]).where("root != largest")
-    tiles = F.ceil(F.col("n") / _MEMBERS_PER_TILE)
-    asking = outsiders.select(
-        "band",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("digest").alias("outsider"),
-        F.col("root").alias("own_root"),
+    mixed = members.groupBy("band").agg((F.min("root") != F.max("root")).alias("mixed"))
+    members = materialize(lookup_join(members, mixed.where("mixed"), ["band"], "semi"))
+    regions = connected_components(members.select("digest", "first")).toDF("digest", "region")
+
+    by_text = members.groupBy("digest", "root")
+    by_text = by_text.agg(F.collect_list("band").alias("bands"), F.sum("n").alias("meetings"))
+    places = (1 + F.floor(F.length("text") / _CHARS_PER_PLACE)).alias("places")
+    placed = by_text.join(texts.select("digest", places), "digest").join(regions, "digest", "left")
+    placed = materialize(placed.withColumn("region", F.coalesce("region", "digest")))
+
+    density = placed.groupBy("region").agg((F.count("*") <= F.avg("meetings")).alias("dense"))
+    singly = F.transform("bands", lambda band: F.array(band))
+    shares = F.explode(F.when(F.col("dense"), F.array("bands")).otherwise(singly))
+    crowd = F.when(F.col("dense"), F.xxhash64("region")).otherwise(F.col("bands")[0])
+    shared = lookup_join(placed, density, ["region"]).withColumn("bands", shares)
+    return materialize(shared.select(crowd.alias("crowd"), "digest", "root", "bands", "places"))
+
+
+def _links_in_tiles(crowds: DataFrame, texts: DataFrame, search: EditSearch) -> DataFrame:
+    """Links that connect the groups of each crowd just as all its close candidates would.
+
+    A crowd is dealt into tiles, those outside its largest group first. Each of these meets every
+    tile, while the largest group never meets itself. No row is made for a pair of texts.
+    """
+
+    def n_tiles(places: Column) -> Column:
+        return F.ceil(places / search.tile_size)
+
+    def link_tiles(meeting: pa.Table) -> pa.Table:
+        return _link_meeting(meeting, search)
+
+    sizes = crowds.groupBy("crowd", "root").agg(F.sum("places").alias("places"))
+    layout = sizes.groupBy("crowd").agg(
+        F.max(F.struct("places", "root"))["root"].alias("largest"),
+        n_tiles(F.sum("places") - F.max("places")).alias("outer"),
+        n_tiles(F.max("places")).alias("inner"),
+    )
+    outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("digest")
+    is_outside = F.col("root") != F.col("largest")
+    tiled = lookup_join(crowds, layout, ["crowd"]).select(
+        *crowds.columns,
+        F.when(is_outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner)).alias("tile"),
+        F.when(is_outside, outer + inner).otherwise(outer).alias("n_met"),
     )
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("digest"), tiles))
-    met = asking.join(tiled, ["band", "tile"]).where("root != own_root")
-    return met.select("outsider", "digest")
+    sent = lookup_join(tiled, texts, ["digest"], "inner", count_on=crowds)
+    sent = sent.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+    sent = sent.withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
+    meeting = ["crowd", "low", "high"]
+    dealt = sent.repartition(shuffle_partitions(texts.sparkSession), *meeting)
+    return dealt.groupBy(*meeting).applyInArrow(link_tiles, "a binary, b binary")
+
+
+def _link_meeting(meeting: pa.Table, search: EditSearch) -> pa.Table:
+    """Links between the groups in two tiles. A pair is skipped once its groups have merged."""
+    groups, roots = batches.factorize(meeting["root"].combine_chunks())
+    texts, leaders = EditDistances(meeting["text"].combine_chunks()), np.arange(len(roots))
+    candidates = _sharing_a_band(meeting)
+    for start in range(0, len(candidates), PAIRS_AT_ONCE):
+        ones, others = candidates[start : start + PAIRS_AT_ONCE].T
+        apart = leaders[groups[ones]] != leaders[groups[others]]
+        ones, others = ones[apart], others[apart]
+        linked = _linking_distances(texts, ones, others, search) >= 0
+        batches.merge_leaders(leaders, groups[ones[linked]], groups[others[linked]])
+    merged = np.flatnonzero(leaders != np.arange(len(roots)))
+    return pa.table({"a": roots.take(merged), "b": roots.take(leaders[merged])})
+
+
+def _sharing_a_band(meeting: pa.Table) -> np.ndarray:
+    """The pairs of positions, one in each tile, whose texts have a band in common."""
+    bands = meeting["bands"].combine_chunks()
+    keys, rows = bands.flatten().to_numpy(), batches.owners(bands.offsets.to_numpy())
+    order = np.argsort(keys)
+    shared = np.zeros((len(meeting), len(meeting)), bool)
+    for bucket in np.split(rows[order], np.flatnonzero(np.diff(keys[order])) + 1):
+        shared[bucket[:, None], bucket] = True
+    shared &= meeting["tile"].to_numpy()[:, None] == meeting["met"].to_numpy()
+    return np.argwhere(np.triu(shared, 1))

@@ -73,7 +73,7 @@ def judge_urls(
     winners = candidates.groupBy("host", "path").agg(F.max(confirmed).alias("winner"))
     decided = winners.select("host", "path", "winner.expression", "winner.verdict")
     return unpack(
-        salted_join(located, decided.hint("merge"), ["host", "path"]),
+        salted_join(located, decided, ["host", "path"]),
         "host",
         "path",
         rule=F.col("expression"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,9 @@ from hypothesis import strategies as st
 
 from demandloom.llm import edit_embedding
 from demandloom.llm.batches import scramble
+from demandloom.llm.edit_distance import EditDistances
 from demandloom.llm.edit_embedding import WALKS, fingerprints, likeness, stay_table
-from demandloom.llm.fingerprints import (
-    bounded_edit_distance,
-    edit_distance_groups,
-    fingerprint_documents,
-)
+from demandloom.llm.fingerprints import EditSearch, edit_distance_groups, fingerprint_documents
 from demandloom.llm.queries import edit_distance_classes
 from demandloom.operators.frames import literal_table
 from tests.llm import brute_force
@@ -72,10 +70,18 @@ def test_likeness_falls_with_the_edit_distance_and_survives_a_shift():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 15))
-def test_the_bounded_distance_is_levenshteins(one, other, limit):
-    exact = brute_force.edit_distance(one, other)
-    assert bounded_edit_distance(one, other, limit) == (exact if exact <= limit else None)
+@given(st.lists(st.text("abé", max_size=14), min_size=2, max_size=4))
+def test_the_bounded_distance_is_levenshteins(texts):
+    ones, others, limits = np.array([*product(range(len(texts)), range(len(texts)), range(16))]).T
+    table = np.array([[brute_force.edit_distance(a, b) for b in texts] for a in texts])
+    exact, found = table[ones, others], EditDistances(pa.array(texts)).within(ones, others, limits)
+    assert found.tolist() == np.where(exact <= limits, exact, -1).tolist()
+
+
+def test_very_long_texts_are_verified_whole():
+    texts = ["x" * 500_000, "x" * 499_990 + "y😀" + "x" * 9, prose(1, 60_000), prose(1, 60_000)[1:]]
+    found = EditDistances(pa.array(texts)).within(*np.array([[0, 0, 2], [1, 1, 3], [2, 1, 32]]))
+    assert found.tolist() == [2, -1, 1]
 
 
 def test_texts_of_one_row_are_compared_and_verified(spark):
@@ -106,6 +112,33 @@ def test_two_large_groups_that_share_buckets_are_both_complete(spark, as_if_larg
     assert [found[n].class_id for n in range(160)] == [0, 1] * 80
 
 
+def test_tiles_lose_no_link_among_texts_that_barely_link_or_barely_miss(spark):
+    search = EditSearch(max_edits=4, tile_size=16)
+    families = [edited(prose(1, 16), 3, n) for n in range(12)]
+    texts = [edited(families[n % 12], 1 + n // 12 % 4, n) for n in range(96)]
+    # A long drift, whose buckets overlap only with their neighbours.
+    texts.append(prose(2, 12))
+    for n in range(400):
+        texts.append(edited(texts[-1], 4 + n % 2, n).replace("Q", chr(0x400 + n)))
+
+    def bands(text: str) -> set[int]:
+        lengths = np.array([len(text), len(text) + search.allowance(len(text))])
+        prints = fingerprints(pa.array([text] * 2), search.seed)
+        return {*edit_embedding.band_keys(prints, edit_embedding.length_class(lengths)).ravel()}
+
+    banded, expected = [*map(bands, texts)], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if expected[a] != expected[b] and banded[a] & banded[b]:
+            limit = search.allowance(min(len(texts[a]), len(texts[b])))
+            if brute_force.edit_distance(texts[a], texts[b]) <= limit:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if label == high else label for label in expected]
+
+    found = by_id(edit_distance_groups(numbered(spark, texts), search, keep=["doc_id"]))
+    assert 12 < len(set(expected[:96])) < 80
+    assert [found[n].class_id for n in range(len(texts))] == expected
+
+
 def test_exact_copies_in_the_given_corpus_share_a_class(spark, small_dir):
     found, first_of = by_id(edit_distance_classes(spark, small_dir)), {}
     for row in given_rows(small_dir):
