@@ -2,10 +2,14 @@
 
 Each further edit extends every diagonal as far as the texts agree (Ukkonen, 1985), so long texts
 with few edits cost little more than reading them. The diagonals of all pairs advance together.
+That work grows with the square of the edits, so pairs with many go on to a table whose columns are
+bit vectors (Myers, 1999).
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +18,10 @@ from demandloom.llm import batches
 PAIRS_AT_ONCE = 1 << 10
 _COMPARISONS_AT_ONCE = 1 << 18
 _UNREACHED = -(1 << 40)
+# Up to this limit, following the diagonals is the faster of the two methods for any length.
+_FEW_EDITS = 48
+_COLUMNS_AT_ONCE = 128
+_PROFILE_BITS = 11
 
 
 class EditDistances:
@@ -27,16 +35,38 @@ class EditDistances:
         """The distance between the texts at each pair of positions, or -1 beyond its limit."""
         distances = np.full(len(ones), -1, np.int32)
         possible = np.flatnonzero(np.abs(self.lengths[ones] - self.lengths[others]) <= limits)
+        patience = np.minimum(limits, np.sqrt(self.lengths[ones]).astype(np.int64) // 4)
+        patience = np.where(limits <= _FEW_EDITS, limits, patience)
         for start in range(0, len(possible), PAIRS_AT_ONCE):
             pairs = possible[start : start + PAIRS_AT_ONCE]
             edits, reach = 0, np.zeros((len(pairs), 1), np.int64)
             while len(pairs):
                 arrived = self._slide(reach, ones[pairs], others[pairs], limits[pairs] - edits)
                 distances[pairs[arrived]] = edits
-                going_on = ~arrived & (limits[pairs] > edits)
+                going_on = ~arrived & (patience[pairs] > edits)
                 edits, pairs, reach = edits + 1, pairs[going_on], _one_more_edit(reach[going_on])
+        for pair in possible[(distances[possible] < 0) & (patience < limits)[possible]]:
+            one, other = self._text(ones[pair]), self._text(others[pair])
+            distances[pair] = _by_bit_vectors(one, other, int(limits[pair]))
         return distances
 
+    def at_least(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """A lower bound of each distance: an edit removes at most three trigrams and adds three."""
+        return np.abs(self._profiles[ones] - self._profiles[others]).sum(axis=1) // 6
+
+    @cached_property
+    def _profiles(self) -> np.ndarray:
+        """A row per text, with the counts of its hashed trigrams."""
+        profiles = np.zeros((len(self.lengths), 1 << _PROFILE_BITS), np.int32)
+        for row, profile in enumerate(profiles):
+            points = self._text(row)
+            hashed = (points[:-2] * 961 + points[1:-1] * 31 + points[2:]) * np.uint32(0x9E3779B1)
+            profile[:] = np.bincount(hashed >> 32 - _PROFILE_BITS, minlength=len(profile))
+        return profiles
+
+    def _text(self, row: int) -> np.ndarray:
+        return self._points[self._offsets[row] : self._offsets[row + 1]]
+
     def _slide(
         self, reach: np.ndarray, ones: np.ndarray, others: np.ndarray, edits_left: np.ndarray
     ) -> np.ndarray:
@@ -77,3 +107,44 @@ def _one_more_edit(reach: np.ndarray) -> np.ndarray:
     """How far a substitution, deletion or insertion leads, on one more diagonal at either side."""
     padded = np.pad(reach, ((0, 0), (2, 2)), constant_values=_UNREACHED)
     return np.maximum(np.maximum(padded[:, 1:-1], padded[:, 2:]) + 1, padded[:, :-2])
+
+
+def _by_bit_vectors(one: np.ndarray, other: np.ndarray, limit: int) -> int:
+    """The distance of two texts whose lengths differ by at most ``limit``, or -1 beyond it.
+
+    A column is its value ``corner`` in row ``top``, and the rows below in which it rises or falls.
+    Only rows that a path within the limit can reach are kept. Values never fall along a diagonal,
+    so the search ends as soon as the one that leads to the last cell passes the limit.
+    """
+    other, one = sorted((one, other), key=len)
+    for _ in range(2):
+        common = np.append(one[: len(other)] == other, False).argmin()
+        one, other = one[common:][::-1], other[common:][::-1]
+    distance = gap = len(one) - len(other)
+    slack = (limit - gap) // 2
+    top = bottom = corner = rises = falls = 0
+
+    def value(row: int) -> int:
+        above = (1 << row - top) - 1
+        return corner + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(other), _COLUMNS_AT_ONCE):
+        columns = other[start : start + _COLUMNS_AT_ONCE].tolist()
+        stop = start + len(columns)
+        first, last = max(start - slack, 0), min(stop + gap + slack, len(one))
+        rises |= (1 << last - bottom) - 1 << bottom - top
+        corner, rises, falls = value(first), rises >> first - top, falls >> first - top
+        top, bottom, rows = first, last, (1 << last - first) - 1
+
+        symbols = list(set(columns))
+        equal = np.packbits(np.uint32(symbols)[:, None] == one[top:bottom], 1, "little")
+        matches = {s: int.from_bytes(bits, "little") for s, bits in zip(symbols, equal)}
+        for symbol in columns:
+            match = matches[symbol] | falls
+            level = ((match & rises) + rises ^ rises) | match
+            grows = (falls | (level | rises) ^ rows) << 1 | 1
+            rises, falls = (rises & level) << 1 | (level | grows) ^ rows, grows & level
+        corner, rises, falls = corner + len(columns), rises & rows, falls & rows
+        if (distance := value(stop + gap)) > limit:
+            return -1
+    return distance

@@ -19,6 +19,7 @@ from demandloom.llm.batches import sliced_udf
 from demandloom.llm.components import connected_components, with_roots
 from demandloom.llm.edit_distance import PAIRS_AT_ONCE, EditDistances
 from demandloom.llm.edit_embedding import band_keys, fingerprints, length_class, likeness
+from demandloom.llm.gram_bands import gram_band_keys
 from demandloom.llm.rows import Keep, column, pack, text_of, unpack
 from demandloom.operators.joins import lookup_join
 from demandloom.session import shuffle_partitions
@@ -32,20 +33,38 @@ _CHARS_PER_PLACE = 8192
 
 @dataclass(frozen=True)
 class EditSearch:
-    """Texts link within ``max_edits`` edits, if that is at most ``max_share`` of the shorter.
+    """Texts link if their edits are at most ``max_share`` of the shorter, however long it is.
 
-    Banding finds about nine in ten pairs up to the default, and only half of those up to twice it.
+    ``max_edits`` adds an absolute limit for callers who want one. Up to the default share, banding
+    finds over nine in ten pairs whose edits lie in runs or scatter at random.
     ``tile_size`` is about how many texts are verified against as many at once; it changes no link.
     """
 
-    max_edits: int = 32
+    max_edits: int | None = None
     max_share: float = 0.1
     seed: int = 42
     tile_size: int = 512
 
     def allowance(self, lengths):
         """The edits allowed between a text of this length and a longer one."""
-        return np.minimum(self.max_edits, np.floor(self.max_share * lengths)).astype(np.int64)
+        edits = np.floor(self.max_share * lengths).astype(np.int64)
+        return edits if self.max_edits is None else np.minimum(self.max_edits, edits)
+
+    def bands(self, texts: pa.Array) -> pa.Array:
+        """Each text's bands of walks and of grams, for all lengths that it may link up to."""
+        lengths = pc.utf8_length(texts).to_numpy()
+        longest, lowest = lengths + self.allowance(lengths), length_class(lengths)
+        n_classes = length_class(longest) - lowest + 1
+        offsets = batches.offsets_of(n_classes)
+        prints = fingerprints(texts, self.seed).take(batches.owners(offsets))
+        walked = band_keys(prints, batches.ranges(lowest, n_classes))
+        rows = []
+        for row in range(len(texts)):
+            points = batches.code_points(texts[row : row + 1])[0]
+            octaves = range((len(points) + 1).bit_length() - 1, int(longest[row] + 1).bit_length())
+            grams = [gram_band_keys(points, octave, self.seed) for octave in octaves]
+            rows.append(np.concatenate([*walked[offsets[row] : offsets[row + 1]], *grams]))
+        return pa.array(rows, pa.list_(pa.int64()))
 
 
 def fingerprint_documents(
@@ -60,23 +79,20 @@ def fingerprint_documents(
 
     ``against`` maps a label to such a column, like an earlier revision. For each label there come
     ``<label>_fingerprint``; the likeness ``near_<label>``, from 0 to 1; and ``<label>_edits``, the
-    exact edit distance if the two share a band and are close enough to link, else null.
+    exact edit distance if the two are close enough to link, else null. Every such pair is verified.
     """
     against = dict(against or {})
 
     def embed_and_compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
         numbers, distinct = batches.factorize(pa.concat_arrays([texts, *others]))
         prints = fingerprints(distinct, search.seed)
-        lengths = pc.utf8_length(distinct).to_numpy()
         own, *theirs = numbers.reshape(1 + len(others), len(texts))
         fields = {"fingerprint": prints.take(own)}
-        for label, other in zip(against, theirs):
-            classes = length_class(np.maximum(lengths[own], lengths[other]))
-            shared = band_keys(prints.take(own), classes) == band_keys(prints.take(other), classes)
-            candidates = [pa.array(side, mask=~shared.any(axis=1)) for side in (own, other)]
+        for label, other, other_texts in zip(against, theirs, others):
             fields[f"{label}_fingerprint"] = prints.take(other)
             fields[f"near_{label}"] = likeness(prints.take(own), prints.take(other))
-            fields[f"{label}_edits"] = _verify(*map(distinct.take, candidates), search)
+            pairs = batches.slices(2 * batches.MEGABYTE, texts, other_texts)
+            fields[f"{label}_edits"] = pa.concat_arrays([_verify(*pair, search) for pair in pairs])
         return batches.struct_of(**fields)
 
     types = {"fingerprint": "string"}
@@ -98,21 +114,15 @@ def edit_distance_groups(
 ) -> DataFrame:
     """Add ``class_id``: the smallest key that verified links reach, null if all of them are null.
 
-    Every link is true. Banding finds nearly all pairs with a few edits and fewer as edits scatter,
-    and whatever it finds is followed up: no bucket is capped. Exact copies are collapsed first. In
-    a bucket, all are then held against its first member, which settles any number of near copies
-    in linear time. Members that are still in different groups meet in tiles. That work is
-    quadratic only in texts that share bands and yet lie too far apart to link.
+    Every link is true. Banding finds nearly all pairs within the allowance, and whatever it finds
+    is followed up: no bucket is capped. Exact copies are collapsed first. In a bucket, all are then
+    held against its first member, which settles any number of near copies in linear time. Members
+    that are still in different groups meet in tiles. That work is quadratic only in texts that
+    share bands and yet lie too far apart to link.
     """
 
     def bands(texts: pa.Array) -> pa.Array:
-        lengths = pc.utf8_length(texts).to_numpy()
-        lowest = length_class(lengths)
-        n_classes = length_class(lengths + search.allowance(lengths)) - lowest + 1
-        offsets = batches.offsets_of(n_classes)
-        prints = fingerprints(texts, search.seed).take(batches.owners(offsets))
-        keys = band_keys(prints, batches.ranges(lowest, n_classes))
-        return pa.ListArray.from_arrays(offsets * keys.shape[1], keys.ravel())
+        return search.bands(texts)
 
     digest = F.unhex(F.sha2(text_of(text), 256)).substr(1, 16)
     banded = sliced_udf(bands, "array<long>", _SLICE_BYTES)(text_of(text))
@@ -235,6 +245,9 @@ def _link_meeting(meeting: pa.Table, search: EditSearch) -> pa.Table:
         ones, others = candidates[start : start + PAIRS_AT_ONCE].T
         apart = leaders[groups[ones]] != leaders[groups[others]]
         ones, others = ones[apart], others[apart]
+        shorter = np.minimum(texts.lengths[ones], texts.lengths[others])
+        possible = texts.at_least(ones, others) <= search.allowance(shorter)
+        ones, others = ones[possible], others[possible]
         linked = _linking_distances(texts, ones, others, search) >= 0
         batches.merge_leaders(leaders, groups[ones[linked]], groups[others[linked]])
     merged = np.flatnonzero(leaders != np.arange(len(roots)))

@@ -51,7 +51,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def edit_distance_classes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's class of texts that lie a few verified character edits apart."""
+    """Each document's class of texts whose verified edits are at most a tenth of their length."""
     return edit_distance_groups(read_documents(spark, input_dir), keep=["doc_id"])
 
 

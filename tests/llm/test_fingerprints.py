@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -105,11 +106,52 @@ def test_planted_copies_are_found_and_strangers_stay_apart(spark):
     assert all(found[n].class_id == n for n in [*range(100), *range(200, 300)])
 
 
-def test_two_large_groups_that_share_buckets_are_both_complete(spark, as_if_large):
+def test_the_allowance_grows_with_the_length(spark):
+    originals = [prose(n, 200 + 60 * n) for n in range(20)]
+    copies = [edited(text, len(text) // 14, n) for n, text in enumerate(originals)]
+    too_far = [edited(text, len(text) // 6, n + 20) for n, text in enumerate(originals)]
+    found = by_id(edit_distance_groups(numbered(spark, originals + copies + too_far)))
+    assert [found[n].class_id for n in range(60)] == [*range(20), *range(20), *range(40, 60)]
+
+    rows = [*zip(range(20), originals, copies, too_far)]
+    table = literal_table(spark, rows, "doc_id long, text string, near string, far string")
+    found = by_id(fingerprint_documents(table, against={"near": "near", "far": "far"}))
+    assert all(row.near_edits > 32 and row.far_edits is None for row in found.values())
+    assert found[0].near_edits == brute_force.edit_distance(originals[0], copies[0])
+
+
+@pytest.mark.parametrize("length", [12, 40, 150, 700, 3000, 12_000])
+def test_bands_find_nine_in_ten_pairs_at_the_full_allowance(length):
+    texts = [prose(n, length // 3)[:length] for n in range(100)]
+    copies = [edited(text, length // 10, n) for n, text in enumerate(texts)]
+    ones, others = (EditSearch().bands(pa.array(side)).to_pylist() for side in (texts, copies))
+    assert sum(bool({*one} & {*other}) for one, other in zip(ones, others)) >= 90
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_many_edits_are_counted_exactly_up_to_the_limit(seed):
+    texts = [prose(seed, 100), edited(prose(seed, 100)[9 * seed :], 70, seed) + "😀" * seed]
+    exact, distances = brute_force.edit_distance(*texts), EditDistances(pa.array(texts))
+    ones, others, limits = np.array([[0, 1, 0], [1, 0, 1], [exact - 1, exact, 2 * exact]])
+    assert distances.within(ones, others, limits).tolist() == [-1, exact, exact]
+    assert 0 < distances.at_least(ones, others).max() <= exact
+
+
+@pytest.mark.parametrize(
+    "search, n_words, classes",
+    [
+        (EditSearch(max_edits=32), 30, [0, 1]),
+        (EditSearch(), 30, [0, 0]),
+        (EditSearch(), 500, [0, 1]),
+    ],
+)
+def test_two_large_groups_that_share_buckets_are_both_complete(
+    spark, as_if_large, search, n_words, classes
+):
     body = prose(1, 2500)
-    texts = [f"{body} {prose(2 + n % 2, 30)} {n // 4}" for n in range(160)]
-    found = by_id(edit_distance_groups(numbered(spark, texts), keep=["doc_id"]))
-    assert [found[n].class_id for n in range(160)] == [0, 1] * 80
+    texts = [f"{body} {prose(2 + n % 2, n_words)} {n // 4}" for n in range(160)]
+    found = by_id(edit_distance_groups(numbered(spark, texts), search, keep=["doc_id"]))
+    assert [found[n].class_id for n in range(160)] == classes * 80
 
 
 def test_tiles_lose_no_link_among_texts_that_barely_link_or_barely_miss(spark):
@@ -124,7 +166,8 @@ def test_tiles_lose_no_link_among_texts_that_barely_link_or_barely_miss(spark):
     def bands(text: str) -> set[int]:
         lengths = np.array([len(text), len(text) + search.allowance(len(text))])
         prints = fingerprints(pa.array([text] * 2), search.seed)
-        return {*edit_embedding.band_keys(prints, edit_embedding.length_class(lengths)).ravel()}
+        walked = edit_embedding.band_keys(prints, edit_embedding.length_class(lengths))
+        return {*walked.ravel().tolist(), *search.bands(pa.array([text]))[0].as_py()}
 
     banded, expected = [*map(bands, texts)], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
