@@ -7,11 +7,14 @@ next. Dynamic programming over segment ends therefore chooses boundaries and kin
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
+from demandloom.llm.batches import factorize
 from demandloom.llm.pii.segments import MAX_TOKENS, Candidates
 
 Span = tuple[str, int, int]
@@ -22,6 +25,10 @@ _TABLE_SIZE = 1 << 17
 _TOKENS_AT_ONCE = 1 << 12
 _EXAMPLES_PER_STEP = 100
 _LEARNING_RATE = 0.6
+# Far more than single precision can lose in a segment's score.
+_ROUNDING = 0.01
+
+_log = logging.getLogger(__name__)
 
 
 class SpanModel(NamedTuple):
@@ -35,6 +42,7 @@ class SpanModel(NamedTuple):
 def decode(texts: Sequence[str], model: SpanModel) -> list[list[Span]]:
     """The entities of each text's best labelling, as kind, start and end in code points."""
     candidates = Candidates(texts)
+    _prune(candidates, model)
     tokens, covered, depth = candidates.tokens, candidates.covered, candidates.depth
     shape = len(covered) + 1, len(model.transitions)
     entering = np.tile(model.transitions[OUTSIDE], (shape[0], 1))
@@ -72,7 +80,9 @@ def decode(texts: Sequence[str], model: SpanModel) -> list[list[Span]]:
 def train(examples: Sequence[Example], kinds: Sequence[str], epochs: int = 2) -> SpanModel:
     """Maximize the examples' conditional likelihood by AdaGrad, in their given order.
 
-    A span that is no candidate segment, or that overlaps an earlier one, counts as outside.
+    A span cannot be represented if it has over ``MAX_TOKENS`` tokens, holds a line break, does not
+    start and end with a token, or overlaps an earlier one. Such spans count as outside, and a
+    warning gives their number and the places of the first ten.
     """
     n_labels = len(kinds) + 1
     model = SpanModel(tuple(kinds), np.zeros((_TABLE_SIZE, n_labels)), np.zeros((n_labels,) * 2))
@@ -81,6 +91,18 @@ def train(examples: Sequence[Example], kinds: Sequence[str], epochs: int = 2) ->
         _Lesson(examples[start : start + _EXAMPLES_PER_STEP], model.kinds)
         for start in range(0, len(examples), _EXAMPLES_PER_STEP)
     ]
+    lost = [
+        (number * _EXAMPLES_PER_STEP + example, *span)
+        for number, lesson in enumerate(lessons)
+        for example, span in lesson.lost
+    ]
+    if lost:
+        _log.warning(
+            "%d labelled spans cannot be represented and count as outside. "
+            "The first, as example, kind, start and end: %s",
+            len(lost),
+            lost[:10],
+        )
     for lesson in lessons * epochs:
         weight_slope, step_slope = lesson.gradient(model)
         weight_squares[lesson.used] += weight_slope**2
@@ -100,21 +122,26 @@ class _Lesson:
         self.row, self.length = candidates.ending_at(covered)
         last = covered[self.row]
         features = candidates.features(last, self.length, _TABLE_SIZE)
-        self.used, self.features = np.unique(features, return_inverse=True)
+        is_used = np.bincount(features.ravel()) > 0
+        self.used = np.flatnonzero(is_used)
+        places = (np.cumsum(is_used) - 1).astype(np.min_scalar_type(len(self.used)))
+        self.features = places[features]
 
         bounds = zip(tokens.start[last + 1 - self.length].tolist(), tokens.end[last].tolist())
         number_of = {pair: number for number, pair in enumerate(bounds)}
         self.true_segments = np.zeros((len(last), len(kinds) + 1))
         labels, begins = np.zeros(len(covered), int), np.ones(len(covered), bool)
-        for origin, (_, spans) in zip(tokens.text_starts.tolist(), examples):
-            for kind, start, end in spans:
-                if (number := number_of.get((origin + start, origin + end))) is None:
+        self.lost = []
+        for example, origin in enumerate(tokens.text_starts.tolist()):
+            for kind, start, end in examples[example][1]:
+                if (number := number_of.get((origin + start, origin + end))) is not None:
+                    stop = self.row[number] + 1
+                    first = stop - self.length[number]
+                if number is None or labels[first:stop].any():
+                    self.lost.append((example, (kind, start, end)))
                     continue
-                stop = self.row[number] + 1
-                first = stop - self.length[number]
-                if not labels[first:stop].any():
-                    labels[first:stop], begins[first + 1 : stop] = kinds.index(kind) + 1, False
-                    self.true_segments[number, labels[first]] = 1
+                labels[first:stop], begins[first + 1 : stop] = kinds.index(kind) + 1, False
+                self.true_segments[number, labels[first]] = 1
         self.true_steps = np.zeros((len(kinds) + 1,) * 2)
         np.add.at(self.true_steps, (np.roll(labels, 1)[begins], labels[begins]), 1)
 
@@ -153,6 +180,63 @@ class _Lesson:
         return slope, self.true_steps - expected_steps
 
 
+def _prune(candidates: Candidates, model: SpanModel) -> None:
+    """Drop the segments that this model's weights keep out of every best labelling.
+
+    A segment's gain is the most that it scores above leaving its tokens outside, between any two
+    labels. If that is negative for all kinds, every labelling is better without it. The gain is a
+    sum of parts for its first token, its last token and its form, each of which is computed once.
+    """
+    size, steps = len(model.weights), model.transitions
+    weights = model.weights[:, 1:].astype(np.float32)
+
+    def score(features: np.ndarray) -> np.ndarray:
+        total = weights.take(features[0], axis=0)
+        for slots in features[1:]:
+            total += weights.take(slots, axis=0)
+        return total
+
+    def peak(scores: np.ndarray) -> np.ndarray:
+        return reduce(np.maximum, scores.T, np.full(len(scores), -np.inf, np.float32))
+
+    entering = (steps[:, 1:] - steps[:, [OUTSIDE]]).max(axis=0)
+    leaving = (steps[1:] - steps[OUTSIDE]).max(axis=1)
+    is_break = candidates.tokens.is_break
+    at = np.flatnonzero(~is_break)
+    line_end = np.flatnonzero(is_break)[np.cumsum(is_break)[at]]
+    starts = score(candidates.start_features(at, size)) + (entering + leaving).astype(np.float32)
+    ends = score(candidates.end_features(at, size))
+
+    # Equal forms stay equal when they are shortened, so one sample of each is all that goes on.
+    forms = samples = np.arange(len(at))
+    shortest, longest = np.ones(len(is_break), np.int64), np.zeros(len(is_break), np.int64)
+    lengths = range(candidates.longest.max(initial=0), 0, -1)
+    for length in lengths:
+        if length in (lengths[0], 1):
+            heads = starts + score(candidates.head_features(at, np.array([length == 1]), size))
+            tails = ends + score(candidates.tail_features(at, np.array([length == 1]), size))
+            best_head, best_tail = peak(heads), peak(tails)
+        stop = np.minimum(at[samples] + length, line_end[samples])
+        merged, distinct = factorize(candidates.forms(at[samples], stop))
+        chosen = np.zeros(len(distinct), np.int64)
+        chosen[merged] = samples
+        forms, samples = merged.astype(np.int64)[forms], chosen
+
+        whole = np.flatnonzero(at[samples] + length <= line_end[samples])
+        first = at[samples[whole]]
+        by_form = np.full((len(samples), weights.shape[1]), -np.inf, np.float32)
+        by_form[whole] = score(candidates.form_features(first, first + length, size))
+
+        n = len(at) - length + 1
+        needed = float((length - 1) * steps[OUTSIDE, OUTSIDE]) - _ROUNDING
+        bound = best_head[:n] + best_tail[length - 1 :] + peak(by_form)[forms[:n]]
+        hopeful = np.flatnonzero(bound >= needed)
+        gains = heads[hopeful] + tails[hopeful + length - 1] + by_form[forms[hopeful]]
+        last = at[hopeful[peak(gains) >= needed]] + length - 1
+        shortest[last], longest[last] = length, np.maximum(longest[last], length)
+    candidates.restrict(shortest, longest)
+
+
 def _segment_scores(
     weights: np.ndarray, features: np.ndarray, row: np.ndarray, length: np.ndarray, n_tokens: int
 ) -> np.ndarray:

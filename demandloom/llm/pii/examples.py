@@ -37,7 +37,7 @@ FORMATS = {
     ),
     "ssn": "###-##-####",
     "iban": "^^## #### #### #### #### #{2-4}|^^## ^^^^ #### #### #### ##|^^#{18-22}",
-    "secret": "AKIA?{16-16}|ghp_*{36-36}|sk-*{24-48}|xoxb-#{11-12}-*{24-24}",
+    "secret": "AKIA?{16-16}|AKIA^{16-16}|ghp_*{36-36}|sk-*{24-48}|xoxb-#{11-12}-*{24-24}",
     "address": "#{1-4} <Word> <street>|#{1-4} <Word> <Word> <street>",
 }
 # Kinds that are personal only after a cue: the cues, and the formats of what follows them.
@@ -48,7 +48,7 @@ CUED = {
     ),
     "name": (
         ("Mr. ", "Mrs. ", "Ms ", "Mr ", "Mrs ", "Dr. ", "Prof. ", "Mme ", "Frau ", "Sra. ")
-        + ("my name is ", "Name: "),
+        + ("Herr ", "Sr. ", "my name is ", "Name: "),
         "<Word>|<Word> <Word>|<Word> <Word>|<Word> <Word>-<Word>|<Word> ^. <Word>",
     ),
 }
@@ -61,7 +61,7 @@ HARMLESS = (
     "the name of <Word>|name <word>|a token of|the secret <word>|password <word>|token <word>|"
     "<not_card>|<not_card>|#{3-3}9.<octet>.<octet>.<octet>|<octet>.3##.<octet>.9##|+#{1-3}|"
     "<word>=#{1-3}|#{2-3} ms|<word> @ #{1-2}|#{1-3} + #{1-3} - #{1-3}|#{1-3} / #{1-2} = #.#|"
-    "x = #{1-4} + #{1-4}|#{2-4} - #{2-4}|<common> <word> dot <common>|at the dot"
+    "x = #{1-4} + #{1-4}|#{2-4} - #{2-4}|<common> <word> dot <common>|at the dot|^{4-24}"
 )
 KINDS = (*FORMATS, "name")
 
@@ -108,6 +108,7 @@ def _line(rng: random.Random) -> Example:
 
 def _filler(rng: random.Random, plain: bool = False) -> str:
     forms = ["<word> ", "<common> "] + ([] if plain else ["<Word> ", "<word>. ", "<word>, "])
+    forms = forms * 3 + ([] if plain else ["<sign> "])
     return _fill("".join(rng.choices(forms, k=rng.randint(plain, 3))), rng)
 
 
@@ -123,6 +124,8 @@ def _fill(pattern: str, rng: random.Random) -> str:
                 return word if part == "word" else word.capitalize()
             case "common":
                 return rng.choice(_COMMON_WORDS)
+            case "sign":
+                return rng.choice(string.punctuation)
             case "tld":
                 return rng.choice(("com", "com", "org", "net", "edu", "de", "fr", "io"))
             case "street":

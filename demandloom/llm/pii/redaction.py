@@ -6,9 +6,7 @@ import functools
 from bisect import bisect_right
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ from demandloom.llm.pii import crf
 from demandloom.llm.pii.crf import Span, SpanModel
 from demandloom.llm.pii.examples import KINDS, generated_examples
 from demandloom.llm.pii.patterns import PATTERN_KINDS, pattern_spans
-from demandloom.llm.pii.segments import ANCHOR_PATTERN
 from demandloom.llm.rows import Keep, column, pack, text_of, unpack
 
 DEFAULT_EXAMPLES = 10_000
+_SLICE_BYTES = batches.MEGABYTE // 4
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -63,7 +61,8 @@ def find_personal_data(
         )
 
     spans = "array<struct<kind: string, start: int, end: int>>"
-    search = batches.sliced_udf(personal_spans, f"pattern_spans {spans}, spans {spans}")
+    fields = f"pattern_spans {spans}, spans {spans}"
+    search = batches.sliced_udf(personal_spans, fields, _SLICE_BYTES)
     found = pack(docs, keep, found=search(text_of(text)))
     return unpack(found.select("row", "found.*"), "pattern_spans", "spans")
 
@@ -84,8 +83,8 @@ def redact_personal_data(
             changed[row] = _masked(original, spans) if spans else None
         return pa.array(changed, pa.string())
 
-    masked = F.coalesce(batches.sliced_udf(masked_texts, "string")(text_of(text)), column(text))
-    return docs.withColumn(text, masked)
+    masked = batches.sliced_udf(masked_texts, "string", _SLICE_BYTES)(text_of(text))
+    return docs.withColumn(text, F.coalesce(masked, column(text)))
 
 
 def spans_as_text(spans: Column) -> Column:
@@ -95,15 +94,14 @@ def spans_as_text(spans: Column) -> Column:
 
 
 def _search(texts: pa.Array, model: SpanModel):
-    """Yield row, text, pattern spans and all spans, for the rows that hold an anchor at all."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, ANCHOR_PATTERN))
-    anchored = texts.take(rows).to_pylist()
+    """Yield row, text, pattern spans and all spans, for every row."""
+    plain = texts.to_pylist()
     precedence = {kind: rank for rank, kind in enumerate(PATTERN_KINDS)}
 
     def order(span: Span) -> tuple[int, int, int]:
         return span[1], precedence.get(span[0], len(precedence)), span[2]
 
-    for row, text, predicted in zip(rows, anchored, crf.decode(anchored, model)):
+    for row, (text, predicted) in enumerate(zip(plain, crf.decode(plain, model))):
         matched = sorted(pattern_spans(text), key=order)
         starts = [start for _, start, _ in matched]
         reach = [0, *accumulate((end for _, _, end in matched), max)]

@@ -1,8 +1,8 @@
 """Candidate segments of a text and their whole-span features.
 
-A token is a run of letters and digits, or one other sign. Plain prose holds no candidate: a segment
-must include an anchor, which is a token with a digit, an @, the word "dot", or one that closely
-follows a cue such as "Mrs". Stretches of tokens that candidates cover are decoded independently.
+A token is a run of letters and digits, or one other sign. Every run of up to ``MAX_TOKENS`` tokens
+within a line is a candidate. Whether it holds an anchor (a digit, an @ or the word "dot") and
+whether it closely follows a cue such as "Mrs" are features, which a model weighs like any other.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from demandloom.llm import batches
 from demandloom.llm.batches import offsets_of, scramble
 
 MAX_TOKENS = 16
-MAX_PLAIN_WORDS = 7
-CUES = "mr mrs ms dr prof mme sra frau name password passwd secret token".split()
-ANCHOR_PATTERN = rf"[0-9@]|(?i:\b(?:dot|{'|'.join(CUES)})\b)"
+CUES = "mr mrs ms dr prof mme sr sra herr frau name password passwd secret token".split()
 _CUE_REACH = 3
 
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _SIGN = (1 << bit for bit in range(5))
@@ -79,7 +77,7 @@ class Candidates:
 
     Token t ends candidates of ``shortest[t]`` to ``longest[t]`` tokens. ``covered`` lists the
     tokens that are decoded, and ``depth`` the place of each in its stretch. A stretch ends with a
-    token that no candidate covers.
+    token that no candidate covers, so stretches are decoded independently.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -88,23 +86,13 @@ class Candidates:
         at = np.arange(len(tokens.start))
         is_at_sign = tokens.coarse == ord("@") << 8
         anchors = (tokens.flags & _DIGIT > 0) | is_at_sign | (tokens.word == dot)
-        is_cue = np.isin(tokens.word, cues)
+        is_cue, self._cued = np.isin(tokens.word, cues), np.zeros(len(at), bool)
         for distance in range(1, _CUE_REACH + 1):
-            anchors[distance:] |= is_cue[:-distance]
+            self._cued[distance:] |= is_cue[:-distance]
             is_cue[:-distance] &= ~tokens.is_break[distance:]
 
-        words_before = offsets_of(tokens.flags & (_DIGIT | _SIGN) == 0)
-        wordy = at + 1 - np.searchsorted(words_before, words_before[1:] - MAX_PLAIN_WORDS)
         in_line = at - np.maximum.accumulate(np.where(tokens.is_break, at, 0))
-        self.longest = np.minimum(np.minimum(wordy, in_line), MAX_TOKENS)
-        self.shortest = at + 1 - np.maximum.accumulate(np.where(anchors, at, -MAX_TOKENS))
-
-        ends = np.flatnonzero(self.shortest <= self.longest)
-        opened = np.bincount(ends + 1 - self.longest[ends], minlength=len(at))
-        inside = np.cumsum(opened - np.bincount(ends + 1, minlength=len(at))) > 0
-        follows = np.roll(inside, 1)
-        self.covered = np.flatnonzero(inside | follows)
-        self.depth = (at - np.maximum.accumulate(np.where(follows, 0, at)))[self.covered]
+        self.restrict(np.ones_like(at), np.minimum(in_line, MAX_TOKENS))
 
         self._powers = np.cumprod(np.full(len(at) + 1, _BASE))
         inverse = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -116,8 +104,20 @@ class Candidates:
         self._fine_before = self._running_hash(np.where(is_sign, spelled, tokens.fine))
         self._ats_before = offsets_of((tokens.word == spelled_at) | is_at_sign)
         self._glue_before = self._running_hash(tokens.glued)
-        self._words_before, self._gaps_before = words_before, offsets_of(~tokens.glued)
-        self._no_octets_before = offsets_of(tokens.no_octet)
+        self._words_before = offsets_of(tokens.flags & (_DIGIT | _SIGN) == 0)
+        self._gaps_before, self._anchors_before = offsets_of(~tokens.glued), offsets_of(anchors)
+        self._no_octets_before = offsets_of(tokens.no_octet & (tokens.flags & _DIGIT > 0))
+        self._form_before = self._running_hash(spelled * (anchors | is_sign) ^ tokens.fine)
+
+    def restrict(self, shortest: np.ndarray, longest: np.ndarray) -> None:
+        """Keep these lengths at each token, and find the stretches that they cover."""
+        self.shortest, self.longest, at = shortest, longest, np.arange(len(longest))
+        ends = np.flatnonzero(shortest <= longest)
+        opened = np.bincount(ends + 1 - longest[ends], minlength=len(at))
+        inside = np.cumsum(opened - np.bincount(ends + 1, minlength=len(at))) > 0
+        follows = np.roll(inside, 1)
+        self.covered = np.flatnonzero(inside | follows)
+        self.depth = (at - np.maximum.accumulate(np.where(follows, 0, at)))[self.covered]
 
     def ending_at(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that end at the given tokens: the index into ``last``, and the length."""
@@ -126,60 +126,98 @@ class Candidates:
 
     def features(self, last: np.ndarray, length: np.ndarray, table_size: int) -> np.ndarray:
         """A column of hashed features for each segment."""
-        tokens, first, stop = self.tokens, last + 1 - length, last + 1
-        before, after = first - 1, stop
-        earlier, earliest = np.maximum(first - 2, 0), np.maximum(first - 3, 0)
-        earlier = np.where(tokens.is_break[before], before, earlier)
-        earliest = np.where(tokens.is_break[earlier], earlier, earliest)
-        beyond = np.where(tokens.is_break[after], after, after + 1)
+        first, alone = last + 1 - length, length == 1
+        groups = [
+            self.start_features(first, table_size),
+            self.head_features(first, alone, table_size),
+            self.end_features(last, table_size),
+            self.tail_features(last, alone, table_size),
+            self.form_features(first, last + 1, table_size),
+        ]
+        return np.concatenate(groups)
+
+    def start_features(self, first: np.ndarray, table_size: int) -> np.ndarray:
+        """The features that all segments with this first token share."""
+        tokens, before = self.tokens, first - 1
+        earlier = np.where(tokens.is_break[before], before, before - 1)
+        earliest = np.where(tokens.is_break[earlier], earlier, earlier - 1)
+        head = tokens.coarse[first]
+        left = tokens.glued[first] * (tokens.coarse[before] * 2 + tokens.glued[before])
+        templates = [
+            (head, left * ~tokens.is_break[before]),
+            (head, self._cued[first]),
+            (tokens.opening[first],),
+            (tokens.word[before],),
+            (tokens.word[earlier],),
+            (tokens.word[earliest],),
+            (tokens.word[before], head),
+            (tokens.word[earlier], tokens.word[before]),
+        ]
+        return _hashed(0, templates, table_size)
+
+    def head_features(self, first: np.ndarray, alone: np.ndarray, table_size: int) -> np.ndarray:
+        """The features of a first token that depend on whether it is the whole segment."""
+        tokens = self.tokens
+        glued = tokens.glued[first + 1] | alone
+        return _hashed(1, [(tokens.fine[first], alone), (tokens.coarse[first], glued)], table_size)
+
+    def end_features(self, last: np.ndarray, table_size: int) -> np.ndarray:
+        """The features that all segments with this last token share."""
+        tokens, after = self.tokens, last + 1
+        beyond, tail = np.where(tokens.is_break[after], after, after + 1), tokens.coarse[last]
+        right = tokens.glued[after] * (tokens.coarse[after] * 2 + tokens.glued[beyond])
+        right *= ~tokens.is_break[after]
+        templates = [(tail, right), (tokens.word[last],), (tail, tokens.coarse[after])]
+        return _hashed(2, templates, table_size)
+
+    def tail_features(self, last: np.ndarray, alone: np.ndarray, table_size: int) -> np.ndarray:
+        """The features of a last token that depend on whether it is the whole segment."""
+        tokens = self.tokens
+        glued, previous = tokens.glued[last] | alone, tokens.word[last - 1 + alone]
+        return _hashed(3, [(tokens.fine[last], glued), (previous,)], table_size)
 
-        def sequence(running: np.ndarray, start: np.ndarray) -> np.ndarray:
-            return (running[stop] - running[start]) * self._inverse_powers[start]
+    def forms(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """A hash per segment of all that ``form_features`` looks at. Prose has few forms."""
+        spacing = self._sequence(self._glue_before, first + 1, stop)
+        return self._sequence(self._form_before, first, stop) + (spacing << 1)
+
+    def form_features(self, first: np.ndarray, stop: np.ndarray, table_size: int) -> np.ndarray:
+        """The features that depend on all tokens of a segment."""
 
         def total(running: np.ndarray) -> np.ndarray:
             return running[stop] - running[first]
 
-        spacing = sequence(self._glue_before, first + 1)
-        coarse, fine = sequence(self._coarse_before, first), sequence(self._fine_before, first)
+        tokens, spacing = self.tokens, self._sequence(self._glue_before, first + 1, stop)
+        coarse = self._sequence(self._coarse_before, first, stop)
         low, high = tokens.digits_before[first], tokens.digits_before[stop]
-        n_digits = np.minimum(high - low, 24)
         luhn = (tokens.luhn_before[high % 2, high] - tokens.luhn_before[high % 2, low]) % 10 == 0
         n_words = total(self._words_before)
-        n_gaps = self._gaps_before[stop] - self._gaps_before[first + 1]
-        head, tail = tokens.coarse[first], tokens.coarse[last]
-        left = tokens.glued[first] * (tokens.coarse[before] * 2 + tokens.glued[before])
-        right = tokens.glued[after] * (tokens.coarse[after] * 2 + tokens.glued[beyond])
-        left, right = left * ~tokens.is_break[before], right * ~tokens.is_break[after]
         templates = [
-            (length,),
-            (fine, spacing),
+            (stop - first,),
+            (self._sequence(self._fine_before, first, stop), spacing),
             (coarse, spacing),
             (coarse, total(self._no_octets_before) > 0),
-            (n_digits, luhn, n_words),
-            (n_words, n_gaps),
+            (np.minimum(high - low, 24), luhn, n_words),
+            (n_words, self._gaps_before[stop] - self._gaps_before[first + 1]),
             (total(self._ats_before),),
-            (tokens.fine[first], length == 1),
-            (tokens.fine[last], tokens.glued[last] | (length == 1)),
-            (head, tokens.glued[first + 1] | (length == 1)),
-            (head, left),
-            (tail, right),
-            (tokens.opening[first],),
-            (tokens.word[last],),
-            (tokens.word[np.maximum(last - 1, first)],),
-            (tokens.word[before],),
-            (tokens.word[earlier],),
-            (tokens.word[earliest],),
-            (tokens.word[before], head),
-            (tokens.word[earlier], tokens.word[before]),
-            (tail, tokens.coarse[after]),
+            (total(self._anchors_before) > 0,),
         ]
-        hashed = np.zeros((len(templates), len(last)), np.uint64)
-        for number, parts in enumerate(templates):
-            hashed[number] = number << 56
-            for part in parts:
-                hashed[number] = scramble(hashed[number] ^ part.astype(np.uint64))
-        return (hashed % np.uint64(table_size)).astype(np.int64)
+        return _hashed(4, templates, table_size)
+
+    def _sequence(self, running: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (running[stop] - running[start]) * self._inverse_powers[start]
 
     def _running_hash(self, values: np.ndarray) -> np.ndarray:
         """Prefix sums from which the polynomial hash of any run of tokens follows."""
         return np.append(np.uint64(0), np.cumsum(scramble(values) * self._powers[:-1]))
+
+
+def _hashed(group: int, templates: Sequence[tuple], table_size: int) -> np.ndarray:
+    """A row of slots in the table of weights for each template."""
+    slots = np.zeros((len(templates), len(templates[0][0])), np.int64)
+    for number, parts in enumerate(templates):
+        hashed = np.uint64(group << 60 | number << 56)
+        for part in parts:
+            hashed = scramble(hashed ^ part.astype(np.uint64))
+        slots[number] = (hashed >> 32) * np.uint64(table_size) >> 32
+    return slots
