@@ -1,21 +1,28 @@
 """A bitwise language model by logistic context mixing (Mahoney, 2005).
 
-Each bit of a text is predicted once for every context length from 0 to 5 bytes, from counters in a
-hash table. A mixer adds up the predictions' log-odds, with the set of weights that a gate selects
+Each bit of a text is predicted once for every context length from 0 to 5 bytes, from that context's
+own counts. A mixer adds up the predictions' log-odds, with the set of weights that a gate selects
 by how well the long contexts are known. An adaptive map then corrects what is systematically off.
 
 Mixer and map learn online, from each prediction's error. They are frozen for scoring, so that a
 text's score depends on no other text being scored. All that a prediction can see is a gram, a byte
 with the five before it, so equal grams are counted in Spark and handled once.
+
+No two contexts share a counter. Those of up to two bytes are bounded by the alphabet, and are
+broadcast. The longer ones grow with the corpus, so they stay in the table of grams. That is dealt
+into shards by the last three bytes of context, and a shard holds all counts of its long contexts.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,6 +34,8 @@ from demandloom.sources.storage import materialize
 
 LONGEST_CONTEXT = 5
 _ORDERS = np.arange(LONGEST_CONTEXT + 1)[:, None]
+_SHARD_ORDER = 3
+_SHORT, _LONG = _ORDERS[:_SHARD_ORDER], _ORDERS[_SHARD_ORDER:]
 _END = "\n"
 _LEAD_IN = 7
 
@@ -46,67 +55,171 @@ _GRAMS_PER_UPDATE = 1 << 10
 _GRAMS_AT_ONCE = 1 << 12
 
 
+class Counters(NamedTuple):
+    """The keys of bit contexts, and for each how often it saw a 0 and a 1."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 class Mixer(NamedTuple):
-    """A trained model: zeros and ones per slot, weights per gate, and the map's corrections."""
+    """A trained model: each ``gram`` with its count ``n``, and what was learnt from them.
+
+    That is the counters of the short contexts, weights per gate, and the map's corrections.
+    """
 
-    counters: np.ndarray
+    grams: DataFrame
+    n_grams: int
+    short: Counters
     weights: np.ndarray
     corrections: np.ndarray
 
 
-def fit_mixer(texts: DataFrame, table_bits: int = 22) -> Mixer:
+def fit_mixer(texts: DataFrame) -> Mixer:
     """Learn from every row of one column of non-null texts.
 
-    The model takes ``8 * 2**table_bits`` bytes whatever the corpus, which bounds its broadcast.
     Shards of grams are learnt from side by side, and their results are averaged by how certain each
     is. Shards and their order follow from the grams alone, so the model is the same on any cluster.
     """
     spark = texts.sparkSession
     partial_counts = texts.mapInArrow(_count_grams, "gram long, n long")
     grams = materialize(partial_counts.groupBy("gram").agg(F.sum("n").alias("n")))
-    counters = _counters(grams, table_bits)
+    n_grams, short = grams.count(), _short_counters(grams)
 
-    shared = spark.sparkContext.broadcast(counters)
+    shared = spark.sparkContext.broadcast(short)
 
     def learn(shard: pa.Table) -> pa.Table:
         return _learn(shard["gram"].to_numpy(), shard["n"].to_numpy(), shared.value)
 
-    shards = max(math.ceil(grams.count() / _GRAMS_PER_SHARD), 1)
-    dealt = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-    dealt = dealt.repartition(shuffle_partitions(spark), "shard")
+    dealt = _dealt(grams, max(math.ceil(n_grams / _GRAMS_PER_SHARD), 1))
     learnt = dealt.groupBy("shard").applyInArrow(learn, "cell long, value double")
     exact_sum = F.sum(F.col("value").cast("decimal(28, 6)")).cast("double").alias("value")
     totals = learnt.groupBy("cell").agg(exact_sum).toArrow()
     shared.unpersist()
-    return Mixer(counters, *_averaged(totals["cell"].to_numpy(), totals["value"].to_numpy()))
-
-
-def frozen(mixer: Mixer) -> tuple[np.ndarray, ...]:
-    """The arrays that ``code_lengths`` needs, with the counters turned into predictions."""
-    return *_predictions(mixer.counters), mixer.weights, mixer.corrections
-
-
-def code_lengths(
-    words: pa.Array, offsets: np.ndarray, model: tuple[np.ndarray, ...]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of words: the bits that the model needs for it, and its number of bytes."""
-    log_odds, levels, weights, corrections = model
-    bits, n_bytes = [], []
-    for (texts,) in batches.slices(2 * _SLICE_BYTES, batches.join_words(words, offsets)):
-        grams, gram_offsets = _grams(texts)
-        numbers, grams = batches.factorize(grams)
-        costs = np.zeros(len(grams), np.float32)
-        for part in _parts(len(grams), _GRAMS_AT_ONCE):
-            slots, nodes, outcomes = _decisions(grams[part].to_numpy(), len(log_odds))
-            mixed = _mix(log_odds.take(slots), weights, _gates(levels.take(slots[-3:])))
-            refined = mixed + corrections.take(_map_cells(nodes, mixed))
-            surprise = np.logaddexp(0, np.where(outcomes, -refined, refined))
-            costs[part] = surprise.reshape(-1, 8).sum(axis=1) / math.log(2)
-        bits.append(batches.row_sums(costs[numbers], gram_offsets, float))
-        n_bytes.append(np.diff(gram_offsets))
+    averaged = _averaged(totals["cell"].to_numpy(), totals["value"].to_numpy())
+    return Mixer(grams, n_grams, short, *averaged)
+
+
+def scoring_shards(mixer: Mixer) -> int:
+    """Enough shards to keep each small, and to use all tasks even if the model is tiny."""
+    tasks = shuffle_partitions(mixer.grams.sparkSession)
+    return max(math.ceil(mixer.n_grams / _GRAMS_PER_SHARD), tasks)
+
+
+def wanted_grams(texts: pa.Array, n_shards: int) -> list[bytes | None]:
+    """The distinct grams of a block of texts, packed by shard. A shard without any has None."""
+    parts = [pc.unique(_grams(part)[0]) for (part,) in batches.slices(_SLICE_BYTES, texts)]
+    grams, offsets = _by_shard(parts, n_shards)
+    return [_packed(grams[low:high]) if high > low else None for low, high in pairwise(offsets)]
+
+
+def gram_costs(asked: DataFrame, mixer: Mixer, n_shards: int) -> DataFrame:
+    """Answer each row of ``asker``, shard ``number`` and ``wanted`` grams with their ``costs``."""
+    spark = asked.sparkSession
+    shared = spark.sparkContext.broadcast((mixer.short, mixer.weights, mixer.corrections))
+
+    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+        short, weights, corrections = shared.value
+        counts = _ShardCounts(known["gram"].to_numpy(), known["n"].to_numpy(), short)
+        answers, held, n_held = [], [], 0
+        for row, wanted in enumerate(questions["wanted"], 1):
+            held.append(_unpacked(wanted.as_py()))
+            n_held += len(held[-1])
+            if n_held > _GRAMS_HELD or row == len(questions):
+                numbers, grams = batches.factorize(np.concatenate(held))
+                costs = _costs(grams.to_numpy(), counts, weights, corrections)[numbers]
+                bounds = pairwise(batches.offsets_of([*map(len, held)]))
+                answers += [costs[low:high].tobytes() for low, high in bounds]
+                held, n_held = [], 0
+        costs = pa.array(answers, pa.binary())
+        return questions.select(["asker", "number"]).append_column("costs", costs)
+
+    questions = asked.repartition(shuffle_partitions(spark), "number").groupBy("number")
+    met = questions.cogroup(_dealt(mixer.grams, n_shards).groupBy("shard"))
+    return met.applyInArrow(answer, "asker long, number int, costs binary")
+
+
+def code_lengths(texts: pa.Array, costs: bytes, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of a block: the bits that the model needs for it, and its number of bytes.
+
+    ``costs`` are the answers to the block's ``wanted_grams``, in the order of their shards.
+    """
+    parts = []
+    for (part,) in batches.slices(_SLICE_BYTES, texts):
+        grams, offsets = _grams(part)
+        parts.append((*batches.factorize(grams), offsets))
+    wanted = pd.Index(_by_shard([distinct for _, distinct, _ in parts], n_shards)[0])
+    by_gram, bits, n_bytes = np.frombuffer(costs, np.float32).reshape(len(wanted)), [], []
+    for numbers, distinct, offsets in parts:
+        own = by_gram[wanted.get_indexer(distinct.to_numpy())]
+        bits.append(batches.row_sums(own[numbers], offsets, float))
+        n_bytes.append(np.diff(offsets))
     return np.concatenate(bits), np.concatenate(n_bytes)
 
 
+class _ShardCounts:
+    """The counts of all contexts that the grams of one shard can have."""
+
+    def __init__(self, grams: np.ndarray, times: np.ndarray, short: Counters):
+        self._tables = [
+            (orders, pd.Index(keys), np.vstack([counts, [0, 0]]).astype(np.float32))
+            for orders, (keys, counts) in ((_SHORT, short), (_LONG, _tally(grams, times, _LONG)))
+        ]
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """Zeros and ones by order and bit. An unseen context reads the empty row at the end."""
+        found = [
+            counts.take(index.get_indexer(_keys(grams, orders).ravel()), axis=0)
+            for orders, index, counts in self._tables
+        ]
+        return np.concatenate(found).reshape(len(_ORDERS), -1, 2)
+
+
+def _costs(
+    grams: np.ndarray, counts: _ShardCounts, weights: np.ndarray, corrections: np.ndarray
+) -> np.ndarray:
+    """The bits that each gram's byte takes."""
+    costs = np.zeros(len(grams), np.float32)
+    for part in _parts(len(grams), _GRAMS_AT_ONCE):
+        nodes, outcomes = _decisions(grams[part])
+        log_odds, levels = _predictions(counts.of(grams[part]))
+        mixed = _mix(log_odds, weights, _gates(levels))
+        refined = mixed + corrections.take(_map_cells(nodes, mixed))
+        surprise = np.logaddexp(0, np.where(outcomes, -refined, refined))
+        costs[part] = surprise.reshape(-1, 8).sum(axis=1) / math.log(2)
+    return costs
+
+
+def _shards(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    return (batches.scramble(_contexts(grams, _SHARD_ORDER)) % n_shards).astype(np.int32)
+
+
+def _dealt(grams: DataFrame, n_shards: int) -> DataFrame:
+    def shard_of(values: pa.Array) -> pa.Array:
+        return pa.array(_shards(values.to_numpy(), n_shards))
+
+    marked = grams.withColumn("shard", F.arrow_udf(shard_of, "int")("gram"))
+    return marked.repartition(shuffle_partitions(grams.sparkSession), "shard")
+
+
+def _by_shard(parts: list[pa.Array], n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the parts, by shard and then by value, and the shards' offsets."""
+    grams = np.sort(pc.unique(pa.chunked_array(parts)).to_numpy())
+    shards = _shards(grams, n_shards)
+    offsets = batches.offsets_of(np.bincount(shards, minlength=n_shards))
+    return grams[np.argsort(shards, kind="stable")], offsets
+
+
+def _packed(grams: np.ndarray) -> bytes:
+    """Sorted grams as deflated gaps."""
+    return zlib.compress(np.diff(grams, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.frombuffer(planes.T.tobytes(), np.int64).cumsum()
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts and their ends as an integer, the newest of its six bytes on top."""
     framed, offsets = batches.utf8(pc.binary_join_element_wise(_END * _LEAD_IN, texts, _END, ""))
@@ -118,17 +231,23 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), offsets - _LEAD_IN * np.arange(len(offsets))
 
 
-def _decisions(grams: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The eight bits of each gram's byte: their slot for every order, node and outcome.
+def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight bits of each gram's byte: their node and outcome.
 
     A node is the bits of the byte so far, behind a leading 1.
     """
-    contexts = grams >> 8 * (LONGEST_CONTEXT - _ORDERS) & (1 << 8 * _ORDERS) - 1
-    homes = (batches.scramble(contexts | _ORDERS << 56) >> 1).view(np.int64)
     marked = (grams >> 8 * LONGEST_CONTEXT | 256)[:, None]
-    nodes, outcomes = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
-    slots = (homes[:, :, None] + nodes) & (table_size - 1)
-    return slots.reshape(len(_ORDERS), -1), nodes.ravel(), outcomes.ravel()
+    return (marked >> np.arange(8, 0, -1)).ravel(), (marked >> np.arange(7, -1, -1) & 1).ravel()
+
+
+def _contexts(grams: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
+    return grams >> 8 * (LONGEST_CONTEXT - orders) & (1 << 8 * orders) - 1
+
+
+def _keys(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """For each order and bit: order, context and node side by side in one integer."""
+    contexts = _contexts(grams, orders) << 8 | orders << 56
+    return np.repeat(contexts, 8, axis=1) | _decisions(grams)[0]
 
 
 def _predictions(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,29 +288,30 @@ def _count_grams(text_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"gram": grams, "n": counts})
 
 
-def _counters(grams: DataFrame, table_bits: int) -> np.ndarray:
-    """How often each slot saw a 0 and a 1."""
-    size = 1 << table_bits
+def _tally(grams: np.ndarray, times: np.ndarray, orders: np.ndarray) -> Counters:
+    numbers, keys = batches.factorize(_keys(grams, orders).ravel())
+    cells = 2 * numbers + np.tile(_decisions(grams)[1], len(orders))
+    counts = np.bincount(cells, np.tile(np.repeat(times, 8), len(orders)), 2 * len(keys))
+    return Counters(keys.to_numpy(), counts.astype(np.int64).reshape(-1, 2))
+
+
+def _short_counters(grams: DataFrame) -> Counters:
+    """The counters of the short contexts, from the ends of grams that those can see."""
 
     def tally(gram_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * size, np.int64)
         for batch in gram_batches:
-            slots, _, outcomes = _decisions(batch["gram"].to_numpy(), size)
-            times = np.repeat(batch["n"].to_numpy(), 8)
-            for cells in 2 * slots + outcomes:
-                np.add.at(table, cells, times)
-        for part in _parts(len(table), 1 << 18):
-            used = np.flatnonzero(table[part]) + part.start
-            yield pa.record_batch({"cell": used.astype(np.int32), "n": table[used]})
-
-    summed = grams.mapInArrow(tally, "cell int, n long").groupBy("cell")
-    totals = summed.agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counters = np.zeros(2 * size, np.float32)
-    counters[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counters.reshape(size, 2)
-
-
-def _learn(grams: np.ndarray, times: np.ndarray, counters: np.ndarray) -> pa.Table:
+            keys, counts = _tally(batch["gram"].to_numpy(), batch["n"].to_numpy(), _SHORT)
+            yield pa.record_batch({"key": keys, "zeros": counts[:, 0], "ones": counts[:, 1]})
+
+    end = F.col("gram").bitwiseAND(-1 << 8 * len(_LONG)).alias("gram")
+    ends = grams.groupBy(end).agg(F.sum("n").alias("n"))
+    summed = ends.mapInArrow(tally, "key long, zeros long, ones long").groupBy("key")
+    totals = summed.agg(F.sum("zeros").cast("float"), F.sum("ones").cast("float")).toArrow()
+    keys, *counts = (values.to_numpy() for values in totals.sort_by("key").columns)
+    return Counters(keys, np.stack(counts, axis=1))
+
+
+def _learn(grams: np.ndarray, times: np.ndarray, short: Counters) -> pa.Table:
     """One online pass: predict a few grams, then correct weights and map by the errors.
 
     Steps are scaled by the curvature seen so far (Hazan, Agarwal and Kale, 2007), so a gram that
@@ -202,11 +322,11 @@ def _learn(grams: np.ndarray, times: np.ndarray, counters: np.ndarray) -> pa.Tab
     weights = np.full((_GATES, n_inputs), _PRIOR_WEIGHT)
     curvature = np.zeros((_GATES, n_inputs, n_inputs))
     corrections, certainty = np.zeros((2, _MAP_CELLS))
-    shuffled = np.argsort(batches.scramble(grams))
+    counts, shuffled = _ShardCounts(grams, times, short), np.argsort(batches.scramble(grams))
     for part in _parts(len(grams), _GRAMS_PER_UPDATE):
-        slots, nodes, outcomes = _decisions(grams[shuffled[part]], len(counters))
+        nodes, outcomes = _decisions(grams[shuffled[part]])
         importance = np.repeat(times[shuffled[part]], 8)
-        others = counters.take(slots, axis=0) - np.eye(2, dtype=np.float32)[outcomes]
+        others = counts.of(grams[shuffled[part]]) - np.eye(2, dtype=np.float32)[outcomes]
         inputs, levels = _predictions(others)
         gates = _gates(levels).astype(int)
         mixed = _mix(inputs, weights, gates)

@@ -4,8 +4,9 @@ Texts are read with A to Z lower-cased, as their words followed by one end token
 only the end. Two models score them: context mixing over their bytes, and as a yardstick the words'
 add-one frequencies.
 
-The vocabulary grows with the corpus, so it stays a table. Each block of texts looks up its distinct
-words once, by a join. Even the commonest word is therefore one row per block, and no key is hot.
+The vocabulary and the counts of grams grow with the corpus, so they stay tables. Each block of
+texts looks up its distinct words and grams once, by joins. Even the commonest of them is therefore
+asked for once per block, and no key is hot.
 """
 
 from __future__ import annotations
@@ -24,7 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandloom.llm import batches
-from demandloom.llm.context_mixing import Mixer, code_lengths, fit_mixer, frozen
+from demandloom.llm.context_mixing import (
+    Mixer,
+    code_lengths,
+    fit_mixer,
+    gram_costs,
+    scoring_shards,
+    wanted_grams,
+)
 from demandloom.llm.rows import Keep, pack, text_of, unpack
 from demandloom.sources.storage import materialize
 
@@ -33,8 +41,9 @@ _BLOCK_BYTES = 20 * batches.MEGABYTE
 _END_TOKEN = ""
 _ENCODED = (
     "block long, first_number int, new_words array<string>, numbers binary, "
-    "n_tokens long, bits double, n_bytes long"
+    "n_tokens long, grams array<binary>"
 )
+_SUMS = {"n_seen": "long", "log_counts": "double", "bits": "double", "n_bytes": "long"}
 
 
 class LanguageModel(NamedTuple):
@@ -47,17 +56,17 @@ class LanguageModel(NamedTuple):
     mixer: Mixer
 
 
-def fit_language_model(docs: DataFrame, *, text: str = "text", table_bits: int = 22):
+def fit_language_model(docs: DataFrame, *, text: str = "text"):
     """Learn from every row; repeated rows count each time. No rows give a model that knows nothing.
 
-    Raise ``table_bits`` for a corpus of many scripts: the mixer has ``2**table_bits`` counters.
+    Every word and every context has its own count, however large the corpus.
     """
     texts = docs.select(text_of(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "word string, n long")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     ends = F.sum(F.when(F.col("word") == _END_TOKEN, F.col("n")))
     totals = vocabulary.agg(F.sum("n"), F.count("*"), ends).first()
-    return LanguageModel(vocabulary, *[n or 0 for n in totals], fit_mixer(texts, table_bits))
+    return LanguageModel(vocabulary, *[n or 0 for n in totals], fit_mixer(texts))
 
 
 def score_documents(
@@ -69,12 +78,17 @@ def score_documents(
     ``base_score`` and ``score`` are its log10 probabilities by word frequencies and by context
     mixing. ``bits_per_byte`` is the latter's code length, over words, single spaces and the end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frozen(model.mixer))
+    n_shards = scoring_shards(model.mixer)
 
     def encode_block(texts: pa.Array) -> pa.Array:
         words, offsets = batches.split_words(pc.ascii_lower(texts))
-        bits, n_bytes = code_lengths(words, offsets, shared.value)
-        return batches.struct_of(**_numbered_words(words, offsets), bits=bits, n_bytes=n_bytes)
+        wanted = wanted_grams(batches.join_words(words, offsets), n_shards)
+        # The first text asks for the grams of the whole block.
+        grams = pa.array([wanted, *[None] * len(texts)], pa.list_(pa.binary()))[: len(texts)]
+        return batches.struct_of(**_numbered_words(words, offsets), grams=grams)
+
+    def sum_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _sum_up(rows, answers, n_shards)
 
     encode = batches.sliced_udf(encode_block, _ENCODED, _BLOCK_BYTES).asNondeterministic()
     encoded = materialize(pack(docs, keep, it=encode(text_of(text))).select("row", "it.*"))
@@ -83,9 +97,14 @@ def score_documents(
     number = (F.col("first_number") + F.col("nth")).alias("number")
     asked = asked.select(F.col("block").alias("asker"), number, "word")
     answers = asked.join(model.vocabulary, "word").drop("word")
-    rows = encoded.drop("first_number", "new_words")
-    schema = rows.drop("block", "numbers").schema.add("n_seen", "long").add("log_counts", "double")
-    summed = rows.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(_sum_up, schema)
+    wanted = encoded.select(F.col("block").alias("asker"), F.posexplode("grams"))
+    costs = gram_costs(wanted.toDF("asker", "number", "wanted").dropna(), model.mixer, n_shards)
+    answers = answers.unionByName(costs, allowMissingColumns=True)
+    schema = encoded.select("row", "n_tokens").schema
+    for name, kind in _SUMS.items():
+        schema = schema.add(name, kind)
+    blocks = encoded.drop("grams").groupBy("block")
+    summed = blocks.cogroup(answers.groupBy("asker")).applyInArrow(sum_up, schema)
 
     normalizer = math.log10(model.n_tokens + model.n_distinct + 1)
     log_counts = F.col("log_counts") + math.log10(model.n_texts + 1)
@@ -110,15 +129,14 @@ def _count_tokens(text_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _numbered_words(words: pa.Array, offsets: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
     """Number a block's words by first appearance. Each text lists those that it brings in.
 
-    A text's own numbers are sorted and stored as deflated gaps, at little over a byte per word.
+    A text's own numbers are deflated byte plane by byte plane. They stand in for the text.
     """
     numbers, distinct = batches.factorize(words)
     brought = np.maximum.accumulate(np.append(np.int32(0), numbers + 1))[offsets]
     packed = []
     for start, stop in pairwise(offsets):
-        gaps = np.sort(numbers[start:stop])
-        gaps[1:] -= gaps[:-1].copy()
-        packed.append(zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1))
+        planes = numbers[start:stop].view(np.uint8).reshape(-1, 4).T
+        packed.append(zlib.compress(planes.tobytes(), 1))
     return {
         "block": np.full(len(packed), secrets.randbits(63)),
         "first_number": brought[:-1],
@@ -128,14 +146,21 @@ def _numbered_words(words: pa.Array, offsets: np.ndarray) -> dict[str, pa.Array
     }
 
 
-def _sum_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """For the texts of one block: their known words, and the sum of log10(count + 1) over words."""
-    logs = np.bincount(answers["number"].to_numpy(), np.log10(answers["n"].to_numpy() + 1))
-    logs = np.append(logs, 0.0)
-    n_seen, log_counts = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+def _sum_up(rows: pa.Table, answers: pa.Table, n_shards: int) -> pa.Table:
+    """For the texts of one block: known words, sum of log10(count + 1), code length and bytes."""
+    counted = answers.filter(answers["n"].is_valid())
+    costs = answers.filter(answers["costs"].is_valid()).sort_by("number")["costs"]
+    words = pc.list_flatten(rows["new_words"].take(pc.sort_indices(rows["first_number"])))
+    words, logs = words.combine_chunks(), np.zeros(len(words))
+    logs[counted["number"].to_numpy()] = np.log10(counted["n"].to_numpy() + 1)
+
+    n_seen, log_counts, numbers = np.zeros(len(rows), np.int64), np.zeros(len(rows)), []
     for at, packed in enumerate(rows["numbers"].to_pylist()):
         planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-        own = logs.take(np.frombuffer(planes.T.tobytes(), np.int32).cumsum(), mode="clip")
+        numbers.append(np.frombuffer(planes.T.tobytes(), np.int32))
+        own = logs[numbers[-1]]
         n_seen[at], log_counts[at] = np.count_nonzero(own), own.sum()
-    carried = rows.drop_columns(["block", "numbers"])
-    return carried.append_column("n_seen", [n_seen]).append_column("log_counts", [log_counts])
+    offsets = batches.offsets_of([*map(len, numbers)])
+    texts = batches.join_words(words.take(np.concatenate(numbers)), offsets)
+    sums = n_seen, log_counts, *code_lengths(texts, b"".join(costs.to_pylist()), n_shards)
+    return pa.table({"row": rows["row"], "n_tokens": rows["n_tokens"], **dict(zip(_SUMS, sums))})

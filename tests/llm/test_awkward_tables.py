@@ -27,7 +27,7 @@ OPERATORS = {
     "quality": judge_quality,
     "fingerprints": fingerprint_documents,
     "edit_groups": edit_distance_groups,
-    "scores": lambda docs: score_documents(docs, fit_language_model(docs, table_bits=12)),
+    "scores": lambda docs: score_documents(docs, fit_language_model(docs)),
     "token_counts": lambda docs: count_tokens(docs, COUNTING_TOKENIZER),
     "pieces": lambda docs: encode_pieces(docs, PIECE_MODEL),
     "mix": lambda docs: plan_mix(docs, cyclic_weights(docs, (3, 1, 2))),

@@ -5,38 +5,57 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from demandloom.llm import context_mixing
-from demandloom.llm.batches import split_words
-from demandloom.llm.context_mixing import code_lengths, fit_mixer, frozen
+from demandloom.llm.context_mixing import fit_mixer
 from demandloom.llm.language_model import fit_language_model, score_documents
 from demandloom.llm.queries import language_model_scores
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, given_rows, numbered, prose
 
 TRAINING = [prose(n, 400) for n in range(150)] + ODD_TEXTS[::2] * 2
-TABLE_BITS = 20
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(numbered(spark, TRAINING), table_bits=TABLE_BITS)
+    return fit_language_model(numbered(spark, TRAINING))
 
 
-def bits_per_byte(mixer, texts):
-    bits, n_bytes = code_lengths(*split_words(pa.array(texts)), frozen(mixer))
-    return bits.sum() / n_bytes.sum()
+def framed(text: str | None) -> bytes:
+    return b"\n" * 5 + " ".join(brute_force.lower_words(text)).encode() + b"\n"
+
+
+def bits_per_byte(spark, model, texts):
+    rows = score_documents(numbered(spark, texts), model).collect()
+    sizes = [len(framed(row.text)) - 5 for row in rows]
+    return np.average([row.bits_per_byte for row in rows], weights=sizes)
+
+
+@cache
+def followers() -> dict[bytes, Counter]:
+    """How often each byte follows each context in the training texts."""
+    seen = defaultdict(Counter)
+    for data in map(framed, TRAINING):
+        for at in range(5, len(data)):
+            for order in range(6):
+                seen[data[at - order : at]][data[at]] += 1
+    return seen
 
 
 def byte_probabilities(mixer, context: bytes) -> np.ndarray:
-    """The chance of each next byte, multiplied out bit by bit."""
-    grams = np.array([int.from_bytes(context[-5:] + bytes([b]), "little") for b in range(256)])
-    slots, nodes, outcomes = context_mixing._decisions(grams, len(mixer.counters))
-    log_odds, levels = context_mixing._predictions(mixer.counters[slots])
+    """The chance of each next byte, multiplied out bit by bit from plain counts."""
+    counts = np.zeros((6, 256, 2))
+    for order in range(6):
+        for byte, n in followers()[context[len(context) - order :]].items():
+            for bit in range(8):
+                counts[order, (256 | byte) >> bit + 1, byte >> bit & 1] += n
+    nodes, outcomes = context_mixing._decisions(np.arange(256) << 40)
+    log_odds, levels = context_mixing._predictions(counts[:, nodes])
     mixed = np.einsum("in,ni->n", log_odds, mixer.weights[context_mixing._gates(levels)])
     refined = mixed + mixer.corrections[context_mixing._map_cells(nodes, mixed)]
     one = 1 / (1 + np.exp(-refined.astype(float)))
@@ -68,7 +87,7 @@ def test_odd_texts_score_as_their_bytes_multiply_out(spark, model, as_if_large):
     found = by_id(score_documents(numbered(spark, texts), model))
     assert_base_scores([found[n] for n in range(len(texts))], TRAINING, texts)
     for n, text in enumerate(texts):
-        data = b"\n" * 5 + " ".join(brute_force.lower_words(text)).encode() + b"\n"
+        data = framed(text)
         chances = [byte_probabilities(model.mixer, data[:i])[data[i]] for i in range(5, len(data))]
         assert found[n].score == pytest.approx(np.log10(chances).sum(), rel=1e-3)
         assert found[n].bits_per_byte == pytest.approx(-np.log2(chances).mean(), rel=1e-3)
@@ -79,25 +98,37 @@ def test_the_chances_of_all_next_bytes_sum_to_one(model, context):
     assert byte_probabilities(model.mixer, context).sum() == pytest.approx(1)
 
 
-def test_learning_helps_on_unseen_text_and_gibberish_scores_worse(model):
+def test_learning_helps_on_unseen_text_and_gibberish_scores_worse(spark, model):
     unseen, mixer = [prose(n) for n in range(1000, 1030)], model.mixer
     untrained = mixer._replace(weights=mixer.weights * 0 + 1 / 6, corrections=mixer.corrections * 0)
     # The letters are shuffled on purpose, to make text that no language has.
     shuffled = ["".join(random.Random(1).sample(text, len(text))) for text in unseen]
     # A word of this prose carries 11.08 bits in 5.85 bytes, which no model can undercut by much.
-    assert bits_per_byte(mixer, unseen) < 1.04 * 11.08 / 5.85 < bits_per_byte(untrained, unseen)
-    assert bits_per_byte(mixer, shuffled) > 2 * bits_per_byte(mixer, unseen)
+    learnt = bits_per_byte(spark, model, unseen)
+    unlearnt = bits_per_byte(spark, model._replace(mixer=untrained), unseen)
+    assert learnt < 1.04 * 11.08 / 5.85 < unlearnt
+    assert bits_per_byte(spark, model, shuffled) > 2 * learnt
+
+
+def test_millions_of_other_contexts_leave_a_context_unseen():
+    grams = np.unique(np.random.default_rng(1).integers(0, 1 << 48, 220_000)) | 1 << 39
+    times = np.ones(len(grams), np.int64)
+    short = context_mixing._tally(grams, times, context_mixing._SHORT)
+    counts = context_mixing._ShardCounts(grams, times, short)
+    assert (counts.of(grams[:1000])[-1].sum(axis=1) == 1).all()
+    assert not counts.of(grams[:1000] ^ 1 << 39)[1:].any()
 
 
 def test_the_mixer_does_not_depend_on_the_partitioning(spark, model, configure):
     configure("spark.sql.shuffle.partitions", "3")
     texts = numbered(spark, TRAINING).fillna({"text": ""}).select("text").repartition(5)
-    for own, other in zip(model.mixer, fit_mixer(texts, TABLE_BITS)):
-        np.testing.assert_array_equal(own, other)
+    other = fit_mixer(texts)
+    assert model.mixer.grams.toArrow().sort_by("gram") == other.grams.toArrow().sort_by("gram")
+    np.testing.assert_equal(model.mixer[1:], other[1:])
 
 
 def test_a_model_of_nothing_knows_no_token_and_needs_eight_bits_per_byte(spark):
-    blank = fit_language_model(numbered(spark, []), table_bits=10)
+    blank = fit_language_model(numbered(spark, []))
     row = score_documents(numbered(spark, ["two words"]), blank).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
