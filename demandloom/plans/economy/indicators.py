@@ -98,16 +98,21 @@ def store_indicators(lines: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def ingest_indicator_files(
-    spark: SparkSession, folder: str, output_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    *,
+    workbook_files: DataFrame | None = None,
 ) -> DataFrame:
     """Read a delivery of indicator workbooks and semicolon files, and list every number in it.
 
     ``is_current`` marks the one that counts for its indicator and month. The output folder gets the
     table ``indicator_lines``, and the monthly ``indicators`` that ``macro_panel`` can be given.
-    Unreadable workbooks and unusable cells are reported.
+    Unreadable workbooks and unusable cells are reported. ``workbook_files`` are further workbooks,
+    as a table of ``file_name`` and ``file_bytes``.
     """
     outputs = Outputs(spark, output_dir)
-    lines = land(spark, "indicator_lines", folder, outputs.folder)
+    lines = land(spark, "indicator_lines", folder, outputs.folder, workbook_files=workbook_files)
     store_indicators(lines, outputs)
     return indicator_observations(lines)
 

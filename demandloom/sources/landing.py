@@ -34,6 +34,7 @@ def land(
     input_dir: str,
     file_format: str = "csv",
     multi_line: bool = True,
+    workbook_files: DataFrame | None = None,
 ) -> DataFrame:
     """Store a folder of semicolon CSV files or of workbooks as the named input table.
 
@@ -41,33 +42,38 @@ def land(
     ``multi_line=False`` lets several tasks share one large CSV file.
 
     ``indicator_lines`` and ``sales_workbooks`` keep their files unparsed, because their jobs report
-    on every line and file. Indicators may come in both formats at once.
+    on every line and file. Indicators may come in both formats at once. Wherever workbooks are
+    read, the rows of ``workbook_files`` (``file_name``, ``file_bytes``) count as delivered too.
     """
+
+    def workbooks() -> DataFrame:
+        files = read_workbook_files(spark, folder)
+        return files if workbook_files is None else files.unionByName(workbook_files)
+
     outputs = Outputs(spark, input_dir)
     if table == "indicator_lines":
-        rows = read_lines(spark, folder).union(_workbook_lines(folder, outputs))
+        rows = read_lines(spark, folder).union(_workbook_lines(workbooks(), outputs))
     elif table == "sales_workbooks":
-        rows = read_workbook_files(spark, folder)
+        rows = workbooks()
     elif file_format == "xlsx":
-        rows = _from_workbooks(table, folder, outputs)
+        rows = _from_workbooks(table, workbooks(), outputs)
     else:
         rows = read_csv(spark, folder, SCHEMAS[table], separator=";", multi_line=multi_line)
     return write_table(rows, table_location(input_dir, table))
 
 
-def _from_workbooks(table: str, folder: str, outputs: Outputs) -> DataFrame:
+def _from_workbooks(table: str, files: DataFrame, outputs: Outputs) -> DataFrame:
     fields = StructType.fromDDL(SCHEMAS[table])
     in_cells = StructType([field for field in fields if field.name not in _ORIGIN]).toDDL()
-    files = read_workbook_files(outputs.spark, folder)
     unpacked = materialize(unpack_workbooks(files, in_cells, _DATES_AS_TEXT))
     outputs.report(f"rejected_{table}", file_outcomes(unpacked).dropna())
     outputs.report(f"unusable_{table}_cells", unusable_cells(unpacked))
     return sheet_rows(unpacked).withColumnRenamed("file_name", "sheet_file").select(fields.names)
 
 
-def _workbook_lines(folder: str, outputs: Outputs) -> DataFrame:
+def _workbook_lines(files: DataFrame, outputs: Outputs) -> DataFrame:
     """A workbook's source is its name without the ending."""
-    unpacked = materialize(unpack_as_lines(read_workbook_files(outputs.spark, folder)))
+    unpacked = materialize(unpack_as_lines(files))
     outputs.report("rejected_indicator_workbooks", file_outcomes(unpacked).dropna())
     source = F.regexp_replace("file_name", r"\.xlsx\z", "")
     return sheet_rows(unpacked).select(source, "row_no", "line_text")
