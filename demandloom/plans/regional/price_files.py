@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -49,14 +49,19 @@ class _Delivery(NamedTuple):
 
 
 def ingest_price_files(
-    spark: SparkSession, folder: str, output_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    *,
+    workbook_files: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Combine the crops' price files into the table ``crop_prices``, and return the typed quotes.
 
     A file belongs to the crop that its name or its folder's name starts with, and may be semicolon
     CSV, xlsx or Parquet. A crop with a readable file has its stored quotes replaced; the others
     keep theirs. ``problem`` is 'bad_date', 'no_state', 'no_price' or null. Unreadable files and
-    unusable cells are reported.
+    unusable cells are reported. ``workbook_files`` has further workbooks by crop, each as a table
+    of ``file_name`` and ``file_bytes``.
     """
     outputs, groups, strays = Outputs(spark, output_dir), defaultdict(list), []
     for name in list_files(spark, folder):
@@ -67,6 +72,8 @@ def ingest_price_files(
             strays.append((name, "unknown crop or format"))
     reads = [partial(_read, spark, folder, *group, names) for group, names in groups.items()]
     found = dict(zip(groups, concurrently(spark, *reads)))
+    for crop, files in (workbook_files or {}).items():
+        found.setdefault((crop, "xlsx"), []).append(_read_workbooks(files, crop))
     parts = [part for own in found.values() for part in own]
     renewed = [crop for (crop, _), own in found.items() if any(part.cells for part in own)]
 
@@ -91,12 +98,7 @@ def _read(
     paths = [child(folder, re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", name)) for name in names]
     wanted, label = ["data", "uf", PRICE_COLUMN[crop]], F.lit(crop).alias("cultura")
     if file_format == "xlsx":
-        files, layout = workbooks.read_workbook_files(spark, *paths), " string, ".join(wanted)
-        unpacked = workbooks.unpack_workbooks(files, f"{layout} string", ["data"], keep_spaces=True)
-        unpacked = materialize(unpacked)
-        rejected = workbooks.file_outcomes(unpacked).dropna()
-        cells = workbooks.sheet_rows(unpacked).select("file_name", *wanted, label)
-        return [_Delivery(cells if rejected.count() < len(names) else None, rejected)]
+        return [_read_workbooks(workbooks.read_workbook_files(spark, *paths), crop)]
     try:
         if file_format == "csv":
             rows = read_by_header(spark, paths, separator=";")
@@ -114,6 +116,16 @@ def _read(
     return [_Delivery(None, literal_table(spark, [(names[0], problem)], _PROBLEMS))]
 
 
+def _read_workbooks(files: DataFrame, crop: str) -> _Delivery:
+    wanted, label = ["data", "uf", PRICE_COLUMN[crop]], F.lit(crop).alias("cultura")
+    layout = ", ".join(f"{name} string" for name in wanted)
+    unpacked = materialize(workbooks.unpack_workbooks(files, layout, ["data"], keep_spaces=True))
+    outcomes = workbooks.file_outcomes(unpacked)
+    cells = workbooks.sheet_rows(unpacked).select("file_name", *wanted, label)
+    none_read = outcomes.where(F.col("problem").isNull()).isEmpty()
+    return _Delivery(None if none_read else cells, outcomes.dropna())
+
+
 def _as_text(name: str, kind: str) -> Column:
     """A moment gives its day: in UTC if it has a time zone, whatever the session's zone."""
     value = F.col(name)
