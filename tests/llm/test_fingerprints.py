@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from demandloom.llm import edit_embedding
 from demandloom.llm.batches import scramble
+from demandloom.llm.edit_buckets import bucket_members
 from demandloom.llm.edit_distance import EditDistances
 from demandloom.llm.edit_embedding import WALKS, fingerprints, likeness, stay_table
 from demandloom.llm.fingerprints import EditSearch, edit_distance_groups, fingerprint_documents
@@ -188,3 +189,15 @@ def test_exact_copies_in_the_given_corpus_share_a_class(spark, small_dir):
         first = first_of.setdefault(row["text"], row["doc_id"])
         assert found[row["doc_id"]].class_id == found[first].class_id <= first
     assert len({row.class_id for row in found.values()}) > 0.8 * len(first_of)
+
+
+def test_a_common_notice_puts_no_strangers_into_one_bucket(spark):
+    notice, search = prose(1, 150), EditSearch()
+    strangers = [notice + chr(ord("A") + n) * 300 for n in range(20)]
+    bands = search.bands(pa.array(strangers)).to_pylist()
+    assert all({*bands[0]} & {*other} for other in bands)
+
+    docs = numbered(spark, [*strangers, strangers[0] + "!", strangers[1]])
+    texts = docs.selectExpr("doc_id", "unhex(md5(text)) as digest", "text")
+    members = bucket_members(texts, 22, search.bands, search.allowance).join(texts, "digest")
+    assert sorted((row.doc_id, row.n) for row in members.collect()) == [(0, 2), (20, 2)]
