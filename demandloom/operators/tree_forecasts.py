@@ -1,11 +1,11 @@
-"""Recursive forecasts by one MLlib tree ensemble that is trained across all series."""
+"""Recursive forecasts by one tree ensemble that is trained across all series."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import CALENDAR_FEATURES, advance
 from demandloom.functions.numbers import array_sum, clamp
 from demandloom.functions.reshape import ordered_list
+from demandloom.operators.binned_trees import TreeEnsembleModel, can_fit_binned, fit_binned
 from demandloom.operators.series import by_series
 from demandloom.operators.windows import (
     expanding_mean,
@@ -25,7 +26,7 @@ from demandloom.operators.windows import (
     series_window,
 )
 from demandloom.session import concurrently
-from demandloom.sources.storage import checkpoint_folder
+from demandloom.sources.storage import checkpoint_folder, materialize
 
 TREE_MODELS = ("boosted", "forest")
 
@@ -37,6 +38,8 @@ DEVIATION = "deviation"
 # short jobs, which is why tasks should be neither tiny nor countless.
 _ROWS_PER_TASK, _SMALL_TASKS = 25_000, 256
 _MAX_ROWS_PER_TASK = 2_000_000
+# From here on the cost per row outweighs that per job, and it pays to pack the rows into blocks.
+BINNED_FROM_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,8 @@ class TreeForecaster:
         spec = self.spec
         next_time = advance(spec.time, 1, spec.step)
         inputs = _inputs_from_state(spec, next_time)
-        features, predicted = _vector(inputs, spec), self._as_target(F.col("prediction"), inputs)
+        features = array_to_vector(_features(inputs, spec))
+        predicted = self._as_target(F.col("prediction"), inputs)
         one_step_on = [
             spec.key,
             *spec.static,
@@ -105,6 +109,9 @@ class TreeForecaster:
             state = state.join(statics.select(spec.key, *spec.static), spec.key)
         for _ in range(horizon):
             state = self.model.transform(state.withColumn("features", features)).select(one_step_on)
+            if isinstance(self.model, TreeEnsembleModel):
+                # Within one stage, every step would hold a Python worker of its own.
+                state = materialize(state)
 
         steps = F.posexplode(F.slice("_latest", 1, horizon)).alias("_back", "y_pred")
         return state.select(spec.key, spec.time, steps).select(
@@ -150,28 +157,48 @@ def with_model_inputs(series: DataFrame, spec: FeatureSpec) -> DataFrame:
 def fit_forecasters(
     series: DataFrame, spec: FeatureSpec, estimators: Mapping[str, Estimator]
 ) -> list[TreeForecaster]:
-    """Fit the estimators side by side on all rows of all series. Without rows there are none."""
+    """Fit the estimators side by side on all rows of all series. Without rows there are none.
+
+    On large tables, the ensembles that ``fit_binned`` supports are grown by it, with the same
+    settings. Its bin edges and bootstrap draws are not MLlib's.
+    """
     spark = series.sparkSession
     rows, lowest, highest = series.agg(F.count("*"), F.min(spec.target), F.max(spec.target)).first()
     if not rows:
         return []
     inputs = {name: F.col(name) for name in (*spec.history_inputs, *spec.calendar)}
-    # Bagging and split candidates follow the partitioning and the row order, so both are derived
-    # from the rows alone, and never from the size of the cluster.
-    busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), _SMALL_TASKS)
-    tasks = max(busy_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
     described = with_model_inputs(by_series(series, [spec.key]), spec)
-    laid_out = described.repartition(tasks, spec.key, spec.time)
-    examples = laid_out.sortWithinPartitions(spec.key, spec.time).select(
-        _vector(inputs, spec).alias("features"),
+    features = _features(inputs, spec)
+    targets = [
         F.col(spec.target).alias("label"),
         (F.col(spec.target) - _mean_so_far(inputs)).alias(DEVIATION),
         # Sums of single-precision weights are exact in any order, which keeps reruns identical.
         (F.col(spec.weight) if spec.weight else F.lit(1.0)).cast("float").alias("weight"),
-    )
-    checkpoint_folder(spark)
-    examples = examples.checkpoint()
-    fits = [partial(e.fit, examples, {e.weightCol: "weight"}) for e in estimators.values()]
+    ]
+
+    @cache
+    def arrays() -> DataFrame:
+        values = features.cast("array<double>").alias("features")
+        lot = F.hash(spec.key, spec.time).alias("lot")
+        return materialize(described.select(values, *targets, lot))
+
+    @cache
+    def vectors() -> DataFrame:
+        # Bagging and split candidates follow the partitioning and the row order, so both are
+        # derived from the rows alone, and never from the size of the cluster.
+        busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), _SMALL_TASKS)
+        tasks = max(busy_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
+        laid_out = described.repartition(tasks, spec.key, spec.time)
+        ordered = laid_out.sortWithinPartitions(spec.key, spec.time)
+        checkpoint_folder(spark)
+        return ordered.select(array_to_vector(features).alias("features"), *targets).checkpoint()
+
+    fits = [
+        partial(fit_binned, arrays(), estimator)
+        if rows >= BINNED_FROM_ROWS and can_fit_binned(estimator)
+        else partial(estimator.fit, vectors(), {estimator.weightCol: "weight"})
+        for estimator in estimators.values()
+    ]
     models = zip(estimators, concurrently(spark, *fits))
     return [TreeForecaster(name, spec, model, lowest, highest) for name, model in models]
 
@@ -230,11 +257,11 @@ def _inputs_from_state(spec: FeatureSpec, date: Column) -> dict[str, Column]:
     return {**dict(zip(spec.history_inputs, history)), **calendar}
 
 
-def _vector(inputs: Mapping[str, Column], spec: FeatureSpec) -> Column:
+def _features(inputs: Mapping[str, Column], spec: FeatureSpec) -> Column:
     """MLlib takes no missing values, so a missing lag is replaced by the series' mean so far."""
     history = [F.coalesce(inputs[name], _mean_so_far(inputs)) for name in spec.history_inputs]
     others = [*[inputs[name] for name in spec.calendar], *spec.static]
-    return array_to_vector(F.array(*history, *others))
+    return F.array(*history, *others)
 
 
 def _mean_so_far(inputs: Mapping[str, Column]) -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 
+from demandloom.operators import binned_trees, tree_forecasts
+from demandloom.operators.binned_trees import TreeEnsembleModel, can_fit_binned, fit_binned
 from demandloom.operators.frames import literal_table
 from demandloom.operators.tree_forecasts import FeatureSpec, default_estimators, fit_forecasters
 from demandloom.operators.windows import train_and_test
@@ -13,7 +16,7 @@ from demandloom.plans.daily import models, strategies
 from demandloom.plans.daily.demand import stored_holdout
 from demandloom.plans.regional.forecasts import branch_cluster_monthly_forecast
 from demandloom.session import concurrently
-from demandloom.sources.model_store import load_forecaster
+from demandloom.sources.model_store import load_forecaster, save_forecaster
 from tests.support import assert_same_frame, day, defined, frame_of, month, rows_of, write_inputs
 
 
@@ -206,3 +209,54 @@ def test_no_cluster_trains_on_its_last_seven_months(spark, tmp_path, quick):
 
     plain = predictions("plain", 0.0)
     assert [row[0] for row in plain] == [0] * 14 and plain == predictions("boosted", 900.0)
+
+
+def weighted_examples(spark, rows: int = 4000):
+    """Inputs with so few values that any way of binning them gives the same edges."""
+    inputs = [f"double(pmod(hash(id, {n}), {n}))" for n in (5, 12, 30)]
+    return spark.range(rows, numPartitions=2).selectExpr(
+        f"array({', '.join(inputs)}) as features",
+        f"{inputs[0]} * {inputs[1]} - sqrt({inputs[2]}) * 7 + sin(id) * 5 as label",
+        "label - 3 as deviation",
+        "float(1 + id % 7 / 3) as weight",
+        "hash(id) as lot",
+    )
+
+
+def predictions_of(model, examples) -> np.ndarray:
+    predicted = model.transform(examples.withColumn("features", array_to_vector("features")))
+    return frame_of(predicted.select("lot", "prediction"), "lot").prediction.to_numpy()
+
+
+@pytest.mark.parametrize("name", ["boosted", "forest"])
+def test_binned_blocks_grow_the_same_trees_as_mllib(spark, name, monkeypatch):
+    monkeypatch.setattr(binned_trees, "_ROUNDS_PER_REWRITE", 2)
+    boosted, forest = default_estimators().values()
+    forest.setNumTrees(2).setMaxDepth(6).setBootstrap(False)
+    estimator = boosted.setMaxIter(4).setMinInstancesPerNode(400) if name == "boosted" else forest
+    examples = weighted_examples(spark)
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    expected = predictions_of(estimator.fit(vectors, {estimator.weightCol: "weight"}), examples)
+    found = predictions_of(fit_binned(examples, estimator), examples)
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+    assert can_fit_binned(estimator) and not can_fit_binned(estimator.setSubsamplingRate(0.5))
+
+
+def test_a_binned_forest_is_bagged_alike_in_any_layout(spark, quick, monkeypatch):
+    examples = weighted_examples(spark)
+    trees = fit_binned(examples, quick["forest"]).getOrDefault("trees")
+    monkeypatch.setattr(binned_trees, "_MIN_ROWS_PER_TASK", 1000)
+    assert fit_binned(examples.repartition(5), quick["forest"]).getOrDefault("trees") == trees
+    assert len({str(tree) for tree in trees}) == 4
+
+
+def test_large_tables_train_on_blocks_and_the_model_is_saved(spark, tmp_path, quick, monkeypatch):
+    monkeypatch.setattr(tree_forecasts, "BINNED_FROM_ROWS", 600)
+    spec = FeatureSpec("key", "ds", "y", "day", lags=(1, 7), calendar=["day_of_week"])
+    rows = [(key, day(at), float(at % 7 * key)) for key in (1, 2, 3) for at in range(200)]
+    history = literal_table(spark, rows, "key int, ds date, y double")
+    (forecaster,) = fit_forecasters(history, spec, {"boosted": quick["boosted"]})
+    save_forecaster(spark, f"{tmp_path}/model", forecaster, {})
+    loaded, _ = load_forecaster(spark, f"{tmp_path}/model")
+    assert isinstance(loaded.model, TreeEnsembleModel)
+    assert rows_of(loaded.forecast(history, 2)) == rows_of(forecaster.forecast(history, 2))
