@@ -200,3 +200,18 @@ def test_a_live_fetch_feeds_the_enrichment(spark, awkward_dir, tmp_path):
     fetch_credit(spark, awkward_dir, tmp_path, service)
     enriched = regional_enrichment(spark, awkward_dir, credit_store=tmp_path).toArrow()
     assert_same_table(enriched, run_sql(awkward_dir, sql_definition("regional_enrichment")))
+
+
+def test_passes_over_a_recorded_log_do_not_grow_with_the_towns(spark, tmp_path):
+    towns = [str(number) for number in range(10, 22)]
+    input_dir = write_inputs(
+        tmp_path / "input",
+        branch_sales=[(2020, 1, town, *"abcde", 1.0) for town in towns],
+        town_aliases=[(town, town) for town in towns],
+        gazetteer=[(town, town, "XA") for town in towns],
+    )
+    log = [credit_answer(int(town), town, "", {"value": []}) for town in towns]
+    service = recorded_service(literal_table(spark, log, SCHEMAS["credit_pages"]))
+    outcomes = fetch_credit(spark, input_dir, f"{tmp_path}/store", service, towns_per_wave=1)
+    assert rows_of(outcomes) == [(town, "empty", 1) for town in towns]
+    assert len(list((tmp_path / "store" / "finished_towns").glob("version=*"))) == 3
