@@ -42,18 +42,34 @@ class Lookups:
     credit: DataFrame
 
     def attach(self, dated: DataFrame) -> DataFrame:
-        """Add town, prices and credit to rows that have ``xmun`` and ``periodo``."""
-        placed = _with_town_and_prices(dated, self.towns, self.prices)
-        return lookup_join(placed, self.credit.drop("n_records"), TOWN_MONTH)
+        """Add town, prices and credit to rows that have ``xmun`` and ``periodo``.
+
+        Credit that is too large to broadcast travels with the town, as arrays of its months, whose
+        length the calendar bounds. One join by spelling then brings both.
+        """
+        if fits_broadcast(self.credit):
+            placed = _with_town_and_prices(dated, self.towns, self.prices)
+            return placed.join(F.broadcast(self.credit.drop("n_records")), TOWN_MONTH, "left")
+        arrays = {name: f"_all_{name}" for name in ("periodo", *CREDIT_COLUMNS)}
+        months = F.collect_list(F.struct(*arrays))
+        histories = self.credit.groupBy("cod_ibge").agg(
+            *[months[name].alias(array) for name, array in arrays.items()]
+        )
+        towns = lookup_join(self.towns.select("xmun", *_TOWN_COLUMNS), histories, ["cod_ibge"])
+        place = F.array_position(arrays["periodo"], F.col("periodo")).cast("int") - 1
+        placed = lookup_join(dated, towns, ["xmun"], hashed=True).withColumns(
+            {name: F.get(arrays[name], place) for name in CREDIT_COLUMNS}
+        )
+        return lookup_join(placed.drop(*arrays.values()), self.prices, _STATE_MONTH)
 
     def enrich(self, sales: DataFrame) -> DataFrame:
         """Raw sales in the layout of the enriched table. No row is lost or multiplied.
 
-        Small lookups are broadcast. Large ones are first combined for the spellings and months that
-        occur, so that the sales are shuffled only once.
+        The sales are shuffled once at most. If not even the prices can be broadcast, the lookups
+        are for that first combined for the spellings and months that occur.
         """
         dated = with_month(sales)
-        if all(map(fits_broadcast, (self.towns, self.prices, self.credit))):
+        if fits_broadcast(self.prices):
             attached = self.attach(dated)
         else:
             cells = materialize(dated.groupBy("xmun", "periodo").agg(F.count("*").alias(N_FACTS)))
@@ -173,5 +189,5 @@ def credit_lookup(monthly: DataFrame) -> DataFrame:
 
 
 def _with_town_and_prices(dated: DataFrame, towns: DataFrame, prices: DataFrame) -> DataFrame:
-    placed = lookup_join(dated, towns.select("xmun", *_TOWN_COLUMNS), ["xmun"])
+    placed = lookup_join(dated, towns.select("xmun", *_TOWN_COLUMNS), ["xmun"], hashed=True)
     return lookup_join(placed, prices, _STATE_MONTH)
