@@ -21,11 +21,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose text may hold line breaks cannot be split, so one task has to read all of it.
+ROWS_PER_FILE = 100_000
+
 
 def write_csv(df: DataFrame, folder: str, separator: str = ",") -> None:
-    """Write a folder of CSV files, one per task, that replaces the earlier one."""
+    """Write a folder of CSV files, each of bounded length, that replaces the earlier one."""
     with publishing(df.sparkSession, folder) as staging:
-        df.write.options(sep=separator, **_DIALECT).csv(staging)
+        df.write.options(sep=separator, maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(staging)
 
 
 def read_by_header(spark: SparkSession, paths: Sequence[str], separator: str = ",") -> DataFrame:

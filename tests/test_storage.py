@@ -164,3 +164,10 @@ def test_main_crops_exports_the_harvests_of_towns_with_sales(spark, awkward_dir,
     harvests = spark.read.csv(f"{tmp_path}/harvests", sep=";", header=True)
     towns = dict(harvests.groupBy("municipio").count().collect())
     assert towns == {"São João": 6, "Itá": 3, "Açu": 2, "Laço": 1}
+
+
+def test_a_long_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    write_csv(spark.range(250_000, numPartitions=1), tmp_path / "export")
+    files = [path.read_text().splitlines() for path in (tmp_path / "export").glob("*.csv")]
+    assert sorted(len(lines) - 1 for lines in files) == [50_000, 100_000, 100_000]
+    assert {lines[0] for lines in files} == {"id"}
