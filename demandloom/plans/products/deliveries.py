@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandloom.operators.frames import in_bounded_tasks
 from demandloom.operators.joins import lookup_join
 from demandloom.plans import job
 from demandloom.plans.products.sales import (
     PRODUCT_MONTH,
     PRODUCT_MONTH_SCHEMA,
-    net_by_month,
-    read_product_months,
+    net_by,
+    usable_bookings,
 )
 from demandloom.sources.keyed_table import KeyedTable, stored_versions, version_location
 from demandloom.sources.outputs import Outputs, write_table
@@ -47,7 +48,7 @@ def panel_merge_workbooks(
     outputs = Outputs(spark, output_dir)
     table = merged_table(outputs)
     if not table.versions():
-        initial = read_product_months(spark, input_dir)
+        initial = _netted(read_table(spark, input_dir, "product_sales"))
         table.upsert(initial.withColumn("change_kind", F.lit("unchanged")), version=0)
     return merge_workbooks(read_table(spark, input_dir, "sales_workbooks"), outputs)
 
@@ -80,16 +81,20 @@ def merge_workbooks(files: DataFrame, outputs: Outputs) -> DataFrame:
 
     applied = max(table.versions(), default=0)
     for version in [number for number in stored_versions(spark, ledger) if number > applied]:
-        delivered = net_by_month(sheet_rows(deliveries(version)))
+        delivered = materialize(_netted(sheet_rows(deliveries(version))))
         stored = table.read(before=version, matching=delivered.select(*PRODUCT_MONTH))
-        table.upsert(_added_to(stored, delivered), version)
+        table.upsert(_added_to(materialize(stored), delivered), version)
     return table.read()
 
 
+def _netted(bookings: DataFrame) -> DataFrame:
+    return net_by(in_bounded_tasks(usable_bookings(bookings), PRODUCT_MONTH), PRODUCT_MONTH)
+
+
 def _added_to(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     was_booked = F.count_if(F.col("change_kind") != "inserted") > 0
     return (
-        stored.unionByName(delivered, allowMissingColumns=True)
+        in_bounded_tasks(stored.unionByName(delivered, allowMissingColumns=True), PRODUCT_MONTH)
         .groupBy(*PRODUCT_MONTH)
         .agg(
             F.sum("n_rows").alias("n_rows"),

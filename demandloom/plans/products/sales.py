@@ -33,7 +33,7 @@ def product_month_sales(
     """
     bookings = read_table(spark, input_dir, "product_sales")
     # Bad bookings are netted along with the others, so one scan gives both result and report.
-    netted = materialize(_net(bookings, ["codigo", "ano", "mes"]))
+    netted = materialize(net_by(bookings, ["codigo", "ano", "mes"]))
     undated = month_from_parts("ano", "mes").isNull()
     problem = F.when(F.col("codigo").isNull(), "no_product").when(undated, "bad_month")
     rejected = netted.withColumn("problem", problem).dropna(subset="problem").drop("qty")
@@ -94,7 +94,7 @@ def usable_bookings(bookings: DataFrame) -> DataFrame:
 
 def net_by_month(bookings: DataFrame) -> DataFrame:
     """One row per product and month. ``qty`` is the magnitude of ``net_qty``, after netting."""
-    return _net(usable_bookings(bookings), PRODUCT_MONTH)
+    return net_by(usable_bookings(bookings), PRODUCT_MONTH)
 
 
 def read_product_months(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -137,6 +137,7 @@ def overall_and_group_histogram(months: DataFrame, group: str, scope: str) -> Da
     return histogram(scoped, ["scope", group], "qty", BIN_WIDTH)
 
 
-def _net(bookings: DataFrame, keys: list[str]) -> DataFrame:
+def net_by(bookings: DataFrame, keys: list[str]) -> DataFrame:
+    """The number, signed ``net_qty`` and its magnitude ``qty`` of the bookings of each key."""
     sums = bookings.groupBy(keys).agg(F.count("*").alias("n_rows"), total("venda").alias("net_qty"))
     return sums.withColumn("qty", F.abs("net_qty"))
