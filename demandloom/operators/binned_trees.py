@@ -9,6 +9,7 @@ depends neither on the partitioning nor on the order of the rows.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 from itertools import islice
@@ -29,10 +30,14 @@ from pyspark.sql import functions as F
 # As in MLlib, a bounded draw of rows places the edges of the bins. All rows then train.
 _ROWS_FOR_EDGES = 50_000
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 10_000_000
-_BATCHES_PER_BLOCK = 12
+# A booster's block should stay in the processor's cache. A forest's must fill thousands of nodes.
+_BATCHES_PER_BLOCK, _BATCHES_PER_FOREST_BLOCK = 12, 100
+_ROWS_PER_SLICE = 65_536
 _ROUNDS_PER_REWRITE = 8
 _MAX_DEPTH, _MAX_BINS = 8, 256
-_MAX_JOINT_CELLS = 4096
+_MAX_PAIRED_BITS = 6
+# Python's usual storage levels compress the blocks, which every pass would have to undo.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 # Totals are scaled to so many bits, which leaves room for a bootstrap's repeats within a double.
 _TOTAL_BITS = 48
 # Poisson draws with mean 1, by the top 16 bits of a hash.
@@ -42,14 +47,52 @@ _REPEATS = np.searchsorted(
 _WEIGHT, _SUM, _COUNT = range(3)
 
 
+class _Coding(NamedTuple):
+    """How bins are stored: ``width`` inputs share a code, and so one addition per row."""
+
+    n_inputs: int
+    bits: int
+
+    @property
+    def width(self) -> int:
+        return 2 if self.bits <= _MAX_PAIRED_BITS else 1
+
+    def encode(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        codes = np.zeros((math.ceil(self.n_inputs / self.width), len(bins[0])), np.uint16)
+        for number, own in enumerate(bins):
+            codes[number // self.width] |= own.astype(np.uint16) << number % self.width * self.bits
+        return codes
+
+    def bins(self, codes: np.ndarray, number: int, rows: np.ndarray | None = None) -> np.ndarray:
+        """One input's bins, of all rows or the listed ones."""
+        own = _taken(codes[number // self.width], rows)
+        return own >> self.bits if number % self.width else own & (2**self.bits - 1)
+
+    def by_input(self, by_code: np.ndarray) -> np.ndarray:
+        """Turn sums by (..., group of inputs, code) into sums by (..., input, bin)."""
+        if self.width == 1:
+            return by_code
+        pairs = by_code.reshape(-1, 2**self.bits, 2**self.bits)
+        sums = np.stack([np.einsum("phl->pl", pairs), np.einsum("phl->ph", pairs)], axis=1)
+        return sums.reshape(*by_code.shape[:-2], -1, 2**self.bits)[..., : self.n_inputs, :]
+
+
 class _Block(NamedTuple):
-    """Rows side by side. ``bins`` has a row per input, and ``lots`` decide the bootstrap."""
+    """Rows side by side. ``codes`` has a row per group of inputs. ``lots`` decide the bootstrap."""
 
-    bins: np.ndarray
+    coding: _Coding
+    codes: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     lots: np.ndarray | None
 
+    def slices(self, rows: np.ndarray | None = None) -> Iterator[_Block]:
+        """All rows or the listed ones, in portions that fit the processor's cache."""
+        for start in range(0, len(self.labels if rows is None else rows), _ROWS_PER_SLICE):
+            part = slice(start, start + _ROWS_PER_SLICE)
+            wanted = part if rows is None else rows[part]
+            yield _Block(self.coding, *[_taken(array, wanted) for array in self[1:]])
+
 
 class _Level(NamedTuple):
     """The nodes of one depth. Rows above a node's edge go right; at a leaf none is above it."""
@@ -115,12 +158,13 @@ def fit_binned(
     thresholds = _thresholds(examples, rows, estimator.getMaxBins())
     is_forest, label = isinstance(estimator, RandomForestRegressor), estimator.getLabelCol()
     numbers = [label, "weight", *["lot"] * (is_forest and estimator.getBootstrap())]
+    coding = _Coding(len(thresholds), (estimator.getMaxBins() - 1).bit_length())
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             values = part["features"].flatten().to_numpy().reshape(-1, len(thresholds))
-            bins = np.uint8([*map(np.searchsorted, thresholds[:, :-1], values.T)])
-            arrays = {"bins": bins, **{name: part[name].to_numpy() for name in numbers}}
+            codes = coding.encode([*map(_binned, values.T.copy(), thresholds)])
+            arrays = {"codes": codes, **{name: part[name].to_numpy() for name in numbers}}
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
     def described(tree: _Tree) -> list[list]:
@@ -128,8 +172,10 @@ def fit_binned(
         return [inputs.tolist(), thresholds[inputs, edges].tolist(), tree.values.tolist()]
 
     typed = examples.withColumn(label, F.col(label).cast("double")).select("features", *numbers)
-    packed = typed.mapInArrow(pack, ", ".join(f"{name} binary" for name in ("bins", *numbers)))
-    blocks = packed.repartition(tasks, F.crc32("bins")).rdd.mapPartitions(_blocks)
+    packed = typed.mapInArrow(pack, ", ".join(f"{name} binary" for name in ("codes", *numbers)))
+    size = _BATCHES_PER_FOREST_BLOCK if is_forest else _BATCHES_PER_BLOCK
+    dealt = packed.repartition(tasks, F.crc32("codes")).rdd
+    blocks = dealt.mapPartitions(partial(_blocks, coding, size))
     trees = (_bag if is_forest else _boost)(blocks, estimator)
     model = TreeEnsembleModel()
     model.set(model.labelCol, label)
@@ -154,14 +200,20 @@ def _thresholds(examples: DataFrame, rows: int, n_bins: int) -> np.ndarray:
     return thresholds
 
 
-def _blocks(packed: Iterable[Row]) -> Iterator[_Block]:
+def _binned(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each value's bin. With so few edges, comparing with all of them beats a binary search."""
+    return len(edges) - 1 - (values <= edges[:-1, None]).view(np.uint8).sum(0, dtype=np.uint8)
+
+
+def _blocks(coding: _Coding, batches: int, packed: Iterable[Row]) -> Iterator[_Block]:
     packed = iter(packed)
-    while parts := [*islice(packed, _BATCHES_PER_BLOCK)]:
-        bins, labels, weights, *lots = zip(*parts)
+    while parts := [*islice(packed, batches)]:
+        codes, labels, weights, *lots = zip(*parts)
         labels = [np.frombuffer(own, np.float64) for own in labels]
-        bins = [np.frombuffer(own, np.uint8).reshape(-1, len(y)) for own, y in zip(bins, labels)]
+        codes = [np.frombuffer(own, np.uint16) for own in codes]
         yield _Block(
-            np.hstack(bins),
+            coding,
+            np.hstack([own.reshape(-1, len(y)) for own, y in zip(codes, labels)]),
             np.concatenate(labels),
             np.frombuffer(b"".join(weights), np.float32),
             np.frombuffer(b"".join(lots[0]), np.uint32) if lots else None,
@@ -169,9 +221,9 @@ def _blocks(packed: Iterable[Row]) -> Iterator[_Block]:
 
 
 def _bag(blocks: RDD, forest: RandomForestRegressor) -> list[_Tree]:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(_STORAGE)
     try:
-        trees = _grow(blocks, [], forest, forest.getNumTrees(), *_totals(blocks))
+        trees, _ = _grow(blocks, [], forest, forest.getNumTrees(), *_totals(blocks))
     finally:
         blocks.unpersist()
     return [tree._replace(values=tree.values / len(trees)) for tree in trees]
@@ -179,17 +231,17 @@ def _bag(blocks: RDD, forest: RandomForestRegressor) -> list[_Tree]:
 
 def _boost(blocks: RDD, booster: GBTRegressor) -> list[_Tree]:
     """Each tree learns what the earlier ones left. The cached labels catch up every few rounds."""
-    trees, pending = [], []
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    trees, pending, root = [], [], None
+    blocks.persist(_STORAGE)
     try:
         weight, mass = _totals(blocks)
         while len(trees) < booster.getMaxIter():
             if len(pending) == _ROUNDS_PER_REWRITE:
                 earlier, blocks = blocks, blocks.map(partial(_with_residuals, trees=pending))
-                (weight, mass), pending = _totals(blocks.persist(StorageLevel.MEMORY_AND_DISK)), []
+                (weight, mass), pending = _totals(blocks.persist(_STORAGE)), []
                 earlier.unpersist()
             bound = mass + weight * sum(np.abs(tree.values).max() for tree in pending)
-            (tree,) = _grow(blocks, pending, booster, 1, weight, bound)
+            (tree,), root = _grow(blocks, pending, booster, 1, weight, bound, root)
             # The first tree counts in full. Later ones follow the gradient, twice the residual.
             share = 2 * booster.getStepSize() if trees else 1.0
             trees.append(tree._replace(values=share * tree.values))
@@ -217,22 +269,33 @@ def _grow(
     n_trees: int,
     weight: float,
     mass: float,
-) -> list[_Tree]:
-    """Grow trees level by level. Tasks sum each node's lighter child; the other is the rest."""
+    root: np.ndarray | None = None,
+) -> tuple[list[_Tree], np.ndarray]:
+    """Grow trees level by level. Tasks sum each node's lighter child; the other is the rest.
+
+    Also returns the histograms of the first tree's root. Its weights and counts are the same in
+    every boosting round, so they are not summed again if it is passed back as ``root``.
+    """
     least, n_bins = estimator.getMinInstancesPerNode(), estimator.getMaxBins()
     units = [max(total, 1e-290) / 2**_TOTAL_BITS for total in (weight, mass)]
     random = np.random.default_rng(estimator.getSeed() % 2**64)
     factors = random.integers(2**32, size=n_trees, dtype=np.uint32) | 1
     grown, histograms, values = [[] for _ in range(n_trees)], {}, [np.zeros(1)] * n_trees
-    for _ in range(estimator.getMaxDepth()):
-        task = partial(_histograms, earlier, grown, factors, units, n_bins, least > 1)
+    for depth in range(estimator.getMaxDepth()):
+        is_known = depth == 0 and root is not None
+        statistics = [_SUM] if is_known else [_WEIGHT, _SUM, *[_COUNT] * (least > 1)]
+        task = partial(_histograms, earlier, grown, factors, units, n_bins, statistics)
         parts = blocks.mapPartitions(task)
         if n_trees == 1:
             summed = [(0, parts.values().reduce(np.add))]
         else:
             summed = parts.reduceByKey(np.add, min(n_trees, blocks.getNumPartitions())).collect()
         for tree, found in summed:
-            if grown[tree]:
+            if is_known:
+                found = np.concatenate([root[:, :_SUM], found, root[:, _COUNT:]], axis=1)
+            elif depth == tree == 0:
+                root = found
+            elif depth:
                 children = np.stack([found, histograms[tree] - found], axis=1)
                 swapped = grown[tree][-1].right_is_lighter
                 children[swapped] = children[swapped, ::-1]
@@ -243,7 +306,8 @@ def _grow(
             # A leaf's right child is empty, and repeats its value.
             values[tree] = np.repeat(values[tree], 2)
             np.divide(sums[:, _SUM], sums[:, _WEIGHT], values[tree], where=sums[:, _WEIGHT] > 0)
-    return [_Tree(own, means * (units[_SUM] / units[_WEIGHT])) for own, means in zip(grown, values)]
+    scale = units[_SUM] / units[_WEIGHT]
+    return [_Tree(own, means * scale) for own, means in zip(grown, values)], root
 
 
 def _histograms(
@@ -252,50 +316,77 @@ def _histograms(
     factors: np.ndarray,
     units: Sequence[float],
     n_bins: int,
-    counted: bool,
+    statistics: Sequence[int],
     blocks: Iterable[_Block],
 ) -> Iterable[tuple[int, np.ndarray]]:
     """Per tree, the sums by (node, statistic, input, bin) of its root or its lighter leaves."""
-    sums = {}
+    sums, n_nodes = None, len(grown[0][-1].inputs) if grown[0] else 1
+    splits = [[[*zip(*map(np.ndarray.tolist, own))] for own in level] for level in zip(*grown)]
+    roots = [(tree, 0) for tree in range(len(grown))]
     for block in blocks:
-        above = _above(block)
-        weights = np.ceil(block.weights.astype(float) / units[_WEIGHT])
-        amounts = _residuals(block, earlier, above) * weights * (units[_WEIGHT] / units[_SUM])
-        amounts = np.rint(amounts)
-        for tree, levels in enumerate(grown):
-            bins, own, slots, lots = block.bins, [weights, amounts, None], np.uint16(0), block.lots
-            if levels:
-                nodes = _nodes(levels, above, len(weights))
-                lighter = np.stack([~levels[-1].right_is_lighter, levels[-1].right_is_lighter], 1)
-                rows = np.flatnonzero(lighter.take(nodes))
-                bins, own = bins.take(rows, axis=1), [weights.take(rows), amounts.take(rows), None]
-                slots = (nodes.take(rows) >> 1).astype(np.uint16)
-                lots = lots if lots is None else lots.take(rows)
-            if lots is not None:
-                repeats = _REPEATS.take(lots * factors[tree] >> 16).astype(float)
-                own = [own[_WEIGHT] * repeats, own[_SUM] * repeats, repeats]
-            n_nodes = len(levels[-1].inputs) if levels else 1
-            if tree not in sums:
-                sums[tree] = np.zeros((n_nodes, 2 + counted, len(bins), n_bins))
-            _add_rows(sums[tree], slots, bins, own[: 2 + counted])
-    return sums.items()
-
-
-def _add_rows(
-    sums: np.ndarray, nodes: np.ndarray, bins: np.ndarray, amounts: Sequence[np.ndarray | None]
-) -> None:
-    """Add rows to their nodes' histograms. While nodes are few, two inputs share one pass."""
-    n_nodes, n_bins = len(sums), sums.shape[-1]
-    width = 2 if n_nodes * n_bins**2 <= _MAX_JOINT_CELLS else 1
-    for first in range(0, len(bins), width):
-        places, together = nodes, bins[first : first + width]
-        for column in together:
-            places = places * n_bins + column
-        places, cells = places.astype(np.intp), n_nodes * n_bins ** len(together)
-        for statistic, amount in enumerate(amounts):
-            found = np.bincount(places, amount, cells).reshape(n_nodes, n_bins, -1)
-            for offset in range(len(together)):
-                sums[:, statistic, first + offset] += found.sum(axis=2 - offset)
+        if sums is None:
+            sums = np.zeros((len(grown), n_nodes, len(statistics), block.coding.n_inputs, n_bins))
+        for rows, alike in _lighter_leaves(block, splits, roots):
+            trees, nodes = np.array(alike).T
+            found = _node_sums(block, rows, earlier, factors[trees], units, statistics)
+            sums[trees, nodes] += found[..., :n_bins]
+    return [] if sums is None else enumerate(sums)
+
+
+def _lighter_leaves(
+    block: _Block, splits: list, alike: list[tuple[int, int]], rows: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray | None, list[tuple[int, int]]]]:
+    """The rows of each lighter leaf, with every (tree, node) that has this leaf as its child.
+
+    ``splits`` is by level, tree and node. The nodes in ``alike`` lie behind the same splits, and so
+    hold the same ``rows``. The larger the table, the more splits its trees agree on, and each of
+    these divides the rows only once.
+    """
+    if not splits:
+        yield rows, alike
+        return
+    sides = defaultdict(lambda: ([], []))
+    for tree, node in alike:
+        number, edge, right_is_lighter = splits[0][tree][node]
+        if len(splits) == 1:
+            sides[number, edge][right_is_lighter].append((tree, node))
+        else:
+            for side, children in enumerate(sides[number, edge]):
+                children.append((tree, 2 * node + side))
+    for (number, edge), both in sides.items():
+        above = block.coding.bins(block.codes, number, rows) > edge
+        for reached, children in zip((~above, above), both):
+            if children and len(places := np.flatnonzero(reached)):
+                own = places if rows is None else rows.take(places)
+                yield from _lighter_leaves(block, splits[1:], children, own)
+
+
+def _node_sums(
+    block: _Block,
+    rows: np.ndarray | None,
+    earlier: list[_Tree],
+    factors: np.ndarray,
+    units: Sequence[float],
+    statistics: Sequence[int],
+) -> np.ndarray:
+    """The sums of some rows by (tree, statistic, input, bin). Each factor draws one bootstrap."""
+    cells = 2 ** (block.coding.bits * block.coding.width)
+    sums = np.zeros((len(factors), len(statistics), len(block.codes), cells), np.int64)
+    for part in block.slices(rows):
+        weights = np.ceil(part.weights.astype(float) / units[_WEIGHT])
+        moments = np.rint(_residuals(part, earlier) * weights * (units[_WEIGHT] / units[_SUM]))
+        amounts = np.empty((len(statistics), len(weights)), np.int64)
+        for amount, statistic in zip(amounts, statistics):
+            amount[:] = (weights, moments, 1)[statistic]
+        groups = [*part.codes.astype(np.intp)]
+        for own, factor in zip(sums, factors):
+            drawn = amounts
+            if part.lots is not None:
+                drawn = amounts * _REPEATS.take(part.lots * factor >> 16).astype(np.int64)
+            for tables, amount in zip(own, drawn):
+                for table, codes in zip(tables, groups):
+                    np.add.at(table, codes, amount)
+    return block.coding.by_input(sums)
 
 
 def _best_splits(histograms: np.ndarray, least: int) -> tuple[_Level, np.ndarray]:
@@ -315,30 +406,32 @@ def _best_splits(histograms: np.ndarray, least: int) -> tuple[_Level, np.ndarray
     return _Level(inputs, edges, right_is_lighter), sums.reshape(2 * len(gains), -1)
 
 
-def _above(block: _Block) -> Callable[[int, int], np.ndarray]:
-    """For an input and an edge, one bit per row: whether it lies above."""
-    return cache(lambda number, edge: np.packbits(block.bins[number] > edge))
-
-
-def _nodes(levels: list[_Level], above: Callable[[int, int], np.ndarray], rows: int) -> np.ndarray:
+def _nodes(levels: list[_Level], bins: Callable[[int], np.ndarray]) -> np.ndarray:
     """The node below the last level that each row reaches, counted from the left."""
-    nodes, reached = np.zeros(rows, np.uint8), np.full((1, math.ceil(rows / 8)), 255, np.uint8)
+    nodes, turns = np.uint8(0), []
     for level in levels:
-        right = reached & np.array([*map(above, level.inputs.tolist(), level.edges.tolist())])
-        nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right), count=rows)
-        if level is not levels[-1]:
-            reached = np.stack([reached ^ right, right], axis=1).reshape(2 * len(right), -1)
+        splits = zip(level.inputs.tolist(), level.edges.tolist())
+        above = [bins(number) > edge for number, edge in splits]
+        # Each earlier turn picks one of two neighbours, until the row's own node is left.
+        for turn in reversed(turns):
+            above = [left ^ (turn & (left ^ right)) for left, right in zip(above[::2], above[1::2])]
+        turns += above
+        nodes = nodes + nodes + turns[-1].view(np.uint8)
     return nodes
 
 
-def _residuals(
-    block: _Block, trees: list[_Tree], above: Callable[[int, int], np.ndarray]
-) -> np.ndarray:
-    residuals = block.labels.copy()
+def _residuals(block: _Block, trees: list[_Tree]) -> np.ndarray:
+    residuals, bins = block.labels.copy(), cache(partial(block.coding.bins, block.codes))
     for tree in trees:
-        residuals -= tree.values.take(_nodes(tree.levels, above, len(residuals)))
+        residuals -= tree.values.take(_nodes(tree.levels, bins))
     return residuals
 
 
 def _with_residuals(block: _Block, trees: list[_Tree]) -> _Block:
-    return block._replace(labels=_residuals(block, trees, _above(block)))
+    return block._replace(labels=_residuals(block, trees))
+
+
+def _taken(array: np.ndarray | None, rows: np.ndarray | slice | None) -> np.ndarray | None:
+    if array is None or rows is None:
+        return array
+    return array[..., rows] if isinstance(rows, slice) else array.take(rows, axis=-1)
