@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from demandloom.sources.storage import materialize
 _BUCKETS_PER_TASK = 16
 # The share of a decoded lookup that one task holds as a hash table.
 _HASHED_BYTES_PER_TASK = 32 << 20
+_SEPARATOR = "\x1f"
 
 N_FACTS = "_n_facts"
 
@@ -114,6 +115,33 @@ def salted_join(
     return join(salted, copies, [*keys, "_salt"]).drop("_salt", "_splits")
 
 
+def with_packed_texts(
+    facts: DataFrame, keys: Sequence[str], join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a shuffling ``join``, during which the facts' texts other than ``keys`` travel as one.
+
+    That saves the offset and the padding of each. A row with a null text, or with the separator in
+    a text, takes its texts along as they are.
+    """
+    texts = [name for name, kind in facts.dtypes if kind == "string" and name not in keys]
+    if len(texts) < 3:
+        return join(facts)
+    is_plain = F.contains(F.concat(*texts), F.lit(_SEPARATOR)).eqNullSafe(False)
+    forms = {
+        "_packed": F.when(is_plain, F.concat_ws(_SEPARATOR, *texts)),
+        "_loose": F.when(~is_plain, F.struct(*texts)),
+    }
+    joined = join(facts.withColumns(forms).drop(*texts))
+
+    def unpacked(name: str) -> Column:
+        through = F.substring_index("_packed", _SEPARATOR, texts.index(name) + 1)
+        return F.coalesce(F.substring_index(through, _SEPARATOR, -1), F.col("_loose")[name])
+
+    added = [name for name in joined.columns if name not in (*facts.columns, *forms)]
+    restored = joined.withColumns({name: unpacked(name) for name in texts})
+    return restored.select(*facts.columns, *added)
+
+
 def unique_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass a lookup through, but fail the job if a key repeats and would multiply the facts."""
     others = [name for name in df.columns if name not in keys]

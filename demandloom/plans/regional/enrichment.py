@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.functions.dates import format_date
 from demandloom.functions.numbers import total
-from demandloom.operators.joins import N_FACTS, fits_broadcast, join_cells, lookup_join, unique_by
+from demandloom.operators.joins import (
+    N_FACTS,
+    fits_broadcast,
+    join_cells,
+    lookup_join,
+    unique_by,
+    with_packed_texts,
+)
 from demandloom.plans import job, query
 from demandloom.plans.regional import credit
 from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH
@@ -31,6 +39,7 @@ from demandloom.sources.tables import read_table
 COVARIATES = (*CREDIT_COLUMNS, *PRICE_COLUMNS)
 _TOWN_COLUMNS = ("nome_correto", *OFFICIAL_COLUMNS)
 _STATE_MONTH = ["uf_oficial", "periodo"]
+_ARRAYS = {name: f"_all_{name}" for name in ("periodo", *CREDIT_COLUMNS)}
 
 
 @dataclass(frozen=True)
@@ -40,27 +49,34 @@ class Lookups:
     towns: DataFrame
     prices: DataFrame
     credit: DataFrame
+    towns_with_credit: DataFrame | None = None
 
-    def attach(self, dated: DataFrame) -> DataFrame:
-        """Add town, prices and credit to rows that have ``xmun`` and ``periodo``.
+    def combined(self) -> Lookups:
+        """The same lookups, ready for any number of tables of sales.
 
         Credit that is too large to broadcast travels with the town, as arrays of its months, whose
         length the calendar bounds. One join by spelling then brings both.
         """
-        if fits_broadcast(self.credit):
-            placed = _with_town_and_prices(dated, self.towns, self.prices)
-            return placed.join(F.broadcast(self.credit.drop("n_records")), TOWN_MONTH, "left")
-        arrays = {name: f"_all_{name}" for name in ("periodo", *CREDIT_COLUMNS)}
-        months = F.collect_list(F.struct(*arrays))
+        if self.towns_with_credit is not None or fits_broadcast(self.credit):
+            return self
+        months = F.collect_list(F.struct(*_ARRAYS))
         histories = self.credit.groupBy("cod_ibge").agg(
-            *[months[name].alias(array) for name, array in arrays.items()]
+            *[months[name].alias(array) for name, array in _ARRAYS.items()]
         )
         towns = lookup_join(self.towns.select("xmun", *_TOWN_COLUMNS), histories, ["cod_ibge"])
-        place = F.array_position(arrays["periodo"], F.col("periodo")).cast("int") - 1
-        placed = lookup_join(dated, towns, ["xmun"], hashed=True).withColumns(
-            {name: F.get(arrays[name], place) for name in CREDIT_COLUMNS}
+        return replace(self, towns_with_credit=materialize(towns))
+
+    def attach(self, dated: DataFrame) -> DataFrame:
+        """Add town, prices and credit to rows that have ``xmun`` and ``periodo``."""
+        if (towns := self.combined().towns_with_credit) is None:
+            placed = _with_town_and_prices(dated, self.towns, self.prices)
+            return placed.join(F.broadcast(self.credit.drop("n_records")), TOWN_MONTH, "left")
+        join = partial(lookup_join, lookup=towns, keys=["xmun"], hashed=True)
+        place = F.array_position(_ARRAYS["periodo"], F.col("periodo")).cast("int") - 1
+        placed = with_packed_texts(dated, ["xmun"], join).withColumns(
+            {name: F.get(_ARRAYS[name], place) for name in CREDIT_COLUMNS}
         )
-        return lookup_join(placed.drop(*arrays.values()), self.prices, _STATE_MONTH)
+        return lookup_join(placed.drop(*_ARRAYS.values()), self.prices, _STATE_MONTH)
 
     def enrich(self, sales: DataFrame) -> DataFrame:
         """Raw sales in the layout of the enriched table. No row is lost or multiplied.

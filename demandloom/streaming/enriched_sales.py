@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandloom.operators.frames import literal_table
-from demandloom.operators.joins import lookup_join
+from demandloom.operators.joins import fits_broadcast, lookup_join
 from demandloom.plans.regional import credit
 from demandloom.plans.regional.credit import CREDIT_COLUMNS, TOWN_MONTH
 from demandloom.plans.regional.enrichment import Lookups, credit_lookup, price_lookup, town_lookup
@@ -38,7 +38,11 @@ def stream_regional_enrichment(
 
 
 class _EnrichedSales:
-    """Nobody knows which towns will buy, so the lookups are built for every listed spelling."""
+    """Nobody knows which towns will buy, so the lookups are built for every listed spelling.
+
+    The credit on a town's own pages holds for each of its sales, and enters the lookups once. Only
+    *foreign* credit, found on the pages of another town, depends on who has bought so far.
+    """
 
     def __init__(self, input_dir: str, outputs: Outputs):
         spark = self.spark = outputs.spark
@@ -52,12 +56,18 @@ class _EnrichedSales:
             lambda: credit.read_answers(spark, input_dir),
         )
         chains = credit.town_chains(town_codes(self.towns), answers.links)
-        self.pages, self.page_credit = concurrently(
+        pages = paged_feed.kept_pages(chains, "cod_ibge").withColumnRenamed("cod_ibge", "_source")
+        page_credit = credit.credit_totals(answers.pages, also_by=["response_id"])
+        sourced = page_credit.join(pages, "response_id")
+        sourced = materialize(sourced.select("_source", *TOWN_MONTH, *CREDIT_COLUMNS))
+        is_own = F.col("_source") == F.col("cod_ibge")
+        own = _monthly(sourced.where(is_own))
+        self.foreign, self.lookups = concurrently(
             spark,
-            lambda: materialize(paged_feed.kept_pages(chains, "cod_ibge")),
-            lambda: materialize(credit.credit_totals(answers.pages, also_by=["response_id"])),
+            lambda: materialize(sourced.where(~is_own)),
+            lambda: Lookups(self.towns, self.prices, own).combined(),
         )
-        blank = Lookups(*[df.limit(0) for df in (self.towns, self.prices, self.page_credit)])
+        blank = Lookups(*[df.limit(0) for df in (self.towns, self.prices, own)])
         self.nothing = blank.enrich(literal_table(spark, [], SCHEMAS["branch_sales"]))
 
     def read(self) -> DataFrame:
@@ -74,30 +84,49 @@ class _EnrichedSales:
         spelled = self.towns.join(sales.select("xmun").distinct(), "xmun")
         buying, earlier = materialize(town_codes(spelled)), self.selling.read(before=batch)
         newcomers = self.selling.upsert(buying.join(earlier, _TOWN, "anti"), batch)
-        touched = self._credit_on_pages_of(newcomers).join(earlier, _TOWN, "semi")
-        touched = materialize(touched.select(TOWN_MONTH).distinct())
-
-        counted = self._credit_on_pages_of(earlier.union(newcomers))
-        needed = counted.join(buying.union(touched.select(_TOWN)), _TOWN, "semi")
-        sums = [F.sum(name).alias(name) for name in CREDIT_COLUMNS]
-        monthly = credit_lookup(needed.groupBy(TOWN_MONTH).agg(*sums))
-        if not touched.isEmpty():
-            self._correct(materialize(monthly.join(touched, TOWN_MONTH)), batch)
-        enriched = Lookups(self.towns, self.prices, monthly).enrich(sales)
+        counted = materialize(self._foreign_credit_from(earlier.union(newcomers)))
+        if counted.isEmpty():
+            enriched = self.lookups.enrich(sales)
+        else:
+            amended = _monthly(self.lookups.credit.join(counted, TOWN_MONTH, "semi").union(counted))
+            touched = self._foreign_credit_from(newcomers).join(earlier, _TOWN, "semi")
+            changed = materialize(amended.join(touched, TOWN_MONTH, "semi"))
+            if not changed.isEmpty():
+                self._correct(changed, batch)
+            enriched = self._enrich_amended(sales, buying, amended)
         write_table(enriched, version_location(self.folder, batch))
 
-    def _credit_on_pages_of(self, towns: DataFrame) -> DataFrame:
-        return self.page_credit.join(self.pages.join(towns, _TOWN, "semi"), "response_id", "semi")
+    def _foreign_credit_from(self, towns: DataFrame) -> DataFrame:
+        found = self.foreign.join(towns.toDF("_source"), "_source", "semi")
+        return found.select(*TOWN_MONTH, *CREDIT_COLUMNS)
+
+    def _enrich_amended(self, sales: DataFrame, buying: DataFrame, amended: DataFrame) -> DataFrame:
+        """Many amended totals get lookups of their own, so that the sales are shuffled once."""
+        if fits_broadcast(amended):
+            return _with_credit(self.lookups.enrich(sales), amended)
+        monthly = self.lookups.credit.join(amended, TOWN_MONTH, "anti").union(amended)
+        needed = credit_lookup(monthly.join(buying, _TOWN, "semi"))
+        return Lookups(self.towns, self.prices, needed).enrich(sales)
 
     def _correct(self, changed: DataFrame, batch: int) -> None:
         """Write those earlier batches again that hold a town-month whose credit has changed."""
         earlier = self.read().where(F.col("version") < batch)
         affected = lookup_join(earlier, changed, TOWN_MONTH, "semi")
-        changed = changed.withColumnsRenamed({name: f"_{name}" for name in CREDIT_COLUMNS})
         for (version,) in affected.select("version").distinct().collect():
             location = version_location(self.folder, version)
             stored = self.spark.read.schema(self.nothing.schema).parquet(location)
-            corrected = lookup_join(stored, changed, TOWN_MONTH).withColumns(
-                {name: F.coalesce(f"_{name}", name) for name in CREDIT_COLUMNS}
-            )
-            write_table(corrected.select(stored.columns), location)
+            write_table(_with_credit(stored, changed), location)
+
+
+def _monthly(records: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in CREDIT_COLUMNS]
+    return credit_lookup(records.groupBy(TOWN_MONTH).agg(*sums))
+
+
+def _with_credit(enriched: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Replace the credit of the town-months that ``monthly`` lists."""
+    newer = monthly.withColumnsRenamed({name: f"_{name}" for name in CREDIT_COLUMNS})
+    replaced = lookup_join(enriched, newer, TOWN_MONTH, hashed=True).withColumns(
+        {name: F.coalesce(f"_{name}", name) for name in CREDIT_COLUMNS}
+    )
+    return replaced.select(enriched.columns)

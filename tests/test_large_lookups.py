@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from demandloom.operators.frames import literal_table
+from demandloom.operators.joins import with_packed_texts
 from demandloom.plans.regional.crops import PRICE_COLUMNS
 from demandloom.plans.regional.enrichment import Lookups
 from demandloom.sources.storage import materialize
@@ -35,3 +38,16 @@ def test_large_credit_reaches_the_sales_without_sorting_them(spark, configure):
     enriched = lookups.enrich(sales)
     assert "Sort" not in plan_of(enriched)
     assert rows_of(enriched) == expected and len(expected) == len(rows)
+
+
+def test_texts_travel_as_one_and_arrive_unchanged(spark):
+    # Made up for the test: texts that are missing, empty or hold the separator.
+    texts = [None, "", " ", "ação", "\x1f", "a\x1fb"]
+    rows = [(f"{n:03}", *own, 1.5) for n, own in enumerate(product(texts, repeat=3))]
+    facts = literal_table(spark, rows, "key string, a string, b string, c string, y double")
+
+    def shuffle(packed):
+        assert not {"a", "b", "c"} & set(packed.columns)
+        return packed.repartition(3, "key")
+
+    assert rows_of(with_packed_texts(facts, ["key"], shuffle)) == rows

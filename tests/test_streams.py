@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,6 +16,7 @@ from demandloom.session import concurrently
 from demandloom.sources.keyed_table import version_location
 from demandloom.sources.outputs import Outputs
 from demandloom.sources.storage import exists, materialize, set_aside
+from demandloom.streaming import enriched_sales
 from demandloom.streaming.arrivals import Arrivals
 from demandloom.streaming.credit_totals import stream_monthly_credit
 from demandloom.streaming.daily_forecasts import stream_moving_average_forecast
@@ -101,6 +104,33 @@ def test_a_towns_pages_count_for_other_towns_only_once_it_sells(spark, inbox, tm
     assert credit_after(2) == [("1", 1000), ("2", None)]
 
 
+@pytest.mark.parametrize(("n_foreign", "n_lookups"), [(0, 1), (1, 2), (40, 3)])
+def test_batches_share_the_credit_on_the_towns_own_pages(
+    spark, inbox, tmp_path, configure, monkeypatch, n_foreign, n_lookups
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    pages = {
+        "1": [credit_record("1", at, 100) for at in range(1, 41)],
+        "2": [credit_record("2", 0, 5), *[credit_record("1", at, 900) for at in range(n_foreign)]],
+    }
+    sales = [(2020, mes, town, *"abcde", 1.0) for town in ("um", "um", "dois") for mes in (1, 2)]
+    input_dir = write_inputs(
+        tmp_path / "in",
+        branch_sales=sales,
+        town_aliases=[("um", "Um"), ("dois", "Dois")],
+        gazetteer=[("1", "Um", "XA"), ("2", "Dois", "XA")],
+        credit_pages=[credit_answer(int(n), n, "", {"value": own}) for n, own in pages.items()],
+    )
+    for number, rows in enumerate((sales[:2], sales[2:])):
+        write_rows(inbox / f"{number}.parquet", "branch_sales", rows)
+        os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
+    built = Mock(wraps=enriched_sales.credit_lookup)
+    monkeypatch.setattr(enriched_sales, "credit_lookup", built)
+    table = stream_regional_enrichment(spark, Arrivals(inbox, files_per_batch=1), input_dir)
+    assert_same_table(table.toArrow(), run_sql(input_dir, sql_definition("regional_enrichment")))
+    assert built.call_count == n_lookups
+
+
 def test_state_lies_on_disk_and_the_sessions_settings_stay(spark, inbox, tmp_path):
     write_rows(inbox / "a.parquet", "product_sales", [(2020, 1, 7, 2.0)])
     before = spark.conf.getAll
