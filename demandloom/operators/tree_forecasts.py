@@ -91,6 +91,10 @@ class TreeForecaster:
         A series shrinks to one row with its latest values, sum and count, which its row of
         ``statics`` joins. The steps are then chained projections, with no shuffle between them.
         """
+        return self.forecast_from(_start_state(history, self.spec, statics), horizon)
+
+    def forecast_from(self, state: DataFrame, horizon: int) -> DataFrame:
+        """Like ``forecast``, for series that have already shrunk to one row each."""
         spec = self.spec
         next_time = advance(spec.time, 1, spec.step)
         inputs = _inputs_from_state(spec, next_time)
@@ -104,9 +108,6 @@ class TreeForecaster:
             (F.col("_sum") + predicted).alias("_sum"),
             (F.col("_count") + 1).alias("_count"),
         ]
-        state = _latest_state(history, spec)
-        if spec.static:
-            state = state.join(statics.select(spec.key, *spec.static), spec.key)
         for _ in range(horizon):
             state = self.model.transform(state.withColumn("features", features)).select(one_step_on)
             if isinstance(self.model, TreeEnsembleModel):
@@ -210,7 +211,10 @@ def forecast_all(
     horizon: int,
     statics: DataFrame | None = None,
 ) -> DataFrame:
-    """The forecasts of all models in one table, which is empty if none was fitted."""
+    """The forecasts of all models in one table, which is empty if none was fitted.
+
+    Models with the same inputs start from the same stored state, so the history is read once.
+    """
     nothing = history.limit(0).select(
         spec.key,
         spec.time,
@@ -218,8 +222,16 @@ def forecast_all(
         F.lit("").alias("model"),
         F.lit(0.0).alias("y_pred"),
     )
-    forecasts = [one.forecast(history, horizon, statics) for one in forecasters]
-    return reduce(DataFrame.union, forecasts, nothing)
+    specs = [one.spec for one in forecasters]
+    state = cache(lambda first: materialize(_start_state(history, specs[first], statics)))
+    states = [state(specs.index(own)) for own in specs]
+    runs = [partial(one.forecast_from, own, horizon) for one, own in zip(forecasters, states)]
+    return reduce(DataFrame.union, concurrently(history.sparkSession, *runs), nothing)
+
+
+def _start_state(history: DataFrame, spec: FeatureSpec, statics: DataFrame | None) -> DataFrame:
+    state = _latest_state(history, spec)
+    return state.join(statics.select(spec.key, *spec.static), spec.key) if spec.static else state
 
 
 def _latest_state(history: DataFrame, spec: FeatureSpec) -> DataFrame:

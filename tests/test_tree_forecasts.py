@@ -17,7 +17,17 @@ from demandloom.plans.daily.demand import stored_holdout
 from demandloom.plans.regional.forecasts import branch_cluster_monthly_forecast
 from demandloom.session import concurrently
 from demandloom.sources.model_store import load_forecaster, save_forecaster
-from tests.support import assert_same_frame, day, defined, frame_of, month, rows_of, write_inputs
+from tests.support import (
+    assert_same_frame,
+    day,
+    defined,
+    executed_plans,
+    frame_of,
+    month,
+    plan_of,
+    rows_of,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module")
@@ -260,3 +270,17 @@ def test_large_tables_train_on_blocks_and_the_model_is_saved(spark, tmp_path, qu
     loaded, _ = load_forecaster(spark, f"{tmp_path}/model")
     assert isinstance(loaded.model, TreeEnsembleModel)
     assert rows_of(loaded.forecast(history, 2)) == rows_of(forecaster.forecast(history, 2))
+
+
+def test_all_models_forecast_from_one_pass_over_the_history(spark, quick):
+    spec = FeatureSpec("key", "ds", "y", "day", lags=(1, 7), calendar=["day_of_week"])
+    rows = [(key, day(at), float(at % 7 * key)) for key in (1, 2) for at in range(60)]
+    history = literal_table(spark, rows, "key int, ds date, y double")
+    forecasters, found = fit_forecasters(history, spec, quick), []
+
+    def forecast() -> None:
+        found.extend(rows_of(tree_forecasts.forecast_all(forecasters, history, spec, 2)))
+
+    assert sum("Window" in plan for plan in executed_plans(spark, forecast)) == 1
+    assert "Window" not in plan_of(tree_forecasts.forecast_all(forecasters, history, spec, 2))
+    assert found == sorted(row for one in forecasters for row in rows_of(one.forecast(history, 2)))
