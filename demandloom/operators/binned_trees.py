@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 from itertools import islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasLabelCol
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # As in MLlib, a bounded draw of rows places the edges of the bins. All rows then train.
@@ -107,6 +108,14 @@ class _Tree(NamedTuple):
     values: np.ndarray
 
 
+class BinnedRows(NamedTuple):
+    """All rows of a table, binned once and dealt evenly over the tasks that grow the trees."""
+
+    parts: RDD
+    coding: _Coding
+    thresholds: np.ndarray
+
+
 class TreeEnsembleModel(Model, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the ``prediction`` for the vector ``features``: the sum of the leaves it reaches."""
 
@@ -145,20 +154,27 @@ def can_fit_binned(estimator: Estimator) -> bool:
     )
 
 
-def fit_binned(
-    examples: DataFrame, estimator: GBTRegressor | RandomForestRegressor
-) -> TreeEnsembleModel:
-    """Grow the ensemble that the estimator describes, on all rows of a stored table.
+def places_edges(lot: Column, rows: int) -> Column:
+    """Whether one of so many rows is in the bounded draw that places the edges of the bins."""
+    return F.pmod(lot, F.lit(math.ceil(rows / _ROWS_FOR_EDGES))) == 0
 
-    It has the array ``features``, the label, a float ``weight`` and an integer hash ``lot``.
+
+def bin_rows(
+    examples: DataFrame, rows: int, estimators: Sequence[Estimator], candidates: DataFrame
+) -> BinnedRows:
+    """Bin a table of so many ``rows`` in one pass, for estimators with the same ``maxBins``.
+
+    It has the array ``features``, their labels, a float ``weight`` and an integer hash ``lot``.
+    ``candidates`` is any part of it that holds all rows which ``places_edges`` picks.
     """
-    rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+    cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(rows / _MAX_ROWS_PER_TASK / cores)
     tasks = min(math.ceil(rows / _MIN_ROWS_PER_TASK), waves * cores)
-    thresholds = _thresholds(examples, rows, estimator.getMaxBins())
-    is_forest, label = isinstance(estimator, RandomForestRegressor), estimator.getLabelCol()
-    numbers = [label, "weight", *["lot"] * (is_forest and estimator.getBootstrap())]
-    coding = _Coding(len(thresholds), (estimator.getMaxBins() - 1).bit_length())
+    n_bins = estimators[0].getMaxBins()
+    inputs, weights = _draw(candidates, rows)
+    thresholds = _thresholds(inputs, weights, n_bins)
+    coding = _Coding(len(thresholds), (n_bins - 1).bit_length())
+    numbers = sorted({name for estimator in estimators for name in _numbers(estimator)})
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -167,33 +183,59 @@ def fit_binned(
             arrays = {"codes": codes, **{name: part[name].to_numpy() for name in numbers}}
             yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
+    labels = {one.getLabelCol(): F.col(one.getLabelCol()).cast("double") for one in estimators}
+    typed = examples.withColumns(labels).select("features", *numbers)
+    packed = typed.mapInArrow(pack, ", ".join(f"{name} binary" for name in ("codes", *numbers)))
+    return BinnedRows(packed.repartition(tasks).rdd, coding, thresholds)
+
+
+def fit_binned(
+    examples: BinnedRows | DataFrame, estimator: GBTRegressor | RandomForestRegressor
+) -> TreeEnsembleModel:
+    """Grow the ensemble that the estimator describes, on all rows.
+
+    They come from ``bin_rows``, or are a stored table that it can bin.
+    """
+    if isinstance(examples, DataFrame):
+        examples = bin_rows(examples, examples.count(), [estimator], examples)
+
     def described(tree: _Tree) -> list[list]:
         inputs, edges, _ = map(np.concatenate, zip(*tree.levels))
-        return [inputs.tolist(), thresholds[inputs, edges].tolist(), tree.values.tolist()]
+        return [inputs.tolist(), examples.thresholds[inputs, edges].tolist(), tree.values.tolist()]
 
-    typed = examples.withColumn(label, F.col(label).cast("double")).select("features", *numbers)
-    packed = typed.mapInArrow(pack, ", ".join(f"{name} binary" for name in ("codes", *numbers)))
+    is_forest = isinstance(estimator, RandomForestRegressor)
     size = _BATCHES_PER_FOREST_BLOCK if is_forest else _BATCHES_PER_BLOCK
-    dealt = packed.repartition(tasks, F.crc32("codes")).rdd
-    blocks = dealt.mapPartitions(partial(_blocks, coding, size))
+    parts = examples.parts.map(itemgetter("codes", *_numbers(estimator)))
+    blocks = parts.mapPartitions(partial(_blocks, examples.coding, size))
     trees = (_bag if is_forest else _boost)(blocks, estimator)
     model = TreeEnsembleModel()
-    model.set(model.labelCol, label)
+    model.set(model.labelCol, estimator.getLabelCol())
     model.set(model.trees, [*map(described, trees)])
     return model
 
 
-def _thresholds(examples: DataFrame, rows: int, n_bins: int) -> np.ndarray:
-    """The upper edges of each input's bins, which hold about equal weights."""
-    drawn = examples.where(F.pmod("lot", F.lit(math.ceil(rows / _ROWS_FOR_EDGES))) == 0)
+def _numbers(estimator: Estimator) -> list[str]:
+    """The columns that an estimator needs beside the inputs."""
+    is_bagged = isinstance(estimator, RandomForestRegressor) and estimator.getBootstrap()
+    return [estimator.getLabelCol(), "weight", *["lot"] * is_bagged]
+
+
+def _draw(candidates: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values by input, and the weights, of the rows that place the edges."""
+    drawn = candidates.where(places_edges(F.col("lot"), rows))
     drawn = drawn.select("lot", "features", "weight").toArrow().sort_by("lot")
     inputs = drawn["features"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1).T
+    return inputs, drawn["weight"].to_numpy()
+
+
+def _thresholds(inputs: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarray:
+    """The upper edges of each input's bins, which hold about equal weights."""
     thresholds = np.full((len(inputs), n_bins), np.finfo(float).max)
     for edges, values in zip(thresholds, inputs):
         distinct, places = np.unique(values, return_inverse=True)
         cuts = np.arange(len(distinct) - 1)
         if len(distinct) > n_bins:
-            below = np.cumsum(np.bincount(places, drawn["weight"].to_numpy()))
+            below = np.cumsum(np.bincount(places, weights))
             shares = below[-1] * np.arange(1, n_bins) / n_bins
             cuts = np.unique(np.searchsorted(below, shares).clip(max=cuts[-1]))
         edges[: len(cuts)] = distinct[cuts] / 2 + distinct[cuts + 1] / 2
@@ -205,7 +247,7 @@ def _binned(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return len(edges) - 1 - (values <= edges[:-1, None]).view(np.uint8).sum(0, dtype=np.uint8)
 
 
-def _blocks(coding: _Coding, batches: int, packed: Iterable[Row]) -> Iterator[_Block]:
+def _blocks(coding: _Coding, batches: int, packed: Iterable[tuple]) -> Iterator[_Block]:
     packed = iter(packed)
     while parts := [*islice(packed, batches)]:
         codes, labels, weights, *lots = zip(*parts)

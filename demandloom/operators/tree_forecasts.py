@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from demandloom.functions.dates import CALENDAR_FEATURES, advance
 from demandloom.functions.numbers import array_sum, clamp
 from demandloom.functions.reshape import ordered_list
-from demandloom.operators.binned_trees import TreeEnsembleModel, can_fit_binned, fit_binned
+from demandloom.operators.binned_trees import (
+    BinnedRows,
+    TreeEnsembleModel,
+    bin_rows,
+    can_fit_binned,
+    fit_binned,
+    places_edges,
+)
 from demandloom.operators.series import by_series
 from demandloom.operators.windows import (
     expanding_mean,
@@ -158,7 +165,7 @@ def with_model_inputs(series: DataFrame, spec: FeatureSpec) -> DataFrame:
 def fit_forecasters(
     series: DataFrame, spec: FeatureSpec, estimators: Mapping[str, Estimator]
 ) -> list[TreeForecaster]:
-    """Fit the estimators side by side on all rows of all series. Without rows there are none.
+    """Fit the estimators on all rows of all series. Without rows there are none.
 
     On large tables, the ensembles that ``fit_binned`` supports are grown by it, with the same
     settings. Its bin edges and bootstrap draws are not MLlib's.
@@ -168,20 +175,30 @@ def fit_forecasters(
     if not rows:
         return []
     inputs = {name: F.col(name) for name in (*spec.history_inputs, *spec.calendar)}
-    described = with_model_inputs(by_series(series, [spec.key]), spec)
-    features = _features(inputs, spec)
+    features, lot = _features(inputs, spec), F.hash(spec.key, spec.time)
     targets = [
         F.col(spec.target).alias("label"),
         (F.col(spec.target) - _mean_so_far(inputs)).alias(DEVIATION),
         # Sums of single-precision weights are exact in any order, which keeps reruns identical.
         (F.col(spec.weight) if spec.weight else F.lit(1.0)).cast("float").alias("weight"),
     ]
+    is_large = rows >= BINNED_FROM_ROWS
+    on_blocks = {name: one for name, one in estimators.items() if is_large and can_fit_binned(one)}
+    others = {name: one for name, one in estimators.items() if name not in on_blocks}
 
-    @cache
-    def arrays() -> DataFrame:
+    def described(part: DataFrame) -> DataFrame:
+        return with_model_inputs(by_series(part, [spec.key]), spec)
+
+    def arrays(part: DataFrame) -> DataFrame:
         values = features.cast("array<double>").alias("features")
-        lot = F.hash(spec.key, spec.time).alias("lot")
-        return materialize(described.select(values, *targets, lot))
+        return described(part).select(values, *targets, lot.alias("lot"))
+
+    @cache
+    def binned(n_bins: int) -> BinnedRows:
+        # With the edges known beforehand, inputs are binned as they are made, and never stored.
+        candidates = arrays(_leading_up_to(series, spec, places_edges(lot, rows)))
+        alike = [one for one in on_blocks.values() if one.getMaxBins() == n_bins]
+        return bin_rows(arrays(series), rows, alike, candidates)
 
     @cache
     def vectors() -> DataFrame:
@@ -189,19 +206,16 @@ def fit_forecasters(
         # derived from the rows alone, and never from the size of the cluster.
         busy_tasks = min(math.ceil(rows / _ROWS_PER_TASK), _SMALL_TASKS)
         tasks = max(busy_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))
-        laid_out = described.repartition(tasks, spec.key, spec.time)
+        laid_out = described(series).repartition(tasks, spec.key, spec.time)
         ordered = laid_out.sortWithinPartitions(spec.key, spec.time)
         checkpoint_folder(spark)
         return ordered.select(array_to_vector(features).alias("features"), *targets).checkpoint()
 
-    fits = [
-        partial(fit_binned, arrays(), estimator)
-        if rows >= BINNED_FROM_ROWS and can_fit_binned(estimator)
-        else partial(estimator.fit, vectors(), {estimator.weightCol: "weight"})
-        for estimator in estimators.values()
-    ]
-    models = zip(estimators, concurrently(spark, *fits))
-    return [TreeForecaster(name, spec, model, lowest, highest) for name, model in models]
+    fits = [partial(one.fit, vectors(), {one.weightCol: "weight"}) for one in others.values()]
+    models = dict(zip(others, concurrently(spark, *fits)))
+    # These take turns. Side by side, one would cache its blocks on the few executors left free.
+    models |= {name: fit_binned(binned(one.getMaxBins()), one) for name, one in on_blocks.items()}
+    return [TreeForecaster(name, spec, models[name], lowest, highest) for name in estimators]
 
 
 def forecast_all(
@@ -229,6 +243,14 @@ def forecast_all(
     return reduce(DataFrame.union, concurrently(history.sparkSession, *runs), nothing)
 
 
+def _leading_up_to(series: DataFrame, spec: FeatureSpec, is_wanted: Column) -> DataFrame:
+    """A bounded number of wanted rows, and the earlier rows that their inputs depend on."""
+    key, time = F.col(spec.key), F.col(spec.time)
+    ends = series.where(is_wanted).groupBy(key.alias("_key")).agg(F.max(time).alias("_end"))
+    is_needed = key.eqNullSafe(F.col("_key")) & (time.isNull() | (time <= F.col("_end")))
+    return series.join(F.broadcast(ends), is_needed, "semi")
+
+
 def _start_state(history: DataFrame, spec: FeatureSpec, statics: DataFrame | None) -> DataFrame:
     state = _latest_state(history, spec)
     return state.join(statics.select(spec.key, *spec.static), spec.key) if spec.static else state

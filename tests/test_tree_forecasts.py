@@ -284,3 +284,33 @@ def test_all_models_forecast_from_one_pass_over_the_history(spark, quick):
     assert sum("Window" in plan for plan in executed_plans(spark, forecast)) == 1
     assert "Window" not in plan_of(tree_forecasts.forecast_all(forecasters, history, spec, 2))
     assert found == sorted(row for one in forecasters for row in rows_of(one.forecast(history, 2)))
+
+
+def test_models_share_one_binning_and_grow_as_if_alone(spark, quick, monkeypatch):
+    monkeypatch.setattr(tree_forecasts, "BINNED_FROM_ROWS", 600)
+    monkeypatch.setattr(binned_trees, "_ROWS_FOR_EDGES", 40)
+    spec = FeatureSpec("key", "ds", "y", "day", lags=(1,), calendar=(), mean_sizes=())
+    lengths = {None: 300, **dict.fromkeys(range(30), 20)}
+    rows = [(key, day(at), at * at % 47 / 4) for key, n in lengths.items() for at in range(n)]
+    history = literal_table(spark, [*rows, (None, None, 99.0)], "key int, ds date, y double")
+    forecasters, packed, map_in_arrow = [], [], type(history).mapInArrow
+
+    def counting(table, *arguments):
+        packed.append(table)
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(history), "mapInArrow", counting)
+    plans = executed_plans(spark, lambda: forecasters.extend(fit_forecasters(history, spec, quick)))
+    assert len(packed) == 1
+    assert not any("WriteFiles" in plan for plan in plans)
+
+    examples = tree_forecasts.with_model_inputs(history, spec).selectExpr(
+        "array(coalesce(lag_1, 0d), coalesce(expanding_mean, 0d)) as features",
+        "y as label",
+        "y - coalesce(expanding_mean, 0d) as deviation",
+        "float(1) as weight",
+        "hash(key, ds) as lot",
+    )
+    for forecaster, estimator in zip(forecasters, quick.values(), strict=True):
+        alone = fit_binned(examples, estimator)
+        assert forecaster.model.getOrDefault("trees") == alone.getOrDefault("trees")
