@@ -257,7 +257,9 @@ def _start_state(history: DataFrame, spec: FeatureSpec, statics: DataFrame | Non
 
 
 def _latest_state(history: DataFrame, spec: FeatureSpec) -> DataFrame:
-    whole = Window.partitionBy(spec.key)
+    # In the order of ``rows_from_end``, so that one pass over a series gives all three columns.
+    backward = Window.partitionBy(spec.key).orderBy(F.desc(spec.time))
+    whole = backward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summarized = by_series(history, [spec.key]).withColumns(
         {
             "_from_end": rows_from_end([spec.key], spec.time),

@@ -127,7 +127,7 @@ def train(
     fitted = fit_kmeans(volumes, VOLUME_FEATURES, [SERIES_CLUSTERS])
     clustering = next(iter(fitted.values()), None)
     weights = inverse_frequency_weights(volumes, SERIES, "y_count")
-    examples = training.join(_labels(volumes, clustering).join(weights, SERIES), SERIES)
+    examples = training.join(materialize(_labels(volumes, clustering).join(weights, SERIES)), SERIES)
     return DailyModels(fit_forecasters(examples, spec, estimators), clustering, volumes)
 
 

@@ -101,7 +101,7 @@ def _segmented(marked: DataFrame, outputs: Outputs, estimators: Estimators) -> O
 
     averaged = averaged.withColumn("model", F.lit("moving_average")).select(modelled.columns)
     both = modelled.union(averaged).join(segments, SERIES)
-    forecast = both.select(*SERIES_DAY, "segment", "model", "y", "y_pred")
+    forecast = materialize(both.select(*SERIES_DAY, "segment", "model", "y", "y_pred"))
     return _deliver("segmented", forecast, model, outputs)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -314,3 +316,13 @@ def test_models_share_one_binning_and_grow_as_if_alone(spark, quick, monkeypatch
     for forecaster, estimator in zip(forecasters, quick.values(), strict=True):
         alone = fit_binned(examples, estimator)
         assert forecaster.model.getOrDefault("trees") == alone.getOrDefault("trees")
+
+
+def test_each_route_is_computed_once_for_its_score_and_its_table(spark, awkward_dir, quick):
+    def forecast() -> None:
+        strategies.segmented_forecast(spark, awkward_dir, None, {"forest": quick["forest"]})
+
+    plans = executed_plans(spark, forecast)
+    assert sum("WindowGroupLimit" in plan for plan in plans) == 1
+    (state,) = [plan for plan in plans if "collect_list" in plan and "_from_end" in plan]
+    assert len(re.findall(r"Window \(\d+\)", state.partition("Initial Plan")[0])) == 1
