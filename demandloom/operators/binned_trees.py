@@ -413,22 +413,28 @@ def _node_sums(
 ) -> np.ndarray:
     """The sums of some rows by (tree, statistic, input, bin). Each factor draws one bootstrap."""
     cells = 2 ** (block.coding.bits * block.coding.width)
-    sums = np.zeros((len(factors), len(statistics), len(block.codes), cells), np.int64)
+    # A row's moment and weight are the parts of one complex number, so one addition sums both.
+    kind = complex if _WEIGHT in statistics else float
+    sums = np.zeros((len(factors), len(block.codes), cells), kind)
+    counts = np.zeros(sums.shape) if _COUNT in statistics else None
     for part in block.slices(rows):
         weights = np.ceil(part.weights.astype(float) / units[_WEIGHT])
         moments = np.rint(_residuals(part, earlier) * weights * (units[_WEIGHT] / units[_SUM]))
-        amounts = np.empty((len(statistics), len(weights)), np.int64)
-        for amount, statistic in zip(amounts, statistics):
-            amount[:] = (weights, moments, 1)[statistic]
+        # Always a copy: ``add.at`` is many times slower on the dtype of an unpickled array.
+        amounts = moments.astype(kind)
+        if kind is complex:
+            amounts.imag = weights
         groups = [*part.codes.astype(np.intp)]
-        for own, factor in zip(sums, factors):
-            drawn = amounts
-            if part.lots is not None:
-                drawn = amounts * _REPEATS.take(part.lots * factor >> 16).astype(np.int64)
-            for tables, amount in zip(own, drawn):
-                for table, codes in zip(tables, groups):
-                    np.add.at(table, codes, amount)
-    return block.coding.by_input(sums)
+        for tree, factor in enumerate(factors):
+            repeats = None if part.lots is None else _REPEATS.take(part.lots * factor >> 16)
+            drawn = amounts if repeats is None else amounts * repeats
+            for table, codes in zip(sums[tree], groups):
+                np.add.at(table, codes, drawn)
+            if counts is not None:
+                counts[tree] += [np.bincount(codes, repeats, cells) for codes in groups]
+    sums = block.coding.by_input(sums)
+    found = sums.imag, sums.real, None if counts is None else block.coding.by_input(counts)
+    return np.stack([found[statistic] for statistic in statistics], axis=1)
 
 
 def _best_splits(histograms: np.ndarray, least: int) -> tuple[_Level, np.ndarray]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -40,3 +43,21 @@ def test_values_fall_into_the_bins_of_a_binary_search():
     values = np.array([-np.inf, -1, 0, 0.5, 254, 300, np.inf, np.nan])
     expected = np.searchsorted(edges[:-1], values)
     np.testing.assert_array_equal(binned_trees._binned(values, edges), expected)
+
+
+def test_one_addition_sums_weights_and_moments_exactly(monkeypatch):
+    random = np.random.default_rng(5)
+    bins, labels = random.integers(32, size=(4, 500)), random.integers(-(2**20), 2**20, 500)
+    weights, lots = random.integers(1, 2**20, 500), random.integers(2**32, size=500).astype("u4")
+    coding, factors = binned_trees._Coding(4, 5), np.uint32([3, 5, 7])
+    block = binned_trees._Block(coding, coding.encode(bins), labels * 1.0, weights * 1.0, lots)
+
+    add = Mock(wraps=np.add)
+    monkeypatch.setattr(binned_trees, "np", SimpleNamespace(**vars(np) | {"add": add}))
+    found = binned_trees._node_sums(block, None, [], factors, [1, 1], [0, 1])
+    assert add.at.call_count == len(factors) * len(block.codes)
+    for sums, factor in zip(found, factors, strict=True):
+        drawn = weights * binned_trees._REPEATS[lots * factor >> 16]
+        is_in_bin = bins[:, None] == np.arange(32)[:, None]
+        expected = [is_in_bin @ drawn, is_in_bin @ (drawn * labels)]
+        np.testing.assert_array_equal(sums.astype(np.int64), expected)
