@@ -1,13 +1,14 @@
 """Fitting tree ensembles to large tables, by summing histograms over cached blocks of binned rows.
 
 MLlib caches several objects per row and rewrites them in every boosting round. Here a row takes one
-byte per input and three numbers. Each level of the trees is one Spark job over all rows, whose
-result has the size of the model. All sums are of whole numbers, so they are exact and the model
-depends neither on the partitioning nor on the order of the rows.
+byte per input and three numbers. A level of the trees takes at most one Spark job over all rows,
+whose result has the size of the model. All sums are of whole numbers, so they are exact and the
+model depends neither on the partitioning nor on the order of the rows.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -114,6 +115,7 @@ class BinnedRows(NamedTuple):
     parts: RDD
     coding: _Coding
     thresholds: np.ndarray
+    draw: _Block
 
 
 class TreeEnsembleModel(Model, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -186,7 +188,9 @@ def bin_rows(
     labels = {one.getLabelCol(): F.col(one.getLabelCol()).cast("double") for one in estimators}
     typed = examples.withColumns(labels).select("features", *numbers)
     packed = typed.mapInArrow(pack, ", ".join(f"{name} binary" for name in ("codes", *numbers)))
-    return BinnedRows(packed.repartition(tasks).rdd, coding, thresholds)
+    drawn_codes = coding.encode([*map(_binned, inputs, thresholds)])
+    draw = _Block(coding, drawn_codes, np.zeros(len(weights)), weights, None)
+    return BinnedRows(packed.repartition(tasks).rdd, coding, thresholds, draw)
 
 
 def fit_binned(
@@ -207,7 +211,7 @@ def fit_binned(
     size = _BATCHES_PER_FOREST_BLOCK if is_forest else _BATCHES_PER_BLOCK
     parts = examples.parts.map(itemgetter("codes", *_numbers(estimator)))
     blocks = parts.mapPartitions(partial(_blocks, examples.coding, size))
-    trees = (_bag if is_forest else _boost)(blocks, estimator)
+    trees = _bag(blocks, estimator) if is_forest else _boost(blocks, estimator, examples.draw)
     model = TreeEnsembleModel()
     model.set(model.labelCol, estimator.getLabelCol())
     model.set(model.trees, [*map(described, trees)])
@@ -271,9 +275,9 @@ def _bag(blocks: RDD, forest: RandomForestRegressor) -> list[_Tree]:
     return [tree._replace(values=tree.values / len(trees)) for tree in trees]
 
 
-def _boost(blocks: RDD, booster: GBTRegressor) -> list[_Tree]:
+def _boost(blocks: RDD, booster: GBTRegressor, draw: _Block) -> list[_Tree]:
     """Each tree learns what the earlier ones left. The cached labels catch up every few rounds."""
-    trees, pending, root = [], [], None
+    trees, pending, root, guess = [], [], None, None
     blocks.persist(_STORAGE)
     try:
         weight, mass = _totals(blocks)
@@ -283,16 +287,27 @@ def _boost(blocks: RDD, booster: GBTRegressor) -> list[_Tree]:
                 (weight, mass), pending = _totals(blocks.persist(_STORAGE)), []
                 earlier.unpersist()
             bound = mass + weight * sum(np.abs(tree.values).max() for tree in pending)
-            (tree,), root = _grow(blocks, pending, booster, 1, weight, bound, root)
+            (tree,), root = _grow(blocks, pending, booster, 1, weight, bound, root, guess)
             # The first tree counts in full. Later ones follow the gradient, twice the residual.
             share = 2 * booster.getStepSize() if trees else 1.0
             trees.append(tree._replace(values=share * tree.values))
             pending = [*pending, trees[-1]]
+            guess = _likely_split(root, trees[-1], draw, booster.getMinInstancesPerNode())
     finally:
         blocks.unpersist()
     return trees
 
 
+def _likely_split(root: np.ndarray, tree: _Tree, draw: _Block, least: int) -> _Level:
+    """The next root's split, if ``tree`` shifts each bin of its own root as it shifts the draw."""
+    expected, shifts = root.copy(), _residuals(draw, [tree]) * draw.weights
+    for number, sums in enumerate(expected[0, _SUM]):
+        bins = draw.coding.bins(draw.codes, number).astype(np.intp)
+        moved, weights = (np.bincount(bins, amount, len(sums)) for amount in (shifts, draw.weights))
+        sums += root[0, _WEIGHT, number] * moved / np.where(weights > 0, weights, 1)
+    return _best_splits(expected, least)[0]
+
+
 def _totals(blocks: RDD) -> tuple[float, float]:
     """Bounds of the summed weights and weighted magnitudes, which no order of adding changes."""
 
@@ -312,30 +327,36 @@ def _grow(
     weight: float,
     mass: float,
     root: np.ndarray | None = None,
+    guess: _Level | None = None,
 ) -> tuple[list[_Tree], np.ndarray]:
     """Grow trees level by level. Tasks sum each node's lighter child; the other is the rest.
 
     Also returns the histograms of the first tree's root. Its weights and counts are the same in
-    every boosting round, so they are not summed again if it is passed back as ``root``.
+    every boosting round, so they are not summed again if it is passed back as ``root``, with a
+    ``guess`` at the new root's split. The root's job then also sums the level below the guess. All
+    rows still choose the split: a right guess saves a job, and a wrong one changes nothing.
     """
     least, n_bins = estimator.getMinInstancesPerNode(), estimator.getMaxBins()
     units = [max(total, 1e-290) / 2**_TOTAL_BITS for total in (weight, mass)]
     random = np.random.default_rng(estimator.getSeed() % 2**64)
     factors = random.integers(2**32, size=n_trees, dtype=np.uint32) | 1
     grown, histograms, values = [[] for _ in range(n_trees)], {}, [np.zeros(1)] * n_trees
+    statistics = [_WEIGHT, _SUM, *[_COUNT] * (least > 1)]
     for depth in range(estimator.getMaxDepth()):
-        is_known = depth == 0 and root is not None
-        statistics = [_SUM] if is_known else [_WEIGHT, _SUM, *[_COUNT] * (least > 1)]
         task = partial(_histograms, earlier, grown, factors, units, n_bins, statistics)
-        parts = blocks.mapPartitions(task)
-        if n_trees == 1:
-            summed = [(0, parts.values().reduce(np.add))]
+        if guess and depth == 0:
+            task = partial(_root_and_child, earlier, guess, factors, units, n_bins, statistics)
+            moments, child = np.split(blocks.map(task).reduce(np.add), [1], axis=1)
+            summed = [(0, np.concatenate([root[:, :_SUM], moments, root[:, _COUNT:]], axis=1))]
+        elif guess and depth == 1 and np.array_equal(guess, grown[0][0]):
+            summed = [(0, child)]
+        elif n_trees == 1:
+            summed = [(0, blocks.mapPartitions(task).values().reduce(np.add))]
         else:
-            summed = parts.reduceByKey(np.add, min(n_trees, blocks.getNumPartitions())).collect()
+            tasks = min(n_trees, blocks.getNumPartitions())
+            summed = blocks.mapPartitions(task).reduceByKey(np.add, tasks).collect()
         for tree, found in summed:
-            if is_known:
-                found = np.concatenate([root[:, :_SUM], found, root[:, _COUNT:]], axis=1)
-            elif depth == tree == 0:
+            if depth == tree == 0:
                 root = found
             elif depth:
                 children = np.stack([found, histograms[tree] - found], axis=1)
@@ -349,9 +370,33 @@ def _grow(
             values[tree] = np.repeat(values[tree], 2)
             np.divide(sums[:, _SUM], sums[:, _WEIGHT], values[tree], where=sums[:, _WEIGHT] > 0)
     scale = units[_SUM] / units[_WEIGHT]
+    root[:, _SUM] *= scale
     return [_Tree(own, means * scale) for own, means in zip(grown, values)], root
 
 
+def _root_and_child(
+    earlier: list[_Tree],
+    split: _Level,
+    factors: np.ndarray,
+    units: Sequence[float],
+    n_bins: int,
+    statistics: Sequence[int],
+    block: _Block,
+) -> np.ndarray:
+    """A block's moments at one tree's root, followed by all statistics of its lighter child."""
+    _freeze_imports()
+    current = [_with_residuals(block, earlier)]
+    ((_, root),) = _histograms([], [[]], factors, units, n_bins, [_SUM], current)
+    ((_, child),) = _histograms([], [[split]], factors, units, n_bins, statistics, current)
+    return np.concatenate([root, child], axis=1)
+
+
+@cache
+def _freeze_imports() -> None:
+    """Spare the garbage collection after each short task its walk over all imported modules."""
+    gc.freeze()
+
+
 def _histograms(
     earlier: list[_Tree],
     grown: list[list[_Level]],
@@ -450,7 +495,9 @@ def _best_splits(histograms: np.ndarray, least: int) -> tuple[_Level, np.ndarray
     inputs, edges = np.divmod(gains.argmax(axis=1), n_bins)
     edges[gains.max(axis=1) == 0] = n_bins - 1
     sums = np.stack([side[np.arange(len(gains)), :, inputs, edges] for side in (left, right)], 1)
-    right_is_lighter = sums[:, 1, _WEIGHT] < sums[:, 0, _WEIGHT]
+    # Summing a child costs by its rows, for which weights only stand in if they are not counted.
+    sizes = sums[..., _COUNT if least > 1 else _WEIGHT]
+    right_is_lighter = sizes[:, 1] < sizes[:, 0]
     return _Level(inputs, edges, right_is_lighter), sums.reshape(2 * len(gains), -1)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 
 from demandloom.operators import binned_trees, tree_forecasts
@@ -326,3 +328,17 @@ def test_each_route_is_computed_once_for_its_score_and_its_table(spark, awkward_
     assert sum("WindowGroupLimit" in plan for plan in plans) == 1
     (state,) = [plan for plan in plans if "collect_list" in plan and "_from_end" in plan]
     assert len(re.findall(r"Window \(\d+\)", state.partition("Initial Plan")[0])) == 1
+
+
+def test_guessing_the_root_saves_passes_and_never_changes_a_tree(spark, monkeypatch):
+    booster, examples = default_estimators()["boosted"].setMaxIter(6), weighted_examples(spark)
+
+    def fit() -> tuple[list, int]:
+        with patch.object(RDD, "reduce", autospec=True, side_effect=RDD.reduce) as passes:
+            return fit_binned(examples, booster).getOrDefault("trees"), passes.call_count
+
+    trees, passes = fit()
+    assert passes == 1 + 3 + 5 * 2
+    no_split = binned_trees._Level(*map(np.array, ([0], [31], [True])))
+    monkeypatch.setattr(binned_trees, "_likely_split", lambda *_: no_split)
+    assert fit() == (trees, 1 + 6 * 3)
